@@ -1,5 +1,6 @@
 """Turn free-text playlist names into words, keys and search tokens."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -34,5 +35,9 @@ def clean_name(name: Column | str = "name") -> Column:
 
 
 def name_tokens(stop_words: Collection[str], name: Column | str = "name") -> Column:
-    """The words of the cleaned name that are not stop words, in order and with repeats."""
-    return F.filter(words(clean_name(name)), lambda word: ~word.isin(sorted(stop_words)))
+    """The words of the cleaned name that are not stop words, in order and with repeats.
+
+    Stop words are removed by a pattern, because filtering the list would take the row out of generated code.
+    """
+    choices = "|".join(re.escape(word) for word in sorted(stop_words) if re.fullmatch(r"\S+", word, re.ASCII))
+    return pieces(F.regexp_replace(F.lower(clean_name(name)), rf"(?<!\S)(?:{choices})(?!\S)", ""))

@@ -24,8 +24,12 @@ def run_lengths(ends: str) -> Column:
 
 def tallies(ids: str, ends: str, base: int) -> Column:
     """The tallies of a sorted list, most frequent id first, given the column of its ``run_ends``."""
-    packed = F.transform(ends, lambda end, run: F.get(ids, end - 1) - _run_length(ends, end, run) * base)
-    return F.sort_array(F.array_compact(packed))
+
+    def tally(end: Column, run: Column) -> Column:
+        # No tally is null, and Spark sorts a list much faster if its type says so.
+        return F.coalesce(F.get(ids, end - 1) - _run_length(ends, end, run).cast("long") * base, F.lit(0))
+
+    return F.sort_array(F.transform(ends, tally))
 
 
 def tally_id(tally: Column, base: int) -> Column:

@@ -7,6 +7,7 @@ from tracklace.functions.lists import distinct_values, list_length, or_empty
 from tracklace.functions.tracks import track_uris
 from tracklace.operators.entries import flatten, unnest
 from tracklace.operators.popularity import usual_values
+from tracklace.sources.submission import line_items
 
 URI_LENGTH = 36
 
@@ -80,7 +81,8 @@ def list_faults(items: str, seeds: str) -> dict[str, Column]:
 
 def audit_lines(lines: DataFrame, challenge: DataFrame, length: int) -> DataFrame:
     """Count the faults of each line of ``sources.submission.parse_lines``, and tell whether it ``passed``."""
-    seeded = lines.join(challenge.select("pid", track_uris().alias("seeds")).hint("shuffle_hash"), "pid", "left")
+    seeded = lines.join(challenge.select("pid", track_uris().alias("seeds")).hint("merge"), "pid", "left")
+    seeded = seeded.withColumn("items", line_items())
     faults = list_faults("items", "seeds")
     n_malformed = list_length(F.filter("items", lambda item: ~F.length(item).isin(0, URI_LENGTH)))
     counted = seeded.select(

@@ -8,50 +8,83 @@ from pyspark.sql import functions as F
 
 from tracklace.functions.hashing import random_key
 from tracklace.operators.joins import lookup_side
-from tracklace.operators.similarity.threshold import group_copies, similar_originals
-from tracklace.scratch import materialise
+from tracklace.operators.similarity.threshold import ThresholdJoin
+from tracklace.scratch import materialise, materialise_and_count
+
+# A key that this many distinct sets share may belong to a family of edited copies.
+CROWDED_KEY = 500
+
+
+def cluster_playlists(
+    playlists: DataFrame, sets: DataFrame, max_distance: Fraction, crowded_key: int = CROWDED_KEY
+) -> DataFrame:
+    """Give every playlist a ``cluster_id``, the lowest pid that a chain of close sets leads to, and a ``cluster_size``."""
+    join = ThresholdJoin(max_distance)
+    originals, members = join.group_copies(sets)
+    components = connected_components(spanning_links(join, originals, crowded_key))
+    labelled = materialise(
+        playlists.select("pid")
+        .join(members.join(components.withColumnRenamed("node", "original"), "original", "left"), "pid", "left")
+        .select("pid", F.coalesce("component", "original", "pid").alias("component"))
+    )
+    clusters = labelled.groupBy("component").agg(F.min("pid").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    return labelled.join(clusters, "component").select("pid", "cluster_id", "cluster_size")
+
+
+def spanning_links(join: ThresholdJoin, originals: DataFrame, crowded_key: int = CROWDED_KEY) -> DataFrame:
+    """Edges ``a``-``b`` that connect the same sets as all close pairs would, without listing all those pairs.
+
+    In a large family of edited copies, nearly every pair is close. So the holders of each crowded key are first
+    compared with one of them, its pivot. Those that turn out to be connected to the pivot need not meet each other
+    under that key; every other pair still does, so no link between different families is lost.
+    """
+    keys = join.keyed(originals)
+    holders = keys.groupBy("key").agg(F.count("*").alias("n"), F.min_by("pid", random_key(0, "key", "pid")).alias("pivot"))
+    pivots, n_pivots = materialise_and_count(holders.where(F.col("n") >= crowded_key).drop("n"))
+    if not n_pivots:
+        return _as_edges(join.close_originals(originals, keys, keys))
+
+    spokes = keys.join(lookup_side(pivots, n_pivots), "key").selectExpr("pivot AS pid_a", "pid AS pid_b").distinct()
+    stars = materialise(_as_edges(join.measure(spokes, originals, originals)))
+    families, n_related = materialise_and_count(connected_components(stars))
+    pivot_families = pivots.join(families.toDF("pivot", "pivot_family"), "pivot").drop("pivot")
+    marked = keys.join(lookup_side(families.toDF("pid", "family"), n_related), "pid", "left").join(
+        lookup_side(pivot_families, n_pivots), "key", "left"
+    )
+    # Each key becomes two: outsiders ask under the even one, where all wait, and insiders under the odd one.
+    is_inside, even, odd = F.col("family") == F.col("pivot_family"), 2 * F.col("key"), 2 * F.col("key") + 1
+    asking = marked.withColumn("key", F.when(is_inside, odd).otherwise(even))
+    waiting = marked.withColumn("key", F.explode(F.when(is_inside, F.array(even)).otherwise(F.array(even, odd))))
+    return stars.union(_as_edges(join.close_originals(originals, asking, waiting)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` of the edges ``a``-``b`` a ``component``: some node that all connected ones share.
+    """Give each ``node`` that the edges ``a``-``b`` link to another a ``component``: a node that all connected share.
 
-    In each round, every node moves to whichever of itself and its neighbours comes first in a fresh random order,
+    In each pass, every node moves to whichever of itself and its neighbours comes first in a fresh random order,
     and the graph is contracted accordingly (Bögeholz, Brand and Todor, 2020). It shrinks by a constant factor in
-    expectation, so the rounds are logarithmic in the length of the longest chain, and each is cheaper than the last.
+    expectation, so even long chains need few passes, and each is cheaper than the last.
     """
     moves = []
-    for round_no in count():
-        edges = materialise(edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        most_nodes = 2 * edges.count()
-        if not most_nodes:
+    for pass_no in count():
+        ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+        edges, n_edges = materialise_and_count(edges.where("a <> b").select(ends).distinct())
+        if not n_edges:
             break
-        first = F.when(random_key(round_no, "a") < random_key(round_no, "b"), F.col("a")).otherwise(F.col("b"))
+        first = F.when(random_key(pass_no, "a") < random_key(pass_no, "b"), F.col("a")).otherwise(F.col("b"))
         offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("offer"))
-        move = offers.groupBy("node").agg(F.min_by("offer", random_key(round_no, "offer")).alias("target"))
-        moves.append((move, most_nodes))
+        move = offers.groupBy("node").agg(F.min_by("offer", random_key(pass_no, "offer")).alias("target"))
+        moves.append((move, 2 * n_edges))
         for end in ("a", "b"):
-            moved = edges.join(lookup_side(move.withColumnRenamed("node", end), most_nodes), end)
+            moved = edges.join(lookup_side(move.withColumnRenamed("node", end), 2 * n_edges), end)
             edges = moved.drop(end).withColumnRenamed("target", end)
 
-    components = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    components = edges.toDF("node", "component")
     for move, most_nodes in reversed(moves):
-        later = lookup_side(components.withColumnRenamed("node", "target"), most_nodes)
-        components = move.join(later, "target", "left").select("node", F.coalesce("component", "target").alias("component"))
+        later = move.join(lookup_side(components.withColumnRenamed("node", "target"), most_nodes), "target", "left")
+        components = later.select("node", F.coalesce("component", "target").alias("component"))
     return components
 
 
-def cluster_playlists(playlists: DataFrame, sets: DataFrame, max_distance: Fraction) -> DataFrame:
-    """Give every playlist a ``cluster_id``, the lowest pid that a chain of close sets leads to, and a ``cluster_size``.
-
-    Equal sets are merged first, so a large group of copies costs no more than one playlist.
-    """
-    originals, members = group_copies(sets)
-    links = similar_originals(originals, max_distance).select(F.col("pid_a").alias("a"), F.col("pid_b").alias("b"))
-    components = connected_components(links).withColumnRenamed("node", "original")
-    labelled = materialise(
-        playlists.select("pid")
-        .join(members.join(components, "original", "left"), "pid", "left")
-        .select("pid", F.coalesce("component", "original", "pid").alias("component"))
-    )
-    clusters = labelled.groupBy("component").agg(F.min("pid").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return labelled.join(clusters, "component").select("pid", "cluster_id", "cluster_size")
+def _as_edges(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("pid_a AS a", "pid_b AS b")

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklace.scratch import materialise
+from tracklace.scratch import materialise_and_count
 
-# Rows of a few short columns; this many take some tens of megabytes as a hash table.
-BROADCAST_ROWS = 500_000
+# Rows of a few short columns; this many take about 150 MB as a hash table.
+BROADCAST_ROWS = 1_000_000
 
 TILE_ROWS = 2_000
 MAX_TILE_TASKS = 100_000
@@ -17,6 +17,11 @@ def lookup_side(frame: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(frame) if n_rows <= BROADCAST_ROWS else frame.hint("merge")
 
 
+def hashed_side(frame: DataFrame, n_rows: int) -> DataFrame:
+    """Prepare a narrow table for a shuffled join: held in memory if each partition's share is small, else sorted."""
+    return frame.hint("shuffle_hash" if n_rows <= BROADCAST_ROWS * shuffle_partitions(frame) else "merge")
+
+
 def split_into_tiles(
     left: DataFrame, right: DataFrame, key: str, left_load: Column, right_load: Column
 ) -> tuple[DataFrame, DataFrame, int]:
@@ -33,16 +38,17 @@ def split_into_tiles(
         right.select(key, nothing, right_load)
     )
     grids = loads.groupBy(key).agg(F.ceil(F.sum("left")).alias("_lines"), F.ceil(F.sum("right")).alias("_columns"))
-    grids = materialise(grids.where(F.greatest("_lines", "_columns") > 1))
-    n_grids, n_tiles = grids.agg(F.count("*"), F.sum(F.col("_lines") * F.col("_columns"))).first()
-    if not n_grids:
+    grids, n_tiles = materialise_and_count(
+        grids.where(F.greatest("_lines", "_columns") > 1), F.greatest(F.col("_lines") * F.col("_columns"), F.lit(1))
+    )
+    if not n_tiles:
         return left.withColumn("tile", F.lit(0)), right.withColumn("tile", F.lit(0)), 0
 
     lines, columns = F.coalesce("_lines", F.lit(1)), F.coalesce("_columns", F.lit(1))
     line, column = F.pmod(F.xxhash64("pid"), lines), F.pmod(F.xxhash64("pid"), columns)
 
     def salted(side: DataFrame, tiles: Column) -> DataFrame:
-        matched = side.join(lookup_side(grids, n_grids), key, "left").where(lines * columns > 0)
+        matched = side.join(lookup_side(grids, n_tiles), key, "left").where(lines * columns > 0)
         return matched.select(*side.columns, F.explode(tiles).alias("tile"))
 
     return (

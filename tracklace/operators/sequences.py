@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tracklace.functions.ratios import total
 from tracklace.functions.tracks import track_uris
 from tracklace.operators.entries import bigram_counts, track_runs
+from tracklace.operators.joins import hashed_side, lookup_side
 from tracklace.operators.ranking import rank_rows, top_per_group
 from tracklace.operators.vocabulary import Vocabulary
 from tracklace.scratch import materialise
@@ -42,7 +43,7 @@ def likely_successors(playlists: DataFrame, length: int) -> DataFrame:
     """The ``length`` commonest successors of each track, with their share of all its successions."""
     counts = materialise(bigram_counts(playlists))
     outgoing = counts.groupBy("first_uri").agg(F.sum("n_occurrences").alias("n_outgoing"))
-    return _top_successors(counts, length).join(outgoing.hint("shuffle_hash"), "first_uri").select(
+    return _top_successors(counts, length).join(outgoing.hint("merge"), "first_uri").select(
         F.col("first_uri").alias("track_uri"),
         "next_rank",
         F.col("second_uri").alias("next_uri"),
@@ -53,21 +54,26 @@ def likely_successors(playlists: DataFrame, length: int) -> DataFrame:
 
 def successor_accuracy(corpus: DataFrame, trials: DataFrame) -> DataFrame:
     """Score the corpus's successor counts as a prediction of every succession in the trial playlists."""
-    counts = materialise(bigram_counts(corpus))
-    tests = materialise(bigram_counts(trials).withColumnRenamed("n_occurrences", "n"))
-    asked = counts.join(tests.select("first_uri").distinct(), "first_uri", "left_semi")
-    in_order = F.sort_array(F.collect_list(F.struct("next_rank", "second_uri")))["second_uri"]
-    answers = _top_successors(asked, 10).groupBy("first_uri").agg(in_order.alias("answers"))
-    rank = F.array_position("answers", F.col("second_uri"))
-    outcomes = {
-        "n_tests": F.lit(True),
-        "n_answered": F.col("answers").isNotNull(),
-        "n_seen": F.col("n_occurrences").isNotNull(),
-        "n_top10": rank > 0,
-        "n_top1": rank == 1,
-    }
-    marked = tests.join(counts, PAIR, "left").join(answers, "first_uri", "left")
-    scores = marked.agg(*[total(F.when(holds, F.col("n"))).alias(name) for name, holds in outcomes.items()])
+    successions = track_runs(corpus, *PAIR).withColumn("is_test", F.lit(False)).union(
+        track_runs(trials, *PAIR).withColumn("is_test", F.lit(True))
+    )
+    counts = materialise(
+        successions.groupBy(*PAIR).agg(
+            F.count_if(~F.col("is_test")).alias("n_occurrences"), F.count_if("is_test").alias("n_tests")
+        )
+    )
+    is_seen = F.col("n_occurrences") > 0
+    asked = counts.groupBy("first_uri").agg(
+        F.sum("n_tests").alias("n_tests"),
+        F.when(F.bool_or(is_seen), F.sum("n_tests")).alias("n_answered"),
+        F.sum(F.when(is_seen, F.col("n_tests"))).alias("n_seen"),
+    )
+    tested = counts.where(F.col("n_tests") > 0).select("first_uri").distinct()
+    guessed = _top_successors(counts.where(is_seen).join(tested, "first_uri", "left_semi"), 10).select(
+        F.col("n_tests").alias("n_top10"), F.when(F.col("next_rank") == 1, F.col("n_tests")).alias("n_top1")
+    )
+    outcomes = asked.drop("first_uri").unionByName(guessed, allowMissingColumns=True)
+    scores = outcomes.agg(*[total(name).alias(name) for name in outcomes.columns])
     return scores.withColumn("accuracy", F.try_divide("n_top1", "n_tests"))
 
 
@@ -87,7 +93,7 @@ def flow_rank(playlists: DataFrame, n_rounds: int = 20, damping: float = 0.85) -
         steps = range(done + 1, min(done + ROUNDS_PER_CHECKPOINT, n_rounds) + 1)
         flows = []
         for step in steps:
-            moved = edges.join(flow.hint("shuffle_hash"), "tid").groupBy(F.col("target").alias("tid"))
+            moved = edges.join(hashed_side(flow, tracks.size), "tid").groupBy(F.col("target").alias("tid"))
             flow = moved.agg(F.sum(F.col("flow") * F.col("share") * damping).alias("flow"))
             flows.append(flow.withColumn("step", F.lit(step)))
         history.append(materialise(reduce(DataFrame.union, flows)))
@@ -110,7 +116,7 @@ def _transition_shares(playlists: DataFrame, tracks: Vocabulary) -> DataFrame:
     edges = materialise(tracks.encode(targets, "first_uri").select("tid", "target", "n_occurrences"))
     outgoing = edges.groupBy("tid").agg(F.sum("n_occurrences").alias("n_outgoing"))
     share = (F.col("n_occurrences") / F.col("n_outgoing")).alias("share")
-    return materialise(edges.join(outgoing.hint("shuffle_hash"), "tid").select("tid", "target", share))
+    return materialise(edges.join(lookup_side(outgoing, tracks.size), "tid").select("tid", "target", share))
 
 
 def _top_successors(counts: DataFrame, length: int) -> DataFrame:

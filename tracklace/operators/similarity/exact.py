@@ -13,7 +13,7 @@ from tracklace.functions.lists import long_array
 from tracklace.functions.ratios import quotient
 from tracklace.operators.entries import unnest
 from tracklace.operators.similarity.shards import keep_nearest, search_shards, without_surplus_copies
-from tracklace.scratch import materialise
+from tracklace.scratch import materialise, materialise_and_count
 
 SHARD_TERMS = 2_000_000
 FIRST_SHARDS = 4
@@ -56,16 +56,17 @@ class NeighbourIndex:
         width = min(self.n_shards, max(FIRST_SHARDS, math.isqrt(self.n_shards)))
         own_shard = self._shard_at(self._span(F.col("size"))[0])
         first = F.greatest(F.lit(0), F.least(own_shard - width // 2, F.lit(self.n_shards - width)))
-        queries = materialise(queries).withColumns({"first_tried": first, "last_tried": first + width - 1})
+        queries, n_queries = materialise_and_count(queries)
+        queries = queries.withColumns({"first_tried": first, "last_tried": first + width - 1})
 
         visits = queries.select("*", F.explode(F.sequence("first_tried", "last_tried")).alias("shard"))
-        nearest = self._visit(visits.withColumn("bar", F.lit(1.0)), keys, queries.count() * width)
+        nearest = self._visit(visits.withColumn("bar", F.lit(1.0)), keys, n_queries * width)
         if width == self.n_shards:
             return nearest
 
         nearest = materialise(nearest)
-        visits = materialise(self._remaining_visits(queries, nearest, keys))
-        return keep_nearest(nearest.unionByName(self._visit(visits, keys, visits.count())), keys, self.k)
+        visits, n_visits = materialise_and_count(self._remaining_visits(queries, nearest, keys))
+        return keep_nearest(nearest.unionByName(self._visit(visits, keys, n_visits)), keys, self.k)
 
     def _visit(self, visits: DataFrame, keys: Sequence[str], n_visits: int) -> DataFrame:
         return keep_nearest(search_shards(visits, self._members, keys, self.k, self.n_shards, n_visits), keys, self.k)

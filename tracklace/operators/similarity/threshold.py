@@ -1,6 +1,10 @@
-"""Find all pairs of sets that are closer than a given Jaccard distance."""
+"""Find all pairs of sets that are closer than a given Jaccard distance.
 
-from collections.abc import Callable
+Sets meet on keys. Most false pairs are rejected inside that join, from their sizes and small sketches, and only
+the few that are left are measured.
+"""
+
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -14,129 +18,129 @@ from tracklace.scratch import materialise
 
 SKETCH_WORDS = 4
 
-# Gives each set one row for every ``key`` under which it looks for partners, with ``reach``: the most terms that it
-# can share with a partner that it meets for the first time there.
-Keying = Callable[[DataFrame, Fraction], DataFrame]
-
-
-def by_rare_terms(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Key each set by its rarest terms, as many as it takes to miss no pair (the prefix filter).
-
-    ``terms`` must be vocabulary ids, so that the commonest come first. Two sets that share nothing but their first
-    few terms cannot be similar, which keeps the hits out of the join.
-    """
-    keyed = unnest(sets, "terms", "key", "pid", "size", "sketch").withColumn("reach", F.col("pos") + 1)
-    return keyed.where(_exceeds(F.col("reach"), similarity, F.col("size")))
-
 
-def by_min_hash_bands(n_bands: int = 16, band_width: int = 2) -> Keying:
-    """Key each set by bands of min-hashes. The defaults find 94% of the pairs at distance 0.6, and all equal sets."""
+@dataclass(frozen=True)
+class Bands:
+    """Bands of min-hashes. The defaults find 94% of the pairs at distance 0.6, more of closer ones, and all copies."""
 
-    def keying(sets: DataFrame, _: Fraction) -> DataFrame:
-        keys = band_keys("terms", n_bands, band_width)
-        return unnest(sets, keys, "key", "pid", "size", "sketch", F.size("terms").alias("reach"))
+    count: int = 16
+    width: int = 2
 
-    return keying
 
+class ThresholdJoin:
+    """Joins sets that are strictly closer than ``max_distance``. Reported distances are always the true ones.
 
-def matches(queries: DataFrame, corpus: DataFrame, max_distance: Fraction, keying: Keying = by_rare_terms) -> DataFrame:
-    """Each query ``pid`` and corpus ``recpid`` strictly closer than ``max_distance``.
-
-    Returns them with ``n_shared``, ``n_united`` and ``distance``.
+    Without ``bands``, no pair is missed. A set's keys are then its rarest terms (the prefix filter), so ``terms`` must
+    be vocabulary ids. Two sets that share nothing but their commonest terms cannot be close, which keeps the hits
+    out of the join. With ``bands``, the keys are min-hash bands, which need no vocabulary but miss a few pairs.
     """
-    pairs = _join(_sketched(queries), _sketched(corpus), 1 - max_distance, keying)
-    return pairs.withColumnsRenamed({"pid_a": "pid", "pid_b": "recpid"}).withColumn("distance", jaccard_distance())
-
 
-def group_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split sets into the distinct ones, each under its lowest pid, and every ``pid`` with that ``original``."""
-    sets = materialise(sets.withColumn("digest", F.xxhash64("terms")))
-    identity = ["digest", "terms", "size"]
-    originals = _sketched(sets.groupBy(*identity).agg(F.min("pid").alias("pid"), F.count("*").alias("n_copies")))
-    repeated = originals.where(F.col("n_copies") > 1).select(*identity, F.col("pid").alias("original"))
-    alone = originals.where(F.col("n_copies") == 1).select("pid", F.col("pid").alias("original"))
-    return originals, sets.join(repeated, identity).select("pid", "original").union(alone)
+    def __init__(self, max_distance: Fraction, bands: Bands | None = None):
+        if not 0 < max_distance <= 1:
+            raise ValueError(f"max_distance must be above 0 and at most 1, not {max_distance}")
+        self._similarity, self._bands = 1 - max_distance, bands
+        # Close sets share more than this part of the sum of their sizes.
+        self._overlap = self._similarity / (1 + self._similarity)
+
+    def between(self, queries: DataFrame, corpus: DataFrame) -> DataFrame:
+        """Each close query ``pid`` and corpus ``recpid``, with ``n_shared``, ``n_united`` and ``distance``."""
+        queries, corpus = self._prepare(queries), self._prepare(corpus)
+        pairs = self.measure(self._candidates(self.keyed(queries), self.keyed(corpus), F.lit(True)), queries, corpus)
+        return pairs.withColumnsRenamed({"pid_a": "pid", "pid_b": "recpid"}).withColumn("distance", jaccard_distance())
+
+    def within(self, sets: DataFrame, symmetric: bool = False) -> DataFrame:
+        """Each close ``pid_a < pid_b``, with ``n_shared``, ``n_united`` and ``distance``.
+
+        Equal sets are compared only once, and the result is multiplied out at the end. With ``symmetric``, each
+        pair appears in both directions and each set is paired with itself.
+        """
+        originals, members = self.group_copies(sets)
+        keys = self.keyed(originals)
+        selves = originals if symmetric else originals.where(F.col("n_copies") > 1)
+        links = self.close_originals(originals, keys, keys).union(selves.select("pid", "pid", "size", "size"))
+        halves = links.join(members.withColumnRenamed("original", "pid_a"), "pid_a")
+
+        a, b = F.col("a.pid"), F.col("b.pid")
+        is_first_meeting = (F.col("pid_a") != F.col("original")) | ((a <= b) if symmetric else (a < b))
+        pairs = (
+            tiled_join(materialise(halves.withColumnRenamed("pid_b", "original")), members, "original")
+            .where(is_first_meeting)
+            .select(F.least(a, b).alias("pid_a"), F.greatest(a, b).alias("pid_b"), "n_shared", "n_united")
+        )
+        if symmetric:
+            pairs = pairs.union(pairs.where("pid_a <> pid_b").select("pid_b", "pid_a", "n_shared", "n_united"))
+        return pairs.withColumn("distance", jaccard_distance())
+
+    def group_copies(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Split sets into the distinct ones, each under its lowest pid, and every ``pid`` with that ``original``.
+
+        ``terms`` must hold all of a set.
+        """
+        sets = materialise(sets.withColumn("digest", F.xxhash64("terms")))
+        identity = ["digest", "terms", "size"]
+        originals = self._prepare(sets.groupBy(*identity).agg(F.min("pid").alias("pid"), F.count("*").alias("n_copies")))
+        repeated = originals.where(F.col("n_copies") > 1).select(*identity, F.col("pid").alias("original"))
+        alone = originals.where(F.col("n_copies") == 1).select("pid", F.col("pid").alias("original"))
+        return originals, materialise(sets.join(repeated, identity).select("pid", "original").union(alone))
+
+    def keyed(self, originals: DataFrame) -> DataFrame:
+        """One row for each ``key`` of each set, with ``reach``: the most it can share with a set first met there."""
+        if self._bands:
+            return unnest(originals, "bands", "key", "pid", "size", "sketch", F.size("terms").alias("reach"))
+        rows = unnest(originals, "terms", "key", "pid", "size", "sketch").withColumn("reach", F.col("pos") + 1)
+        return rows.where(_exceeds(F.col("reach"), self._similarity, F.col("size")))
+
+    def close_originals(self, originals: DataFrame, left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
+        """The close pairs of distinct sets that share a key, each once, as ``measure`` returns them.
+
+        A pair is seen from its smaller set, which has to share more of its terms and so needs fewer of its keys.
+        """
+        left_keys = left_keys.where(_exceeds(F.col("reach"), 2 * self._overlap, F.col("size")))
+        growth = F.col("b.size") - F.col("a.size")
+        is_smaller = (growth > 0) | ((growth == 0) & (F.col("a.pid") < F.col("b.pid")))
+        return self.measure(self._candidates(left_keys, right_keys, is_smaller), originals, originals)
+
+    def measure(self, candidates: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Those rows of ``pid_a`` and ``pid_b`` whose sets are close, with ``n_shared`` and ``n_united``."""
+        for sets, side in ((left, "a"), (right, "b")):
+            columns = [F.col(name).alias(f"{name}_{side}") for name in ("pid", "terms", "size")]
+            candidates = candidates.join(sets.select(*columns).hint("merge"), f"pid_{side}")
+        # Passing the overlap through a generator stops Spark from computing it again for each use in the filter.
+        shared = F.explode(F.array(F.size(F.array_intersect("terms_a", "terms_b")).cast("long"))).alias("n_shared")
+        united = (F.col("size_a") + F.col("size_b") - F.col("n_shared")).alias("n_united")
+        return (
+            candidates.select("pid_a", "pid_b", "size_a", "size_b", shared)
+            .select("pid_a", "pid_b", "n_shared", united)
+            .where(_exceeds(F.col("n_shared"), self._similarity, F.col("n_united")))
+        )
 
+    def _candidates(self, left_keys: DataFrame, right_keys: DataFrame, is_wanted: Column) -> DataFrame:
+        both_sizes = F.col("a.size") + F.col("b.size")
+        flipped = sum(F.bit_count(F.col("a.sketch")[n].bitwiseXOR(F.col("b.sketch")[n])) for n in range(SKETCH_WORDS))
+        return (
+            tiled_join(left_keys, right_keys, "key")
+            .where(is_wanted & _exceeds(F.least("a.reach", "b.reach"), self._overlap, both_sizes))
+            .where(_exceeds(both_sizes - flipped, 2 * self._overlap, both_sizes))
+            .select(F.col("a.pid").alias("pid_a"), F.col("b.pid").alias("pid_b"))
+            .distinct()
+        )
 
-def similar_originals(originals: DataFrame, max_distance: Fraction, keying: Keying = by_rare_terms) -> DataFrame:
-    """The pairs among the distinct sets of ``group_copies``, each once and in no particular order."""
-    return _join(originals, originals, 1 - max_distance, keying)
+    def _prepare(self, sets: DataFrame) -> DataFrame:
+        if self._bands:
+            sets = sets.withColumn("bands", band_keys("terms", self._bands.count, self._bands.width))
+        return materialise(sets.withColumn("sketch", F.array(*map(_sketch_word, range(SKETCH_WORDS)))))
 
 
-def similar_pairs(
-    sets: DataFrame, max_distance: Fraction, keying: Keying = by_rare_terms, symmetric: bool = False
-) -> DataFrame:
-    """Each ``pid_a < pid_b`` strictly closer than ``max_distance``, with ``n_shared``, ``n_united`` and ``distance``.
+def _sketch_word(number: int) -> Column:
+    """One word of a bitmap in which each term flips one bit (Sandes, Teodoro and Melo, 2020).
 
-    ``terms`` must hold all of a set. Equal sets are compared only once, and the result is multiplied out at the
-    end. With ``symmetric``, each pair appears in both directions and each set is paired with itself.
+    Two such sketches differ in no more bits than their sets differ in terms.
     """
-    originals, members = group_copies(sets)
-    selves = originals if symmetric else originals.where(F.col("n_copies") > 1)
-    links = similar_originals(originals, max_distance, keying).union(selves.select("pid", "pid", "size", "size"))
-    members = materialise(members)
-    halves = materialise(links.join(members.withColumnRenamed("original", "pid_a"), "pid_a").withColumnRenamed("pid_b", "original"))
-    a, b = F.col("a.pid"), F.col("b.pid")
-    is_new = (F.col("a.pid_a") != F.col("original")) | ((a <= b) if symmetric else (a < b))
-    pairs = tiled_join(halves, members, "original").where(is_new).select(
-        F.least(a, b).alias("pid_a"), F.greatest(a, b).alias("pid_b"), "n_shared", "n_united"
-    )
-    if symmetric:
-        pairs = pairs.union(pairs.where(F.col("pid_a") != F.col("pid_b")).select("pid_b", "pid_a", "n_shared", "n_united"))
-    return pairs.withColumn("distance", jaccard_distance())
-
-
-def _join(left: DataFrame, right: DataFrame, similarity: Fraction, keying: Keying) -> DataFrame:
-    """Meet on keys, reject most false pairs inside the join from their sizes and sketches, then measure the rest."""
-    if not 0 <= similarity < 1:
-        raise ValueError("max_distance must be above 0 and at most 1")
-    overlap_share = similarity / (1 + similarity)
-    left_keys, right_keys, is_wanted = keying(left, similarity), keying(right, similarity), F.lit(True)
-    if left is right:
-        # Look at each pair from its smaller set, which has to share more of its terms and so needs fewer keys.
-        left_keys = left_keys.where(_exceeds(F.col("reach"), 2 * overlap_share, F.col("size")))
-        growth = F.col("b.size") - F.col("a.size")
-        is_wanted = (growth > 0) | ((growth == 0) & (F.col("a.pid") < F.col("b.pid")))
-
-    both_sizes = F.col("a.size") + F.col("b.size")
-    flipped = sum(F.bit_count(F.col("a.sketch")[n].bitwiseXOR(F.col("b.sketch")[n])) for n in range(SKETCH_WORDS))
-    candidates = (
-        tiled_join(left_keys, right_keys, "key")
-        .where(is_wanted & _exceeds(F.least("a.reach", "b.reach"), overlap_share, both_sizes))
-        .where(_exceeds(both_sizes - flipped, 2 * overlap_share, both_sizes))
-        .select(F.col("a.pid").alias("pid_a"), F.col("b.pid").alias("pid_b"))
-        .distinct()
+    own_terms = F.filter("terms", lambda term: F.pmod(term, F.lit(SKETCH_WORDS)) == number)
+    no_bits, one_bit = F.lit(0).cast("long"), F.lit(1).cast("long")
+    return F.aggregate(
+        own_terms, no_bits, lambda bits, term: bits.bitwiseXOR(F.call_function("shiftleft", one_bit, F.hash(term)))
     )
-    return verified(candidates, left, right, similarity)
-
-
-def verified(candidates: DataFrame, left: DataFrame, right: DataFrame, similarity: Fraction) -> DataFrame:
-    """Those rows of ``pid_a`` and ``pid_b`` whose sets exceed ``similarity``, with ``n_shared`` and ``n_united``."""
-    for sets, side in ((left, "a"), (right, "b")):
-        columns = [F.col(name).alias(f"{name}_{side}") for name in ("pid", "terms", "size")]
-        candidates = candidates.join(sets.select(*columns).hint("shuffle_hash"), f"pid_{side}")
-    # Passing the overlap through a generator stops Spark from computing it again for each use in the filter.
-    overlap = F.explode(F.array(F.size(F.array_intersect("terms_a", "terms_b")).cast("long"))).alias("n_shared")
-    measured = candidates.select("pid_a", "pid_b", "size_a", "size_b", overlap).select(
-        "pid_a", "pid_b", "n_shared", (F.col("size_a") + F.col("size_b") - F.col("n_shared")).alias("n_united")
-    )
-    return measured.where(_exceeds(F.col("n_shared"), similarity, F.col("n_united")))
-
-
-def _sketched(sets: DataFrame) -> DataFrame:
-    """Add a bitmap in which each term flips one bit (Sandes, Teodoro and Melo, 2020).
-
-    Two sketches differ in no more bits than their sets differ in terms.
-    """
-
-    def word(number: int) -> Column:
-        own_terms = F.filter("terms", lambda term: F.pmod(term, F.lit(SKETCH_WORDS)) == number)
-        one = F.lit(1).cast("long")
-        return F.aggregate(
-            own_terms, one - one, lambda bits, term: bits.bitwiseXOR(F.call_function("shiftleft", one, F.hash(term)))
-        )
-
-    return materialise(sets.withColumn("sketch", F.array(*map(word, range(SKETCH_WORDS)))))
 
 
 def _exceeds(value: Column, share: Fraction, whole: Column) -> Column:

@@ -87,8 +87,17 @@ class Vocabulary:
         if self.size <= joins.BROADCAST_ROWS:
             return rows.join(F.broadcast(pairs), on)
         is_head = F.col("tid") <= joins.BROADCAST_ROWS
-        head = F.broadcast(pairs.where(is_head))
-        return rows.join(head, on).unionByName(rows.join(head, on, "left_anti").join(pairs.where(~is_head).hint("merge"), on))
+        added = column if on == "tid" else "tid"
+        # Rows that the head has answered match nothing in the tail, and a salt scatters them on their way through.
+        scatter = F.xxhash64(*[name for name, kind in rows.dtypes if not kind.startswith("array")]).bitwiseOR(1)
+        answered = rows.join(F.broadcast(pairs.where(is_head)), on, "left")
+        salted = answered.withColumn("_salt", F.when(F.col(added).isNull(), 0).otherwise(scatter))
+        tail = pairs.where(~is_head).withColumn("_salt", is_head.cast("long")).withColumnRenamed(added, "_from_tail")
+        return (
+            salted.join(tail.hint("merge"), [on, "_salt"], "left")
+            .select(*rows.columns, F.coalesce(added, "_from_tail").alias(added))
+            .dropna(subset=added)
+        )
 
 
 def vocabulary_changes(old: Vocabulary, new: Vocabulary) -> DataFrame:

@@ -73,10 +73,14 @@ def count_votes(
     ``neighbours`` has the ``keys`` and distinct ``recpid`` values; ``track_lists`` is ``Vocabulary.id_lists`` of the
     corpus. Whole lists of ids travel through the shuffle, one row for each neighbour and not one for each vote.
     """
-    ballots = neighbours.join(track_lists.withColumnRenamed("pid", "recpid").hint("shuffle_hash"), "recpid")
-    cast = ballots.repartition(*keys).groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list("tids"))).alias("tids"))
     ranking = tallies("tids", "ends", vocabulary.size + 1).alias("ranking")
-    return RankedTracks(cast.withColumn("ends", run_ends("tids")).select(*keys, ranking), vocabulary, keys)
+    return RankedTracks(_ballots(neighbours, track_lists, keys).select(*keys, ranking), vocabulary, keys)
+
+
+def vote_counts(neighbours: DataFrame, corpus: DataFrame) -> DataFrame:
+    """The bare number of ``votes`` of every track, however rare, in every neighbourhood."""
+    track_lists = Vocabulary.fit(corpus, track_uris()).id_lists(corpus, track_uris())
+    return unnest(_ballots(neighbours, track_lists, ["pid"]), run_lengths("ends"), "votes").select("votes")
 
 
 def rank_tracks(
@@ -93,7 +97,7 @@ def rank_artists(neighbours: DataFrame, corpus: DataFrame) -> DataFrame:
     counted = lists.select(
         F.col("pid").alias("recpid"), F.array_distinct("tids").alias("tids"), run_lengths("ends").alias("counts")
     )
-    ballots = neighbours.join(counted.hint("shuffle_hash"), "recpid").repartition("pid")
+    ballots = neighbours.join(counted, "recpid").repartition("pid")
     votes = (
         unnest(ballots, "tids", "tid", "pid", "counts")
         .groupBy("pid", "tid")
@@ -102,3 +106,10 @@ def rank_artists(neighbours: DataFrame, corpus: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("pid").orderBy(F.desc("votes"), "tid"))
     ranked = artists.decode(votes.withColumn("artist_rank", place.cast("long")), "artist_uri")
     return ranked.select("pid", "artist_uri", "votes", "n_neighbours", "artist_rank")
+
+
+def _ballots(neighbours: DataFrame, track_lists: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All votes of each neighbourhood as the sorted list ``tids``, with its ``ends``."""
+    lists = neighbours.join(track_lists.withColumnRenamed("pid", "recpid"), "recpid").repartition(*keys)
+    cast = lists.groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list("tids"))).alias("tids"))
+    return cast.withColumn("ends", run_ends("tids"))

@@ -1,19 +1,19 @@
 """Load delivered JSON files into typed tables, and set aside what cannot be read."""
 
-from tracklace.scratch import materialise
+from tracklace.scratch import cached
 from tracklace.sources import json_files
 from tracklace.sources.store import Workspace
 
 
 def load_corpus(folder: str, workspace: Workspace, max_files: int | None = None) -> None:
     """Load JSON-lines slices into the tables ``playlists`` and ``rejected_lines``. A rerun leaves the same tables."""
-    parsed = materialise(json_files.read_slices(workspace.spark, folder, max_files))
-    workspace.save("playlists", json_files.loaded_playlists(parsed))
-    workspace.save("rejected_lines", json_files.rejected_lines(parsed))
+    with cached(json_files.read_slices(workspace.spark, folder, max_files)) as parsed:
+        workspace.save("playlists", json_files.loaded_playlists(parsed))
+        workspace.save("rejected_lines", json_files.rejected_lines(parsed))
 
 
 def load_challenge(folder: str, workspace: Workspace) -> None:
     """Load challenge documents into the tables ``challenge_playlists`` and ``unreadable_files``."""
-    documents = materialise(json_files.read_challenge_documents(workspace.spark, folder))
-    workspace.save("challenge_playlists", json_files.unpack_challenge(documents))
-    workspace.save("unreadable_files", documents.where("document IS NULL").select("file_name"))
+    with cached(json_files.read_challenge_documents(workspace.spark, folder)) as documents:
+        workspace.save("challenge_playlists", json_files.unpack_challenge(documents))
+        workspace.save("unreadable_files", documents.where("document IS NULL").select("file_name"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tracklace.functions.lists import string_array
 from tracklace.functions.tracks import track_uris
 from tracklace.operators.audit import list_faults
-from tracklace.operators.continuation import DROPOUT_REASONS, dropout_reasons, filler_tracks, recommend
+from tracklace.operators.continuation import dropout_reasons, filler_tracks, funnel, recommend
 from tracklace.operators.neighbourhoods import gather_lists, listed_neighbours
 from tracklace.operators.vocabulary import Vocabulary
 from tracklace.operators.voting import rank_tracks, recommendable_tracks
@@ -71,14 +71,9 @@ def write_continuations(
 def report_funnel(corpus: DataFrame, challenge: DataFrame, lists: DataFrame, workspace: Workspace) -> None:
     """After ``write_continuations``, report how many challenge playlists remained after each stage."""
     vocabulary = Vocabulary.from_table(workspace.read("track_vocabulary"))
-    losses = dict(dropout_reasons(challenge, lists, corpus, vocabulary).groupBy("reason").count().collect())
-    remaining = sum(losses.values())
-    funnel = {"challenge_playlists": remaining}
-    for reason, stage in DROPOUT_REASONS.items():
-        remaining -= losses.get(reason, 0)
-        funnel[stage] = remaining
-    funnel["served"] = workspace.read("recommendations").where(F.size("votes") > 0).count()
-    workspace.report("funnel", funnel)
+    stages = sorted(funnel(dropout_reasons(challenge, lists, corpus, vocabulary)).collect())
+    n_served = workspace.read("recommendations").where(F.size("votes") > 0).count()
+    workspace.report("funnel", {**{row.stage: row.n_playlists for row in stages}, "served": n_served})
 
 
 def run_recommender(
@@ -104,7 +99,7 @@ def validate_lists(lists: DataFrame, challenge: DataFrame, filler: Sequence[str]
     Raises:
         InvalidRecommendations: With the number of playlists that break each rule.
     """
-    paired = lists.join(challenge.select("pid", track_uris().alias("seeds")).hint("shuffle_hash"), "pid", "full")
+    paired = lists.join(challenge.select("pid", track_uris().alias("seeds")), "pid", "full")
     has_spare_filler = F.size(F.array_except(string_array(filler), F.concat("tracks", "seeds"))) > 0
     faults = list_faults("tracks", "seeds")
     rules = {

@@ -34,9 +34,10 @@ def search_neighbours(
 
     def search() -> DataFrame:
         space = fit_features(corpus, stop_words, workspace, settings)
+        queries, sets = space.sets(challenge), space.sets(corpus)
         if exact:
-            return nearest_neighbours(space.sets(challenge), space.sets(corpus), settings.neighbours)
-        return approximate_neighbours(space.sets(challenge), space.sets(corpus), settings.neighbours, settings.min_hashes)
+            return nearest_neighbours(queries, sets, settings.neighbours)
+        return approximate_neighbours(queries, sets, settings.neighbours, settings.min_hashes, settings.band_width)
 
     neighbours = workspace.stage("neighbours", search)
     workspace.stage("neighbour_lists", lambda: as_lists(challenge, neighbours))

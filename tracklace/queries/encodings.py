@@ -53,10 +53,16 @@ def track_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_text(vectors)
 
 
+def bigram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The track pairs that at least two playlists share, with the index that each has in the bigram vectors."""
+    table = _shared_bigrams(Tables(spark, data_dir).corpus).table
+    return table.select((F.col("tid") - 1).alias("bigram_index"), F.col("term").alias("bigram"), "tf", "df")
+
+
 def bigram_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of each playlist's count vector over the track pairs that at least two playlists share."""
     corpus = Tables(spark, data_dir).corpus
-    vocabulary = Vocabulary.fit(corpus, track_bigrams(), min_df=DEFAULTS.min_df, max_size=DEFAULTS.vector_size)
+    vocabulary = _shared_bigrams(corpus)
     encoding.save_vocabulary(vocabulary, Workspace.temporary(spark, "bigram-vectors"), "bigram_vocabulary")
     cells = term_frequencies(corpus, track_bigrams(), vocabulary)
     return cells.select("pid", (F.col("tid") - 1).alias("bigram_index"), F.col("term").alias("bigram"), "tf")
@@ -85,3 +91,7 @@ def seed_index_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.decode(numbers, "decoded_uri").select(
         "pid", F.col("pos").cast("long"), (F.col("tid") - 1).alias("track_index"), "decoded_uri"
     )
+
+
+def _shared_bigrams(corpus: DataFrame) -> Vocabulary:
+    return Vocabulary.fit(corpus, track_bigrams(), min_df=DEFAULTS.min_df, max_size=DEFAULTS.vector_size)

@@ -27,11 +27,16 @@ SELECT pid, (SELECT least(count(*), 262144) FROM track_counts) AS vector_size, c
        coalesce(string_agg(place || ':' || n, ',' ORDER BY place), '') AS cells
 FROM playlists LEFT JOIN counts USING (pid) GROUP BY pid"""
 
-BIGRAM_VECTORS_SQL = f"""WITH {BIGRAMS},
+SHARED_BIGRAMS = f"""{BIGRAMS},
 texts AS (SELECT pid, first_uri || ' ' || second_uri AS bigram FROM bigrams),
 vocabulary AS (
-    SELECT bigram, row_number() OVER (ORDER BY count(*) DESC, bigram) - 1 AS bigram_index
-    FROM texts GROUP BY bigram HAVING count(DISTINCT pid) >= 2 QUALIFY bigram_index < 262144)
+    SELECT row_number() OVER (ORDER BY count(*) DESC, bigram) - 1 AS bigram_index, bigram,
+           count(*) AS tf, count(DISTINCT pid) AS df
+    FROM texts GROUP BY bigram HAVING count(DISTINCT pid) >= 2 QUALIFY bigram_index < 262144)"""
+
+BIGRAM_VOCABULARY_SQL = f"WITH {SHARED_BIGRAMS} SELECT * FROM vocabulary"
+
+BIGRAM_VECTORS_SQL = f"""WITH {SHARED_BIGRAMS}
 SELECT pid, bigram_index, bigram, count(*) AS tf FROM texts JOIN vocabulary USING (bigram) GROUP BY ALL"""
 
 ARTIST_RATINGS_SQL = f"""WITH {ENTRIES},

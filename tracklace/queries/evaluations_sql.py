@@ -1,6 +1,6 @@
 """The exact reports of ``evaluations`` in DuckDB SQL."""
 
-from tracklace.queries.shared_sql import FEATURES
+from tracklace.queries.shared_sql import FEATURES, HISTOGRAMS
 
 SPLIT = f"""{FEATURES},
 known AS (SELECT track_uri, pop_rank AS tid FROM track_counts WHERE tf >= 2),
@@ -64,6 +64,17 @@ HOLDOUT_EVALUATION_SQL = f"WITH {SEARCH_BY_SEEDS}, {SCORES} SELECT * EXCLUDE (st
 HOLDOUT_TRACK_RANKS_SQL = f"""WITH {SEARCH_BY_SEEDS}, {SCORES}
 SELECT * EXCLUDE (strategy) FROM held_out WHERE strategy = 'first'"""
 
+HOLDOUT_RANK_HISTOGRAM_SQL = f"""WITH {SEARCH_BY_SEEDS}, {SCORES},
+samples AS (SELECT strategy AS series, 11 AS bins, rec_rank AS value FROM held_out), {HISTOGRAMS}
+SELECT bin_no, left_edge, frequency FROM histograms WHERE series = 'first'"""
+
+HOLDOUT_RANKING_QUALITY_SQL = f"""WITH {SEARCH_BY_SEEDS}, {SCORES}
+SELECT pid, n_held_out, count(*) FILTER (rec_rank <= n_held_out) / n_held_out AS r_precision,
+       coalesce(sum(1 / log2(rec_rank + 1)) FILTER (rec_rank <= 500), 0)
+           / list_sum(list_transform(range(least(n_held_out, 500)), lambda i: 1 / log2(i + 2))) AS ndcg,
+       coalesce(min((rec_rank - 1) // 10) FILTER (rec_rank <= 500), 51) AS clicks
+FROM held_out JOIN scores USING (strategy, pid) WHERE strategy = 'first' GROUP BY pid, n_held_out"""
+
 SEED_CHOICE_COMPARISON_SQL = f"""WITH {SEARCH_BY_SEEDS}, {SCORES}
 SELECT strategy, count(pid) AS n_trials, count(*) FILTER (n_neighbours = 100) AS n_full,
        avg(n_neighbours) AS mean_neighbours, coalesce(sum(n_held_out), 0)::BIGINT AS n_held_out,

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklace.functions.tracks import track_uris
-from tracklace.operators.continuation import dropout_reasons, seed_ranks
+from tracklace.operators.continuation import dropout_reasons, funnel, seed_ranks
 from tracklace.operators.distributions import histogram
 from tracklace.operators.neighbourhoods import describe_neighbours, list_lengths, listed_neighbours, themes
-from tracklace.operators.vocabulary import Vocabulary
-from tracklace.operators.voting import rank_artists, rank_tracks, recommendable_tracks
+from tracklace.operators.voting import rank_artists, rank_tracks, recommendable_tracks, vote_counts
 from tracklace.settings import DEFAULTS
 from tracklace.sources.tables import Tables
 
@@ -40,9 +38,7 @@ def neighbourhood_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 def vote_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How thin the evidence behind candidate tracks is: the distribution of their votes within neighbourhoods."""
     tables = Tables(spark, data_dir)
-    all_tracks = Vocabulary.fit(tables.corpus, track_uris())
-    voted = rank_tracks(listed_neighbours(tables.neighbour_lists), tables.corpus, all_tracks)
-    return histogram(voted.rows(), F.col("votes"), bins=21)
+    return histogram(vote_counts(listed_neighbours(tables.neighbour_lists), tables.corpus), F.col("votes"), bins=21)
 
 
 def seed_track_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +50,14 @@ def seed_track_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The challenge playlists that get no track from their neighbours, with the stage at which they fell out."""
-    tables = Tables(spark, data_dir)
+    return _dropouts(Tables(spark, data_dir)).dropna()
+
+
+def continuation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many challenge playlists are still in play after each stage from saved list to new tracks."""
+    return funnel(_dropouts(Tables(spark, data_dir)))
+
+
+def _dropouts(tables: Tables) -> DataFrame:
     vocabulary = recommendable_tracks(tables.corpus, DEFAULTS)
-    return dropout_reasons(tables.challenge, tables.neighbour_lists, tables.corpus, vocabulary).dropna()
+    return dropout_reasons(tables.challenge, tables.neighbour_lists, tables.corpus, vocabulary)

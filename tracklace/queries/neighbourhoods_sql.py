@@ -40,3 +40,11 @@ SELECT pid, CASE WHEN pid NOT IN (SELECT pid FROM lists) THEN 'not_searched'
                  WHEN pid NOT IN (SELECT pid FROM hot_tracks) THEN 'no_ranked_track'
                  ELSE 'only_seeds' END AS reason
 FROM challenge_playlists WHERE pid NOT IN (SELECT pid FROM hot_tracks ANTI JOIN seeds USING (pid, track_uri))"""
+
+CONTINUATION_FUNNEL_SQL = f"""WITH {SAVED_NEIGHBOURS}, {VOTES},
+new_tracks AS (SELECT pid FROM hot_tracks ANTI JOIN seeds USING (pid, track_uri))
+SELECT 0::BIGINT AS stage_no, 'challenge_playlists' AS stage, count(*) AS n_playlists FROM challenge_playlists
+UNION ALL SELECT 1, 'searched', count(*) FROM challenge_playlists SEMI JOIN lists USING (pid)
+UNION ALL SELECT 2, 'with_neighbours', count(*) FROM challenge_playlists SEMI JOIN neighbours USING (pid)
+UNION ALL SELECT 3, 'with_ranked_tracks', count(*) FROM challenge_playlists SEMI JOIN hot_tracks USING (pid)
+UNION ALL SELECT 4, 'with_new_tracks', count(*) FROM challenge_playlists SEMI JOIN new_tracks USING (pid)"""

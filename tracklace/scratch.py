@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -34,3 +37,20 @@ def materialise(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder and return it without its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def materialise_and_count(frame: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
+    """``materialise``, and count the rows, or sum their ``weight``, in the same pass."""
+    observation = Observation()
+    saved = materialise(frame.observe(observation, (F.count("*") if weight is None else F.sum(weight)).alias("n")))
+    return saved, observation.get["n"] or 0
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors while it is written to several places. Lost parts are computed again."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()

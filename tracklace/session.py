@@ -15,9 +15,11 @@ def local_session(cores: int, memory: str = "6g", options: Mapping[str, str] | N
     """Start a session sized for one machine, where many short tasks share one heap."""
     defaults = {
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "4m",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -13,7 +13,8 @@ class Settings:
         vector_size: The most terms in the vocabularies behind track vectors and bigram vectors.
         min_terms: A playlist with fewer vocabulary terms takes no part in the search.
         neighbours: How many corpus playlists vote for the continuation of one playlist.
-        min_hashes: The signature length of the approximate search.
+        min_hashes: How many buckets a playlist goes to in the approximate search. More find more neighbours.
+        band_width: How many min-hash values name one bucket. More make smaller buckets and find fewer neighbours.
         list_length: How many tracks are recommended for one playlist.
         filler_length: How many popular tracks stand ready to fill up short lists.
         seeds: How many tracks a trial playlist shows during an evaluation.
@@ -25,6 +26,7 @@ class Settings:
     min_terms: int = 2
     neighbours: int = 100
     min_hashes: int = 5
+    band_width: int = 1
     list_length: int = 500
     filler_length: int = 600
     seeds: int = 5

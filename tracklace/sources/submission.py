@@ -10,6 +10,7 @@ from tracklace.functions.lists import comma_joined, or_empty
 
 HEADER_START = "team_info"
 SEPARATOR = ", "
+QUOTE = '"'
 
 
 def submission_line(tracks: str = "tracks") -> Column:
@@ -32,24 +33,22 @@ def write_submission(lists: DataFrame, team_info: str, folder: str) -> None:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Take each ``line`` of a submission apart, skipping headers and blank lines.
+    """Keep the rows whose ``line`` is neither a header nor blank, and add ``quoted`` and ``pid``.
 
-    Adds ``quoted`` (it starts or ends with a double quote), ``pid`` (null unless the first piece is a number) and
-    ``items``, the other pieces without surrounding spaces.
+    A line is quoted if it starts or ends with a double quote. The pid is null unless the first piece is a number.
     """
     line = F.col("line")
-    content = lines.where((F.trim(line) != "") & ~line.startswith(HEADER_START))
-    opens, closes = line.startswith('"'), line.endswith('"')
-    bare = F.substr(line, 1 + opens.cast("int"), F.length(line) - opens.cast("int") - closes.cast("int"))
-    content = content.withColumns({"quoted": opens | closes, "line": bare})
-    first = F.trim(F.substring_index(line, ",", 1))
-    rest = F.slice(F.split(line, ","), 2, F.octet_length(line))
-    return content.withColumns(
-        {
-            "pid": F.when(first.rlike(r"\A[0-9]{1,18}\z"), first.cast("long")),
-            "items": F.transform(rest, lambda piece: F.trim(piece)),
-        }
-    ).drop("line")
+    digits = F.regexp_extract(line, r'\A"? *([0-9]{1,18}) *(?:,|"?\z)', 1)
+    return lines.where((F.ltrim(line) != "") & ~line.startswith(HEADER_START)).withColumns(
+        {"quoted": line.startswith(QUOTE) | line.endswith(QUOTE), "pid": digits.try_cast("long")}
+    )
+
+
+def line_items() -> Column:
+    """The pieces of ``line`` after the first, without surrounding spaces or the quotes at the ends of the line."""
+    line = F.col("line")
+    unquoted = F.when(line.endswith(QUOTE), F.left(line, F.length(line) - 1)).otherwise(line)
+    return F.transform(F.slice(F.split(unquoted, ","), 2, F.octet_length(line)), lambda piece: F.trim(piece))
 
 
 def write_lists_csv(lists: DataFrame, column: str, folder: str) -> None:
