@@ -1,5 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,22 @@ from tracklace.scratch import materialise_and_count
 BROADCAST_ROWS = 1_000_000
 
 TILE_ROWS = 2_000
-MAX_TILE_TASKS = 100_000
+TILES_PER_TASK = 4
+MAX_TASKS = 100_000
+
+
+class Side(NamedTuple):
+    """One side of a many-to-many match.
+
+    Attributes:
+        rows: The rows. They are read twice.
+        load: The share of one task's capacity that a row takes up.
+        id: A column that tells the rows of one key apart.
+    """
+
+    rows: DataFrame
+    load: Column
+    id: str = "pid"
 
 
 def lookup_side(frame: DataFrame, n_rows: int) -> DataFrame:
@@ -19,37 +36,33 @@ def lookup_side(frame: DataFrame, n_rows: int) -> DataFrame:
 
 def hashed_side(frame: DataFrame, n_rows: int) -> DataFrame:
     """Prepare a narrow table for a shuffled join: held in memory if each partition's share is small, else sorted."""
-    return frame.hint("shuffle_hash" if n_rows <= BROADCAST_ROWS * shuffle_partitions(frame) else "merge")
+    return frame.hint("shuffle_hash" if n_rows <= BROADCAST_ROWS * _shuffle_partitions(frame) else "merge")
 
 
-def split_into_tiles(
-    left: DataFrame, right: DataFrame, key: str, left_load: Column, right_load: Column
-) -> tuple[DataFrame, DataFrame, int]:
+def split_into_tiles(left: Side, right: Side, key: str) -> tuple[DataFrame, DataFrame, int]:
     """Salt both sides of a many-to-many match on ``key`` with a column ``tile``.
 
-    A row's load is the share of one task's capacity that it takes up. Where the rows of a key exceed that
-    capacity on either side, they are dealt out by ``pid`` over the lines or the columns of a grid, and repeated
-    along the other direction. Any two rows with the same key then meet in exactly one tile.
-
-    Both inputs are read twice. Returns them salted, and the number of tiles in all grids.
+    Where the rows of a key exceed one task's capacity on either side, they are dealt out over the lines or the
+    columns of a grid, and repeated along the other direction. Any two rows with the same key then meet in exactly
+    one tile. Returns the salted sides and about the number of tiles in all grids.
     """
     nothing = F.lit(0.0)
-    loads = left.select(key, left_load.alias("left"), nothing.alias("right")).union(
-        right.select(key, nothing, right_load)
+    loads = left.rows.select(key, left.load.alias("left"), nothing.alias("right")).union(
+        right.rows.select(key, nothing, right.load)
     )
     grids = loads.groupBy(key).agg(F.ceil(F.sum("left")).alias("_lines"), F.ceil(F.sum("right")).alias("_columns"))
     grids, n_tiles = materialise_and_count(
         grids.where(F.greatest("_lines", "_columns") > 1), F.greatest(F.col("_lines") * F.col("_columns"), F.lit(1))
     )
     if not n_tiles:
-        return left.withColumn("tile", F.lit(0)), right.withColumn("tile", F.lit(0)), 0
+        return left.rows.withColumn("tile", F.lit(0)), right.rows.withColumn("tile", F.lit(0)), 0
 
     lines, columns = F.coalesce("_lines", F.lit(1)), F.coalesce("_columns", F.lit(1))
-    line, column = F.pmod(F.xxhash64("pid"), lines), F.pmod(F.xxhash64("pid"), columns)
+    line, column = F.pmod(F.hash(left.id), lines), F.pmod(F.hash(right.id), columns)
 
-    def salted(side: DataFrame, tiles: Column) -> DataFrame:
-        matched = side.join(lookup_side(grids, n_tiles), key, "left").where(lines * columns > 0)
-        return matched.select(*side.columns, F.explode(tiles).alias("tile"))
+    def salted(side: Side, tiles: Column) -> DataFrame:
+        matched = side.rows.join(lookup_side(grids, n_tiles), key, "left").where(lines * columns > 0)
+        return matched.select(*side.rows.columns, F.explode(tiles).alias("tile"))
 
     return (
         salted(left, F.sequence(line * columns, (line + 1) * columns - 1)),
@@ -58,20 +71,19 @@ def split_into_tiles(
     )
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A many-to-many inner join in which no task matches more than about ``TILE_ROWS`` rows of a key with as many.
+def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str = "pid", right_id: str = "pid") -> DataFrame:
+    """A many-to-many inner join that matches about ``TILE_ROWS`` rows of a key with as many at a time.
 
     The sides are named ``a`` and ``b``. Adaptive execution cannot do this job: it splits partitions that are large
     in bytes, and a key can be small in bytes and still have a huge number of matches.
     """
     load = F.lit(1 / TILE_ROWS)
-    left, right, n_tiles = split_into_tiles(left, right, key, load, load)
+    left, right, n_tiles = split_into_tiles(Side(left, load, left_id), Side(right, load, right_id), key)
     if n_tiles:
-        n_tasks = max(shuffle_partitions(left), min(n_tiles, MAX_TILE_TASKS))
+        n_tasks = max(_shuffle_partitions(left), min(n_tiles // TILES_PER_TASK, MAX_TASKS))
         left, right = left.repartition(n_tasks, key, "tile"), right.repartition(n_tasks, key, "tile")
     return left.alias("a").hint("merge").join(right.alias("b"), [key, "tile"])
 
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
+def _shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,50 +2,50 @@
 
 import math
 from collections.abc import Sequence
-from functools import cached_property
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklace.functions.hashing import random_key
-from tracklace.functions.lists import long_array
 from tracklace.functions.ratios import quotient
 from tracklace.operators.entries import unnest
+from tracklace.operators.joins import lookup_side, tiled_join
+from tracklace.operators.ranking import rank_rows, top_per_group
 from tracklace.operators.similarity.shards import keep_nearest, search_shards, without_surplus_copies
 from tracklace.scratch import materialise, materialise_and_count
 
 SHARD_TERMS = 2_000_000
 FIRST_SHARDS = 4
-CLASSES_PER_DOUBLING = 8
+NO_BAR = 1.0
 
 
 class NeighbourIndex:
     """A corpus of term sets, prepared once for any number of searches for the ``k`` nearest.
 
-    The corpus is laid out from its smallest sets to its largest and cut into shards of about ``shard_terms``
-    terms. A term that a third of all playlists hold is thereby spread over all shards, and no task ever sees more
-    than its shard.
+    The corpus is sorted by set size and cut into shards of about ``shard_terms`` terms. A term that a third of all
+    playlists hold is thereby spread over all shards, and no task sees more than its own.
 
-    A search takes two passes. The first tries a few shards with sets of about the query's own size; the ``k``-th
-    best match there is a bar that every true neighbour has to reach. The second joins the query's terms to a
-    directory of the shards that hold them, and visits only shards in which the bar can still be reached. The
-    bounds are those of the prefix and length filters (Bayardo, Ma and Srikant, 2007), so nothing is missed.
+    A search joins the terms of the queries to a directory of the shards that hold them. How many of a query's terms
+    a shard holds, and how large its sets are, bound how near any of them can be. The most promising shards are
+    searched first, and their ``k``-th best match becomes a bar; of the other shards, only those whose bound reaches
+    the bar are searched. Sharing a few hits is rarely enough for that, and yet nothing is missed.
+
+    A corpus of at most ``FIRST_SHARDS`` shards needs neither order nor directory, as the first pass covers it.
     """
 
     def __init__(self, corpus: DataFrame, k: int, shard_terms: int = SHARD_TERMS):
-        self.k = k
-        sets = materialise(without_surplus_copies(corpus, k))
-        # Size classes grow geometrically, so there are at most a few hundred of them.
-        class_terms = dict(sets.groupBy(_size_class(F.col("size"))).agg(F.sum(F.size("terms"))).collect())
-        n_classes = 1 + max(class_terms, default=0)
-        self._class_starts = [0, *accumulate(class_terms.get(size_class, 0) for size_class in range(n_classes))]
-        n_terms = max(1, self._class_starts[-1])
-        self.n_shards = math.ceil(n_terms / shard_terms)
-        self._shard_terms = math.ceil(n_terms / self.n_shards)
-
-        start, end = self._span(F.col("size"))
-        self._members = sets.withColumn("shard", self._shard_at(start + F.pmod(random_key(0, "pid"), end - start)))
+        sets, n_terms = materialise_and_count(without_surplus_copies(corpus, k), F.size("terms"))
+        self.k, self.n_shards = k, max(1, math.ceil(n_terms / shard_terms))
+        if self.n_shards <= FIRST_SHARDS:
+            self._members = sets.withColumn("shard", F.pmod(F.xxhash64("pid"), F.lit(self.n_shards)))
+            return
+
+        in_order = rank_rows(sets.withColumn("n_terms", F.size("terms")), ["size", "pid"], "place", weight="n_terms").rows
+        shard = quotient(F.col("running_weight") - 1, shard_terms).alias("shard")
+        self._members = materialise(in_order.select(shard, "pid", "terms", "size"))
+        self._directory = materialise(unnest(self._members, "terms", "term", "shard").drop("pos").distinct())
+        self._size_ranges = materialise(
+            self._members.groupBy("shard").agg(F.min(F.struct("size", "pid")).alias("first"), F.max("size").alias("largest"))
+        )
 
     def search(self, queries: DataFrame, keys: Sequence[str] = ("pid",)) -> DataFrame:
         """The ``k`` nearest corpus sets of each query set that share a term with it; ties go to the lower pid.
@@ -53,70 +53,45 @@ class NeighbourIndex:
         ``keys`` are the columns that identify a query, ``pid`` among them. Returns those, ``recpid``,
         ``neighbour_rank`` from 1, ``n_shared``, ``n_united`` and ``distance``.
         """
-        width = min(self.n_shards, max(FIRST_SHARDS, math.isqrt(self.n_shards)))
-        own_shard = self._shard_at(self._span(F.col("size"))[0])
-        first = F.greatest(F.lit(0), F.least(own_shard - width // 2, F.lit(self.n_shards - width)))
+        keys = list(keys)
         queries, n_queries = materialise_and_count(queries)
-        queries = queries.withColumns({"first_tried": first, "last_tried": first + width - 1})
-
-        visits = queries.select("*", F.explode(F.sequence("first_tried", "last_tried")).alias("shard"))
-        nearest = self._visit(visits.withColumn("bar", F.lit(1.0)), keys, n_queries * width)
-        if width == self.n_shards:
-            return nearest
-
-        nearest = materialise(nearest)
-        visits, n_visits = materialise_and_count(self._remaining_visits(queries, nearest, keys))
-        return keep_nearest(nearest.unionByName(self._visit(visits, keys, n_visits)), keys, self.k)
-
-    def _visit(self, visits: DataFrame, keys: Sequence[str], n_visits: int) -> DataFrame:
-        return keep_nearest(search_shards(visits, self._members, keys, self.k, self.n_shards, n_visits), keys, self.k)
-
-    def _remaining_visits(self, queries: DataFrame, nearest: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Send each query to the untried shards that may hold a set at least as near as its ``k``-th so far."""
-        bars = nearest.where(F.col("neighbour_rank") == self.k).select(*keys, "n_shared", "n_united", "distance")
-        queries = queries.join(bars, list(keys), "left")
-
-        # If the term at ``pos`` is the rarest that a set shares with the query, they share at most pos + 1 terms.
-        # To reach the bar, that set must then have a size within these limits. Without a bar, any size will do.
-        size, shared, united = F.col("size"), F.col("n_shared"), F.col("n_united")
-        least_size = F.coalesce(quotient(size * shared + united - 1, united), F.lit(1))
-        most_size = F.coalesce(quotient((F.col("pos") + 1) * (shared + united), shared) - size, F.lit(2**31))
-        probes = (
-            unnest(queries, "terms", "term", *keys, "size", "n_shared", "n_united", "first_tried", "last_tried")
-            .where(least_size <= most_size)
-            .withColumn("first_useful", self._shard_at(self._span(least_size)[0]))
-            .withColumn("last_useful", self._shard_at(self._span(most_size)[1] - 1))
+        if self.n_shards <= FIRST_SHARDS:
+            visits = queries.withColumn("shard", F.explode(F.lit(list(range(self.n_shards)))))
+            return self._visit(visits.withColumn("bar", F.lit(NO_BAR)), keys, n_queries * self.n_shards)
+
+        routes = materialise(self._routes(queries, keys))
+        width = max(FIRST_SHARDS, math.isqrt(self.n_shards))
+        promising = top_per_group(routes, keys, [F.desc("n_held"), "shard"], width, "promise").select(*keys, "shard")
+        first, n_first = materialise_and_count(promising)
+        nearest = materialise(self._visit(first.join(queries, keys).withColumn("bar", F.lit(NO_BAR)), keys, n_first))
+
+        untried = routes.join(first, [*keys, "shard"], "left_anti")
+        second, n_second = materialise_and_count(self._within_reach(untried, nearest, keys))
+        return keep_nearest(nearest.unionByName(self._visit(second.join(queries, keys), keys, n_second)), keys, self.k)
+
+    def _routes(self, queries: DataFrame, keys: list[str]) -> DataFrame:
+        """Each query, with its ``size``, and each ``shard`` that holds some of its terms: ``n_held`` of them."""
+        terms = unnest(queries, "terms", "term", *keys, "size").drop("pos")
+        held = tiled_join(terms, self._directory, "term", right_id="shard")
+        return held.groupBy(*keys, "size", "shard").agg(F.count("*").alias("n_held"))
+
+    def _within_reach(self, routes: DataFrame, nearest: DataFrame, keys: list[str]) -> DataFrame:
+        """The routes to shards that might hold a set which would displace the query's ``k``-th, with that ``bar``."""
+        last = nearest.where(F.col("neighbour_rank") == self.k).select(*keys, "recpid", F.col("distance").alias("bar"))
+        most_shared, smallest = F.least("n_held", "largest"), F.col("first.size")
+        least_distance = 1 - most_shared / (F.col("size") + F.greatest(smallest, most_shared) - most_shared)
+        # Where only the shard's smallest sets could tie with the bar, none of them has a lower pid than its first.
+        may_win_a_tie = (most_shared > smallest) | (F.col("first.pid") < F.col("recpid"))
+        return (
+            routes.join(lookup_side(self._size_ranges, self.n_shards), "shard")
+            .join(last, keys, "left")
+            .fillna(NO_BAR, subset=["bar"])
+            .where((least_distance < F.col("bar")) | ((least_distance == F.col("bar")) & may_win_a_tie))
+            .select(*keys, "shard", "bar")
         )
 
-        def is_worth_a_visit(shard: Column) -> Column:
-            is_useful = shard.between(F.col("first_useful"), F.col("last_useful"))
-            return is_useful & ~shard.between(F.col("first_tried"), F.col("last_tried"))
-
-        routes = (
-            probes.join(self._directory.hint("merge"), "term")
-            .groupBy(*keys)
-            .agg(F.array_distinct(F.flatten(F.collect_list(F.filter("shards", is_worth_a_visit)))).alias("shards"))
-        )
-        bar = F.coalesce("distance", F.lit(1.0)).alias("bar")
-        return unnest(queries.join(routes, list(keys)), "shards", "shard", *keys, "terms", "size", bar)
-
-    @cached_property
-    def _directory(self) -> DataFrame:
-        """Each ``term`` with the ``shards`` that hold it."""
-        placements = unnest(self._members, "terms", "term", "shard").select("term", "shard").distinct()
-        return materialise(placements.groupBy("term").agg(F.collect_list("shard").alias("shards")))
-
-    def _span(self, size: Column) -> tuple[Column, Column]:
-        """Where the class of a set size starts and ends in the layout, counted in terms."""
-        starts, last = long_array(self._class_starts), F.lit(len(self._class_starts) - 1)
-        return starts[F.least(_size_class(size), last)], starts[F.least(_size_class(size) + 1, last)]
-
-    def _shard_at(self, position: Column) -> Column:
-        return quotient(position, self._shard_terms)
-
-
-def _size_class(size: Column) -> Column:
-    return F.floor(F.log2(size) * CLASSES_PER_DOUBLING).cast("int")
+    def _visit(self, visits: DataFrame, keys: list[str], n_visits: int) -> DataFrame:
+        return keep_nearest(search_shards(visits, self._members, keys, self.k, self.n_shards, n_visits), keys, self.k)
 
 
 def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tracklace.functions.ratios import jaccard_distance
-from tracklace.operators.joins import split_into_tiles
+from tracklace.operators.joins import Side, split_into_tiles
 from tracklace.operators.ranking import top_per_group
 from tracklace.operators.similarity.overlaps import nearest_members
 
@@ -34,7 +34,7 @@ def visit_shards(
     """
     n_cores = queries.sparkSession.sparkContext.defaultParallelism
     task_queries = min(TASK_QUERIES, max(MIN_TASK_QUERIES, math.ceil(1.05 * n_visits / n_cores)))
-    queries, members, n_tiles = split_into_tiles(queries, members, "shard", F.lit(1 / task_queries), member_load)
+    queries, members, n_tiles = split_into_tiles(Side(queries, F.lit(1 / task_queries)), Side(members, member_load), "shard")
     rows = queries.withColumn("is_query", F.lit(True)).unionByName(
         members.withColumn("is_query", F.lit(False)), allowMissingColumns=True
     )

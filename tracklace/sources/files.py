@@ -7,6 +7,9 @@ import uuid
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# By default, a file stream skips any file that is dated over a week before the newest, as restored files often are.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

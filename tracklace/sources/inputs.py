@@ -1,4 +1,8 @@
-"""Open the input of a job, whether it is a stored table, plain Parquet or the delivered JSON files."""
+"""Open the input of a job, whether it is a stored table, plain Parquet or the delivered JSON files.
+
+Jobs need one playlist for each pid. Delivered files promise no such thing, and neither do the tables that the loaders
+make of them, so from those one is chosen.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,34 +15,38 @@ from tracklace.sources.store import Table
 
 
 def open_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The columns of ``schema`` from a table that a job stored, or from plain Parquet."""
+    """A table that a job stored, or plain Parquet with the given schema."""
     table = Table(spark, path)
-    return table.read().select(schema.names) if table.version else spark.read.schema(schema).parquet(path)
+    return table.read() if table.version else spark.read.schema(schema).parquet(path)
 
 
 def open_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """Playlists from a table or from JSON-lines slices."""
-    if not _is_json(spark, path):
-        return open_table(spark, path, schemas.PLAYLIST)
-    playlists = json_files.loaded_playlists(json_files.read_slices(spark, path))
-    return _as_table(playlists, schemas.PLAYLIST, F.desc_nulls_last("modified_at"))
+    """Playlists from a table or from JSON-lines slices. Of delivered playlists with one pid, the newest counts."""
+    if _is_json(spark, path):
+        playlists = json_files.loaded_playlists(json_files.read_slices(spark, path))
+    else:
+        playlists = open_table(spark, path, schemas.PLAYLIST)
+    return _one_per_pid(playlists, schemas.PLAYLIST, F.desc_nulls_last("modified_at"))
 
 
 def open_challenge(spark: SparkSession, path: str) -> DataFrame:
-    """Challenge playlists from a table or from JSON documents."""
-    if not _is_json(spark, path):
-        return open_table(spark, path, schemas.CHALLENGE_PLAYLIST)
-    playlists = json_files.unpack_challenge(json_files.read_challenge_documents(spark, path))
-    return _as_table(playlists, schemas.CHALLENGE_PLAYLIST, F.col("file_name"), F.col("item_no"))
+    """Challenge playlists from a table or from JSON documents. Of delivered ones with one pid, the first counts."""
+    if _is_json(spark, path):
+        playlists = json_files.unpack_challenge(json_files.read_challenge_documents(spark, path))
+    else:
+        playlists = open_table(spark, path, schemas.CHALLENGE_PLAYLIST)
+    return _one_per_pid(playlists, schemas.CHALLENGE_PLAYLIST, F.col("file_name"), F.col("item_no"))
 
 
 def _is_json(spark: SparkSession, path: str) -> bool:
     return path.endswith(".json") or files.count_matches(spark, f"{path.rstrip('/')}/{json_files.JSON_FILES}") > 0
 
 
-def _as_table(playlists: DataFrame, schema: StructType, *preference: Column) -> DataFrame:
-    """Keep one playlist for each pid, since delivered files promise nothing, and parse them only once."""
-    order = [*preference, F.xxhash64(*schema.names)]
-    folder = new_folder(playlists.sparkSession, "parsed")
-    top_per_group(playlists.dropna(subset="pid"), ["pid"], order, 1, "choice").select(schema.names).write.parquet(folder)
+def _one_per_pid(playlists: DataFrame, schema: StructType, *preference: Column) -> DataFrame:
+    if "file_name" not in playlists.columns:
+        return playlists.select(schema.names)
+    chosen = top_per_group(playlists.dropna(subset="pid"), ["pid"], [*preference, F.xxhash64(*schema.names)], 1, "choice")
+    # Jobs read their input several times, a few columns at a time, which Parquet serves best.
+    folder = new_folder(playlists.sparkSession, "playlists")
+    chosen.select(schema.names).write.parquet(folder)
     return playlists.sparkSession.read.schema(schema).parquet(folder)
