@@ -11,7 +11,15 @@ from tests.comparisons import rows, sql_rows
 from tracklace.functions.tracks import track_uris
 from tracklace.operators.holdout import known_items, split_seeds
 from tracklace.operators.sampling import sample_playlists
-from tracklace.queries import associations, associations_sql, continuations, continuations_sql, evaluations, neighbours, profiles
+from tracklace.queries import (
+    associations,
+    associations_sql,
+    continuations,
+    continuations_sql,
+    evaluations,
+    neighbours,
+    profiles,
+)
 from tracklace.queries.evaluations_sql import SPLIT
 from tracklace.queries.shared_sql import BIGRAMS, ENTRIES, EXACT_NEIGHBOURS, TRACK_OVERLAPS
 from tracklace.sources.tables import Tables
@@ -61,7 +69,8 @@ def test_approximate_neighbours(spark, data_dir, report, all_distances, k):
 
 
 def test_approximate_pairs(spark, data_dir):
-    true_pairs = {(a, b, distance) for a, b, *_, distance in sql_rows(associations_sql.SIMILAR_PAIRS_EXACT_SQL, data_dir)}
+    exact = sql_rows(associations_sql.SIMILAR_PAIRS_EXACT_SQL, data_dir)
+    true_pairs = {(a, b, distance) for a, b, *_, distance in exact}
     found = rows(associations.similar_pairs_approx(spark, data_dir))
     assert len(true_pairs.intersection(found)) == len(found) >= 0.85 * len(true_pairs)
     assert all(distance > 0 for *_, distance in true_pairs.difference(found))
@@ -92,7 +101,7 @@ def test_signatures_agree_as_often_as_sets_are_similar(spark, sample_dir):
 
 
 def test_longer_signatures_find_more_true_neighbours(spark, sample_dir):
-    distances = [distance for (distance,) in sql_rows(f"WITH {EXACT_NEIGHBOURS} SELECT distance FROM neighbours", sample_dir)]
+    distances = [row[0] for row in sql_rows(f"WITH {EXACT_NEIGHBOURS} SELECT distance FROM neighbours", sample_dir)]
     five, ten = sorted(neighbours.signature_length_recall(spark, sample_dir).collect())
     assert five.n_found < ten.n_found
     for row in (five, ten):
@@ -107,7 +116,8 @@ def test_distinct_counts_are_within_three_per_cent(spark, data_dir):
     found = {kind: counts for kind, *counts in profiles.approx_distinct_counts(spark, data_dir).collect()}
     assert found.keys() == items.keys()
     for kind, source in items.items():
-        [(n_all, n_distinct)] = sql_rows(f"WITH {BIGRAMS} SELECT count(item), count(DISTINCT item) FROM ({source})", data_dir)
+        sql = f"WITH {BIGRAMS} SELECT count(item), count(DISTINCT item) FROM ({source})"
+        [(n_all, n_distinct)] = sql_rows(sql, data_dir)
         assert found[kind] == [n_all, pytest.approx(n_distinct, rel=0.03)]
 
 
@@ -139,7 +149,8 @@ def test_samples_are_repeatable_and_nested(spark, data_dir):
 
 def test_random_seeds_are_five_uniform_draws(spark, sample_dir):
     found = rows(evaluations.random_seed_split(spark, sample_dir))
-    numbered = f"WITH {SPLIT} SELECT pid, track_uri, row_number() OVER (PARTITION BY pid ORDER BY pos) FROM trial_tracks"
+    numbered = f"""WITH {SPLIT}
+    SELECT pid, track_uri, row_number() OVER (PARTITION BY pid ORDER BY pos) FROM trial_tracks"""
     assert [row[:3] for row in found] == sorted(sql_rows(numbered, sample_dir))
 
     lengths, seeds = Counter(pid for pid, *_ in found), [row[:3] for row in found if row[3]]
@@ -147,7 +158,8 @@ def test_random_seeds_are_five_uniform_draws(spark, sample_dir):
     assert mean((number - 0.5) / lengths[pid] for pid, _, number in seeds) == pytest.approx(0.5, abs=0.06)
 
     tables = Tables(spark, sample_dir)
-    again = split_seeds(tables.trials.repartition(5), track_uris(), known_items(tables.corpus, track_uris()), 5, ["random"])
+    known = known_items(tables.corpus, track_uris())
+    again = split_seeds(tables.trials.repartition(5), track_uris(), known, 5, ["random"])
     assert rows(again.where(F.col("is_seed")), "pid", "term") == [row[:2] for row in seeds]
 
 

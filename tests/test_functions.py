@@ -100,7 +100,8 @@ def test_min_hashes_estimate_jaccard_similarity(spark):
     def signature(first, last, length=2000):
         return hashing.min_hashes(F.sequence(F.lit(first), F.lit(last)), length)
 
-    a, b, whole, short = spark.range(1).select(signature(1, 60), signature(31, 90), signature(1, 90), signature(1, 60, 5)).first()
+    signatures = [signature(1, 60), signature(31, 90), signature(1, 90), signature(1, 60, 5)]
+    a, b, whole, short = spark.range(1).select(signatures).first()
     assert sum(x == y for x, y in zip(a, b)) / len(a) == pytest.approx(1 / 3, abs=0.04)
     assert whole == list(map(min, a, b))
     assert short == a[:5]
@@ -113,4 +114,5 @@ def test_band_keys_agree_with_the_power_of_the_similarity(spark):
 
 
 def test_sparse_vectors_are_real_ml_vectors(spark):
-    assert spark.range(1).select(sparse_vector(9, F.lit([0, 7]), F.lit([2, 1]))).first()[0] == SparseVector(9, {0: 2, 7: 1})
+    vector = sparse_vector(9, F.lit([0, 7]), F.lit([2, 1]))
+    assert spark.range(1).select(vector).first()[0] == SparseVector(9, {0: 2, 7: 1})

@@ -69,20 +69,22 @@ def test_a_term_that_everyone_holds_does_not_send_queries_everywhere(spark, monk
 
     monkeypatch.setattr(exact, "search_shards", counting)
     index = exact.NeighbourIndex(set_frame(spark, corpus), 2, shard_terms=90)
-    assert rows(index.search(set_frame(spark, queries)), *FOUND) == nearest_by_brute_force(all_overlaps(queries, corpus), 2)
+    found = index.search(set_frame(spark, queries))
+    assert rows(found, *FOUND) == nearest_by_brute_force(all_overlaps(queries, corpus), 2)
     assert sum(visits) < len(queries) * index.n_shards / 4
 
 
 def test_min_hash_search_finds_what_theory_promises(spark):
     queries, corpus = random_sets(3, 150, n_terms=400), random_sets(4, 1500, n_terms=400)
     overlaps = all_overlaps(queries, corpus)
-    result = minhash.approximate_neighbours(set_frame(spark, queries), set_frame(spark, corpus), 10, 5, shard_terms=1500)
+    sides = set_frame(spark, queries), set_frame(spark, corpus)
+    result = minhash.approximate_neighbours(*sides, k=10, n_bands=5, shard_terms=1500)
     found = rows(result, *FOUND)
 
     pairs = [(pid, recpid, shared, united) for pid, recpid, _, shared, united in found]
     assert set(pairs) <= set(overlaps)
     assert found == nearest_by_brute_force(sorted(set(pairs)), 10)
-    true_pairs = {(pid, recpid, shared, united) for pid, recpid, _, shared, united in nearest_by_brute_force(overlaps, 10)}
+    true_pairs = {(pid, recpid, *sizes) for pid, recpid, _, *sizes in nearest_by_brute_force(overlaps, 10)}
     expected = sum(1 - (1 - shared / united) ** 5 for *_, shared, united in true_pairs)
     assert 0.9 * expected <= len(true_pairs.intersection(pairs)) < len(true_pairs)
 
@@ -142,7 +144,7 @@ def test_a_family_of_edited_copies_is_clustered_without_all_its_pairs(spark):
     clusters = cluster_playlists(set_frame(spark, sets), set_frame(spark, sets), CLOSE, crowded_key=30)
     assert rows(clusters) == [(pid, min(group), len(group)) for pid, group in sorted(groups.items())]
     join = ThresholdJoin(CLOSE)
-    links = spanning_links(join, join.group_copies(set_frame(spark, sets))[0], crowded_key=30)
+    links = spanning_links(join, join.group_copies(set_frame(spark, sets)).originals, crowded_key=30)
     assert links.count() < len(true_pairs) / 8
 
 

@@ -1,4 +1,4 @@
-"""Each streaming job is stopped right after a commit, in the middle of a batch, and has to finish as if it had not been."""
+"""Each streaming job is stopped in the middle of a batch, just after a commit, and must still end up right."""
 
 import json
 import os
@@ -98,7 +98,9 @@ def test_replaced_versions_are_taken_back(update_feed, workspace, run_with_a_sto
 
 @pytest.mark.parametrize("window", [None, timedelta(days=3)])
 def test_daily_artists(update_feed, workspace, run_with_a_stop, window):
-    run_with_a_stop(lambda: updates.count_daily_artists(update_feed, workspace, redelivery_window=window), after_commit=3)
+    run_with_a_stop(
+        lambda: updates.count_daily_artists(update_feed, workspace, redelivery_window=window), after_commit=3
+    )
     first, second = date(2024, 1, 1), date(2024, 1, 2)
     assert rows(updates.daily_artist_chart(workspace, 2)) == [
         (first, 1, "by-b", 3),

@@ -30,7 +30,8 @@ def test_the_minimum_applies_before_the_cut(corpus):
 
 
 def test_vectors_agree_with_spark_ml(spark):
-    playlists = frame(spark, [playlist(0, "a a a b c y"), playlist(1, "a b b c"), playlist(2, "z z z z z"), playlist(3, "")])
+    lists = ["a a a b c y", "a b b c", "z z z z z", ""]
+    playlists = frame(spark, [playlist(pid, uris) for pid, uris in enumerate(lists)])
     listed = playlists.withColumn("uris", track_uris())
     model = CountVectorizer(inputCol="uris", outputCol="features", minDF=2).fit(listed)
     ours = count_vectors(playlists, track_uris(), Vocabulary.fit(playlists, track_uris(), min_df=2))

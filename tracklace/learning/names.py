@@ -11,9 +11,9 @@ from tracklace.functions.lists import distinct_values
 from tracklace.functions.names import name_key
 from tracklace.functions.ratios import total
 from tracklace.functions.tracks import artist_uris, has_track, track_uris
-from tracklace.operators.entries import unnest
 from tracklace.operators.popularity import name_counts
 from tracklace.operators.ranking import top_per_group
+from tracklace.operators.reshaping import unnest
 from tracklace.scratch import materialise
 from tracklace.sources.store import Workspace
 
@@ -41,10 +41,13 @@ class NameClassifier:
         """
         keys = name_counts(corpus).where(F.col("name_key") != "")
         labels = dict(keys.orderBy(F.desc("n_playlists"), "name_key").take(n_labels))
-        examples = corpus.where(name_key().isin(list(labels))).select(name_key().alias("label"), _terms().alias("terms"))
+        labelled = corpus.select(name_key().alias("label"), _terms().alias("terms"))
+        examples = labelled.where(F.col("label").isin(list(labels)))
         by_label = F.array(*[F.count_if(F.col("label") == label) for label in labels]).cast("array<bigint>")
         counts = materialise(
-            unnest(examples, "terms", "term", "label").groupBy("term").agg(F.count("*").alias("n"), by_label.alias("counts"))
+            unnest(examples, "terms", "term", "label")
+            .groupBy("term")
+            .agg(F.count("*").alias("n"), by_label.alias("counts"))
         )
         n_all, *n_by_label = counts.agg(total("n"), *[total(F.col("counts")[n]) for n in range(len(labels))]).first()
         scales = F.lit([n_all / max(1, n) for n in n_by_label]).cast("array<double>")
@@ -79,7 +82,8 @@ class NameClassifier:
         labels = F.lit(list(self.labels)).cast("array<string>")
         options = unnest(asked.select("pid").join(evidence, "pid", "left"), labels, "label", "pid", "sums", "n_terms")
         score = F.get(priors, "pos") + F.coalesce(F.get("sums", "pos") / F.sqrt("n_terms"), F.lit(0.0))
-        best = top_per_group(options.withColumn("score", score), ["pid"], [F.desc("score"), "pos"], n_names, "label_rank")
+        scored = options.withColumn("score", score)
+        best = top_per_group(scored, ["pid"], [F.desc("score"), "pos"], n_names, "label_rank")
         return best.select("pid", "label_rank", "label", "score")
 
     def accuracy(self, playlists: DataFrame, suggestions: DataFrame, n_names: int) -> dict[str, float | int | None]:

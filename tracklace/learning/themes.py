@@ -8,9 +8,10 @@ from tracklace.functions.lists import distinct_values
 from tracklace.functions.names import name_key
 from tracklace.functions.tracks import artist_uris
 from tracklace.functions.vectors import sparse_vector
-from tracklace.operators.entries import flatten, unnest
+from tracklace.operators.entries import flatten
 from tracklace.operators.popularity import usual_values
 from tracklace.operators.ranking import top_per_group
+from tracklace.operators.reshaping import unnest
 from tracklace.operators.vocabulary import Vocabulary
 from tracklace.scratch import materialise
 
@@ -60,5 +61,6 @@ def _typical(items: DataFrame, sizes: DataFrame, length: int) -> DataFrame:
     counts = materialise(items.groupBy("theme", "item").agg(F.count("*").alias("n")))
     overall = counts.groupBy("item").agg(F.sum("n").alias("n_overall"))
     lift = (F.col("n") / F.col("theme_size")) / (F.col("n_overall") / sizes.agg(F.sum("theme_size")).scalar())
-    scored = counts.join(overall, "item").join(F.broadcast(sizes), "theme").withColumn("score", F.col("n") * F.log(lift))
+    compared = counts.join(overall, "item").join(F.broadcast(sizes), "theme")
+    scored = compared.withColumn("score", F.col("n") * F.log(lift))
     return top_per_group(scored, ["theme"], [F.desc("score"), F.desc("n"), "item"], length, "place")

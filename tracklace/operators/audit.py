@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tracklace.functions.lists import distinct_values, list_length, or_empty
 from tracklace.functions.tracks import track_uris
-from tracklace.operators.entries import flatten, unnest
+from tracklace.operators.entries import flatten
 from tracklace.operators.popularity import usual_values
+from tracklace.operators.reshaping import tagged_union, unnest
 from tracklace.sources.submission import line_items
 
 URI_LENGTH = 36
@@ -98,14 +99,17 @@ def audit_lines(lines: DataFrame, challenge: DataFrame, length: int) -> DataFram
         faults["n_seeds"].alias("n_seeds"),
     )
     is_faultless = F.greatest("n_malformed", *faults) == 0
-    return counted.withColumn("passed", F.col("known_pid") & ~F.col("quoted") & (F.col("n_items") == length) & is_faultless)
+    is_complete = F.col("known_pid") & (F.col("n_items") == length)
+    return counted.withColumn("passed", is_complete & is_faultless & ~F.col("quoted"))
 
 
 def coverage_problems(lines: DataFrame, challenge: DataFrame) -> DataFrame:
     """The pids that are ``missing`` from a submission, ``repeated`` in it, or ``unknown`` to the challenge set."""
-    mentions = lines.select("pid", F.lit(True).alias("is_line")).dropna().union(challenge.select("pid", F.lit(False)))
+    mentions = tagged_union("is_line", {True: lines.dropna(subset="pid"), False: challenge.select("pid")})
     counts = mentions.groupBy("pid").agg(F.count_if("is_line").alias("n_lines"), F.bool_and("is_line").alias("unknown"))
     problem = (
-        F.when(F.col("unknown"), "unknown").when(F.col("n_lines") == 0, "missing").when(F.col("n_lines") > 1, "repeated")
+        F.when(F.col("unknown"), "unknown")
+        .when(F.col("n_lines") == 0, "missing")
+        .when(F.col("n_lines") > 1, "repeated")
     )
     return counts.select("pid", problem.alias("problem"), "n_lines").dropna()

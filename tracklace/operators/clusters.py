@@ -18,13 +18,13 @@ CROWDED_KEY = 500
 def cluster_playlists(
     playlists: DataFrame, sets: DataFrame, max_distance: Fraction, crowded_key: int = CROWDED_KEY
 ) -> DataFrame:
-    """Give every playlist a ``cluster_id``, the lowest pid that a chain of close sets leads to, and a ``cluster_size``."""
+    """Give every playlist a ``cluster_id``, the lowest pid that close sets lead to, and a ``cluster_size``."""
     join = ThresholdJoin(max_distance)
-    originals, members = join.group_copies(sets)
-    components = connected_components(spanning_links(join, originals, crowded_key))
+    copies = join.group_copies(sets)
+    components = connected_components(spanning_links(join, copies.originals, crowded_key)).toDF("original", "component")
     labelled = materialise(
         playlists.select("pid")
-        .join(members.join(components.withColumnRenamed("node", "original"), "original", "left"), "pid", "left")
+        .join(copies.members.join(components, "original", "left"), "pid", "left")
         .select("pid", F.coalesce("component", "original", "pid").alias("component"))
     )
     clusters = labelled.groupBy("component").agg(F.min("pid").alias("cluster_id"), F.count("*").alias("cluster_size"))
@@ -39,7 +39,8 @@ def spanning_links(join: ThresholdJoin, originals: DataFrame, crowded_key: int =
     under that key; every other pair still does, so no link between different families is lost.
     """
     keys = join.keyed(originals)
-    holders = keys.groupBy("key").agg(F.count("*").alias("n"), F.min_by("pid", random_key(0, "key", "pid")).alias("pivot"))
+    pivot = F.min_by("pid", random_key(0, "key", "pid"))
+    holders = keys.groupBy("key").agg(F.count("*").alias("n"), pivot.alias("pivot"))
     pivots, n_pivots = materialise_and_count(holders.where(F.col("n") >= crowded_key).drop("n"))
     if not n_pivots:
         return _as_edges(join.close_originals(originals, keys, keys))

@@ -3,18 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklace.operators.reshaping import unnest
 from tracklace.sources.schemas import ENTRY
 
 
-def unnest(frame: DataFrame, items: Column | str, name: str, *keep: Column | str) -> DataFrame:
-    """One row for each non-null element of a list: the ``keep`` columns, its place ``pos`` from 0, and ``name``.
-
-    The outer form of the generator is used because, for the plain one, Spark adds a test for emptiness that
-    computes a derived list a second time.
-    """
-    return frame.select(*keep, F.posexplode_outer(items).alias("pos", name)).where(F.col(name).isNotNull())
-
-
 def flatten(playlists: DataFrame, *fields: str) -> DataFrame:
     """One row for each entry, null entries too: ``pid``, ``pos`` from 0 and the given fields, or all of them."""
     fields = fields or tuple(ENTRY.names)

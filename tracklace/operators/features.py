@@ -12,7 +12,7 @@ from tracklace.functions.names import name_tokens
 from tracklace.functions.tallies import run_ends, run_lengths
 from tracklace.functions.tracks import artist_uris, feature_terms, track_uris
 from tracklace.functions.vectors import sparse_vector
-from tracklace.operators.entries import unnest
+from tracklace.operators.reshaping import unnest
 from tracklace.operators.vocabulary import Vocabulary
 from tracklace.settings import DEFAULTS, Settings
 
@@ -96,4 +96,5 @@ def vector_text(vectors: DataFrame) -> DataFrame:
 def term_frequencies(playlists: DataFrame, terms: Column, vocabulary: Vocabulary) -> DataFrame:
     """The playlist-by-term matrix as rows of ``pid``, ``term``, ``tid`` and the count ``tf``."""
     lists = playlists.select("pid", terms.alias("terms")).repartition("pid")
-    return vocabulary.encode(unnest(lists, "terms", "term", "pid")).groupBy("pid", "term", "tid").agg(F.count("*").alias("tf"))
+    known = vocabulary.occurrences(lists, F.col("terms"))
+    return known.groupBy("pid", "term", "tid").agg(F.count("*").alias("tf"))

@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklace.operators.entries import unnest
 from tracklace.operators.joins import lookup_side
+from tracklace.operators.reshaping import unnest
 from tracklace.operators.vocabulary import Vocabulary
-from tracklace.scratch import materialise
+from tracklace.scratch import materialise, materialise_and_count
 
 
 def frequent_itemsets(
@@ -40,10 +40,10 @@ def frequent_itemsets(
     for size in range(2, max_size + 1):
         name = f"item_{size}"
         counts = unnest(rows, "rest", name, *chosen, "weight").groupBy(*chosen, name).agg(F.sum("weight").alias("n"))
-        frequent = materialise(counts.where(F.col("n") >= needed))
+        frequent, n_frequent = materialise_and_count(counts.where(F.col("n") >= needed))
         levels.append(frequent.select(F.array(*chosen, name), "n"))
         if size < max_size:
-            allowed = lookup_side(frequent.groupBy(*chosen).agg(F.collect_list(name).alias("allowed")), frequent.count())
+            allowed = lookup_side(frequent.groupBy(*chosen).agg(F.collect_list(name).alias("allowed")), n_frequent)
             rows = extend(rows.join(allowed, chosen), F.array_intersect("rest", "allowed"), chosen, name)
             chosen = [*chosen, name]
 

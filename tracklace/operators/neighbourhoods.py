@@ -6,10 +6,10 @@ Lists may come from an outside search, so rows may be repeated, and ids may be n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklace.functions.lists import distinct_values, list_length, or_empty
+from tracklace.functions.lists import distinct_values, list_length
 from tracklace.functions.names import name_key
 from tracklace.functions.ratios import total
-from tracklace.operators.entries import unnest
+from tracklace.operators.reshaping import gather_lists, tagged_union, unnest
 
 
 def one_list_each(lists: DataFrame) -> DataFrame:
@@ -22,16 +22,6 @@ def listed_neighbours(lists: DataFrame) -> DataFrame:
     return unnest(one_list_each(lists), distinct_values("recpl"), "recpid", "pid").select("pid", "recpid")
 
 
-def gather_lists(owners: DataFrame, rows: DataFrame, rank: str, **lists: str) -> DataFrame:
-    """Give each ``pid`` of ``owners`` its ranked rows as lists in ``rank`` order, empty if it has none.
-
-    Each keyword names a list and the column that fills it.
-    """
-    in_order = F.sort_array(F.collect_list(F.struct(rank, *lists.values()))).alias("in_order")
-    gathered = owners.select("pid").join(rows.groupBy("pid").agg(in_order).hint("merge"), "pid", "left")
-    return gathered.select("pid", *[or_empty(f"in_order.{column}").alias(name) for name, column in lists.items()])
-
-
 def as_lists(playlists: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The result of a search as one list for each playlist, nearest neighbour first."""
     return gather_lists(playlists, neighbours, "neighbour_rank", recpl="recpid")
@@ -41,7 +31,7 @@ def list_lengths(lists: DataFrame, corpus: DataFrame) -> DataFrame:
     """For each ``list_length``: ``n_lists``, and ``n_unresolved``, their elements that name no corpus playlist."""
     measured = one_list_each(lists).withColumn("list_length", list_length("recpl"))
     resolved = unnest(measured, "recpl", "pid", "list_length").join(corpus.select("pid"), "pid", "left_semi")
-    rows = measured.select("list_length", F.lit(True).alias("is_list")).union(resolved.select("list_length", F.lit(False)))
+    rows = tagged_union("is_list", {True: measured, False: resolved})
     n_lists = F.count_if("is_list")
     return rows.groupBy("list_length").agg(
         n_lists.alias("n_lists"), (n_lists * F.col("list_length") - F.count_if(~F.col("is_list"))).alias("n_unresolved")

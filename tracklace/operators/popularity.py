@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tracklace.functions.names import name_key
 from tracklace.functions.tracks import album_uris, artist_uris, track_uris
-from tracklace.operators.distributions import stack, with_all_labels
-from tracklace.operators.entries import flatten, term_counts, unnest, uri_counts
+from tracklace.operators.entries import flatten, term_counts, uri_counts
 from tracklace.operators.joins import lookup_side
 from tracklace.operators.ranking import rank_rows, top_per_group
+from tracklace.operators.reshaping import stack, unnest, with_all_labels
 from tracklace.scratch import materialise
 
 URI_KINDS = {"track": track_uris, "artist": artist_uris, "album": album_uris}
@@ -107,7 +107,7 @@ def items_by_kind(playlists: DataFrame) -> DataFrame:
 
 
 def estimate_distinct_items(playlists: DataFrame) -> DataFrame:
-    """The exact ``n_occurrences`` of each kind, and an ``estimate`` of its distinct items. Only sketches are shuffled."""
+    """The ``n_occurrences`` of each kind and an ``estimate`` of its distinct items. Only sketches are shuffled."""
     sketch = F.hll_sketch_agg(F.xxhash64("uri", "next_uri"), SKETCH_BITS)
     counts = items_by_kind(playlists).groupBy("kind").agg(
         F.count("*").alias("n_occurrences"), F.hll_sketch_estimate(sketch).alias("estimate")

@@ -10,6 +10,7 @@ from tracklace.functions.tracks import track_uris
 from tracklace.operators.entries import bigram_counts, track_runs
 from tracklace.operators.joins import hashed_side, lookup_side
 from tracklace.operators.ranking import rank_rows, top_per_group
+from tracklace.operators.reshaping import tagged_union
 from tracklace.operators.vocabulary import Vocabulary
 from tracklace.scratch import materialise
 
@@ -54,9 +55,7 @@ def likely_successors(playlists: DataFrame, length: int) -> DataFrame:
 
 def successor_accuracy(corpus: DataFrame, trials: DataFrame) -> DataFrame:
     """Score the corpus's successor counts as a prediction of every succession in the trial playlists."""
-    successions = track_runs(corpus, *PAIR).withColumn("is_test", F.lit(False)).union(
-        track_runs(trials, *PAIR).withColumn("is_test", F.lit(True))
-    )
+    successions = tagged_union("is_test", {False: track_runs(corpus, *PAIR), True: track_runs(trials, *PAIR)})
     counts = materialise(
         successions.groupBy(*PAIR).agg(
             F.count_if(~F.col("is_test")).alias("n_occurrences"), F.count_if("is_test").alias("n_tests")

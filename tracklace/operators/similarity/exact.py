@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklace.functions.ratios import quotient
-from tracklace.operators.entries import unnest
 from tracklace.operators.joins import lookup_side, tiled_join
 from tracklace.operators.ranking import rank_rows, top_per_group
+from tracklace.operators.reshaping import unnest
 from tracklace.operators.similarity.shards import keep_nearest, search_shards, without_surplus_copies
 from tracklace.scratch import materialise, materialise_and_count
 
@@ -39,12 +39,15 @@ class NeighbourIndex:
             self._members = sets.withColumn("shard", F.pmod(F.xxhash64("pid"), F.lit(self.n_shards)))
             return
 
-        in_order = rank_rows(sets.withColumn("n_terms", F.size("terms")), ["size", "pid"], "place", weight="n_terms").rows
+        weighed = sets.withColumn("n_terms", F.size("terms"))
+        in_order = rank_rows(weighed, ["size", "pid"], "place", weight="n_terms").rows
         shard = quotient(F.col("running_weight") - 1, shard_terms).alias("shard")
         self._members = materialise(in_order.select(shard, "pid", "terms", "size"))
         self._directory = materialise(unnest(self._members, "terms", "term", "shard").drop("pos").distinct())
         self._size_ranges = materialise(
-            self._members.groupBy("shard").agg(F.min(F.struct("size", "pid")).alias("first"), F.max("size").alias("largest"))
+            self._members.groupBy("shard").agg(
+                F.min(F.struct("size", "pid")).alias("first"), F.max("size").alias("largest")
+            )
         )
 
     def search(self, queries: DataFrame, keys: Sequence[str] = ("pid",)) -> DataFrame:

@@ -5,59 +5,93 @@ ever become rows, which is what keeps the shuffle after it small.
 """
 
 import sys
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-# The functions travel with the task, so executors need NumPy and PyArrow but not this package.
+# The code travels with the task, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A term in more than this share of a task's sets is counted with a mask over all of them.
+COMMON_SHARE = 1 / 16
+NO_PLACES = np.empty(0, np.int32)
+
 
 def nearest_members(tile: pa.Table, keys: list[str], k: int) -> pa.Table:
     """For each query row of a tile, the ``k`` nearest member rows that are no farther than its ``bar``."""
-    queries = tile.filter(tile["is_query"])
-    members = tile.filter(pc.invert(tile["is_query"]))
-    recpids, sizes = members["pid"].to_numpy(), members["size"].to_numpy()
+    queries, members = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
     terms, holders = _holders_by_term(members["terms"])
-    wanted = _by_row(queries["terms"], _places(queries["terms"], terms))
-
-    found = []
-    for row, (size, bar) in enumerate(zip(queries["size"].to_pylist(), queries["bar"].to_pylist())):
-        met, shared = _count((holders[term] for term in wanted[row].tolist() if term >= 0), len(recpids))
-        united = sizes[met] + size - shared
-        best = _nearest(1 - shared / united, recpids, met, k, bar)
-        found.append((np.full(len(best), row), recpids[met[best]], shared[best], united[best]))
+    sets = _Sets(members["pid"].to_numpy(), members["size"].to_numpy(), holders)
+    wanted = _by_row(queries["terms"], pc.index_in(pc.list_flatten(queries["terms"]), terms).fill_null(-1).to_numpy())
 
-    rows, *measures = _stack(found, 4)
-    return pa.table([*queries.select(keys).take(rows).columns, *measures], [*keys, "recpid", "n_shared", "n_united"])
+    found = [
+        sets.nearest([term for term in places.tolist() if term >= 0], size, k, bar)
+        for places, size, bar in zip(wanted, queries["size"].to_pylist(), queries["bar"].to_pylist())
+    ]
+    return _as_table(queries.select(keys), found, ["recpid", "n_shared", "both_sizes"])
 
 
 def closest_partners(baskets: pa.Table, k: int) -> pa.Table:
-    """Count the baskets that each ``owned`` item shares with every other item.
+    """Count the baskets that each ``owned`` item shares with every item, itself included.
 
     An item whose baskets are all here keeps only its ``k`` most similar partners. For any other item, all
     counts are returned, to be added to those of the other tasks.
     """
     coded = pc.list_flatten(baskets["items"]).combine_chunks().dictionary_encode()
-    items, places = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-    sizes = np.empty(len(items), np.int64)
+    places, sizes = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
     sizes[places] = pc.list_flatten(baskets["sizes"]).to_numpy()
-    contents = _by_row(baskets["items"], places)
+    sets = _Sets(coded.dictionary.to_numpy(), sizes, _by_row(baskets["items"], places))
     owned, holders = _holders_by_term(baskets["owned"])
 
-    found = []
-    for own, rows in zip(pc.index_in(owned, coded.dictionary).to_pylist(), holders):
-        met, shared = _count((contents[row] for row in rows.tolist()), len(items))
-        met, shared = met[met != own], shared[met != own]
-        both_sizes = sizes[met] + sizes[own]
-        if len(rows) == sizes[own]:
-            best = _nearest(1 - shared / (both_sizes - shared), items, met, k)
-            met, shared, both_sizes = met[best], shared[best], both_sizes[best]
-        found.append((np.full(len(met), items[own]), items[met], shared, both_sizes))
-    return pa.table(_stack(found, 4), ["item", "partner", "n_shared", "both_sizes"])
+    found = [
+        sets.nearest(rows.tolist(), size, k) if len(rows) == size else sets.overlapping(rows.tolist(), size)
+        for rows, size in zip(holders, sizes[pc.index_in(owned, coded.dictionary).to_numpy()].tolist())
+    ]
+    return _as_table(pa.table({"item": owned}), found, ["partner", "n_shared", "both_sizes"])
+
+
+class _Sets:
+    """Sets with ``ids`` and ``sizes``, given by the places of each term's ``holders`` among them.
+
+    Both lookups take the terms and the size of another set. They return the ids of sets that share a term with it,
+    the number shared with each, and the sum of the two sizes.
+    """
+
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray, holders: list[np.ndarray]):
+        self.ids, self.sizes, self.holders = ids, sizes, holders
+        self.masks = {}
+        for term, places in enumerate(holders):
+            if len(places) > COMMON_SHARE * len(ids):
+                self.masks[term] = np.zeros(len(ids), np.uint8)
+                self.masks[term][places] = 1
+
+    def overlapping(self, terms: list[int], size: int) -> tuple[np.ndarray, ...]:
+        met, shared = self._count(terms)
+        return self.ids[met], shared, self.sizes[met] + size
+
+    def nearest(self, terms: list[int], size: int, k: int, bar: float = 1.0) -> tuple[np.ndarray, ...]:
+        met, shared = self._count(terms)
+        both_sizes = self.sizes[met] + size
+        distances = 1 - shared / (both_sizes - shared)
+        if len(met) > k:
+            bar = min(bar, np.partition(distances, k - 1)[k - 1])
+        close = np.flatnonzero(distances <= bar)
+        best = close[np.lexsort((self.ids[met[close]], distances[close]))[:k]]
+        return self.ids[met[best]], shared[best], both_sizes[best]
+
+    def _count(self, terms: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the sets that hold any of the terms, and how many: by sorting if few, else in a table."""
+        masks = [self.masks[term] for term in terms if term in self.masks]
+        places = np.concatenate([NO_PLACES, *[self.holders[term] for term in terms if term not in self.masks]])
+        if not masks and 8 * len(places) < len(self.ids):
+            return np.unique(places, return_counts=True)
+        counts = np.bincount(places, minlength=len(self.ids)).astype(np.min_scalar_type(len(terms)))
+        for mask in masks:
+            counts += mask
+        met = np.flatnonzero(counts > 0)
+        return met, counts[met]
 
 
 def _holders_by_term(lists: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
@@ -68,11 +102,6 @@ def _holders_by_term(lists: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]
     return coded.dictionary, _cut(rows[np.argsort(places)], np.bincount(places))
 
 
-def _places(lists: pa.ChunkedArray, terms: pa.Array) -> np.ndarray:
-    """The place in ``terms`` of every element of a list column, or -1."""
-    return pc.index_in(pc.list_flatten(lists), terms).fill_null(-1).to_numpy()
-
-
 def _by_row(lists: pa.ChunkedArray, values: np.ndarray) -> list[np.ndarray]:
     return _cut(values, pc.list_value_length(lists).to_numpy())
 
@@ -82,23 +111,9 @@ def _cut(values: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
     return [values[start:end] for start, end in zip([0, *ends], ends)]
 
 
-def _count(arrays: Iterable[np.ndarray], n_values: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct numbers in some arrays and how often each occurs: by sorting if they are few, else in a table."""
-    values = np.concatenate([np.empty(0, np.int32), *arrays])
-    if 4 * len(values) < n_values:
-        return np.unique(values, return_counts=True)
-    counts = np.bincount(values)
-    present = np.flatnonzero(counts > 0)
-    return present, counts[present]
-
-
-def _nearest(distances: np.ndarray, ids: np.ndarray, met: np.ndarray, k: int, bar: float = 1.0) -> np.ndarray:
-    """The places of the ``k`` least distances up to ``bar``. Ties go to the lower of ``ids[met]``."""
-    if len(distances) > k:
-        bar = min(bar, np.partition(distances, k - 1)[k - 1])
-    close = np.flatnonzero(distances <= bar)
-    return close[np.lexsort((ids[met[close]], distances[close]))[:k]]
-
-
-def _stack(parts: list[tuple[np.ndarray, ...]], n_columns: int) -> list[np.ndarray]:
-    return [np.concatenate([np.empty(0, np.int64), *(part[n] for part in parts)]) for n in range(n_columns)]
+def _as_table(askers: pa.Table, found: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.Table:
+    """Repeat each row of ``askers`` beside all that was found for it."""
+    table = askers.take(np.repeat(np.arange(len(found)), [len(ids) for ids, *_ in found]))
+    for place, name in enumerate(names):
+        table = table.append_column(name, [np.concatenate([np.empty(0, np.int64), *[part[place] for part in found]])])
+    return table

@@ -11,11 +11,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tracklace.functions.ratios import jaccard_distance
 from tracklace.operators.joins import Side, split_into_tiles
 from tracklace.operators.ranking import top_per_group
+from tracklace.operators.reshaping import tagged_union
 from tracklace.operators.similarity.overlaps import nearest_members
 
 # What one task holds in memory: the terms of its corpus playlists, and its queries.
 TASK_TERMS = 3_000_000
-TASK_QUERIES = 20_000
+TASK_QUERIES = 10_000
 MIN_TASK_QUERIES = 250
 
 
@@ -34,10 +35,9 @@ def visit_shards(
     """
     n_cores = queries.sparkSession.sparkContext.defaultParallelism
     task_queries = min(TASK_QUERIES, max(MIN_TASK_QUERIES, math.ceil(1.05 * n_visits / n_cores)))
-    queries, members, n_tiles = split_into_tiles(Side(queries, F.lit(1 / task_queries)), Side(members, member_load), "shard")
-    rows = queries.withColumn("is_query", F.lit(True)).unionByName(
-        members.withColumn("is_query", F.lit(False)), allowMissingColumns=True
-    )
+    sides = Side(queries, F.lit(1 / task_queries)), Side(members, member_load)
+    queries, members, n_tiles = split_into_tiles(*sides, "shard")
+    rows = tagged_union("is_query", {True: queries, False: members})
     # Tiles are few and heavy, so they are dealt to tasks in turn; hashing would give some tasks three and others none.
     n_tasks = max(n_shards, n_tiles)
     task = F.pmod(F.col("tile") * n_shards + F.col("shard"), F.lit(n_tasks)).cast("int")
@@ -52,7 +52,7 @@ def search_shards(
     Returns the ``keys`` of the query, ``recpid``, ``n_shared`` and ``n_united``.
     """
     keys = list(keys)
-    measures = [StructField(name, LongType()) for name in ("recpid", "n_shared", "n_united")]
+    measures = [StructField(name, LongType()) for name in ("recpid", "n_shared", "both_sizes")]
     tiles = visit_shards(
         queries.select("shard", *keys, "terms", "size", "bar"),
         members.select("shard", "pid", "terms", "size"),
@@ -61,7 +61,8 @@ def search_shards(
         n_visits,
     )
     schema = StructType(queries.select(keys).schema.fields + measures)
-    return tiles.applyInArrow(lambda tile: nearest_members(tile, keys, k), schema)
+    found = tiles.applyInArrow(lambda tile: nearest_members(tile, keys, k), schema)
+    return found.withColumn("n_united", F.col("both_sizes") - F.col("n_shared")).drop("both_sizes")
 
 
 def keep_nearest(pairs: DataFrame, keys: Sequence[str], k: int) -> DataFrame:

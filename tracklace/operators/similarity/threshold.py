@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tracklace.functions.hashing import band_keys
 from tracklace.functions.ratios import jaccard_distance
-from tracklace.operators.entries import unnest
 from tracklace.operators.joins import tiled_join
+from tracklace.operators.reshaping import unnest
 from tracklace.scratch import materialise
 
 SKETCH_WORDS = 4
+MEASURES = ("n_shared", "n_united", "distance")
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,14 @@ class Bands:
     width: int = 2
 
 
+@dataclass(frozen=True)
+class Copies:
+    """The distinct sets, as ``originals`` under their lowest pid, and as ``members`` each ``pid``'s ``original``."""
+
+    originals: DataFrame
+    members: DataFrame
+
+
 class ThresholdJoin:
     """Joins sets that are strictly closer than ``max_distance``. Reported distances are always the true ones.
 
@@ -44,44 +53,40 @@ class ThresholdJoin:
 
     def between(self, queries: DataFrame, corpus: DataFrame) -> DataFrame:
         """Each close query ``pid`` and corpus ``recpid``, with ``n_shared``, ``n_united`` and ``distance``."""
-        queries, corpus = self._prepare(queries), self._prepare(corpus)
-        pairs = self.measure(self._candidates(self.keyed(queries), self.keyed(corpus), F.lit(True)), queries, corpus)
-        return pairs.withColumnsRenamed({"pid_a": "pid", "pid_b": "recpid"}).withColumn("distance", jaccard_distance())
+        left, right = self.group_copies(queries), self.group_copies(corpus)
+        candidates = self._candidates(self.keyed(left.originals), self.keyed(right.originals), F.lit(True))
+        pairs = _multiply_out(self.measure(candidates, left.originals, right.originals), left, right)
+        return pairs.select("a.pid", F.col("b.pid").alias("recpid"), *MEASURES)
 
     def within(self, sets: DataFrame, symmetric: bool = False) -> DataFrame:
         """Each close ``pid_a < pid_b``, with ``n_shared``, ``n_united`` and ``distance``.
 
-        Equal sets are compared only once, and the result is multiplied out at the end. With ``symmetric``, each
-        pair appears in both directions and each set is paired with itself.
+        ``terms`` must hold all of a set. With ``symmetric``, each pair appears in both directions and each set is
+        paired with itself.
         """
-        originals, members = self.group_copies(sets)
-        keys = self.keyed(originals)
-        selves = originals if symmetric else originals.where(F.col("n_copies") > 1)
-        links = self.close_originals(originals, keys, keys).union(selves.select("pid", "pid", "size", "size"))
-        halves = links.join(members.withColumnRenamed("original", "pid_a"), "pid_a")
+        copies = self.group_copies(sets)
+        keys = self.keyed(copies.originals)
+        selves = copies.originals if symmetric else copies.originals.where(F.col("n_copies") > 1)
+        links = self.close_originals(copies.originals, keys, keys).union(selves.select("pid", "pid", "size", "size"))
 
         a, b = F.col("a.pid"), F.col("b.pid")
-        is_first_meeting = (F.col("pid_a") != F.col("original")) | ((a <= b) if symmetric else (a < b))
-        pairs = (
-            tiled_join(materialise(halves.withColumnRenamed("pid_b", "original")), members, "original")
-            .where(is_first_meeting)
-            .select(F.least(a, b).alias("pid_a"), F.greatest(a, b).alias("pid_b"), "n_shared", "n_united")
-        )
-        if symmetric:
-            pairs = pairs.union(pairs.where("pid_a <> pid_b").select("pid_b", "pid_a", "n_shared", "n_united"))
-        return pairs.withColumn("distance", jaccard_distance())
-
-    def group_copies(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Split sets into the distinct ones, each under its lowest pid, and every ``pid`` with that ``original``.
+        is_first_meeting = (F.col("pid_a") != F.col("pid_b")) | ((a <= b) if symmetric else (a < b))
+        meetings = _multiply_out(links, copies, copies).where(is_first_meeting)
+        pairs = meetings.select(F.least(a, b).alias("pid_a"), F.greatest(a, b).alias("pid_b"), *MEASURES)
+        return pairs.union(pairs.where("pid_a <> pid_b").select("pid_b", "pid_a", *MEASURES)) if symmetric else pairs
 
-        ``terms`` must hold all of a set.
-        """
+    def group_copies(self, sets: DataFrame) -> Copies:
+        """Group equal sets, so that each is compared only once however many copies it has."""
         sets = materialise(sets.withColumn("digest", F.xxhash64("terms")))
         identity = ["digest", "terms", "size"]
-        originals = self._prepare(sets.groupBy(*identity).agg(F.min("pid").alias("pid"), F.count("*").alias("n_copies")))
+        distinct = sets.groupBy(*identity).agg(F.min("pid").alias("pid"), F.count("*").alias("n_copies"))
+        if self._bands:
+            distinct = distinct.withColumn("bands", band_keys("terms", self._bands.count, self._bands.width))
+        originals = materialise(distinct.withColumn("sketch", F.array(*map(_sketch_word, range(SKETCH_WORDS)))))
+
         repeated = originals.where(F.col("n_copies") > 1).select(*identity, F.col("pid").alias("original"))
         alone = originals.where(F.col("n_copies") == 1).select("pid", F.col("pid").alias("original"))
-        return originals, materialise(sets.join(repeated, identity).select("pid", "original").union(alone))
+        return Copies(originals, materialise(sets.join(repeated, identity).select("pid", "original").union(alone)))
 
     def keyed(self, originals: DataFrame) -> DataFrame:
         """One row for each ``key`` of each set, with ``reach``: the most it can share with a set first met there."""
@@ -125,10 +130,12 @@ class ThresholdJoin:
             .distinct()
         )
 
-    def _prepare(self, sets: DataFrame) -> DataFrame:
-        if self._bands:
-            sets = sets.withColumn("bands", band_keys("terms", self._bands.count, self._bands.width))
-        return materialise(sets.withColumn("sketch", F.array(*map(_sketch_word, range(SKETCH_WORDS)))))
+
+def _multiply_out(links: DataFrame, left: Copies, right: Copies) -> DataFrame:
+    """Turn each link between two originals into one row for each copy ``a.pid`` of one and ``b.pid`` of the other."""
+    halves = materialise(links.join(left.members.withColumnRenamed("original", "pid_a"), "pid_a"))
+    pairs = tiled_join(halves, right.members.withColumnRenamed("original", "pid_b"), "pid_b")
+    return pairs.withColumn("distance", jaccard_distance())
 
 
 def _sketch_word(number: int) -> Column:

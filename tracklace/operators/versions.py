@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tracklace.functions.tracks import track_uris
 from tracklace.operators.entries import term_counts
 from tracklace.operators.ranking import top_per_group
+from tracklace.operators.reshaping import tagged_union
 
 VERSION = ["modified_at", "update_id"]
 
@@ -31,7 +32,8 @@ def adjusted_track_counts(counts: DataFrame, removed: DataFrame, added: DataFram
 
     A track that is no longer in any playlist is returned with counts of 0.
     """
-    signed = removed.select(F.lit(-1).alias("sign"), track_uris().alias("uris")).union(added.select(F.lit(1), track_uris()))
+    uris = track_uris().alias("uris")
+    signed = tagged_union("sign", {-1: removed.select(uris), 1: added.select(uris)})
     changes = (
         term_counts(signed, F.col("uris"), "sign")
         .groupBy("term")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tracklace.functions.lists import distinct_values
 from tracklace.operators import joins
-from tracklace.operators.entries import term_counts, unnest
+from tracklace.operators.entries import term_counts
 from tracklace.operators.ranking import rank_rows
+from tracklace.operators.reshaping import unnest
 
 
 @dataclass(frozen=True)
@@ -110,4 +111,5 @@ def vocabulary_changes(old: Vocabulary, new: Vocabulary) -> DataFrame:
         .when((F.col("old_tid") != F.col("new_tid")) | (F.col("old_tf") != F.col("new_tf")), "changed")
     )
     compared = before.join(after, "term", "full")
-    return compared.select("term", outcome.alias("outcome"), "old_tid", "new_tid", "old_tf", "new_tf").dropna(subset="outcome")
+    changed = compared.where(outcome.isNotNull())
+    return changed.select("term", outcome.alias("outcome"), "old_tid", "new_tid", "old_tf", "new_tf")

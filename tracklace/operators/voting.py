@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tracklace.functions.tallies import run_ends, run_lengths, tallies, tally_count, tally_id
 from tracklace.functions.tracks import artist_uris, track_uris
-from tracklace.operators.entries import unnest
+from tracklace.operators.reshaping import unnest
 from tracklace.operators.vocabulary import Vocabulary
 from tracklace.settings import Settings
 

@@ -32,7 +32,9 @@ def fit_features(
     corpus: DataFrame, stop_words: Collection[str], workspace: Workspace, settings: Settings = DEFAULTS
 ) -> FeatureSpace:
     """Fit the feature space on the corpus and keep it as the table ``feature_vocabulary``."""
-    table = workspace.stage("feature_vocabulary", lambda: FeatureSpace.fit(corpus, stop_words, settings).vocabulary.table)
+    table = workspace.stage(
+        "feature_vocabulary", lambda: FeatureSpace.fit(corpus, stop_words, settings).vocabulary.table
+    )
     return FeatureSpace(Vocabulary.from_table(table), stop_words, settings.min_terms)
 
 
@@ -60,18 +62,20 @@ def vectorise_terms(
     corpus: DataFrame, terms: Column, workspace: Workspace, *, min_df: int, max_size: int
 ) -> tuple[Vocabulary, DataFrame]:
     """Fit a vocabulary on any list column; write and return it as ``vocabulary`` and the counts as ``vectors``."""
-    vocabulary = save_vocabulary(Vocabulary.fit(corpus, terms, min_df=min_df, max_size=max_size), workspace, "vocabulary")
+    fitted = Vocabulary.fit(corpus, terms, min_df=min_df, max_size=max_size)
+    vocabulary = save_vocabulary(fitted, workspace, "vocabulary")
     return vocabulary, workspace.save("vectors", count_vectors(corpus, terms, vocabulary))
 
 
 def number_entries(corpus: DataFrame, workspace: Workspace) -> DataFrame:
-    """Write a dictionary of ids from 0 for tracks, albums and artists, and return the complete entries with all three."""
+    """Write dictionaries of ids from 0 for tracks, albums and artists; return the entries that have all three."""
     counts = materialise(counts_by_kind(corpus))
     uris = [f"{kind}_uri" for kind in ID_COLUMNS]
     entries = flatten(corpus, *uris)
     for kind, uri in zip(ID_COLUMNS, uris):
         dictionary = Vocabulary.from_counts(counts.where(F.col("kind") == kind))
-        workspace.save(f"{kind}_dictionary", dictionary.table.select(F.col("term").alias(uri), (F.col("tid") - 1).alias("id")))
+        ids = dictionary.table.select(F.col("term").alias(uri), (F.col("tid") - 1).alias("id"))
+        workspace.save(f"{kind}_dictionary", ids)
         entries = dictionary.encode(entries, uri).withColumn(kind, F.col("tid") - 1).drop("tid")
     return entries.select("pid", "pos", *uris, *[F.col(kind).alias(name) for kind, name in ID_COLUMNS.items()])
 

@@ -55,9 +55,10 @@ def submission_job(
     *,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Turn saved neighbour lists into a submission, and report where playlists fell out; see ``write_continuations``."""
+    """Turn saved neighbour lists into a submission, and report where playlists fell out."""
     workspace = Workspace(spark, output, fingerprint(spark, [corpus, challenge, neighbour_lists], settings))
-    inputs = (open_corpus(spark, corpus), open_challenge(spark, challenge), open_table(spark, neighbour_lists, NEIGHBOUR_LIST))
+    lists = open_table(spark, neighbour_lists, NEIGHBOUR_LIST)
+    inputs = (open_corpus(spark, corpus), open_challenge(spark, challenge), lists)
     recommendations = write_continuations(*inputs, workspace, team_info, settings)
     report_funnel(*inputs, workspace)
     return recommendations

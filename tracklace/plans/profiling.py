@@ -13,6 +13,7 @@ from tracklace.scratch import materialise
 from tracklace.sources.store import Workspace
 
 CHARTED_KINDS = ("track", "artist")
+DISTINCT_COUNTS = ("n_tracks", "n_artists", "n_albums", "n_names")
 
 
 def profile_corpus(corpus: DataFrame, workspace: Workspace) -> DataFrame:
@@ -50,7 +51,7 @@ def profile_corpus(corpus: DataFrame, workspace: Workspace) -> DataFrame:
         if found != (expected[f"n_{kind}s"], expected[f"{kind}_entries"]):
             raise ValueError(f"{kind}_counts has {found[0]} rows and {found[1]} entries, but the totals are {expected}")
     workspace.save("bigram_counts", bigram_chart(corpus))
-    shown = ["n_playlists", "n_empty", "n_entries", "mean_length", "max_length", "n_tracks", "n_artists", "n_albums", "n_names"]
+    shown = ["n_playlists", "n_empty", "n_entries", "mean_length", "max_length", *DISTINCT_COUNTS]
     return workspace.save("totals", totals.select(shown))
 
 

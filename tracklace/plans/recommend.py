@@ -9,7 +9,8 @@ from tracklace.functions.lists import string_array
 from tracklace.functions.tracks import track_uris
 from tracklace.operators.audit import list_faults
 from tracklace.operators.continuation import dropout_reasons, filler_tracks, funnel, recommend
-from tracklace.operators.neighbourhoods import gather_lists, listed_neighbours
+from tracklace.operators.neighbourhoods import listed_neighbours
+from tracklace.operators.reshaping import gather_lists
 from tracklace.operators.vocabulary import Vocabulary
 from tracklace.operators.voting import rank_tracks, recommendable_tracks
 from tracklace.plans.search import search_neighbours
@@ -23,7 +24,9 @@ class InvalidRecommendations(ValueError):
     """Finished lists broke a rule of the submission, so nothing was written."""
 
 
-def list_hot_tracks(corpus: DataFrame, lists: DataFrame, workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
+def list_hot_tracks(
+    corpus: DataFrame, lists: DataFrame, workspace: Workspace, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The short form: rank all tracks of each neighbourhood, without removing, filling or cutting anything.
 
     Writes and returns ``hot_tracks``, with the parallel lists ``tracks``, ``votes`` and ``tids`` for every pid, and
@@ -117,4 +120,5 @@ def validate_lists(lists: DataFrame, challenge: DataFrame, filler: Sequence[str]
 
 
 def _track_vocabulary(corpus: DataFrame, workspace: Workspace, settings: Settings) -> Vocabulary:
-    return Vocabulary.from_table(workspace.stage("track_vocabulary", lambda: recommendable_tracks(corpus, settings).table))
+    table = workspace.stage("track_vocabulary", lambda: recommendable_tracks(corpus, settings).table)
+    return Vocabulary.from_table(table)

@@ -20,7 +20,8 @@ FROM reachable GROUP BY pid"""
 RELATED_TRACKS_SQL = f"""WITH {ENTRIES},
 members AS (SELECT DISTINCT pid, track_uri, df FROM entries JOIN track_counts USING (track_uri) WHERE df >= 2),
 pairs AS (
-    SELECT a.track_uri, b.track_uri AS related_uri, count(*) AS n_shared, count(*) / (a.df + b.df - count(*)) AS similarity
+    SELECT a.track_uri, b.track_uri AS related_uri, count(*) AS n_shared,
+           count(*) / (a.df + b.df - count(*)) AS similarity
     FROM members a JOIN members b ON a.pid = b.pid AND a.track_uri <> b.track_uri
     GROUP BY a.track_uri, b.track_uri, a.df, b.df)
 SELECT track_uri, row_number() OVER (PARTITION BY track_uri ORDER BY similarity DESC, related_uri) AS related_rank,
@@ -29,7 +30,9 @@ FROM pairs QUALIFY related_rank <= 10"""
 
 FREQUENT_ARTIST_SETS_SQL = f"""WITH {ENTRIES},
 corpus AS (SELECT count(*) AS n_all, greatest(10, (count(*) + 99) // 100) AS needed FROM playlists),
-baskets AS (SELECT DISTINCT pid, artist_uri AS uri FROM entries JOIN artist_counts USING (artist_uri), corpus WHERE df >= needed),
+baskets AS (
+    SELECT DISTINCT pid, artist_uri AS uri
+    FROM entries JOIN artist_counts USING (artist_uri), corpus WHERE df >= needed),
 subsets AS (
     SELECT [uri] AS uris FROM baskets
     UNION ALL SELECT [a.uri, b.uri] FROM baskets a JOIN baskets b USING (pid) WHERE a.uri < b.uri

@@ -19,7 +19,8 @@ problems AS (
     UNION ALL SELECT pid, 'no_tracks', 1 FROM playlists WHERE coalesce(len(tracks), 0) = 0
     UNION ALL SELECT pid, 'no_count', 1 FROM playlists WHERE num_tracks IS NULL
     UNION ALL SELECT pid, 'wrong_count', num_tracks - coalesce(len(tracks), 0) FROM playlists
-    UNION ALL SELECT pid, 'missing_uri', count(*) - count(track_uri || artist_uri || album_uri) FROM entries GROUP BY pid
+    UNION ALL SELECT pid, 'missing_uri', count(*) - count(track_uri || artist_uri || album_uri)
+              FROM entries GROUP BY pid
     UNION ALL SELECT pid, 'repeated_track', count(track_uri) - count(DISTINCT track_uri) FROM entries GROUP BY pid)
 SELECT * FROM problems WHERE amount <> 0"""
 
@@ -43,7 +44,8 @@ items AS (SELECT file_name, line_no, unnest(items) AS item FROM draft),
 counted AS (
     SELECT file_name, line_no, d.pid, c.pid IS NOT NULL AS known_pid, quoted, count(item) AS n_items,
            count(*) FILTER (item = '') AS n_blank, count(*) FILTER (length(item) NOT IN (0, 36)) AS n_malformed,
-           count(nullif(item, '')) - count(DISTINCT nullif(item, '')) AS n_repeated, count(DISTINCT track_uri) AS n_seeds
+           count(nullif(item, '')) - count(DISTINCT nullif(item, '')) AS n_repeated,
+           count(DISTINCT track_uri) AS n_seeds
     FROM draft d LEFT JOIN items USING (file_name, line_no) LEFT JOIN challenge_playlists c ON c.pid = d.pid
     LEFT JOIN seeds s ON s.pid = d.pid AND track_uri = item GROUP BY ALL)
 SELECT *, known_pid AND NOT quoted AND n_items = 500 AND n_blank + n_malformed + n_repeated + n_seeds = 0 AS passed
@@ -51,6 +53,7 @@ FROM counted"""
 
 SUBMISSION_COVERAGE_SQL = f"""WITH {DRAFT},
 counts AS (SELECT pid, count(*) AS n FROM draft WHERE pid IS NOT NULL GROUP BY pid)
-SELECT pid, CASE WHEN c.pid IS NULL THEN 'unknown' WHEN n IS NULL THEN 'missing' WHEN n > 1 THEN 'repeated' END AS problem,
+SELECT pid,
+       CASE WHEN c.pid IS NULL THEN 'unknown' WHEN n IS NULL THEN 'missing' WHEN n > 1 THEN 'repeated' END AS problem,
        coalesce(n, 0) AS n_lines
 FROM counts FULL JOIN challenge_playlists c USING (pid) WHERE problem IS NOT NULL"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tracklace.functions.lists import list_length
 from tracklace.operators.continuation import filler_tracks, shuffle_filler
-from tracklace.operators.entries import unnest
+from tracklace.operators.reshaping import unnest
 from tracklace.operators.voting import recommendable_tracks
 from tracklace.plans.jobs import hot_tracks_job, recommender_job, submission_job
 from tracklace.scratch import new_folder
@@ -19,7 +19,8 @@ DEFAULT_TEAM = "main,unnamed"
 def hot_track_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tracks of each saved neighbourhood, ranked by local and then global popularity."""
     tables = Tables(spark, data_dir)
-    lists = hot_tracks_job(spark, tables.path("playlists"), tables.path("neighbour_lists"), new_folder(spark, "hot-tracks"))
+    inputs = tables.path("playlists"), tables.path("neighbour_lists")
+    lists = hot_tracks_job(spark, *inputs, new_folder(spark, "hot-tracks"))
     return unnest(lists, "tracks", "track_uri", "pid", "votes", "tids").select(
         "pid",
         "track_uri",
@@ -49,7 +50,8 @@ def continue_playlists_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filler: the 600 most popular tracks that are no challenge playlist's seed."""
     tables = Tables(spark, data_dir)
-    return filler_tracks(recommendable_tracks(tables.corpus, DEFAULTS), DEFAULTS.filler_length, excluded=tables.challenge)
+    vocabulary = recommendable_tracks(tables.corpus, DEFAULTS)
+    return filler_tracks(vocabulary, DEFAULTS.filler_length, excluded=tables.challenge)
 
 
 def shuffled_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

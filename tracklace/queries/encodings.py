@@ -29,7 +29,8 @@ def track_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of each corpus playlist's sparse count vector over tracks, artists and name tokens."""
     tables = Tables(spark, data_dir)
-    return vector_cells(encoding.vectorise_corpus(tables.corpus, tables.stop_words, Workspace.temporary(spark, "features")))
+    workspace = Workspace.temporary(spark, "features")
+    return vector_cells(encoding.vectorise_corpus(tables.corpus, tables.stop_words, workspace))
 
 
 def challenge_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

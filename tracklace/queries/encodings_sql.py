@@ -47,7 +47,8 @@ ENTRY_ID_TRIPLES_SQL = f"""WITH {ENTRIES},
 album_counts AS (
     SELECT album_uri, row_number() OVER (ORDER BY count(*) DESC, album_uri) AS pop_rank
     FROM entries WHERE album_uri IS NOT NULL GROUP BY album_uri)
-SELECT pid, pos, track_uri, album_uri, artist_uri, t.pop_rank - 1 AS tid, al.pop_rank - 1 AS alid, ar.pop_rank - 1 AS arid
+SELECT pid, pos, track_uri, album_uri, artist_uri,
+       t.pop_rank - 1 AS tid, al.pop_rank - 1 AS alid, ar.pop_rank - 1 AS arid
 FROM entries JOIN track_counts t USING (track_uri) JOIN album_counts al USING (album_uri)
 JOIN artist_counts ar USING (artist_uri)"""
 

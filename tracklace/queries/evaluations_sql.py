@@ -22,7 +22,8 @@ similarities AS (
     FROM trials JOIN corpus_sets USING (tid) WHERE is_seed GROUP BY strategy, pid, recpid, size)"""
 
 SEARCH_BY_FEATURES = f"""{SPLIT},
-choices(strategy, kinds) AS (VALUES ('tracks', ['track']), ('artists', ['artist']), ('combined', ['track', 'artist', 'token'])),
+choices(strategy, kinds) AS (
+    VALUES ('tracks', ['track']), ('artists', ['artist']), ('combined', ['track', 'artist', 'token'])),
 first_split AS (SELECT * EXCLUDE (strategy) FROM split WHERE strategy = 'first'),
 trials AS (SELECT first_split.*, strategy FROM first_split, choices),
 shown AS (
@@ -59,7 +60,8 @@ scores AS (
 
 SEED_SPLIT_SQL = f"WITH {SPLIT} SELECT pid, strategy, track_uri, pos, is_seed FROM split"
 
-HOLDOUT_EVALUATION_SQL = f"WITH {SEARCH_BY_SEEDS}, {SCORES} SELECT * EXCLUDE (strategy) FROM scores WHERE strategy = 'first'"
+HOLDOUT_EVALUATION_SQL = f"""WITH {SEARCH_BY_SEEDS}, {SCORES}
+SELECT * EXCLUDE (strategy) FROM scores WHERE strategy = 'first'"""
 
 HOLDOUT_TRACK_RANKS_SQL = f"""WITH {SEARCH_BY_SEEDS}, {SCORES}
 SELECT * EXCLUDE (strategy) FROM held_out WHERE strategy = 'first'"""

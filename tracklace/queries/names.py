@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tracklace.functions.lists import list_length
 from tracklace.functions.names import clean_name, name_tokens, pieces, words
-from tracklace.operators.distributions import stack
 from tracklace.operators.popularity import common_names, name_counts, top_tracks_by_name
 from tracklace.operators.ranking import rank_rows
+from tracklace.operators.reshaping import stack, tagged_union
 from tracklace.operators.similarity.spelling import words_one_edit_apart
 from tracklace.operators.vocabulary import Vocabulary
 from tracklace.settings import DEFAULTS
@@ -18,7 +18,7 @@ def clean_name_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each playlist's name with spaced-out letters joined, and the tokens that the search takes from it."""
     tables = Tables(spark, data_dir)
     names = tables.corpus.select("pid", clean_name().alias("clean_name"), name_tokens(tables.stop_words).alias("kept"))
-    return names.select("pid", "clean_name", F.array_join("kept", " ").alias("tokens"), list_length("kept").alias("n_tokens"))
+    return names.withColumns({"tokens": F.array_join("kept", " "), "n_tokens": list_length("kept")}).drop("kept")
 
 
 def name_word_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,22 +41,16 @@ def name_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the names of corpus and challenge playlists have, before and after cleaning."""
     tables = Tables(spark, data_dir)
     stages = {"plain": list_length(pieces()), "clean": list_length(name_tokens(tables.stop_words))}
-
-    def lengths(source: str, playlists: DataFrame) -> DataFrame:
-        return stack(playlists, "stage", stages, "n_tokens").withColumn("source", F.lit(source))
-
-    both = lengths("corpus", tables.corpus).union(lengths("challenge", tables.challenge))
+    sources = {"corpus": tables.corpus, "challenge": tables.challenge}
+    both = tagged_union("source", {name: stack(rows, "stage", stages, "n_tokens") for name, rows in sources.items()})
     return both.groupBy("source", "stage", "n_tokens").agg(F.count("*").alias("n_playlists"))
 
 
 def frequent_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that make up more than 1% of the corpus or of the challenge set. The counts are exact."""
     tables = Tables(spark, data_dir)
-
-    def found(source: str, playlists: DataFrame) -> DataFrame:
-        return common_names(playlists, 1).select(F.lit(source).alias("source"), "name", F.col("n_playlists").alias("estimate"))
-
-    return found("corpus", tables.corpus).union(found("challenge", tables.challenge))
+    found = {"corpus": common_names(tables.corpus, percent=1), "challenge": common_names(tables.challenge, percent=1)}
+    return tagged_union("source", found).withColumnRenamed("n_playlists", "estimate")
 
 
 def similar_name_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ word_counts AS (
     FROM (SELECT pid, unnest(words) AS word FROM corpus_names) GROUP BY word)"""
 
 CLEAN_NAME_TOKENS_SQL = f"""WITH {NAMES}
-SELECT pid, clean_name, coalesce(array_to_string(tokens, ' '), '') AS tokens, len(tokens) AS n_tokens FROM corpus_names"""
+SELECT pid, clean_name, coalesce(array_to_string(tokens, ' '), '') AS tokens, len(tokens) AS n_tokens
+FROM corpus_names"""
 
 NAME_WORD_VOCABULARY_SQL = f"""WITH {WORD_COUNTS}
 SELECT word, tf, df, row_number() OVER (ORDER BY tf DESC, word) AS word_rank FROM word_counts WHERE df >= 2"""
@@ -18,7 +19,8 @@ SELECT name_key, count(*) AS n_playlists, row_number() OVER (ORDER BY count(*) D
 FROM corpus_names GROUP BY name_key"""
 
 NAME_TOP_TRACKS_SQL = f"""WITH {NAMES},
-shared AS (SELECT pid, name_key FROM corpus_names WHERE name_key <> '' QUALIFY count(*) OVER (PARTITION BY name_key) >= 2)
+shared AS (
+    SELECT pid, name_key FROM corpus_names WHERE name_key <> '' QUALIFY count(*) OVER (PARTITION BY name_key) >= 2)
 SELECT name_key, row_number() OVER (PARTITION BY name_key ORDER BY count(*) DESC, pop_rank) AS track_rank,
        track_uri, count(*) AS n_entries
 FROM shared JOIN entries USING (pid) JOIN track_counts USING (track_uri)

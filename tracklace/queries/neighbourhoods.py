@@ -45,7 +45,8 @@ def seed_track_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each challenge playlist's own seeds stand in its neighbourhood's ranking, before they are removed."""
     tables = Tables(spark, data_dir)
     vocabulary = recommendable_tracks(tables.corpus, DEFAULTS)
-    return seed_ranks(tables.challenge, rank_tracks(listed_neighbours(tables.neighbour_lists), tables.corpus, vocabulary))
+    voted = rank_tracks(listed_neighbours(tables.neighbour_lists), tables.corpus, vocabulary)
+    return seed_ranks(tables.challenge, voted)
 
 
 def missing_playlists(spark: SparkSession, data_dir: str) -> DataFrame:

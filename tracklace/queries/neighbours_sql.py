@@ -5,7 +5,8 @@ from tracklace.queries.shared_sql import EXACT_NEIGHBOURS, TRACK_OVERLAPS
 EXACT_NEIGHBOURS_SQL = f"WITH {EXACT_NEIGHBOURS} SELECT * FROM neighbours"
 
 NEIGHBOUR_SEARCH_RESUME_SQL = f"""WITH {EXACT_NEIGHBOURS},
-saved AS (SELECT DISTINCT pid, coalesce(list_filter(recpl, lambda id: id IS NOT NULL), []) AS kept FROM neighbour_lists),
+saved AS (
+    SELECT DISTINCT pid, coalesce(list_filter(recpl, lambda id: id IS NOT NULL), []) AS kept FROM neighbour_lists),
 searched AS (SELECT pid, list(recpid ORDER BY neighbour_rank) AS found FROM neighbours GROUP BY pid)
 SELECT pid, CASE WHEN kept IS NULL THEN 'searched' ELSE 'saved' END AS origin,
        coalesce(len(coalesce(kept, found)), 0) AS n_neighbours,
@@ -15,7 +16,8 @@ FROM challenge_playlists LEFT JOIN saved USING (pid) LEFT JOIN searched USING (p
 NEIGHBOUR_DISTANCE_HISTOGRAM_SQL = f"""WITH {EXACT_NEIGHBOURS},
 fractions AS (SELECT distance, (n_united - n_shared)::HUGEINT AS a, n_united::HUGEINT AS b FROM neighbours),
 bounds AS (
-    SELECT min(fractions) AS lo, max(fractions) AS hi, CASE WHEN min(distance) = max(distance) THEN 1 ELSE 11 END AS n_bins
+    SELECT min(fractions) AS lo, max(fractions) AS hi,
+           CASE WHEN min(distance) = max(distance) THEN 1 ELSE 11 END AS n_bins
     FROM fractions HAVING count(*) > 0),
 binned AS (
     SELECT distance, CASE WHEN distance = hi.distance THEN n_bins - 1

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklace.functions.tracks import track_uris
-from tracklace.operators.distributions import fit_power_law, with_all_labels
+from tracklace.operators.distributions import fit_power_law
 from tracklace.operators.entries import flatten
 from tracklace.operators.popularity import (
     ITEM_KINDS,
@@ -16,6 +16,7 @@ from tracklace.operators.popularity import (
     singletons,
     spellings,
 )
+from tracklace.operators.reshaping import with_all_labels
 from tracklace.sources.tables import Tables
 
 CHART_LENGTH = 10_000
@@ -59,5 +60,6 @@ def singleton_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def power_law_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the use of tracks, artists, albums and track pairs follows a power law."""
-    counts = items_by_kind(Tables(spark, data_dir).corpus).groupBy("kind", "uri", "next_uri").agg(F.count("*").alias("n_occurrences"))
+    items = items_by_kind(Tables(spark, data_dir).corpus)
+    counts = items.groupBy("kind", "uri", "next_uri").agg(F.count("*").alias("n_occurrences"))
     return with_all_labels(fit_power_law(counts, "kind"), "kind", ITEM_KINDS, ["n_items"])

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tracklace.functions.lists import list_length
 from tracklace.functions.tracks import track_uris
 from tracklace.operators.audit import challenge_breakdown
-from tracklace.operators.distributions import approximate_quantiles, histograms, stack, summarise
+from tracklace.operators.distributions import approximate_quantiles, histograms, summarise
 from tracklace.operators.entries import uri_counts
 from tracklace.operators.popularity import estimate_distinct_items
+from tracklace.operators.reshaping import stack
 from tracklace.operators.sampling import sample_playlists
 from tracklace.operators.vocabulary import Vocabulary
 from tracklace.plans.profiling import profile_corpus
@@ -56,7 +57,8 @@ def vector_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = Vocabulary.fit(corpus, track_uris(), max_size=DEFAULTS.vector_size)
     entries = corpus.select("pid", list_length(track_uris()).alias("entries"))
     lengths = entries.join(vocabulary.term_sets(corpus, track_uris()), "pid", "left").fillna(0)
-    return summarise(stack(lengths, "measure", {"entries": F.col("entries"), "nonzeros": F.col("size").cast("long")}), "measure")
+    measures = {"entries": F.col("entries"), "nonzeros": F.col("size").cast("long")}
+    return summarise(stack(lengths, "measure", measures), "measure")
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,5 +76,6 @@ def approx_popularity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def playlist_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 1% sample of the playlists that have tracks, which is also stored whole."""
-    sample = Workspace.temporary(spark, "sample").save("playlists", sample_playlists(Tables(spark, data_dir).corpus, 0.01, seed=1))
+    drawn = sample_playlists(Tables(spark, data_dir).corpus, fraction=0.01, seed=1)
+    sample = Workspace.temporary(spark, "sample").save("playlists", drawn)
     return sample.select("pid", "name", list_length(track_uris()).alias("n_entries"))

@@ -70,7 +70,8 @@ feature_overlaps AS (
     FROM features q JOIN features c USING (tid) WHERE q.source = 'challenge' AND c.source = 'corpus'
     GROUP BY q.pid, c.pid, q.n_terms, c.n_terms),
 neighbours AS (
-    SELECT pid, recpid, row_number() OVER (PARTITION BY pid ORDER BY n_shared / n_united DESC, recpid) AS neighbour_rank,
+    SELECT pid, recpid,
+           row_number() OVER (PARTITION BY pid ORDER BY n_shared / n_united DESC, recpid) AS neighbour_rank,
            n_shared, n_united, 1 - n_shared / n_united AS distance
     FROM feature_overlaps QUALIFY neighbour_rank <= 100)"""
 
@@ -100,7 +101,8 @@ binned AS (
     FROM samples JOIN ranges USING (series)),
 histograms AS (
     SELECT series, bin_no::BIGINT AS bin_no, lo + bin_no * (hi - lo) / n_bins AS left_edge, count(value) AS frequency
-    FROM (SELECT *, unnest(range(n_bins)) AS bin_no FROM ranges) LEFT JOIN binned USING (series, bin_no) GROUP BY ALL)"""
+    FROM (SELECT *, unnest(range(n_bins)) AS bin_no FROM ranges) LEFT JOIN binned USING (series, bin_no)
+    GROUP BY ALL)"""
 
 # Every playlist against every corpus playlist with which it shares a track.
 TRACK_OVERLAPS = f"""{ENTRIES},

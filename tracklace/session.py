@@ -4,6 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+LOCAL_JAVA_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+)
+
 
 def create_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Whatever is not given here is left to ``spark-submit`` and the cluster's defaults."""
@@ -15,7 +19,7 @@ def local_session(cores: int, memory: str = "6g", options: Mapping[str, str] | N
     """Start a session sized for one machine, where many short tasks share one heap."""
     defaults = {
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": LOCAL_JAVA_OPTIONS,
         "spark.buffer.pageSize": "4m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.codegen.cache.maxEntries": "2000",

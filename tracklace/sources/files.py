@@ -6,9 +6,7 @@ import uuid
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-
-# By default, a file stream skips any file that is dated over a week before the newest, as restored files often are.
-FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+from pyspark.sql.streaming import DataStreamReader
 
 
 def _locate(spark: SparkSession, path: str):
@@ -52,6 +50,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files that takes them however old their date is, as that of restored files may be.
+
+    By default, Spark skips any file that is dated over a week before the newest.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def source_file_name() -> Column:
     """The name of the file that a row was read from, without the percent escapes of its URI."""
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

@@ -45,7 +45,8 @@ def _is_json(spark: SparkSession, path: str) -> bool:
 def _one_per_pid(playlists: DataFrame, schema: StructType, *preference: Column) -> DataFrame:
     if "file_name" not in playlists.columns:
         return playlists.select(schema.names)
-    chosen = top_per_group(playlists.dropna(subset="pid"), ["pid"], [*preference, F.xxhash64(*schema.names)], 1, "choice")
+    order = [*preference, F.xxhash64(*schema.names)]
+    chosen = top_per_group(playlists.dropna(subset="pid"), ["pid"], order, 1, "choice")
     # Jobs read their input several times, a few columns at a time, which Parquet serves best.
     folder = new_folder(playlists.sparkSession, "playlists")
     chosen.select(schema.names).write.parquet(folder)

@@ -57,7 +57,7 @@ def read_slices(spark: SparkSession, path: str, max_files: int | None = None) ->
 
 def stream_slices(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """``parse_slice_lines`` of the ``.json`` files that land in ``folder``, as a stream."""
-    reader = spark.readStream.options(pathGlobFilter=JSON_FILES, maxFilesPerTrigger=files_per_batch, **files.FILES_OF_ANY_AGE)
+    reader = files.stream_reader(spark, files_per_batch).option("pathGlobFilter", JSON_FILES)
     return parse_slice_lines(_with_file_name(reader.text(folder), "line"))
 
 

@@ -12,14 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tracklace.scratch import materialise
-from tracklace.sources.files import FILES_OF_ANY_AGE
+from tracklace.sources.files import stream_reader
 from tracklace.sources.store import Table, Workspace
 
 
 def stream_parquet(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """The rows of the Parquet files that land in ``folder``, oldest file first."""
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return reader.options(**FILES_OF_ANY_AGE).parquet(folder)
+    return stream_reader(spark, files_per_batch).schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
 def for_each_batch(

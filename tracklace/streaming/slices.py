@@ -24,7 +24,8 @@ def ingest_slices(folder: str, workspace: Workspace, files_per_batch: int) -> Da
             if lacks(table, batch_no):
                 table.append(rows_of(parsed), batch_no)
 
-    return for_each_batch(json_files.stream_slices(workspace.spark, folder, files_per_batch), workspace, "slices", handle)
+    stream = json_files.stream_slices(workspace.spark, folder, files_per_batch)
+    return for_each_batch(stream, workspace, "slices", handle)
 
 
 def load_report(parsed: DataFrame) -> DataFrame:

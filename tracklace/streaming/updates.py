@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tracklace.functions.lists import distinct_values
 from tracklace.functions.tracks import artist_uris, track_uris
-from tracklace.operators.entries import term_counts, unnest
+from tracklace.operators.entries import term_counts
 from tracklace.operators.ranking import top_per_group
+from tracklace.operators.reshaping import unnest
 from tracklace.operators.versions import adjusted_track_counts, newest_versions, winning_updates
 from tracklace.scratch import materialise
 from tracklace.sources.store import Workspace
@@ -45,7 +46,8 @@ def keep_track_counts(updates: DataFrame, workspace: Workspace) -> DataStreamWri
     A batch takes back the counts of the versions that it replaces, which are kept in ``counted_playlists``. The
     counts are committed first, because their change can only be worked out from the playlists as they were.
     """
-    playlists, counts = workspace.table("counted_playlists", key="pid"), workspace.table("live_track_counts", key="term")
+    playlists = workspace.table("counted_playlists", key="pid")
+    counts = workspace.table("live_track_counts", key="term")
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         if not lacks(playlists, batch_no):
@@ -64,7 +66,7 @@ def keep_track_counts(updates: DataFrame, workspace: Workspace) -> DataStreamWri
 def live_track_counts(workspace: Workspace) -> DataFrame:
     """``track_uri``, ``n_entries`` and ``n_playlists`` of every track that is in a current version."""
     counts = workspace.read("live_track_counts").where(F.col("tf") > 0)
-    return counts.select(F.col("term").alias("track_uri"), F.col("tf").alias("n_entries"), F.col("df").alias("n_playlists"))
+    return counts.withColumnsRenamed({"term": "track_uri", "tf": "n_entries", "df": "n_playlists"})
 
 
 def count_daily_artists(
@@ -106,6 +108,7 @@ def count_daily_artists(
 
 def daily_artist_chart(workspace: Workspace, length: int) -> DataFrame:
     """The ``length`` artists in most updates of each ``edit_date``, with ``artist_rank`` and ``n_updates``."""
-    counts = workspace.read("daily_artist_counts").groupBy("edit_date", "artist_uri").agg(F.sum("n_updates").alias("n_updates"))
+    by_batch = workspace.read("daily_artist_counts")
+    counts = by_batch.groupBy("edit_date", "artist_uri").agg(F.sum("n_updates").alias("n_updates"))
     chart = top_per_group(counts, ["edit_date"], [F.desc("n_updates"), "artist_uri"], length, "artist_rank")
     return chart.select("edit_date", "artist_rank", "artist_uri", "n_updates")
