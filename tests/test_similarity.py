@@ -58,6 +58,13 @@ def test_exact_search_with_shards_split_into_tiles(spark, monkeypatch):
     assert rows(found, *FOUND) == nearest_by_brute_force(all_overlaps(QUERIES, CORPUS), 10)
 
 
+def test_the_tiles_of_a_crowded_shard_go_to_different_tasks(spark):
+    sets = spark.range(900).select(F.col("id").alias("pid"), F.greatest(F.col("id") % 45 - 15, F.lit(0)).alias("shard"))
+    tiles = rows(shards.visit_shards(sets, sets, F.lit(1 / 50), n_shards=30, n_visits=900).count())
+    tasks = [task for task, shard, *_ in tiles if shard == 0]
+    assert len(set(tasks)) == len(tasks) > 10
+
+
 def test_a_term_that_everyone_holds_does_not_send_queries_everywhere(spark, monkeypatch):
     corpus = {pid: {1, *range(10 * (pid // 2 + 1), 10 * (pid // 2 + 1) + 5)} for pid in range(600)}
     queries = {pid: corpus[pid] for pid in range(0, 600, 20)}

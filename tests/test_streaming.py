@@ -84,8 +84,9 @@ def test_a_slice_with_an_old_date_is_still_loaded(tmp_path, workspace):
     assert rows(workspace.read("playlists"), "pid") == [(1,), (2,)]
 
 
-def test_current_versions(update_feed, workspace, run_with_a_stop):
-    run_with_a_stop(lambda: updates.keep_current_versions(update_feed, workspace), after_commit=2)
+@pytest.mark.parametrize("after_commit", [3, 4])
+def test_current_versions(update_feed, workspace, run_with_a_stop, after_commit):
+    run_with_a_stop(lambda: updates.keep_current_versions(update_feed, workspace), after_commit)
     current = workspace.read("current_playlists")
     assert rows(current, "pid", "update_id", "n_versions") == [(1, 3, 3), (2, 6, 2), (3, 7, 2)]
 

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tracklace.functions.lists import or_empty
+from tracklace.functions.lists import list_length, or_empty
 from tracklace.functions.names import name_tokens
 
 
@@ -24,6 +24,11 @@ def album_uris() -> Column:
     return or_empty("tracks.album_uri")
 
 
+def entry_count() -> Column:
+    """The number of entries, null ones included. It is read off one field, so that the scan can skip the others."""
+    return list_length("tracks.track_uri")
+
+
 def has_track() -> Column:
     """Whether any entry has a track URI."""
     return F.exists(track_uris(), lambda uri: uri.isNotNull())

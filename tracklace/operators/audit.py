@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklace.functions.lists import distinct_values, list_length, or_empty
-from tracklace.functions.tracks import track_uris
+from tracklace.functions.tracks import entry_count, track_uris
 from tracklace.operators.entries import flatten
 from tracklace.operators.popularity import usual_values
 from tracklace.operators.reshaping import tagged_union, unnest
+from tracklace.sources.schemas import ENTRY
 from tracklace.sources.submission import line_items
 
 URI_LENGTH = 36
@@ -23,7 +24,7 @@ RELATIONS = {
 
 def playlist_problems(playlists: DataFrame) -> DataFrame:
     """One row of ``pid``, ``problem`` and ``amount`` for each thing that is wrong with a playlist."""
-    length = list_length("tracks")
+    length = entry_count()
     uris = F.arrays_zip(*[F.col(f"tracks.{kind}_uri").alias(kind) for kind in ("track", "artist", "album")])
     amounts = {
         "no_name": F.coalesce("name", F.lit("")) == "",
@@ -43,8 +44,8 @@ def conflicting_uris(playlists: DataFrame) -> DataFrame:
         F.struct(F.lit(relation).alias("relation"), F.col(uri).alias("uri"), F.col(value).alias("value"))
         for relation, (uri, value) in RELATIONS.items()
     ]
-    rows = flatten(playlists).select(F.inline(F.array(*claims)))
-    return usual_values(rows, ["relation", "uri"], "value").where(F.col("n_values") > 1)
+    rows = flatten(playlists).groupBy(*ENTRY.names).count().select(F.inline(F.array(*claims)), "count")
+    return usual_values(rows, ["relation", "uri"], "value", F.col("count")).where(F.col("n_values") > 1)
 
 
 def repeated_tracks(playlists: DataFrame) -> DataFrame:
@@ -61,9 +62,9 @@ def repeated_tracks(playlists: DataFrame) -> DataFrame:
 def challenge_breakdown(challenge: DataFrame) -> DataFrame:
     """Count challenge playlists by their number of seeds and by whether they have a name."""
     name_state = F.when(F.col("name").isNull(), "null").when(F.col("name") == "", "empty").otherwise("given")
-    return challenge.groupBy(list_length("tracks").alias("n_seeds"), name_state.alias("name_state")).agg(
+    return challenge.groupBy(entry_count().alias("n_seeds"), name_state.alias("name_state")).agg(
         F.count("*").alias("n_playlists"),
-        F.count_if(~F.col("num_samples").eqNullSafe(list_length("tracks"))).alias("n_miscounted"),
+        F.count_if(~F.col("num_samples").eqNullSafe(entry_count())).alias("n_miscounted"),
         F.min("num_holdouts").alias("min_holdouts"),
         F.avg("num_holdouts").alias("mean_holdouts"),
         F.max("num_holdouts").alias("max_holdouts"),

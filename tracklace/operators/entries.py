@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklace.operators.partitioning import spread_if_small
 from tracklace.operators.reshaping import unnest
 from tracklace.sources.schemas import ENTRY
 
@@ -12,9 +13,12 @@ def flatten(playlists: DataFrame, *fields: str) -> DataFrame:
     fields = fields or tuple(ENTRY.names)
     # Zipping single fields, in place of exploding whole entries, lets the scan skip the other fields.
     entries = F.arrays_zip(*[F.col(f"tracks.{field}").alias(field) for field in fields])
-    return playlists.select("pid", F.posexplode_outer(entries).alias("pos", "entry")).where("pos IS NOT NULL").select(
-        "pid", F.col("pos").cast("long"), "entry.*"
-    )
+    return unnest(playlists, entries, "entry", "pid").select("pid", F.col("pos").cast("long"), "entry.*")
+
+
+def term_lists(playlists: DataFrame, terms: Column) -> DataFrame:
+    """Just ``pid`` and the list ``terms``, ready for work on each element."""
+    return spread_if_small(playlists.select("pid", terms.alias("terms")))
 
 
 def track_runs(playlists: DataFrame, *names: str) -> DataFrame:

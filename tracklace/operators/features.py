@@ -48,13 +48,23 @@ class FeatureSpace:
         kinds = {"tracks": track_uris(), "artists": artist_uris(), "tokens": name_tokens(self.stop_words)}
         lists = playlists.select("pid", *[terms.alias(kind) for kind, terms in kinds.items()])
         lists = lists.withColumn("terms", distinct_values(F.concat(*kinds)))
-        by_kind = [F.count_if(F.array_contains(kind, F.col("term"))).alias(f"n_known_{kind}") for kind in kinds]
-        known = self.vocabulary.encode(unnest(lists, "terms", "term", "pid", *kinds))
+        is_of_kind = {kind: F.array_contains(kind, F.col("term")) for kind in kinds}
+        known = self.vocabulary.encode(unnest(lists, "terms", "term", "pid", *kinds).withColumns(is_of_kind))
+        by_kind = [F.count_if(kind).alias(f"n_known_{kind}") for kind in kinds]
         counts = known.groupBy("pid").agg(F.count("*").alias("n_known"), *by_kind)
         report = lists.select("pid", list_length("terms").alias("n_terms")).join(counts, "pid", "left").fillna(0)
         return report.withColumn("searchable", F.col("n_known") >= self.min_terms)
 
 
+def comparable_sets(queries: DataFrame, corpus: DataFrame, terms: Column) -> tuple[DataFrame, DataFrame]:
+    """Term sets of the queries and of the corpus in which every element of the list ``terms`` counts.
+
+    Only a term of some query can be shared, so only those need ids, and the far larger corpus is never counted.
+    """
+    vocabulary = Vocabulary.fit(queries, terms)
+    return vocabulary.term_sets(queries, terms), vocabulary.term_sets(corpus, terms, count_unknown=True)
+
+
 def count_vectors(playlists: DataFrame, terms: Column, vocabulary: Vocabulary, min_terms: int = 0) -> DataFrame:
     """``pid`` and ``features``, a sparse ML vector that holds the count of each known term at index ``tid - 1``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklace.operators.joins import lookup_side
+from tracklace.operators.partitioning import over_all_cores
 from tracklace.operators.reshaping import unnest
 from tracklace.operators.vocabulary import Vocabulary
 from tracklace.scratch import materialise, materialise_and_count
@@ -26,8 +27,7 @@ def frequent_itemsets(
     needed = max(min_playlists, math.ceil(min_support * n_playlists))
     vocabulary = Vocabulary.fit(playlists, items, min_df=needed)
     sets = vocabulary.term_sets(playlists, items)
-    n_cores = playlists.sparkSession.sparkContext.defaultParallelism
-    baskets = materialise(sets.groupBy("terms").agg(F.count("*").alias("weight")).repartition(n_cores, "terms"))
+    baskets = materialise(over_all_cores(sets.groupBy("terms").agg(F.count("*").alias("weight")), "terms"))
 
     # A set is built from its rarest item to its commonest, so ``rest`` is what stands before an item in the basket.
     def extend(rows: DataFrame, options: Column, chosen: list[str], name: str) -> DataFrame:

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklace.operators.partitioning import MAX_TASKS, shuffle_partitions
 from tracklace.scratch import materialise_and_count
 
 # Rows of a few short columns; this many take about 150 MB as a hash table.
@@ -12,7 +13,6 @@ BROADCAST_ROWS = 1_000_000
 
 TILE_ROWS = 2_000
 TILES_PER_TASK = 4
-MAX_TASKS = 100_000
 
 
 class Side(NamedTuple):
@@ -36,7 +36,7 @@ def lookup_side(frame: DataFrame, n_rows: int) -> DataFrame:
 
 def hashed_side(frame: DataFrame, n_rows: int) -> DataFrame:
     """Prepare a narrow table for a shuffled join: held in memory if each partition's share is small, else sorted."""
-    return frame.hint("shuffle_hash" if n_rows <= BROADCAST_ROWS * _shuffle_partitions(frame) else "merge")
+    return frame.hint("shuffle_hash" if n_rows <= BROADCAST_ROWS * shuffle_partitions(frame) else "merge")
 
 
 def split_into_tiles(left: Side, right: Side, key: str) -> tuple[DataFrame, DataFrame, int]:
@@ -80,10 +80,6 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str = "pid"
     load = F.lit(1 / TILE_ROWS)
     left, right, n_tiles = split_into_tiles(Side(left, load, left_id), Side(right, load, right_id), key)
     if n_tiles:
-        n_tasks = max(_shuffle_partitions(left), min(n_tiles // TILES_PER_TASK, MAX_TASKS))
+        n_tasks = max(shuffle_partitions(left), min(n_tiles // TILES_PER_TASK, MAX_TASKS))
         left, right = left.repartition(n_tasks, key, "tile"), right.repartition(n_tasks, key, "tile")
     return left.alias("a").hint("merge").join(right.alias("b"), [key, "tile"])
-
-
-def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -36,12 +36,12 @@ def chart(playlists: DataFrame, uris: Column, name: str) -> DataFrame:
     )
 
 
-def usual_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def usual_values(rows: DataFrame, keys: Sequence[str], value: str, weight: Column | int = 1) -> DataFrame:
     """For each key, the ``usual_value`` on most rows (the least on a tie), ``n_values``, and ``n_other`` rows.
 
-    Rows with a null key or value are skipped.
+    Each row counts ``weight`` times. Rows with a null key or value are skipped.
     """
-    counts = rows.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.count("*").alias("n"))
+    counts = rows.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.sum(F.lit(weight)).alias("n"))
     return counts.groupBy(*keys).agg(
         F.count("*").alias("n_values"),
         F.min(F.struct(-F.col("n"), value))[value].alias("usual_value"),

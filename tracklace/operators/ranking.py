@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklace.functions.lists import long_array
+from tracklace.operators.partitioning import one_task_each
 from tracklace.scratch import materialise
 
 
@@ -41,9 +42,10 @@ def rank_rows(frame: DataFrame, order: Sequence[Column | str], rank: str, weight
 
     rows = placed.withColumn(rank, F.col("_place") + long_array(rank_offsets)[F.col("_range")])
     if weight:
-        so_far = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+        so_far = Window.partitionBy("task", "_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
         before_range = long_array(weight_offsets)[F.col("_range")]
-        rows = rows.withColumn("running_weight", before_range + F.sum(weight).over(so_far))
+        running_weight = before_range + F.sum(weight).over(so_far)
+        rows = one_task_each(rows, F.col("_range"), n_ranges).withColumn("running_weight", running_weight).drop("task")
     return Ranking(rows.drop("_range", "_place"), size, total_weight)
 
 

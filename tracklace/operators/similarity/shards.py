@@ -1,8 +1,11 @@
-"""Search shards of a corpus in parallel and merge what they find. Exact and approximate search differ only in
-how they deal playlists to shards."""
+"""Search shards of a corpus in parallel and merge what they find.
+
+Exact and approximate search differ only in how they deal playlists to shards.
+"""
 
 import math
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tracklace.functions.ratios import jaccard_distance
 from tracklace.operators.joins import Side, split_into_tiles
+from tracklace.operators.partitioning import core_count, one_task_each
 from tracklace.operators.ranking import top_per_group
 from tracklace.operators.reshaping import tagged_union
 from tracklace.operators.similarity.overlaps import nearest_members
@@ -17,7 +21,7 @@ from tracklace.operators.similarity.overlaps import nearest_members
 # What one task holds in memory: the terms of its corpus playlists, and its queries.
 TASK_TERMS = 3_000_000
 TASK_QUERIES = 10_000
-MIN_TASK_QUERIES = 250
+MIN_TASK_QUERIES = 20
 
 
 def without_surplus_copies(corpus: DataFrame, k: int) -> DataFrame:
@@ -33,15 +37,13 @@ def visit_shards(
     A shard with too many members or queries is split into tiles. ``member_load`` is the share of a task that one
     member takes up, and ``n_visits`` about the number of query rows. In a group, ``is_query`` tells the sides apart.
     """
-    n_cores = queries.sparkSession.sparkContext.defaultParallelism
-    task_queries = min(TASK_QUERIES, max(MIN_TASK_QUERIES, math.ceil(1.05 * n_visits / n_cores)))
+    task_queries = min(TASK_QUERIES, max(MIN_TASK_QUERIES, math.ceil(1.05 * n_visits / core_count(queries))))
     sides = Side(queries, F.lit(1 / task_queries)), Side(members, member_load)
     queries, members, n_tiles = split_into_tiles(*sides, "shard")
     rows = tagged_union("is_query", {True: queries, False: members})
-    # Tiles are few and heavy, so they are dealt to tasks in turn; hashing would give some tasks three and others none.
-    n_tasks = max(n_shards, n_tiles)
-    task = F.pmod(F.col("tile") * n_shards + F.col("shard"), F.lit(n_tasks)).cast("int")
-    return rows.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "shard", "tile")
+    # The tiles of one shard are ``n_shards`` apart, so a number of tasks without a common factor keeps them apart too.
+    n_tasks = next(n for n in count(n_shards + n_tiles) if math.gcd(n, n_shards) == 1)
+    return one_task_each(rows, F.col("tile") * n_shards + F.col("shard"), n_tasks).groupBy("task", "shard", "tile")
 
 
 def search_shards(

@@ -90,9 +90,10 @@ class ThresholdJoin:
 
     def keyed(self, originals: DataFrame) -> DataFrame:
         """One row for each ``key`` of each set, with ``reach``: the most it can share with a set first met there."""
+        summary = ["pid", "size", "sketch", F.size("terms").alias("n_terms")]
         if self._bands:
-            return unnest(originals, "bands", "key", "pid", "size", "sketch", F.size("terms").alias("reach"))
-        rows = unnest(originals, "terms", "key", "pid", "size", "sketch").withColumn("reach", F.col("pos") + 1)
+            return unnest(originals, "bands", "key", *summary).withColumn("reach", F.col("n_terms"))
+        rows = unnest(originals, "terms", "key", *summary).withColumn("reach", F.col("pos") + 1)
         return rows.where(_exceeds(F.col("reach"), self._similarity, F.col("size")))
 
     def close_originals(self, originals: DataFrame, left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
@@ -125,7 +126,7 @@ class ThresholdJoin:
         return (
             tiled_join(left_keys, right_keys, "key")
             .where(is_wanted & _exceeds(F.least("a.reach", "b.reach"), self._overlap, both_sizes))
-            .where(_exceeds(both_sizes - flipped, 2 * self._overlap, both_sizes))
+            .where(_exceeds(F.col("a.n_terms") + F.col("b.n_terms") - flipped, 2 * self._overlap, both_sizes))
             .select(F.col("a.pid").alias("pid_a"), F.col("b.pid").alias("pid_b"))
             .distinct()
         )

@@ -27,6 +27,12 @@ def winning_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
     return newest_versions(updates).join(current, "pid", "left").where(is_newer).drop("stored_version")
 
 
+def only_tracks(versions: DataFrame) -> DataFrame:
+    """Playlists or updates with nothing but what it takes to choose a version and to count its tracks."""
+    entries = F.arrays_zip(F.col("tracks.track_uri").alias("track_uri")).alias("tracks")
+    return versions.select("pid", *[name for name in VERSION if name in versions.columns], entries)
+
+
 def adjusted_track_counts(counts: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
     """New ``tf`` and ``df`` for just those tracks whose counts change when playlists are ``removed`` and ``added``.
 

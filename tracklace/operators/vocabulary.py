@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tracklace.functions.lists import distinct_values
 from tracklace.operators import joins
-from tracklace.operators.entries import term_counts
+from tracklace.operators.entries import term_counts, term_lists
 from tracklace.operators.ranking import rank_rows
 from tracklace.operators.reshaping import unnest
+from tracklace.scratch import materialise
 
 
 @dataclass(frozen=True)
@@ -45,19 +46,19 @@ class Vocabulary:
 
     def encode(self, rows: DataFrame, column: str = "term") -> DataFrame:
         """Add the ``tid`` of the term in ``column``. Rows with an unknown term drop out."""
-        return self._join(rows, column, on=column)
+        return self._join(rows if self._fits_broadcast else materialise(rows), column, on=column)
 
     def decode(self, rows: DataFrame, column: str = "term") -> DataFrame:
         """Add, as ``column``, the term that each row's ``tid`` stands for."""
-        return self._join(rows, column, on="tid")
+        return self._join(rows if self._fits_broadcast else materialise(rows), column, on="tid")
 
-    def occurrences(self, playlists: DataFrame, terms: Column) -> DataFrame:
-        """``pid``, ``pos``, ``term`` and ``tid`` of each known element of the list ``terms``."""
-        return self.encode(unnest(playlists, terms, "term", "pid"))
+    def occurrences(self, playlists: DataFrame, terms: Column, *keep: Column) -> DataFrame:
+        """``pid``, ``keep``, ``pos``, ``term`` and ``tid`` of each known element of the list ``terms``."""
+        return self._join(unnest(playlists, terms, "term", "pid", *keep), "term", on="term")
 
     def id_lists(self, playlists: DataFrame, terms: Column) -> DataFrame:
         """``pid`` and the ascending ``tids`` of its known terms, with repeats. Playlists without any drop out."""
-        known = self.occurrences(self._spread(playlists, terms), F.col("terms"))
+        known = self.occurrences(term_lists(playlists, terms), F.col("terms"))
         return known.groupBy("pid").agg(F.sort_array(F.collect_list("tid")).alias("tids"))
 
     def term_sets(
@@ -68,8 +69,8 @@ class Vocabulary:
         Playlists with fewer than ``min_terms`` known terms drop out. With ``count_unknown``, terms outside the
         vocabulary add to ``size``: they match nothing, but they do make a set less similar to any other.
         """
-        sets = self._spread(playlists, terms).withColumn("terms", distinct_values("terms"))
-        known = self.encode(unnest(sets, "terms", "term", "pid", F.size("terms").alias("n_terms")))
+        sets = term_lists(playlists, terms).withColumn("terms", distinct_values("terms"))
+        known = self.occurrences(sets, F.col("terms"), F.size("terms").alias("n_terms"))
         return (
             known.groupBy("pid")
             .agg(F.sort_array(F.collect_list("tid")).alias("terms"), F.max("n_terms").alias("n_terms"))
@@ -77,28 +78,21 @@ class Vocabulary:
             .select("pid", "terms", (F.col("n_terms") if count_unknown else F.size("terms")).alias("size"))
         )
 
-    def _spread(self, playlists: DataFrame, terms: Column) -> DataFrame:
-        """Where lookups need no shuffle, moving each list once is cheaper than gathering its elements afterwards."""
-        lists = playlists.select("pid", terms.alias("terms"))
-        return lists.repartition("pid") if self.size <= joins.BROADCAST_ROWS else lists
+    @property
+    def _fits_broadcast(self) -> bool:
+        return self.size <= joins.BROADCAST_ROWS
 
     def _join(self, rows: DataFrame, column: str, on: str) -> DataFrame:
-        """Broadcast the popular head, which has a fixed size and holds every hot key, and shuffle only the tail."""
+        """Broadcast the popular head, which has a fixed size and holds every hot key, and shuffle only the tail.
+
+        If there is a tail, ``rows`` is read twice.
+        """
         pairs = self.table.select(F.col("term").alias(column), "tid")
-        if self.size <= joins.BROADCAST_ROWS:
+        if self._fits_broadcast:
             return rows.join(F.broadcast(pairs), on)
-        is_head = F.col("tid") <= joins.BROADCAST_ROWS
-        added = column if on == "tid" else "tid"
-        # Rows that the head has answered match nothing in the tail, and a salt scatters them on their way through.
-        scatter = F.xxhash64(*[name for name, kind in rows.dtypes if not kind.startswith("array")]).bitwiseOR(1)
-        answered = rows.join(F.broadcast(pairs.where(is_head)), on, "left")
-        salted = answered.withColumn("_salt", F.when(F.col(added).isNull(), 0).otherwise(scatter))
-        tail = pairs.where(~is_head).withColumn("_salt", is_head.cast("long")).withColumnRenamed(added, "_from_tail")
-        return (
-            salted.join(tail.hint("merge"), [on, "_salt"], "left")
-            .select(*rows.columns, F.coalesce(added, "_from_tail").alias(added))
-            .dropna(subset=added)
-        )
+        is_head = F.col("tid") <= joins.BROADCAST_ROWS // 2
+        head, tail = F.broadcast(pairs.where(is_head)), pairs.where(~is_head).hint("merge")
+        return rows.join(head, on).unionByName(rows.join(head, on, "left_anti").join(tail, on))
 
 
 def vocabulary_changes(old: Vocabulary, new: Vocabulary) -> DataFrame:

@@ -10,13 +10,12 @@ from tracklace.operators.vocabulary import Vocabulary
 from tracklace.plans.encoding import save_vocabulary
 from tracklace.scratch import materialise
 from tracklace.settings import DEFAULTS, Settings
-from tracklace.sources.schemas import PLAYLIST
 from tracklace.sources.store import Workspace
 
 
 def store_corpus(playlists: DataFrame, workspace: Workspace) -> None:
     """Start the table ``corpus``: the playlists, each with the ``update_id`` that it came from, null so far."""
-    rows = playlists.select(*PLAYLIST.names, F.lit(None).cast("long").alias("update_id"))
+    rows = playlists.withColumn("update_id", F.lit(None).cast("long"))
     workspace.table("corpus", key="pid").replace(rows)
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklace.functions.lists import list_length
 from tracklace.functions.ratios import total
+from tracklace.functions.tracks import entry_count
 from tracklace.operators.audit import playlist_problems
 from tracklace.operators.popularity import URI_KINDS, counts_by_kind
 from tracklace.operators.ranking import rank_rows
@@ -23,7 +23,7 @@ def profile_corpus(corpus: DataFrame, workspace: Workspace) -> DataFrame:
         ValueError: If the track or artist table does not add up to the entries counted in the corpus itself.
     """
     counts = materialise(counts_by_kind(corpus))
-    length = list_length("tracks")
+    length = entry_count()
     sizes = corpus.groupBy("name").agg(
         F.count("*").alias("n_playlists"),
         F.count_if(length == 0).alias("n_empty"),

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklace.functions.lists import list_length
-from tracklace.functions.tracks import track_uris
+from tracklace.functions.tracks import entry_count, track_uris
 from tracklace.operators.audit import challenge_breakdown
 from tracklace.operators.distributions import approximate_quantiles, histograms, summarise
 from tracklace.operators.entries import uri_counts
@@ -55,7 +54,7 @@ def vector_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playlist lengths before and after vectorising, which shows what the vocabulary size loses."""
     corpus = Tables(spark, data_dir).corpus
     vocabulary = Vocabulary.fit(corpus, track_uris(), max_size=DEFAULTS.vector_size)
-    entries = corpus.select("pid", list_length(track_uris()).alias("entries"))
+    entries = corpus.select("pid", entry_count().alias("entries"))
     lengths = entries.join(vocabulary.term_sets(corpus, track_uris()), "pid", "left").fillna(0)
     measures = {"entries": F.col("entries"), "nonzeros": F.col("size").cast("long")}
     return summarise(stack(lengths, "measure", measures), "measure")
@@ -69,7 +68,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_popularity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of playlist length, followers and track use, whose long tails histograms hide."""
     corpus = Tables(spark, data_dir).corpus
-    of_playlists = stack(corpus, "measure", {"length": list_length(track_uris()), "followers": F.col("num_followers")})
+    of_playlists = stack(corpus, "measure", {"length": entry_count(), "followers": F.col("num_followers")})
     of_tracks = uri_counts(corpus, "track_uri").select(F.lit("track_entries"), "n_entries")
     return approximate_quantiles(of_playlists.union(of_tracks), "measure", PERCENTILES)
 
@@ -78,4 +77,4 @@ def playlist_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 1% sample of the playlists that have tracks, which is also stored whole."""
     drawn = sample_playlists(Tables(spark, data_dir).corpus, fraction=0.01, seed=1)
     sample = Workspace.temporary(spark, "sample").save("playlists", drawn)
-    return sample.select("pid", "name", list_length(track_uris()).alias("n_entries"))
+    return sample.select("pid", "name", entry_count().alias("n_entries"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklace.operators.distributions import head_share, spectrum
+from tracklace.operators.distributions import head_share, spectrum_with_gaps
 from tracklace.operators.entries import bigram_counts
 from tracklace.operators.sequences import bigram_chart, flow_rank, likely_successors, run_totals, successor_accuracy
 from tracklace.sources.tables import Tables
@@ -21,7 +21,7 @@ def ngram_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bigram_frequency_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many track pairs occur once, twice and so on, and where those counts start to leave gaps."""
-    frequencies = spectrum(bigram_counts(Tables(spark, data_dir).corpus))
+    frequencies = spectrum_with_gaps(bigram_counts(Tables(spark, data_dir).corpus))
     return frequencies.select("n_occurrences", F.col("n_items").alias("n_bigrams"), "gap")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklace.functions.tracks import joined_track_uris
+from tracklace.operators.versions import only_tracks
 from tracklace.operators.vocabulary import vocabulary_changes
 from tracklace.plans.maintenance import merge_updates, refresh_vocabulary, store_corpus
 from tracklace.sources.store import Workspace
@@ -32,7 +33,7 @@ def corpus_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track whose id or count changes when the saved vocabulary is brought up to date after the merge."""
     tables, workspace = Tables(spark, data_dir), Workspace.temporary(spark, "corpus")
-    store_corpus(tables.corpus, workspace)
+    store_corpus(only_tracks(tables.corpus), workspace)
     old = refresh_vocabulary(workspace)
-    merge_updates(tables.updates, workspace)
+    merge_updates(only_tracks(tables.updates), workspace)
     return vocabulary_changes(old, refresh_vocabulary(workspace)).withColumnRenamed("term", "track_uri")

@@ -79,7 +79,10 @@ class Table:
 
     def append(self, rows: DataFrame, tag: str | int | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._commit(rows.write.parquet, self._commit_at().get("parts", []), rows.schema, tag)
+        last = self._commit_at()
+        if last and last["key"] != self.key:
+            raise ValueError(f"{self.path} has the key {last['key']}, but was opened with {self.key}")
+        self._commit(rows.write.parquet, last.get("parts", []), rows.schema, tag)
 
     def upsert(self, rows: DataFrame, tag: str | int | None = None) -> None:
         """Insert or replace ``rows``, which have distinct keys. Only they are written, not the whole table."""

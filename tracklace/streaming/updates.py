@@ -11,7 +11,7 @@ from tracklace.functions.tracks import artist_uris, track_uris
 from tracklace.operators.entries import term_counts
 from tracklace.operators.ranking import top_per_group
 from tracklace.operators.reshaping import unnest
-from tracklace.operators.versions import adjusted_track_counts, newest_versions, winning_updates
+from tracklace.operators.versions import adjusted_track_counts, newest_versions, only_tracks, winning_updates
 from tracklace.scratch import materialise
 from tracklace.sources.store import Workspace
 from tracklace.streaming.batches import for_each_batch, lacks
@@ -23,21 +23,31 @@ EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 def keep_current_versions(updates: DataFrame, workspace: Workspace) -> DataStreamWriter:
     """Keep ``current_playlists``: the newest update of each pid, with ``n_versions``, its number of distinct updates.
 
-    No update is ever too late, so the stream remembers every ``update_id`` and sets no watermark. Run it with
-    the RocksDB state store if the feed is large.
+    No update is ever too late, so every ``update_id`` has to be remembered. The ids are kept in the table
+    ``seen_updates``, not in the stream's state, and a batch reads only those in the range of its own. They are
+    committed last, so that a batch which is handed over again still finds its ids new.
     """
-    table = workspace.table("current_playlists", key="pid")
+    current, seen = workspace.table("current_playlists", key="pid"), workspace.table("seen_updates")
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        if not lacks(table, batch_no):
+        if not lacks(seen, batch_no):
             return
-        versions = batch.withColumn("n_versions", F.lit(1).cast("long"))
-        if table.version:
-            versions = versions.unionByName(table.read().join(batch.select("pid").distinct(), "pid", "left_semi"))
-        counts = versions.groupBy("pid").agg(F.sum("n_versions").alias("n_versions"))
-        table.upsert(newest_versions(versions.drop("n_versions")).join(counts, "pid"), batch_no)
-
-    return for_each_batch(updates.dropDuplicates(["update_id"]), workspace, "current_versions", handle)
+        fresh = batch.select("update_id", "pid").distinct()
+        if seen.version:
+            nearby = F.col("update_id").between(*batch.agg(F.min("update_id"), F.max("update_id")).first())
+            fresh = fresh.join(seen.read().where(nearby), "update_id", "left_anti")
+        fresh = materialise(fresh)
+        if lacks(current, batch_no):
+            versions, counted = batch, fresh.select("pid", F.lit(1).alias("n_versions"))
+            if current.version:
+                stored = current.read().join(batch.select("pid").distinct(), "pid", "left_semi")
+                versions = versions.unionByName(stored.drop("n_versions"))
+                counted = counted.union(stored.select("pid", "n_versions"))
+            counts = counted.groupBy("pid").agg(F.sum("n_versions").alias("n_versions"))
+            current.upsert(newest_versions(versions).join(counts, "pid"), batch_no)
+        seen.append(fresh.select("update_id"), batch_no)
+
+    return for_each_batch(updates, workspace, "current_versions", handle)
 
 
 def keep_track_counts(updates: DataFrame, workspace: Workspace) -> DataStreamWriter:
@@ -59,8 +69,7 @@ def keep_track_counts(updates: DataFrame, workspace: Workspace) -> DataStreamWri
             counts.upsert(adjusted_track_counts(so_far, stored.join(winners, "pid", "left_semi"), winners), batch_no)
         playlists.upsert(winners, batch_no)
 
-    uris = F.arrays_zip(F.col("tracks.track_uri").alias("track_uri")).alias("tracks")
-    return for_each_batch(updates.select("pid", "modified_at", "update_id", uris), workspace, "track_counts", handle)
+    return for_each_batch(only_tracks(updates), workspace, "track_counts", handle)
 
 
 def live_track_counts(workspace: Workspace) -> DataFrame:
