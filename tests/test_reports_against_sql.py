@@ -6,10 +6,24 @@ import importlib.util
 import pytest
 
 from tests.comparisons import assert_same_table, run_sql
+from tracklace.operators import joins, partitioning
 from tracklace.queries.catalogue import REPORTS
 
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# Between them, these take every path that depends on the size of a table.
+SIZE_DEPENDENT = (
+    "challenge_vocabulary_coverage",
+    "continuation_submission",
+    "entry_id_triples",
+    "frequent_artist_sets",
+    "holdout_track_ranks",
+    "missing_playlists",
+    "playlist_clusters",
+    "related_tracks",
+    "track_flow_rank",
+)
+
 
 def statement(name: str) -> str | None:
     module = f"{REPORTS[name].__module__}_sql"
@@ -24,3 +38,18 @@ def test_report_equals_its_sql(spark, request, name, tables):
     assert_same_table(result.toArrow(), run_sql(statement(name), data_dir))
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_report_is_the_same_when_tables_count_as_large(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 8)
+    monkeypatch.setattr(partitioning, "SMALL_BYTES_PER_CORE", 0)
+    assert_same_table(REPORTS[name](spark, odd_dir).toArrow(), run_sql(statement(name), odd_dir))
+
+
+@pytest.mark.parametrize("name", ["hot_track_lists", "missing_playlists", "neighbourhood_artists", "vote_histogram"])
+def test_report_is_the_same_when_only_the_neighbours_are_encoded(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(partitioning, "SMALL_BYTES_PER_CORE", 0)
+    result = REPORTS[name](spark, odd_dir)
+    assert_same_table(result.toArrow(), run_sql(statement(name), odd_dir))
+    assert "track_name" not in result._jdf.queryExecution().executedPlan().toString()

@@ -97,8 +97,16 @@ def test_replaced_versions_are_taken_back(update_feed, workspace, run_with_a_sto
     assert rows(updates.live_track_counts(workspace)) == [("b", 2, 2), ("c", 2, 2)]
 
 
+@pytest.fixture
+def distant_time_zone(spark):
+    usual = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", usual)
+
+
 @pytest.mark.parametrize("window", [None, timedelta(days=3)])
-def test_daily_artists(update_feed, workspace, run_with_a_stop, window):
+def test_daily_artists_go_by_utc(update_feed, workspace, run_with_a_stop, distant_time_zone, window):
     run_with_a_stop(
         lambda: updates.count_daily_artists(update_feed, workspace, redelivery_window=window), after_commit=3
     )

@@ -28,9 +28,9 @@ def artist_vectors(playlists: DataFrame, artists: Vocabulary) -> DataFrame:
     return artists.term_sets(playlists, artist_uris()).select("pid", features.alias("features"))
 
 
-def fit_themes(vectors: DataFrame, n_themes: int, n_rounds: int = 15, seed: int = 1) -> KMeansModel:
+def fit_themes(vectors: DataFrame, n_themes: int, n_iterations: int = 15, seed: int = 1) -> KMeansModel:
     """Cluster ``artist_vectors`` by the angle between them, so that long and short playlists can share a theme."""
-    return KMeans(k=n_themes, maxIter=n_rounds, seed=seed, distanceMeasure="cosine").fit(vectors)
+    return KMeans(k=n_themes, maxIter=n_iterations, seed=seed, distanceMeasure="cosine").fit(vectors)
 
 
 def assign_themes(playlists: DataFrame, vectors: DataFrame, model: KMeansModel | None) -> DataFrame:

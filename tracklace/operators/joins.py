@@ -29,14 +29,19 @@ class Side(NamedTuple):
     id: str = "pid"
 
 
+def fits_broadcast(n_rows: int) -> bool:
+    """Whether a narrow table with this many rows may be sent to every executor."""
+    return n_rows <= BROADCAST_ROWS
+
+
 def lookup_side(frame: DataFrame, n_rows: int) -> DataFrame:
     """Prepare a narrow table of at most ``n_rows`` rows for a join: broadcast if that is few, else shuffled."""
-    return F.broadcast(frame) if n_rows <= BROADCAST_ROWS else frame.hint("merge")
+    return F.broadcast(frame) if fits_broadcast(n_rows) else frame.hint("merge")
 
 
 def hashed_side(frame: DataFrame, n_rows: int) -> DataFrame:
     """Prepare a narrow table for a shuffled join: held in memory if each partition's share is small, else sorted."""
-    return frame.hint("shuffle_hash" if n_rows <= BROADCAST_ROWS * shuffle_partitions(frame) else "merge")
+    return frame.hint("shuffle_hash" if fits_broadcast(n_rows // shuffle_partitions(frame)) else "merge")
 
 
 def split_into_tiles(left: Side, right: Side, key: str) -> tuple[DataFrame, DataFrame, int]:

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from tracklace.functions.lists import distinct_values, list_length
 from tracklace.functions.names import name_key
 from tracklace.functions.ratios import total
+from tracklace.operators.joins import fits_broadcast
+from tracklace.operators.partitioning import is_small
 from tracklace.operators.reshaping import gather_lists, tagged_union, unnest
+from tracklace.scratch import materialise_and_count
 
 
 def one_list_each(lists: DataFrame) -> DataFrame:
@@ -22,6 +25,17 @@ def listed_neighbours(lists: DataFrame) -> DataFrame:
     return unnest(one_list_each(lists), distinct_values("recpl"), "recpid", "pid").select("pid", "recpid")
 
 
+def narrowed_to(corpus: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """The corpus without the playlists that are nobody's neighbour, if they can be dropped without a shuffle.
+
+    A few thousand lists name a tiny part of a large corpus, and the rest of it then never has to be encoded.
+    """
+    if is_small(corpus):
+        return corpus
+    named, n_named = materialise_and_count(neighbours.select(F.col("recpid").alias("pid")).distinct())
+    return corpus.join(F.broadcast(named), "pid", "left_semi") if fits_broadcast(n_named) else corpus
+
+
 def as_lists(playlists: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The result of a search as one list for each playlist, nearest neighbour first."""
     return gather_lists(playlists, neighbours, "neighbour_rank", recpl="recpid")

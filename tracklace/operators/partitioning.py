@@ -23,10 +23,15 @@ def over_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(core_count(frame), *keys)
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether Spark expects ``frame`` to be so small that moving or reading all of it costs next to nothing."""
+    n_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return n_bytes < SMALL_BYTES_PER_CORE * core_count(frame)
+
+
 def spread_if_small(playlists: DataFrame) -> DataFrame:
     """Deal out playlists by pid if they are so few that one task may have read them all. Others stay where they are."""
-    n_bytes = int(playlists._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return playlists.repartition("pid") if n_bytes <= SMALL_BYTES_PER_CORE * core_count(playlists) else playlists
+    return playlists.repartition("pid") if is_small(playlists) else playlists
 
 
 def one_task_each(frame: DataFrame, group_no: Column, n_groups: int) -> DataFrame:

@@ -15,7 +15,7 @@ from tracklace.operators.vocabulary import Vocabulary
 from tracklace.scratch import materialise
 
 PAIR = ["first_uri", "second_uri"]
-ROUNDS_PER_CHECKPOINT = 4
+STEPS_PER_CHECKPOINT = 4
 
 
 def bigram_chart(playlists: DataFrame) -> DataFrame:
@@ -76,20 +76,20 @@ def successor_accuracy(corpus: DataFrame, trials: DataFrame) -> DataFrame:
     return scores.withColumn("accuracy", F.try_divide("n_top1", "n_tests"))
 
 
-def flow_rank(playlists: DataFrame, n_rounds: int = 20, damping: float = 0.85) -> DataFrame:
+def flow_rank(playlists: DataFrame, n_steps: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` of every ``track_uri``, on the graph in which each succession adds weight to an edge.
 
-    In each round, every track gets the same grant (the random jump, and what tracks without successors give back)
+    In each step, every track gets the same grant (the random jump, and what tracks without successors give back)
     and the damped inflow along its edges. The score is linear in the grants, so it is enough to follow one unit
-    from every track through the graph and to weigh the steps afterwards. No round has to wait for a global sum,
-    and several rounds run as one job.
+    from every track through the graph and to weigh the steps afterwards. No step has to wait for a global sum,
+    and several steps run as one job.
     """
     tracks = Vocabulary.fit(playlists, track_uris())
     edges = _transition_shares(playlists, tracks)
     flow = tracks.table.select("tid", F.lit(1.0).alias("flow"))
     history = [flow.withColumn("step", F.lit(0))]
-    for done in range(0, n_rounds, ROUNDS_PER_CHECKPOINT):
-        steps = range(done + 1, min(done + ROUNDS_PER_CHECKPOINT, n_rounds) + 1)
+    for done in range(0, n_steps, STEPS_PER_CHECKPOINT):
+        steps = range(done + 1, min(done + STEPS_PER_CHECKPOINT, n_steps) + 1)
         flows = []
         for step in steps:
             moved = edges.join(hashed_side(flow, tracks.size), "tid").groupBy(F.col("target").alias("tid"))
@@ -100,9 +100,9 @@ def flow_rank(playlists: DataFrame, n_rounds: int = 20, damping: float = 0.85) -
 
     all_steps = reduce(DataFrame.union, history)
     mass = dict(all_steps.groupBy("step").agg(F.sum("flow")).collect())
-    # grants[j] was made j rounds ago. Each new one is whatever brings the sum of all scores back to 1.
+    # grants[j] was made j steps ago. Each new one is whatever brings the sum of all scores back to 1.
     grants: list[float] = []
-    for _ in range(n_rounds + 1):
+    for _ in range(n_steps + 1):
         carried = sum(grant * mass.get(age, 0.0) for age, grant in enumerate(grants, start=1))
         grants.insert(0, (1 - carried) / max(1, tracks.size))
     scores = all_steps.groupBy("tid").agg(F.sum(F.col("flow") * F.lit(grants)[F.col("step")]).alias("score"))

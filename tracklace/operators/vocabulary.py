@@ -46,11 +46,11 @@ class Vocabulary:
 
     def encode(self, rows: DataFrame, column: str = "term") -> DataFrame:
         """Add the ``tid`` of the term in ``column``. Rows with an unknown term drop out."""
-        return self._join(rows if self._fits_broadcast else materialise(rows), column, on=column)
+        return self._join(rows if joins.fits_broadcast(self.size) else materialise(rows), column, on=column)
 
     def decode(self, rows: DataFrame, column: str = "term") -> DataFrame:
         """Add, as ``column``, the term that each row's ``tid`` stands for."""
-        return self._join(rows if self._fits_broadcast else materialise(rows), column, on="tid")
+        return self._join(rows if joins.fits_broadcast(self.size) else materialise(rows), column, on="tid")
 
     def occurrences(self, playlists: DataFrame, terms: Column, *keep: Column) -> DataFrame:
         """``pid``, ``keep``, ``pos``, ``term`` and ``tid`` of each known element of the list ``terms``."""
@@ -78,17 +78,13 @@ class Vocabulary:
             .select("pid", "terms", (F.col("n_terms") if count_unknown else F.size("terms")).alias("size"))
         )
 
-    @property
-    def _fits_broadcast(self) -> bool:
-        return self.size <= joins.BROADCAST_ROWS
-
     def _join(self, rows: DataFrame, column: str, on: str) -> DataFrame:
         """Broadcast the popular head, which has a fixed size and holds every hot key, and shuffle only the tail.
 
         If there is a tail, ``rows`` is read twice.
         """
         pairs = self.table.select(F.col("term").alias(column), "tid")
-        if self._fits_broadcast:
+        if joins.fits_broadcast(self.size):
             return rows.join(F.broadcast(pairs), on)
         is_head = F.col("tid") <= joins.BROADCAST_ROWS // 2
         head, tail = F.broadcast(pairs.where(is_head)), pairs.where(~is_head).hint("merge")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tracklace.functions.tallies import run_ends, run_lengths, tallies, tally_count, tally_id
 from tracklace.functions.tracks import artist_uris, track_uris
+from tracklace.operators.neighbourhoods import narrowed_to
 from tracklace.operators.reshaping import unnest
 from tracklace.operators.vocabulary import Vocabulary
 from tracklace.settings import Settings
@@ -79,21 +80,19 @@ def count_votes(
 
 def vote_counts(neighbours: DataFrame, corpus: DataFrame) -> DataFrame:
     """The bare number of ``votes`` of every track, however rare, in every neighbourhood."""
-    track_lists = Vocabulary.fit(corpus, track_uris()).id_lists(corpus, track_uris())
+    track_lists = Vocabulary.fit(corpus, track_uris()).id_lists(narrowed_to(corpus, neighbours), track_uris())
     return unnest(_ballots(neighbours, track_lists, ["pid"]), run_lengths("ends"), "votes").select("votes")
 
 
-def rank_tracks(
-    neighbours: DataFrame, corpus: DataFrame, vocabulary: Vocabulary, keys: Sequence[str] = ("pid",)
-) -> RankedTracks:
+def rank_tracks(neighbours: DataFrame, corpus: DataFrame, vocabulary: Vocabulary) -> RankedTracks:
     """``count_votes`` straight from the corpus."""
-    return count_votes(neighbours, vocabulary.id_lists(corpus, track_uris()), vocabulary, keys)
+    return count_votes(neighbours, vocabulary.id_lists(narrowed_to(corpus, neighbours), track_uris()), vocabulary)
 
 
 def rank_artists(neighbours: DataFrame, corpus: DataFrame) -> DataFrame:
     """Rank the artists of each playlist's neighbours by ``votes``, then by their entries in the whole corpus."""
     artists = Vocabulary.fit(corpus, artist_uris())
-    lists = artists.id_lists(corpus, artist_uris()).withColumn("ends", run_ends("tids"))
+    lists = artists.id_lists(narrowed_to(corpus, neighbours), artist_uris()).withColumn("ends", run_ends("tids"))
     counted = lists.select(
         F.col("pid").alias("recpid"), F.array_distinct("tids").alias("tids"), run_lengths("ends").alias("counts")
     )

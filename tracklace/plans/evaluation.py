@@ -17,10 +17,14 @@ RANK_BINS = 11
 
 
 def evaluate(
-    corpus: DataFrame, trials: DataFrame, workspace: Workspace, settings: Settings = DEFAULTS, strategy: str = "first"
+    corpus: DataFrame,
+    trials: DataFrame,
+    workspace: Workspace,
+    settings: Settings = DEFAULTS,
+    seed_choice: str = "first",
 ) -> DataFrame:
     """Write and return the ``scores`` of each trial playlist, and write the ``rank_histogram`` of held-out tracks."""
-    experiment = Experiment(corpus, trials, settings.seeds, [strategy])
+    experiment = Experiment(corpus, trials, settings.seeds, {seed_choice: seed_choice})
     neighbours = materialise(experiment.neighbours_of_seeds(settings.neighbours))
     ranks = materialise(experiment.ranks(neighbours))
     workspace.save("rank_histogram", histogram(ranks, F.col("rec_rank"), RANK_BINS))
@@ -31,10 +35,8 @@ def compare_seed_choices(
     corpus: DataFrame, trials: DataFrame, strategies: Sequence[str], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Score several ways of choosing seeds. They share one index, one search and one count of votes."""
-    experiment = Experiment(corpus, trials, settings.seeds, strategies)
-    neighbours = materialise(experiment.neighbours_of_seeds(settings.neighbours))
-    scores = score_trials(experiment.ranks(neighbours), settings.list_length)
-    return compare_strategies(with_neighbour_counts(scores, neighbours), strategies, settings.neighbours)
+    experiment = Experiment(corpus, trials, settings.seeds, {choice: choice for choice in strategies})
+    return _compare(experiment, experiment.neighbours_of_seeds(settings.neighbours), strategies, settings)
 
 
 def compare_feature_choices(
@@ -42,9 +44,25 @@ def compare_feature_choices(
 ) -> DataFrame:
     """Score searching by ``tracks``, by ``artists``, and by both ``combined`` with the name."""
     choices = {"tracks": track_uris(), "artists": artist_uris(), "combined": feature_terms(stop_words)}
-    experiment = Experiment(corpus, trials, settings.seeds)
+    experiment = Experiment(corpus, trials, settings.seeds, dict.fromkeys(choices, "first"))
     vocabulary = FeatureSpace.fit(corpus, stop_words, settings).vocabulary
-    neighbours = materialise(experiment.neighbours_by_features(vocabulary, choices, settings.neighbours))
-    split = experiment.split.withColumn("strategy", F.explode(F.lit(list(choices))))
-    scores = score_trials(experiment.ranks(neighbours, split), settings.list_length)
-    return compare_strategies(with_neighbour_counts(scores, neighbours), list(choices), settings.neighbours)
+    neighbours = experiment.neighbours_by_features(vocabulary, choices, settings.neighbours)
+    return _compare(experiment, neighbours, list(choices), settings)
+
+
+def compare_neighbour_counts(
+    corpus: DataFrame, trials: DataFrame, counts: Sequence[int], settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Score letting the nearest ``k`` neighbours vote, for each ``k`` of ``counts``. One search serves them all."""
+    strategies = [str(k) for k in counts]
+    experiment = Experiment(corpus, trials, settings.seeds, dict.fromkeys(strategies, "first"))
+    found = experiment.neighbours_of_seeds(max(counts), only=strategies[0])
+    k = F.col("strategy").cast("long")
+    voters = found.withColumn("strategy", F.explode(F.lit(strategies))).where(F.col("neighbour_rank") <= k)
+    return _compare(experiment, voters, strategies, settings).select(k.alias("k"), "*").drop("strategy", "n_full")
+
+
+def _compare(experiment: Experiment, neighbours: DataFrame, strategies: Sequence[str], settings: Settings) -> DataFrame:
+    neighbours = materialise(neighbours)
+    scores = with_neighbour_counts(score_trials(experiment.ranks(neighbours), settings.list_length), neighbours)
+    return compare_strategies(scores, strategies, settings.neighbours)

@@ -11,9 +11,7 @@ split AS (
     SELECT *, 'first' AS strategy, row_number() OVER (PARTITION BY pid ORDER BY pos) <= 5 AS is_seed FROM trial_tracks
     UNION ALL SELECT *, 'popular', row_number() OVER (PARTITION BY pid ORDER BY tid) <= 5 FROM trial_tracks)"""
 
-# Each way of searching defines ``trials`` (a split) and the ``similarities`` of each trial to corpus playlists.
-SEARCH_BY_SEEDS = f"""{SPLIT},
-trials AS (SELECT * FROM split),
+SEED_SIMILARITIES = """
 corpus_sets AS (
     SELECT pid AS recpid, tid, count(*) OVER (PARTITION BY pid) AS size
     FROM entries JOIN known USING (track_uri) GROUP BY pid, tid),
@@ -21,11 +19,19 @@ similarities AS (
     SELECT strategy, pid, recpid, count(*) / (5 + size - count(*)) AS similarity
     FROM trials JOIN corpus_sets USING (tid) WHERE is_seed GROUP BY strategy, pid, recpid, size)"""
 
+# Each way of searching defines ``trials``, a split with the number of neighbours ``k``, and their ``similarities``.
+SEARCH_BY_SEEDS = f"{SPLIT}, trials AS (SELECT *, 100 AS k FROM split), {SEED_SIMILARITIES}"
+
+SEARCH_WITH_COUNTS = f"""{SPLIT},
+trials AS (
+    SELECT * REPLACE (k AS strategy) FROM split, (VALUES (25), (50), (100), (200)) counts(k)
+    WHERE split.strategy = 'first'), {SEED_SIMILARITIES}"""
+
 SEARCH_BY_FEATURES = f"""{SPLIT},
 choices(strategy, kinds) AS (
     VALUES ('tracks', ['track']), ('artists', ['artist']), ('combined', ['track', 'artist', 'token'])),
 first_split AS (SELECT * EXCLUDE (strategy) FROM split WHERE strategy = 'first'),
-trials AS (SELECT first_split.*, strategy FROM first_split, choices),
+trials AS (SELECT first_split.*, strategy, 100 AS k FROM first_split, choices),
 shown AS (
     SELECT * FROM all_terms WHERE source = 'corpus' OR (source = 'trial' AND kind = 'token')
     UNION ALL SELECT t.* FROM all_terms t JOIN first_split USING (pid, pos) WHERE source = 'trial' AND is_seed),
@@ -40,8 +46,8 @@ similarities AS (
 
 SCORES = """
 neighbours AS (
-    SELECT strategy, pid, recpid FROM similarities
-    QUALIFY row_number() OVER (PARTITION BY strategy, pid ORDER BY similarity DESC, recpid) <= 100),
+    SELECT strategy, pid, recpid FROM similarities JOIN (SELECT DISTINCT strategy, k FROM trials) USING (strategy)
+    QUALIFY row_number() OVER (PARTITION BY strategy, pid ORDER BY similarity DESC, recpid) <= k),
 votes AS (
     SELECT strategy, n.pid, tid, count(*) AS votes
     FROM neighbours n JOIN entries e ON e.pid = recpid JOIN known USING (track_uri) GROUP BY ALL),
@@ -88,6 +94,12 @@ SELECT strategy AS features, count(pid) AS n_trials, coalesce(sum(n_held_out), 0
        coalesce(sum(n_top500), 0)::BIGINT AS n_top500, avg(recall) AS mean_recall
 FROM choices LEFT JOIN scores USING (strategy) GROUP BY strategy"""
 
+NEIGHBOUR_COUNT_COMPARISON_SQL = f"""WITH {SEARCH_WITH_COUNTS}, {SCORES}
+SELECT strategy::BIGINT AS k, count(pid) AS n_trials, avg(n_neighbours) AS mean_neighbours,
+       coalesce(sum(n_held_out), 0)::BIGINT AS n_held_out, coalesce(sum(n_top500), 0)::BIGINT AS n_top500,
+       avg(recall) AS mean_recall
+FROM (SELECT unnest([25, 50, 100, 200]) AS strategy) LEFT JOIN scores USING (strategy) GROUP BY strategy"""
+
 POPULARITY_BASELINE_RECALL_SQL = f"""WITH {SPLIT},
 trials AS (SELECT * FROM split WHERE strategy = 'first'),
 offers AS (SELECT pid, tid FROM (SELECT DISTINCT pid FROM trials), known WHERE tid <= 505),

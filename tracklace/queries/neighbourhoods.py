@@ -18,7 +18,7 @@ def neighbour_list_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neighbour_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name and counters of every saved neighbour, so that a person can judge the neighbourhoods."""
+    """The name and counters of every saved neighbour, so that a person can look over the neighbourhoods."""
     tables = Tables(spark, data_dir)
     return describe_neighbours(tables.neighbour_lists, tables.corpus)
 

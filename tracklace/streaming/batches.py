@@ -24,7 +24,10 @@ def stream_parquet(spark: SparkSession, folder: str, schema: StructType, files_p
 def for_each_batch(
     stream: DataFrame, workspace: Workspace, name: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A query, not yet started, that gives each batch and its number to ``handle`` and notes its progress."""
+    """A query, not yet started, that gives each batch and its number to ``handle`` and notes its progress.
+
+    The batch is computed once, in full, even if ``handle`` finds nothing left to do; the stream's state needs that.
+    """
     writer = stream.writeStream.option("checkpointLocation", f"{workspace.root}/_progress/{name}")
     return writer.foreachBatch(lambda batch, batch_no: handle(materialise(batch), batch_no))
 
