@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 # The code travels with the task, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A term in more than this share of a task's sets is counted with a mask over all of them.
+# A term is common if more than this share of a task's sets hold it.
 COMMON_SHARE = 1 / 16
 NO_PLACES = np.empty(0, np.int32)
 
@@ -23,11 +23,11 @@ def nearest_members(tile: pa.Table, keys: list[str], k: int) -> pa.Table:
     """For each query row of a tile, the ``k`` nearest member rows that are no farther than its ``bar``."""
     queries, members = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
     terms, holders = _holders_by_term(members["terms"])
-    sets = _Sets(members["pid"].to_numpy(), members["size"].to_numpy(), holders)
+    sets = _Sets(members["pid"].to_numpy(), members["size"].to_numpy(), holders, k)
     wanted = _by_row(queries["terms"], pc.index_in(pc.list_flatten(queries["terms"]), terms).fill_null(-1).to_numpy())
 
     found = [
-        sets.nearest([term for term in places.tolist() if term >= 0], size, k, bar)
+        sets.nearest([term for term in places.tolist() if term >= 0], size, bar)
         for places, size, bar in zip(wanted, queries["size"].to_pylist(), queries["bar"].to_pylist())
     ]
     return _as_table(queries.select(keys), found, ["recpid", "n_shared", "both_sizes"])
@@ -42,11 +42,11 @@ def closest_partners(baskets: pa.Table, k: int) -> pa.Table:
     coded = pc.list_flatten(baskets["items"]).combine_chunks().dictionary_encode()
     places, sizes = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
     sizes[places] = pc.list_flatten(baskets["sizes"]).to_numpy()
-    sets = _Sets(coded.dictionary.to_numpy(), sizes, _by_row(baskets["items"], places))
+    sets = _Sets(coded.dictionary.to_numpy(), sizes, _by_row(baskets["items"], places), k)
     owned, holders = _holders_by_term(baskets["owned"])
 
     found = [
-        sets.nearest(rows.tolist(), size, k) if len(rows) == size else sets.overlapping(rows.tolist(), size)
+        sets.nearest(rows.tolist(), size) if len(rows) == size else sets.overlapping(rows.tolist(), size)
         for rows, size in zip(holders, sizes[pc.index_in(owned, coded.dictionary).to_numpy()].tolist())
     ]
     return _as_table(pa.table({"item": owned}), found, ["partner", "n_shared", "both_sizes"])
@@ -57,36 +57,43 @@ class _Sets:
 
     Both lookups take the terms and the size of another set. They return the ids of sets that share a term with it,
     the number shared with each, and the sum of the two sizes.
+
+    Of a common term's holders only the ``k`` smallest are listed, and the rest are marked in a mask. A set that shares
+    nothing but this term can only be among the ``k`` nearest if it is one of those listed, so a lookup with just one
+    common term never goes through the others.
     """
 
-    def __init__(self, ids: np.ndarray, sizes: np.ndarray, holders: list[np.ndarray]):
-        self.ids, self.sizes, self.holders = ids, sizes, holders
-        self.masks = {}
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray, holders: list[np.ndarray], k: int):
+        self.ids, self.sizes, self.k = ids, sizes, k
+        self.listed, self.masks = list(holders), {}
+        rank_by_size = np.argsort(np.lexsort((ids, sizes)))
         for term, places in enumerate(holders):
-            if len(places) > COMMON_SHARE * len(ids):
-                self.masks[term] = np.zeros(len(ids), np.uint8)
-                self.masks[term][places] = 1
+            if len(places) > max(k, COMMON_SHARE * len(ids)):
+                places = places[np.argpartition(rank_by_size[places], k)]
+                self.listed[term], self.masks[term] = places[:k], np.zeros(len(ids), np.uint8)
+                self.masks[term][places[k:]] = 1
 
     def overlapping(self, terms: list[int], size: int) -> tuple[np.ndarray, ...]:
-        met, shared = self._count(terms)
+        met, shared = self._count(terms, complete=True)
         return self.ids[met], shared, self.sizes[met] + size
 
-    def nearest(self, terms: list[int], size: int, k: int, bar: float = 1.0) -> tuple[np.ndarray, ...]:
-        met, shared = self._count(terms)
+    def nearest(self, terms: list[int], size: int, bar: float = 1.0) -> tuple[np.ndarray, ...]:
+        met, shared = self._count(terms, complete=False)
         both_sizes = self.sizes[met] + size
         distances = 1 - shared / (both_sizes - shared)
-        if len(met) > k:
-            bar = min(bar, np.partition(distances, k - 1)[k - 1])
+        if len(met) > self.k:
+            bar = min(bar, np.partition(distances, self.k - 1)[self.k - 1])
         close = np.flatnonzero(distances <= bar)
-        best = close[np.lexsort((self.ids[met[close]], distances[close]))[:k]]
+        best = close[np.lexsort((self.ids[met[close]], distances[close]))[: self.k]]
         return self.ids[met[best]], shared[best], both_sizes[best]
 
-    def _count(self, terms: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the sets that hold any of the terms, and how many: by sorting if few, else in a table."""
+    def _count(self, terms: list[int], complete: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The places of sets that hold any of the terms, and how many: by sorting if they are few, else in a table."""
         masks = [self.masks[term] for term in terms if term in self.masks]
-        places = np.concatenate([NO_PLACES, *[self.holders[term] for term in terms if term not in self.masks]])
-        if not masks and 8 * len(places) < len(self.ids):
-            return np.unique(places, return_counts=True)
+        places = np.concatenate([NO_PLACES, *[self.listed[term] for term in terms]])
+        if not complete and len(masks) <= 1 and 4 * len(places) < len(self.ids):
+            met, shared = np.unique(places, return_counts=True)
+            return met, shared + masks[0][met] if masks else shared
         counts = np.bincount(places, minlength=len(self.ids)).astype(np.min_scalar_type(len(terms)))
         for mask in masks:
             counts += mask
