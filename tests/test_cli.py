@@ -29,6 +29,23 @@ def test_settings_reach_the_job(spark, odd_dir, workspace):
     assert max(rows(workspace.read("neighbours"), "neighbour_rank")) == (3,)
 
 
+@pytest.mark.parametrize(
+    ("command", "inputs", "output"),
+    [
+        ("vectorise", ["challenge"], "challenge_vectors"),
+        ("complete", ["challenge", "neighbours"], "completed_lists"),
+        ("train names", ["trials"], "name_suggestions"),
+        ("themes", [], "playlist_themes"),
+    ],
+)
+def test_commands_write_their_tables(spark, odd_dir, workspace, command, inputs, output):
+    names = {"challenge": "challenge_playlists", "neighbours": "neighbour_lists", "trials": "trial_playlists"}
+    path = Tables(spark, odd_dir).path
+    locations = [f"--{argument}={path(names[argument])}" for argument in inputs]
+    main([*command.split(), "--corpus", path("playlists"), *locations, "--output", workspace.root])
+    assert not workspace.read(output).isEmpty()
+
+
 def test_unknown_settings_are_refused(capsys):
     with pytest.raises(SystemExit):
         main(["hot-tracks", "--corpus", "a", "--neighbours", "b", "--output", "c", "--set", "speed=9"])

@@ -40,9 +40,9 @@ def test_a_refreshed_vocabulary_equals_one_fitted_afresh(spark, workspace):
 def test_the_profile_writes_ranked_counts(spark, workspace):
     corpus = frame(spark, [playlist(1, "b a b - c", "x", num_tracks=5), playlist(2, "b a", num_tracks=3)])
     assert rows(profiling.profile_corpus(corpus, workspace)) == [(2, 0, 7, 3.5, 5, 3, 3, 3, 1)]
-    assert rows(workspace.read("track_counts")) == [("a", 2, 2, 2), ("b", 3, 2, 1), ("c", 1, 1, 3)]
-    assert rows(workspace.read("artist_counts"), "pop_rank", "artist_uri")[0] == (1, "by-b")
-    assert rows(workspace.read("bigram_counts")) == [("a", "b", 1, 2), ("b", "a", 2, 1)]
+    assert rows(workspace.read("track_chart")) == [("a", 2, 2, 2), ("b", 3, 2, 1), ("c", 1, 1, 3)]
+    assert rows(workspace.read("artist_chart"), "pop_rank", "artist_uri")[0] == (1, "by-b")
+    assert rows(workspace.read("bigram_chart")) == [("a", "b", 1, 2), ("b", "a", 2, 1)]
 
     profiling.check_corpus(corpus, workspace)
     problems = dict.fromkeys(["missing_uri", "no_name", "repeated_track", "wrong_count"], 1)

@@ -53,6 +53,9 @@ def test_from_json_files_to_submission(spark, tmp_path, workspace):
     assert rows(workspace.read("neighbour_lists")) == [(11, [2, 3]), (12, [5, 6]), (13, []), (14, [])]
     assert text_of(workspace, "submission") == SUBMISSION
 
+    jobs.recommender_job(spark, *locations, "main,us", settings=SETTINGS)
+    assert workspace.table("input_corpus").version == workspace.table("recommendations").version == 1
+
 
 @pytest.mark.parametrize("exact", [True, False])
 def test_a_stopped_run_resumes_without_searching_again(spark, inputs, workspace, monkeypatch, exact):
@@ -119,13 +122,13 @@ def test_a_resumed_search_keeps_saved_lists_and_runs_only_once(spark, workspace,
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(search, "nearest_neighbours", fail)
         resume()
-    assert rows(workspace.read("neighbour_lists")) == kept
+    assert rows(workspace.read("completed_lists")) == kept
 
     complete = sorted([*kept, (12, [5, 6], "searched"), (13, [], "searched")])
     assert rows(resume()) == complete
     monkeypatch.setattr(search, "nearest_neighbours", fail)
     assert rows(resume()) == complete
-    assert workspace.table("neighbour_lists").version == 2
+    assert workspace.table("completed_lists").version == 2
 
 
 def test_settings_must_be_positive():

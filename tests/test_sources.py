@@ -102,14 +102,14 @@ def test_unreadable_challenge_files_are_set_aside_whole(tmp_path, workspace):
     assert rows(workspace.read("unreadable_files")) == [("cut.json",), ("doubled.json",), ("mistyped.json",)]
 
 
-def test_jobs_get_one_playlist_for_each_pid_of_the_slices(spark, tmp_path, workspace):
+def test_jobs_get_one_playlist_for_each_pid_of_the_slices(tmp_path, workspace):
     folder = deliver(tmp_path / "slices")
     lines = [playlist(1, "a", "old", modified_at=1), playlist(1, "b", "new", modified_at=2), {"name": "no pid"}]
     (folder / "slice.json").write_text("\n".join(map(json.dumps, lines * 2)))
-    assert rows(open_corpus(spark, str(folder)), "pid", "name") == [(1, "new")]
+    assert rows(open_corpus(str(folder), workspace), "pid", "name") == [(1, "new")]
 
     load_corpus(str(folder), workspace)
-    assert rows(open_corpus(spark, workspace.table("playlists").path), "pid", "name") == [(1, "new")]
+    assert rows(open_corpus(workspace.table("playlists").path, workspace), "pid", "name") == [(1, "new")]
 
 
 def test_checksums_reveal_damaged_files(spark, tmp_path):

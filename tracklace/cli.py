@@ -8,13 +8,14 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
-from tracklace.plans import evaluation, ingest, jobs, maintenance, profiling
+from tracklace.plans import encoding, evaluation, ingest, jobs, maintenance, profiling, training
+from tracklace.plans.search import resume_search
 from tracklace.queries.catalogue import REPORTS
 from tracklace.session import create_session, local_session
 from tracklace.settings import Settings
 from tracklace.sources import schemas
 from tracklace.sources.checksums import damaged_files
-from tracklace.sources.inputs import open_corpus, open_table
+from tracklace.sources.inputs import open_challenge, open_corpus, open_table
 from tracklace.sources.store import Workspace
 from tracklace.sources.tables import read_stop_words
 from tracklace.streaming import updates
@@ -22,6 +23,7 @@ from tracklace.streaming.batches import catch_up, stream_parquet
 from tracklace.streaming.requests import Recommender, answer_requests
 from tracklace.streaming.slices import ingest_slices
 
+MODELS = {"names": training.suggest_names, "artists": training.suggest_artists, "tracks": training.suggest_tracks}
 UPDATE_STREAMS = {
     "versions": updates.keep_current_versions,
     "track-counts": updates.keep_track_counts,
@@ -30,6 +32,7 @@ UPDATE_STREAMS = {
 
 ARGUMENTS = {
     "name": {"choices": REPORTS, "metavar": "name", "help": "a report that the list command shows"},
+    "model": {"choices": MODELS},
     "job": {"choices": ["slices", *UPDATE_STREAMS, "requests"]},
     "--data": {"required": True, "help": "the folder of input tables"},
     "--save": {"help": "a new folder for the result as Parquet; without it, the first rows are printed"},
@@ -80,16 +83,33 @@ def load_challenge(spark: SparkSession, options: Namespace) -> None:
 
 def profile(spark: SparkSession, options: Namespace) -> None:
     """Check a corpus, and write its totals and ranked counts."""
-    corpus, workspace = open_corpus(spark, options.corpus), Workspace(spark, options.output)
+    workspace = Workspace(spark, options.output)
+    corpus = open_corpus(options.corpus, workspace)
     profiling.check_corpus(corpus, workspace)
     profiling.profile_corpus(corpus, workspace).show(vertical=True)
 
 
+def vectorise(spark: SparkSession, options: Namespace) -> None:
+    """Write the feature vocabulary, and a sparse vector for each corpus and challenge playlist."""
+    workspace, stop_words = Workspace(spark, options.output), read_stop_words(spark, options.stop_words)
+    corpus, challenge = open_corpus(options.corpus, workspace), open_challenge(options.challenge, workspace)
+    encoding.vectorise_corpus(corpus, stop_words, workspace, _settings(options))
+    encoding.vectorise_challenge(challenge, stop_words, workspace, _settings(options))
+
+
 def search(spark: SparkSession, options: Namespace) -> None:
     """Find and save the neighbours of the challenge playlists."""
     jobs.search_job(spark, options.corpus, options.challenge, options.output, **_search_options(options))
 
 
+def complete(spark: SparkSession, options: Namespace) -> None:
+    """Keep saved neighbour lists, and search only for the challenge playlists that lack one."""
+    workspace, stop_words = Workspace(spark, options.output), read_stop_words(spark, options.stop_words)
+    corpus, challenge = open_corpus(options.corpus, workspace), open_challenge(options.challenge, workspace)
+    saved = open_table(spark, options.neighbours, schemas.NEIGHBOUR_LIST)
+    resume_search(corpus, challenge, saved, stop_words, workspace, _settings(options))
+
+
 def hot_tracks(spark: SparkSession, options: Namespace) -> None:
     """Rank all tracks of saved neighbourhoods."""
     jobs.hot_tracks_job(spark, options.corpus, options.neighbours, options.output, settings=_settings(options))
@@ -109,17 +129,31 @@ def recommend(spark: SparkSession, options: Namespace) -> None:
 
 def evaluate(spark: SparkSession, options: Namespace) -> None:
     """Score the recommender on tracks that are withheld from trial playlists."""
-    corpus, trials = open_corpus(spark, options.corpus), open_corpus(spark, options.trials)
     workspace = Workspace(spark, options.output)
+    corpus, trials = open_corpus(options.corpus, workspace), open_corpus(options.trials, workspace, "input_trials")
     scores = evaluation.evaluate(corpus, trials, workspace, _settings(options), options.seed_choice)
     scores.describe("n_neighbours", "n_held_out", "recall").show()
 
 
+def train(spark: SparkSession, options: Namespace) -> None:
+    """Train and save a model, predict for the trial playlists, and report how it does against a baseline."""
+    workspace = Workspace(spark, options.output)
+    corpus, trials = open_corpus(options.corpus, workspace), open_corpus(options.trials, workspace, "input_trials")
+    MODELS[options.model](corpus, trials, workspace)
+
+
+def themes(spark: SparkSession, options: Namespace) -> None:
+    """Discover broad themes, and assign every playlist to one."""
+    workspace = Workspace(spark, options.output)
+    training.discover_themes(open_corpus(options.corpus, workspace), workspace)
+    workspace.read("themes").orderBy("theme").show(truncate=70)
+
+
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Merge updates into the stored corpus and refresh its vocabulary. The first run stores the given corpus."""
     workspace = Workspace(spark, options.output)
     if not workspace.table("corpus").version:
-        maintenance.store_corpus(open_corpus(spark, options.corpus), workspace)
+        maintenance.store_corpus(open_corpus(options.corpus, workspace), workspace)
     maintenance.merge_updates(open_table(spark, options.updates, schemas.PLAYLIST_UPDATE), workspace)
     maintenance.refresh_vocabulary(workspace, _settings(options))
 
@@ -134,7 +168,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         writer = UPDATE_STREAMS[options.job](feed, workspace)
     elif options.against:
         stop_words = read_stop_words(spark, options.stop_words)
-        recommender = Recommender(open_corpus(spark, options.against), stop_words, _settings(options))
+        recommender = Recommender(open_corpus(options.against, workspace), stop_words, _settings(options))
         feed = stream_parquet(spark, options.input, schemas.CHALLENGE_PLAYLIST, batch_size)
         writer = answer_requests(feed, recommender, workspace)
     else:
@@ -152,15 +186,19 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     load_corpus: ["--input", "--output", "--max-files"],
     load_challenge: ["--input", "--output"],
     profile: ["--corpus", "--output"],
+    vectorise: ["--corpus", "--challenge", "--output", "--stop-words"],
     search: ["--corpus", "--challenge", "--output", "--search", "--stop-words"],
+    complete: ["--corpus", "--challenge", "--neighbours", "--output", "--stop-words"],
     hot_tracks: ["--corpus", "--neighbours", "--output"],
     submit: ["--corpus", "--challenge", "--neighbours", "--output", "--team-info"],
     recommend: ["--corpus", "--challenge", "--output", "--team-info", "--search", "--stop-words"],
     evaluate: ["--corpus", "--trials", "--output", "--seed-choice"],
+    train: ["model", "--corpus", "--trials", "--output"],
+    themes: ["--corpus", "--output"],
     merge: ["--corpus", "--updates", "--output"],
     stream: ["job", "--input", "--output", "--against", "--stop-words", "--files-per-batch", "--follow"],
 }
-TUNABLE = (search, hot_tracks, submit, recommend, evaluate, merge, stream)
+TUNABLE = (vectorise, search, complete, hot_tracks, submit, recommend, evaluate, merge, stream)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -29,9 +29,8 @@ def search_job(
     """Find the neighbours of every challenge playlist, save the lists as a table and as CSV, and return the pairs."""
     words = read_stop_words(spark, stop_words)
     workspace = Workspace(spark, output, fingerprint(spark, [corpus, challenge], sorted(words), exact, settings))
-    neighbours = search_neighbours(
-        open_corpus(spark, corpus), open_challenge(spark, challenge), words, workspace, settings, exact=exact
-    )
+    inputs = open_corpus(corpus, workspace), open_challenge(challenge, workspace)
+    neighbours = search_neighbours(*inputs, words, workspace, settings, exact=exact)
     export_neighbour_lists(workspace)
     return neighbours
 
@@ -42,7 +41,7 @@ def hot_tracks_job(
     """Rank the tracks of saved neighbourhoods; see ``list_hot_tracks``."""
     workspace = Workspace(spark, output, fingerprint(spark, [corpus, neighbour_lists], settings))
     lists = open_table(spark, neighbour_lists, NEIGHBOUR_LIST)
-    return list_hot_tracks(open_corpus(spark, corpus), lists, workspace, settings)
+    return list_hot_tracks(open_corpus(corpus, workspace), lists, workspace, settings)
 
 
 def submission_job(
@@ -58,7 +57,7 @@ def submission_job(
     """Turn saved neighbour lists into a submission, and report where playlists fell out."""
     workspace = Workspace(spark, output, fingerprint(spark, [corpus, challenge, neighbour_lists], settings))
     lists = open_table(spark, neighbour_lists, NEIGHBOUR_LIST)
-    inputs = (open_corpus(spark, corpus), open_challenge(spark, challenge), lists)
+    inputs = open_corpus(corpus, workspace), open_challenge(challenge, workspace), lists
     recommendations = write_continuations(*inputs, workspace, team_info, settings)
     report_funnel(*inputs, workspace)
     return recommendations
@@ -78,6 +77,5 @@ def recommender_job(
     """Go all the way from a corpus and a challenge set to a submission; see ``run_recommender``."""
     words = read_stop_words(spark, stop_words)
     workspace = Workspace(spark, output, fingerprint(spark, [corpus, challenge], sorted(words), exact, settings))
-    return run_recommender(
-        open_corpus(spark, corpus), open_challenge(spark, challenge), words, workspace, team_info, settings, exact=exact
-    )
+    inputs = open_corpus(corpus, workspace), open_challenge(challenge, workspace)
+    return run_recommender(*inputs, words, workspace, team_info, settings, exact=exact)

@@ -17,7 +17,7 @@ DISTINCT_COUNTS = ("n_tracks", "n_artists", "n_albums", "n_names")
 
 
 def profile_corpus(corpus: DataFrame, workspace: Workspace) -> DataFrame:
-    """Write ``track_counts``, ``artist_counts`` and ``bigram_counts``, and return the one-row table ``totals``.
+    """Write ``track_chart``, ``artist_chart`` and ``bigram_chart``, and return the one-row table ``totals``.
 
     Raises:
         ValueError: If the track or artist table does not add up to the entries counted in the corpus itself.
@@ -46,11 +46,11 @@ def profile_corpus(corpus: DataFrame, workspace: Workspace) -> DataFrame:
         uris = counts.where(F.col("kind") == kind).select(
             F.col("term").alias(f"{kind}_uri"), F.col("tf").alias("n_entries"), F.col("df").alias("n_playlists")
         )
-        chart = workspace.save(f"{kind}_counts", rank_rows(uris, [F.desc("n_entries"), f"{kind}_uri"], "pop_rank").rows)
+        chart = workspace.save(f"{kind}_chart", rank_rows(uris, [F.desc("n_entries"), f"{kind}_uri"], "pop_rank").rows)
         found = tuple(chart.agg(F.count("*"), total("n_entries")).first())
         if found != (expected[f"n_{kind}s"], expected[f"{kind}_entries"]):
-            raise ValueError(f"{kind}_counts has {found[0]} rows and {found[1]} entries, but the totals are {expected}")
-    workspace.save("bigram_counts", bigram_chart(corpus))
+            raise ValueError(f"{kind}_chart has {found[0]} rows and {found[1]} entries, but the totals are {expected}")
+    workspace.save("bigram_chart", bigram_chart(corpus))
     shown = ["n_playlists", "n_empty", "n_entries", "mean_length", "max_length", *DISTINCT_COUNTS]
     return workspace.save("totals", totals.select(shown))
 

@@ -60,10 +60,10 @@ def resume_search(
 ) -> DataFrame:
     """Search, exactly, for just those challenge playlists that have no list yet, and return the completed table.
 
-    ``neighbour_lists`` starts from ``saved_lists`` and has one row of ``pid``, ``origin`` and ``recpl`` for each pid.
+    ``completed_lists`` starts from ``saved_lists`` and has one row of ``pid``, ``origin`` and ``recpl`` for each pid.
     New lists are added in a single commit, so a further stop loses none. If none is missing, nothing is written.
     """
-    table = workspace.table("neighbour_lists")
+    table = workspace.table("completed_lists")
     if not table.version:
         saved = one_list_each(saved_lists).withColumn("recpl", or_empty(F.array_compact("recpl")))
         table.replace(saved.withColumn("origin", F.lit("saved")))

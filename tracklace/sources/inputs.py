@@ -1,7 +1,8 @@
 """Open the input of a job, whether it is a stored table, plain Parquet or the delivered JSON files.
 
-Jobs need one playlist for each pid. Delivered files promise no such thing, and neither do the tables that the loaders
-make of them, so from those one is chosen.
+Jobs need one playlist for each pid, and read their input several times, a few columns at a time. Delivered files suit
+neither need, and the tables that the loaders make of them keep repeated pids. Such inputs are therefore first reduced
+to one playlist for each pid and saved as a stage of the job's workspace.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracklace.operators.ranking import top_per_group
-from tracklace.scratch import new_folder
 from tracklace.sources import files, json_files, schemas
-from tracklace.sources.store import Table
+from tracklace.sources.store import Table, Workspace
 
 
 def open_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -20,34 +20,36 @@ def open_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return table.read() if table.version else spark.read.schema(schema).parquet(path)
 
 
-def open_corpus(spark: SparkSession, path: str) -> DataFrame:
+def open_corpus(path: str, workspace: Workspace, stage: str = "input_corpus") -> DataFrame:
     """Playlists from a table or from JSON-lines slices. Of delivered playlists with one pid, the newest counts."""
-    if _is_json(spark, path):
-        playlists = json_files.loaded_playlists(json_files.read_slices(spark, path))
+    if _is_json(workspace.spark, path):
+        playlists = json_files.loaded_playlists(json_files.read_slices(workspace.spark, path))
     else:
-        playlists = open_table(spark, path, schemas.PLAYLIST)
-    return _one_per_pid(playlists, schemas.PLAYLIST, F.desc_nulls_last("modified_at"))
+        playlists = open_table(workspace.spark, path, schemas.PLAYLIST)
+    if _is_delivered(playlists):
+        playlists = workspace.stage(stage, lambda: _one_per_pid(playlists, F.desc_nulls_last("modified_at")))
+    return playlists.select(schemas.PLAYLIST.names)
 
 
-def open_challenge(spark: SparkSession, path: str) -> DataFrame:
+def open_challenge(path: str, workspace: Workspace, stage: str = "input_challenge") -> DataFrame:
     """Challenge playlists from a table or from JSON documents. Of delivered ones with one pid, the first counts."""
-    if _is_json(spark, path):
-        playlists = json_files.unpack_challenge(json_files.read_challenge_documents(spark, path))
+    if _is_json(workspace.spark, path):
+        playlists = json_files.unpack_challenge(json_files.read_challenge_documents(workspace.spark, path))
     else:
-        playlists = open_table(spark, path, schemas.CHALLENGE_PLAYLIST)
-    return _one_per_pid(playlists, schemas.CHALLENGE_PLAYLIST, F.col("file_name"), F.col("item_no"))
+        playlists = open_table(workspace.spark, path, schemas.CHALLENGE_PLAYLIST)
+    if _is_delivered(playlists):
+        playlists = workspace.stage(stage, lambda: _one_per_pid(playlists, F.col("file_name"), F.col("item_no")))
+    return playlists.select(schemas.CHALLENGE_PLAYLIST.names)
 
 
 def _is_json(spark: SparkSession, path: str) -> bool:
     return path.endswith(".json") or files.count_matches(spark, f"{path.rstrip('/')}/{json_files.JSON_FILES}") > 0
 
 
-def _one_per_pid(playlists: DataFrame, schema: StructType, *preference: Column) -> DataFrame:
-    if "file_name" not in playlists.columns:
-        return playlists.select(schema.names)
-    order = [*preference, F.xxhash64(*schema.names)]
-    chosen = top_per_group(playlists.dropna(subset="pid"), ["pid"], order, 1, "choice")
-    # Jobs read their input several times, a few columns at a time, which Parquet serves best.
-    folder = new_folder(playlists.sparkSession, "playlists")
-    chosen.select(schema.names).write.parquet(folder)
-    return playlists.sparkSession.read.schema(schema).parquet(folder)
+def _is_delivered(playlists: DataFrame) -> bool:
+    return "file_name" in playlists.columns
+
+
+def _one_per_pid(playlists: DataFrame, *order: Column) -> DataFrame:
+    choice = [*order, F.xxhash64(*playlists.columns)]
+    return top_per_group(playlists.dropna(subset="pid"), ["pid"], choice, 1, "place").drop("place", "file_name")
