@@ -56,6 +56,17 @@ def test_a_hot_key_is_joined_completely_in_small_tiles(spark, monkeypatch):
     assert max(n for *_, n in rows(joined.groupBy("key", "tile").count())) < 3 * 20 * 20
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_hot_key_is_spread_even_in_a_join_to_an_aggregate(spark, monkeypatch, many_partitions, how):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
+    many = spark.range(3000).withColumn("key", F.greatest(F.col("id") - 2700, F.lit(0)))
+    one = many.where("key < 200").groupBy("key").count()
+    joined = joins.lookup_join(many, one, "key", spread_by="id", how=how, n_rows=joins.BROADCAST_ROWS + 1)
+
+    assert rows(joined) == rows(many.join(one, "key", how))
+    assert max(n for _, n in rows(joined.groupBy(F.spark_partition_id()).agg(F.count(joined.columns[-1])))) < 1500
+
+
 def test_only_small_tables_are_broadcast(spark):
     def plan(n_rows):
         return spark.range(9).join(joins.lookup_side(spark.range(9), n_rows), "id")._jdf.queryExecution().executedPlan()

@@ -19,6 +19,8 @@ SIZE_DEPENDENT = (
     "frequent_artist_sets",
     "holdout_track_ranks",
     "missing_playlists",
+    "name_top_tracks",
+    "next_track_accuracy",
     "playlist_clusters",
     "related_tracks",
     "track_flow_rank",
@@ -43,6 +45,7 @@ def test_report_equals_its_sql(spark, request, name, tables):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_report_is_the_same_when_tables_count_as_large(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 8)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
     monkeypatch.setattr(partitioning, "SMALL_BYTES_PER_CORE", 0)
     assert_same_table(REPORTS[name](spark, odd_dir).toArrow(), run_sql(statement(name), odd_dir))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklace.functions.hashing import random_key
-from tracklace.operators.joins import lookup_side
+from tracklace.operators.joins import lookup_join, lookup_side
 from tracklace.operators.similarity.threshold import ThresholdJoin
 from tracklace.scratch import materialise, materialise_and_count
 
@@ -22,13 +22,11 @@ def cluster_playlists(
     join = ThresholdJoin(max_distance)
     copies = join.group_copies(sets)
     components = connected_components(spanning_links(join, copies.originals, crowded_key)).toDF("original", "component")
-    labelled = materialise(
-        playlists.select("pid")
-        .join(copies.members.join(components, "original", "left"), "pid", "left")
-        .select("pid", F.coalesce("component", "original", "pid").alias("component"))
-    )
+    linked = lookup_join(copies.members, components, "original", spread_by="pid", how="left")
+    component = F.coalesce("component", "original", "pid").alias("component")
+    labelled, n_playlists = materialise_and_count(playlists.join(linked, "pid", "left").select("pid", component))
     clusters = labelled.groupBy("component").agg(F.min("pid").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return labelled.join(clusters, "component").select("pid", "cluster_id", "cluster_size")
+    return lookup_join(labelled, clusters, "component", spread_by="pid", n_rows=n_playlists).drop("component")
 
 
 def spanning_links(join: ThresholdJoin, originals: DataFrame, crowded_key: int = CROWDED_KEY) -> DataFrame:
@@ -76,13 +74,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("offer"))
         move = offers.groupBy("node").agg(F.min_by("offer", random_key(pass_no, "offer")).alias("target"))
         moves.append((move, 2 * n_edges))
-        for end in ("a", "b"):
-            moved = edges.join(lookup_side(move.withColumnRenamed("node", end), 2 * n_edges), end)
+        for end, other in (("a", "b"), ("b", "a")):
+            moved = lookup_join(edges, move.toDF(end, "target"), end, spread_by=other, n_rows=2 * n_edges)
             edges = moved.drop(end).withColumnRenamed("target", end)
 
     components = edges.toDF("node", "component")
     for move, most_nodes in reversed(moves):
-        later = move.join(lookup_side(components.withColumnRenamed("node", "target"), most_nodes), "target", "left")
+        later = lookup_join(move, components.toDF("target", "component"), "target", "node", "left", most_nodes)
         components = later.select("node", F.coalesce("component", "target").alias("component"))
     return components
 

@@ -1,16 +1,20 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklace.operators.partitioning import MAX_TASKS, shuffle_partitions
+from tracklace.operators.partitioning import MAX_TASKS, estimated_bytes, shuffle_partitions
 from tracklace.scratch import materialise_and_count
 
 # Rows of a few short columns; this many take about 150 MB as a hash table.
 BROADCAST_ROWS = 1_000_000
 
+HOT_KEY_ROWS = 1_000_000
+LEAST_ROW_BYTES = 8
+
 TILE_ROWS = 2_000
 TILES_PER_TASK = 4
 
@@ -39,9 +43,45 @@ def lookup_side(frame: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(n_rows) else frame.hint("merge")
 
 
-def hashed_side(frame: DataFrame, n_rows: int) -> DataFrame:
-    """Prepare a narrow table for a shuffled join: held in memory if each partition's share is small, else sorted."""
-    return frame.hint("shuffle_hash" if fits_broadcast(n_rows // shuffle_partitions(frame)) else "merge")
+class SaltedRows:
+    """The many side of many-to-one joins on ``key``. The rows of a hot key are dealt out by the column ``spread_by``.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. It therefore misses the
+    common case of a join to an aggregate on the same key.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, spread_by: str):
+        self._rows, self._key, self._hot_keys = rows, key, None
+        if estimated_bytes(rows) < HOT_KEY_ROWS * LEAST_ROW_BYTES:
+            return
+        shares = rows.groupBy(key).agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias("_shares"))
+        hot_keys, n_hot = materialise_and_count(shares.where(F.col("_shares") > 1))
+        if n_hot:
+            self._hot_keys = lookup_side(hot_keys, n_hot)
+            self._rows = self._salted(rows, lambda shares: F.pmod(F.hash(spread_by), shares))
+
+    def join(self, table: DataFrame, how: str = "inner", n_rows: int | None = None) -> DataFrame:
+        """Join to a table with one row for each key. If it is narrow, ``n_rows`` may spare both sides their sort."""
+        keys = [self._key]
+        if self._hot_keys is not None:
+            table = self._salted(table, lambda shares: F.explode(F.sequence(F.lit(0), shares - 1)))
+            keys.append("_salt")
+        if n_rows is not None:
+            table = table.hint("shuffle_hash" if fits_broadcast(n_rows // shuffle_partitions(table)) else "merge")
+        return self._rows.join(table, keys, how).drop("_salt")
+
+    def _salted(self, frame: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        marked = frame.join(self._hot_keys, self._key, "left")
+        return marked.select(*frame.columns, salt(F.coalesce("_shares", F.lit(1))).alias("_salt"))
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", n_rows: int | None = None
+) -> DataFrame:
+    """A many-to-one join: broadcast if ``table`` is narrow and ``n_rows`` shows it to be small, else salted."""
+    if n_rows is not None and fits_broadcast(n_rows):
+        return rows.join(F.broadcast(table), key, how)
+    return SaltedRows(rows, key, spread_by).join(table, how, n_rows)
 
 
 def split_into_tiles(left: Side, right: Side, key: str) -> tuple[DataFrame, DataFrame, int]:

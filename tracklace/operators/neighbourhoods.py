@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tracklace.functions.lists import distinct_values, list_length
 from tracklace.functions.names import name_key
 from tracklace.functions.ratios import total
-from tracklace.operators.joins import fits_broadcast
+from tracklace.operators.joins import fits_broadcast, lookup_join
 from tracklace.operators.partitioning import is_small
 from tracklace.operators.reshaping import gather_lists, tagged_union, unnest
 from tracklace.scratch import materialise_and_count
@@ -36,6 +36,11 @@ def narrowed_to(corpus: DataFrame, neighbours: DataFrame) -> DataFrame:
     return corpus.join(F.broadcast(named), "pid", "left_semi") if fits_broadcast(n_named) else corpus
 
 
+def with_contents(neighbours: DataFrame, contents: DataFrame) -> DataFrame:
+    """Add to each neighbour the row of ``contents`` that has its ``recpid`` as ``pid``. One may be in every list."""
+    return lookup_join(neighbours, contents.withColumnRenamed("pid", "recpid"), "recpid", spread_by="pid")
+
+
 def as_lists(playlists: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The result of a search as one list for each playlist, nearest neighbour first."""
     return gather_lists(playlists, neighbours, "neighbour_rank", recpl="recpid")

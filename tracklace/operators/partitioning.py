@@ -23,10 +23,14 @@ def over_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(core_count(frame), *keys)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's guess at the size of ``frame``, made without reading it."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Whether Spark expects ``frame`` to be so small that moving or reading all of it costs next to nothing."""
-    n_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return n_bytes < SMALL_BYTES_PER_CORE * core_count(frame)
+    """Whether ``frame`` seems so small that moving or reading all of it costs next to nothing."""
+    return estimated_bytes(frame) < SMALL_BYTES_PER_CORE * core_count(frame)
 
 
 def spread_if_small(playlists: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tracklace.functions.names import name_key
 from tracklace.functions.tracks import album_uris, artist_uris, track_uris
 from tracklace.operators.entries import flatten, term_counts, uri_counts
-from tracklace.operators.joins import lookup_side
+from tracklace.operators.joins import lookup_join, lookup_side
 from tracklace.operators.ranking import rank_rows, top_per_group
 from tracklace.operators.reshaping import stack, unnest, with_all_labels
 from tracklace.scratch import materialise
@@ -140,11 +140,10 @@ def top_tracks_by_name(playlists: DataFrame, length: int, min_playlists: int = 2
     entries = unnest(playlists.select(name_key().alias("name_key"), "tracks"), track_uris(), "track_uri", "name_key")
     counts = materialise(entries.groupBy("name_key", "track_uri").agg(F.count("*").alias("n_entries")))
     overall = counts.groupBy("track_uri").agg(F.sum("n_entries").alias("n_overall"))
-    candidates = counts.join(shared, "name_key", "left_semi").join(overall, "track_uri")
+    candidates = lookup_join(counts, overall, "track_uri", spread_by="name_key")
     order = [F.desc("n_entries"), F.desc("n_overall"), "track_uri"]
-    return top_per_group(candidates, ["name_key"], order, length, "track_rank").select(
-        "name_key", "track_rank", "track_uri", "n_entries"
-    )
+    top = top_per_group(candidates, ["name_key"], order, length, "track_rank")
+    return top.join(shared.hint("merge"), "name_key").select("name_key", "track_rank", "track_uri", "n_entries")
 
 
 def common_names(playlists: DataFrame, percent: int) -> DataFrame:

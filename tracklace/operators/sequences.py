@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tracklace.functions.ratios import total
 from tracklace.functions.tracks import track_uris
 from tracklace.operators.entries import bigram_counts, track_runs
-from tracklace.operators.joins import hashed_side, lookup_side
+from tracklace.operators.joins import SaltedRows, lookup_join
 from tracklace.operators.ranking import rank_rows, top_per_group
 from tracklace.operators.reshaping import tagged_union
 from tracklace.operators.vocabulary import Vocabulary
@@ -44,7 +44,8 @@ def likely_successors(playlists: DataFrame, length: int) -> DataFrame:
     """The ``length`` commonest successors of each track, with their share of all its successions."""
     counts = materialise(bigram_counts(playlists))
     outgoing = counts.groupBy("first_uri").agg(F.sum("n_occurrences").alias("n_outgoing"))
-    return _top_successors(counts, length).join(outgoing.hint("merge"), "first_uri").select(
+    likeliest = _top_successors(counts, length).join(outgoing.hint("merge"), "first_uri")
+    return likeliest.select(
         F.col("first_uri").alias("track_uri"),
         "next_rank",
         F.col("second_uri").alias("next_uri"),
@@ -68,7 +69,8 @@ def successor_accuracy(corpus: DataFrame, trials: DataFrame) -> DataFrame:
         F.sum(F.when(is_seen, F.col("n_tests"))).alias("n_seen"),
     )
     tested = counts.where(F.col("n_tests") > 0).select("first_uri").distinct()
-    guessed = _top_successors(counts.where(is_seen).join(tested, "first_uri", "left_semi"), 10).select(
+    options = lookup_join(counts.where(is_seen), tested, "first_uri", spread_by="second_uri", how="left_semi")
+    guessed = _top_successors(options, 10).select(
         F.col("n_tests").alias("n_top10"), F.when(F.col("next_rank") == 1, F.col("n_tests")).alias("n_top1")
     )
     outcomes = asked.drop("first_uri").unionByName(guessed, allowMissingColumns=True)
@@ -85,14 +87,14 @@ def flow_rank(playlists: DataFrame, n_steps: int = 20, damping: float = 0.85) ->
     and several steps run as one job.
     """
     tracks = Vocabulary.fit(playlists, track_uris())
-    edges = _transition_shares(playlists, tracks)
+    edges = SaltedRows(_transition_shares(playlists, tracks), "tid", spread_by="target")
     flow = tracks.table.select("tid", F.lit(1.0).alias("flow"))
     history = [flow.withColumn("step", F.lit(0))]
     for done in range(0, n_steps, STEPS_PER_CHECKPOINT):
         steps = range(done + 1, min(done + STEPS_PER_CHECKPOINT, n_steps) + 1)
         flows = []
         for step in steps:
-            moved = edges.join(hashed_side(flow, tracks.size), "tid").groupBy(F.col("target").alias("tid"))
+            moved = edges.join(flow, n_rows=tracks.size).groupBy(F.col("target").alias("tid"))
             flow = moved.agg(F.sum(F.col("flow") * F.col("share") * damping).alias("flow"))
             flows.append(flow.withColumn("step", F.lit(step)))
         history.append(materialise(reduce(DataFrame.union, flows)))
@@ -114,8 +116,8 @@ def _transition_shares(playlists: DataFrame, tracks: Vocabulary) -> DataFrame:
     targets = tracks.encode(bigram_counts(playlists), "second_uri").withColumnRenamed("tid", "target")
     edges = materialise(tracks.encode(targets, "first_uri").select("tid", "target", "n_occurrences"))
     outgoing = edges.groupBy("tid").agg(F.sum("n_occurrences").alias("n_outgoing"))
-    share = (F.col("n_occurrences") / F.col("n_outgoing")).alias("share")
-    return materialise(edges.join(lookup_side(outgoing, tracks.size), "tid").select("tid", "target", share))
+    weighed = lookup_join(edges, outgoing, "tid", spread_by="target", n_rows=tracks.size)
+    return materialise(weighed.select("tid", "target", (F.col("n_occurrences") / F.col("n_outgoing")).alias("share")))
 
 
 def _top_successors(counts: DataFrame, length: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tracklace.functions.tallies import run_ends, run_lengths, tallies, tally_count, tally_id
 from tracklace.functions.tracks import artist_uris, track_uris
-from tracklace.operators.neighbourhoods import narrowed_to
+from tracklace.operators.neighbourhoods import narrowed_to, with_contents
 from tracklace.operators.reshaping import unnest
 from tracklace.operators.vocabulary import Vocabulary
 from tracklace.settings import Settings
@@ -71,8 +71,9 @@ def count_votes(
 ) -> RankedTracks:
     """Rank the tracks of each playlist's neighbours by votes, then by vocabulary order.
 
-    ``neighbours`` has the ``keys`` and distinct ``recpid`` values; ``track_lists`` is ``Vocabulary.id_lists`` of the
-    corpus. Whole lists of ids travel through the shuffle, one row for each neighbour and not one for each vote.
+    ``neighbours``, which is read twice, has the ``keys`` and distinct ``recpid`` values; ``track_lists`` is
+    ``Vocabulary.id_lists`` of the corpus. Whole lists of ids travel through the shuffle, one row for each neighbour
+    and not one for each vote.
     """
     ranking = tallies("tids", "ends", vocabulary.size + 1).alias("ranking")
     return RankedTracks(_ballots(neighbours, track_lists, keys).select(*keys, ranking), vocabulary, keys)
@@ -93,10 +94,8 @@ def rank_artists(neighbours: DataFrame, corpus: DataFrame) -> DataFrame:
     """Rank the artists of each playlist's neighbours by ``votes``, then by their entries in the whole corpus."""
     artists = Vocabulary.fit(corpus, artist_uris())
     lists = artists.id_lists(narrowed_to(corpus, neighbours), artist_uris()).withColumn("ends", run_ends("tids"))
-    counted = lists.select(
-        F.col("pid").alias("recpid"), F.array_distinct("tids").alias("tids"), run_lengths("ends").alias("counts")
-    )
-    ballots = neighbours.join(counted, "recpid").repartition("pid")
+    counted = lists.select("pid", F.array_distinct("tids").alias("tids"), run_lengths("ends").alias("counts"))
+    ballots = with_contents(neighbours, counted).repartition("pid")
     votes = (
         unnest(ballots, "tids", "tid", "pid", "counts")
         .groupBy("pid", "tid")
@@ -109,6 +108,6 @@ def rank_artists(neighbours: DataFrame, corpus: DataFrame) -> DataFrame:
 
 def _ballots(neighbours: DataFrame, track_lists: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All votes of each neighbourhood as the sorted list ``tids``, with its ``ends``."""
-    lists = neighbours.join(track_lists.withColumnRenamed("pid", "recpid"), "recpid").repartition(*keys)
+    lists = with_contents(neighbours, track_lists).repartition(*keys)
     cast = lists.groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list("tids"))).alias("tids"))
     return cast.withColumn("ends", run_ends("tids"))

@@ -25,7 +25,7 @@ def evaluate(
 ) -> DataFrame:
     """Write and return the ``scores`` of each trial playlist, and write the ``rank_histogram`` of held-out tracks."""
     experiment = Experiment(corpus, trials, settings.seeds, {seed_choice: seed_choice})
-    neighbours = materialise(experiment.neighbours_of_seeds(settings.neighbours))
+    neighbours = experiment.neighbours_of_seeds(settings.neighbours)
     ranks = materialise(experiment.ranks(neighbours))
     workspace.save("rank_histogram", histogram(ranks, F.col("rec_rank"), RANK_BINS))
     return workspace.save("scores", with_neighbour_counts(score_trials(ranks, settings.list_length), neighbours))
@@ -63,6 +63,5 @@ def compare_neighbour_counts(
 
 
 def _compare(experiment: Experiment, neighbours: DataFrame, strategies: Sequence[str], settings: Settings) -> DataFrame:
-    neighbours = materialise(neighbours)
     scores = with_neighbour_counts(score_trials(experiment.ranks(neighbours), settings.list_length), neighbours)
     return compare_strategies(scores, strategies, settings.neighbours)

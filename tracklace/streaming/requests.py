@@ -32,7 +32,7 @@ class Recommender:
 
         Unlike the batch job, this keeps other requests' tracks in the filler, so no answer depends on another.
         """
-        neighbours = self._index.search(self._space.sets(requests))
+        neighbours = materialise(self._index.search(self._space.sets(requests)))
         voted = count_votes(neighbours, self._track_lists, self._tracks)
         return recommend(requests, voted, self._filler, self._length)
 
