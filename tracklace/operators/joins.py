@@ -51,24 +51,23 @@ class SaltedRows:
     """
 
     def __init__(self, rows: DataFrame, key: str, spread_by: str):
-        self._rows, self._key, self._hot_keys = rows, key, None
+        self._rows, self._key, self._join_keys = rows, key, [key]
+        self._hot_keys = None
         if estimated_bytes(rows) < HOT_KEY_ROWS * LEAST_ROW_BYTES:
             return
         shares = rows.groupBy(key).agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias("_shares"))
         hot_keys, n_hot = materialise_and_count(shares.where(F.col("_shares") > 1))
         if n_hot:
-            self._hot_keys = lookup_side(hot_keys, n_hot)
+            self._hot_keys, self._join_keys = lookup_side(hot_keys, n_hot), [key, "_salt"]
             self._rows = self._salted(rows, lambda shares: F.pmod(F.hash(spread_by), shares))
 
     def join(self, table: DataFrame, how: str = "inner", n_rows: int | None = None) -> DataFrame:
         """Join to a table with one row for each key. If it is narrow, ``n_rows`` may spare both sides their sort."""
-        keys = [self._key]
         if self._hot_keys is not None:
             table = self._salted(table, lambda shares: F.explode(F.sequence(F.lit(0), shares - 1)))
-            keys.append("_salt")
         if n_rows is not None:
             table = table.hint("shuffle_hash" if fits_broadcast(n_rows // shuffle_partitions(table)) else "merge")
-        return self._rows.join(table, keys, how).drop("_salt")
+        return self._rows.join(table, self._join_keys, how).drop("_salt")
 
     def _salted(self, frame: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         marked = frame.join(self._hot_keys, self._key, "left")
@@ -102,11 +101,12 @@ def split_into_tiles(left: Side, right: Side, key: str) -> tuple[DataFrame, Data
     if not n_tiles:
         return left.rows.withColumn("tile", F.lit(0)), right.rows.withColumn("tile", F.lit(0)), 0
 
+    grids = lookup_side(grids, n_tiles if fits_broadcast(n_tiles) else grids.count())
     lines, columns = F.coalesce("_lines", F.lit(1)), F.coalesce("_columns", F.lit(1))
     line, column = F.pmod(F.hash(left.id), lines), F.pmod(F.hash(right.id), columns)
 
     def salted(side: Side, tiles: Column) -> DataFrame:
-        matched = side.rows.join(lookup_side(grids, n_tiles), key, "left").where(lines * columns > 0)
+        matched = side.rows.join(grids, key, "left").where(lines * columns > 0)
         return matched.select(*side.rows.columns, F.explode(tiles).alias("tile"))
 
     return (

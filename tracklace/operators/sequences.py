@@ -87,20 +87,7 @@ def flow_rank(playlists: DataFrame, n_steps: int = 20, damping: float = 0.85) ->
     and several steps run as one job.
     """
     tracks = Vocabulary.fit(playlists, track_uris())
-    edges = SaltedRows(_transition_shares(playlists, tracks), "tid", spread_by="target")
-    flow = tracks.table.select("tid", F.lit(1.0).alias("flow"))
-    history = [flow.withColumn("step", F.lit(0))]
-    for done in range(0, n_steps, STEPS_PER_CHECKPOINT):
-        steps = range(done + 1, min(done + STEPS_PER_CHECKPOINT, n_steps) + 1)
-        flows = []
-        for step in steps:
-            moved = edges.join(flow, n_rows=tracks.size).groupBy(F.col("target").alias("tid"))
-            flow = moved.agg(F.sum(F.col("flow") * F.col("share") * damping).alias("flow"))
-            flows.append(flow.withColumn("step", F.lit(step)))
-        history.append(materialise(reduce(DataFrame.union, flows)))
-        flow = history[-1].where(F.col("step") == steps[-1]).drop("step")
-
-    all_steps = reduce(DataFrame.union, history)
+    all_steps = _follow_unit_flow(playlists, tracks, n_steps, damping)
     mass = dict(all_steps.groupBy("step").agg(F.sum("flow")).collect())
     # grants[j] was made j steps ago. Each new one is whatever brings the sum of all scores back to 1.
     grants: list[float] = []
@@ -111,13 +98,27 @@ def flow_rank(playlists: DataFrame, n_steps: int = 20, damping: float = 0.85) ->
     return tracks.decode(scores, "track_uri").select("track_uri", "score")
 
 
+def _follow_unit_flow(playlists: DataFrame, tracks: Vocabulary, n_steps: int, damping: float) -> DataFrame:
+    """The damped ``flow`` that has reached each ``tid`` after each ``step``, starting from one unit at every track."""
+    edges = SaltedRows(materialise(_transition_shares(playlists, tracks)), "tid", spread_by="target")
+    flow = tracks.table.select("tid", F.lit(1.0).alias("flow"))
+    history, unsaved = [], {0: flow}
+    for step in range(1, n_steps + 1):
+        moved = edges.join(flow, n_rows=tracks.size).groupBy(F.col("target").alias("tid"))
+        flow = unsaved[step] = moved.agg(F.sum(F.col("flow") * F.col("share") * damping).alias("flow"))
+        if step % STEPS_PER_CHECKPOINT == 0 or step == n_steps:
+            history.append(materialise(tagged_union("step", unsaved)))
+            flow, unsaved = history[-1].where(F.col("step") == step).drop("step"), {}
+    return reduce(DataFrame.union, history)
+
+
 def _transition_shares(playlists: DataFrame, tracks: Vocabulary) -> DataFrame:
     """Edges from ``tid`` to ``target`` with their ``share`` of the source's outgoing weight."""
     targets = tracks.encode(bigram_counts(playlists), "second_uri").withColumnRenamed("tid", "target")
     edges = materialise(tracks.encode(targets, "first_uri").select("tid", "target", "n_occurrences"))
     outgoing = edges.groupBy("tid").agg(F.sum("n_occurrences").alias("n_outgoing"))
     weighed = lookup_join(edges, outgoing, "tid", spread_by="target", n_rows=tracks.size)
-    return materialise(weighed.select("tid", "target", (F.col("n_occurrences") / F.col("n_outgoing")).alias("share")))
+    return weighed.select("tid", "target", (F.col("n_occurrences") / F.col("n_outgoing")).alias("share"))
 
 
 def _top_successors(counts: DataFrame, length: int) -> DataFrame:
