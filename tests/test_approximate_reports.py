@@ -159,7 +159,7 @@ def test_random_seeds_are_five_uniform_draws(spark, sample_dir):
 
     tables = Tables(spark, sample_dir)
     known = known_items(tables.corpus, track_uris())
-    again = split_seeds(tables.trials.repartition(5), track_uris(), known, 5, ["random"])
+    again = split_seeds(tables.trials.repartition(5), track_uris(), known, 5, {"drawn": "random"})
     assert rows(again.where(F.col("is_seed")), "pid", "term") == [row[:2] for row in seeds]
 
 

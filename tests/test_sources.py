@@ -166,6 +166,14 @@ def test_a_cluster_must_name_a_shared_folder():
     assert chosen == ["/shared"]
 
 
+@pytest.mark.parametrize(("in_use", "changes"), [("hdfs://host/shared/1", []), ("file:/other/1", ["hdfs:///shared"])])
+def test_checkpoints_follow_the_setting(in_use, changes):
+    chosen = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: in_use, setCheckpointDir=chosen.append)
+    shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"}))
+    assert chosen == changes
+
+
 def test_tables_can_be_queried_in_sql(spark, odd_dir):
     tables = Tables(spark, odd_dir)
     tables.register_views("playlists")

@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklace.concurrency import map_side_by_side
 from tracklace.functions.hashing import band_keys
 from tracklace.functions.ratios import jaccard_distance
 from tracklace.operators.joins import tiled_join
@@ -53,7 +54,7 @@ class ThresholdJoin:
 
     def between(self, queries: DataFrame, corpus: DataFrame) -> DataFrame:
         """Each close query ``pid`` and corpus ``recpid``, with ``n_shared``, ``n_united`` and ``distance``."""
-        left, right = self.group_copies(queries), self.group_copies(corpus)
+        left, right = map_side_by_side(corpus.sparkSession, self.group_copies, [queries, corpus])
         candidates = self._candidates(self.keyed(left.originals), self.keyed(right.originals), F.lit(True))
         pairs = _multiply_out(self.measure(candidates, left.originals, right.originals), left, right)
         return pairs.select("a.pid", F.col("b.pid").alias("recpid"), *MEASURES)

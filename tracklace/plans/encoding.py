@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklace.concurrency import map_side_by_side
 from tracklace.functions.tracks import track_uris
 from tracklace.operators.entries import flatten
 from tracklace.operators.features import FeatureSpace, count_vectors
@@ -70,12 +71,16 @@ def vectorise_terms(
 def number_entries(corpus: DataFrame, workspace: Workspace) -> DataFrame:
     """Write dictionaries of ids from 0 for tracks, albums and artists; return the entries that have all three."""
     counts = materialise(counts_by_kind(corpus))
-    uris = [f"{kind}_uri" for kind in ID_COLUMNS]
-    entries = flatten(corpus, *uris)
-    for kind, uri in zip(ID_COLUMNS, uris):
+
+    def build_dictionary(kind: str) -> Vocabulary:
         dictionary = Vocabulary.from_counts(counts.where(F.col("kind") == kind))
-        ids = dictionary.table.select(F.col("term").alias(uri), (F.col("tid") - 1).alias("id"))
+        ids = dictionary.table.select(F.col("term").alias(f"{kind}_uri"), (F.col("tid") - 1).alias("id"))
         workspace.save(f"{kind}_dictionary", ids)
+        return dictionary
+
+    uris = [f"{kind}_uri" for kind in ID_COLUMNS]
+    entries = flatten(corpus, *uris)
+    for kind, uri, dictionary in zip(ID_COLUMNS, uris, map_side_by_side(workspace.spark, build_dictionary, ID_COLUMNS)):
         entries = dictionary.encode(entries, uri).withColumn(kind, F.col("tid") - 1).drop("tid")
     return entries.select("pid", "pos", *uris, *[F.col(kind).alias(name) for kind, name in ID_COLUMNS.items()])
 

@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklace.concurrency import side_by_side
 from tracklace.functions.tracks import artist_uris, feature_terms, track_uris
 from tracklace.operators.distributions import histogram
 from tracklace.operators.features import FeatureSpace
@@ -27,8 +28,11 @@ def evaluate(
     experiment = Experiment(corpus, trials, settings.seeds, {seed_choice: seed_choice})
     neighbours = experiment.neighbours_of_seeds(settings.neighbours)
     ranks = materialise(experiment.ranks(neighbours))
-    workspace.save("rank_histogram", histogram(ranks, F.col("rec_rank"), RANK_BINS))
-    return workspace.save("scores", with_neighbour_counts(score_trials(ranks, settings.list_length), neighbours))
+    workspace.save_all(
+        scores=with_neighbour_counts(score_trials(ranks, settings.list_length), neighbours),
+        rank_histogram=histogram(ranks, F.col("rec_rank"), RANK_BINS),
+    )
+    return workspace.read("scores")
 
 
 def compare_seed_choices(
@@ -44,8 +48,11 @@ def compare_feature_choices(
 ) -> DataFrame:
     """Score searching by ``tracks``, by ``artists``, and by both ``combined`` with the name."""
     choices = {"tracks": track_uris(), "artists": artist_uris(), "combined": feature_terms(stop_words)}
-    experiment = Experiment(corpus, trials, settings.seeds, dict.fromkeys(choices, "first"))
-    vocabulary = FeatureSpace.fit(corpus, stop_words, settings).vocabulary
+    experiment, vocabulary = side_by_side(
+        corpus.sparkSession,
+        lambda: Experiment(corpus, trials, settings.seeds, dict.fromkeys(choices, "first")),
+        lambda: FeatureSpace.fit(corpus, stop_words, settings).vocabulary,
+    )
     neighbours = experiment.neighbours_by_features(vocabulary, choices, settings.neighbours)
     return _compare(experiment, neighbours, list(choices), settings)
 

@@ -6,7 +6,7 @@ taken as finished if it was completed for the same input files and settings.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklace.plans.recommend import list_hot_tracks, report_funnel, run_recommender, write_continuations
+from tracklace.plans.recommend import continue_saved_lists, list_hot_tracks, run_recommender
 from tracklace.plans.search import export_neighbour_lists, search_neighbours
 from tracklace.settings import DEFAULTS, Settings
 from tracklace.sources.files import fingerprint
@@ -57,10 +57,8 @@ def submission_job(
     """Turn saved neighbour lists into a submission, and report where playlists fell out."""
     workspace = Workspace(spark, output, fingerprint(spark, [corpus, challenge, neighbour_lists], settings))
     lists = open_table(spark, neighbour_lists, NEIGHBOUR_LIST)
-    inputs = open_corpus(corpus, workspace), open_challenge(challenge, workspace), lists
-    recommendations = write_continuations(*inputs, workspace, team_info, settings)
-    report_funnel(*inputs, workspace)
-    return recommendations
+    inputs = open_corpus(corpus, workspace), open_challenge(challenge, workspace)
+    return continue_saved_lists(*inputs, lists, workspace, team_info, settings)
 
 
 def recommender_job(

@@ -1,8 +1,11 @@
 """Look a corpus over before it is used."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklace.concurrency import side_by_side
 from tracklace.functions.ratios import total
 from tracklace.functions.tracks import entry_count
 from tracklace.operators.audit import playlist_problems
@@ -13,7 +16,6 @@ from tracklace.scratch import materialise
 from tracklace.sources.store import Workspace
 
 CHARTED_KINDS = ("track", "artist")
-DISTINCT_COUNTS = ("n_tracks", "n_artists", "n_albums", "n_names")
 
 
 def profile_corpus(corpus: DataFrame, workspace: Workspace) -> DataFrame:
@@ -23,36 +25,18 @@ def profile_corpus(corpus: DataFrame, workspace: Workspace) -> DataFrame:
         ValueError: If the track or artist table does not add up to the entries counted in the corpus itself.
     """
     counts = materialise(counts_by_kind(corpus))
-    length = entry_count()
-    sizes = corpus.groupBy("name").agg(
-        F.count("*").alias("n_playlists"),
-        F.count_if(length == 0).alias("n_empty"),
-        F.sum(length).alias("n_entries"),
-        F.max(length).alias("max_length"),
-        *[F.sum(F.size(F.array_compact(URI_KINDS[kind]()))).alias(f"{kind}_entries") for kind in CHARTED_KINDS],
-    )
-    distinct = [counts.agg(F.count_if(F.col("kind") == kind)).scalar().alias(f"n_{kind}s") for kind in URI_KINDS]
-    sums = sizes.agg(
-        *[total(name).alias(name) for name in ("n_playlists", "n_empty", "n_entries")],
-        F.try_divide(F.sum("n_entries"), F.sum("n_playlists")).alias("mean_length"),
-        F.max("max_length").alias("max_length"),
-        F.count("name").alias("n_names"),
-        *[total(f"{kind}_entries").alias(f"{kind}_entries") for kind in CHARTED_KINDS],
+    totals, *_ = side_by_side(
+        workspace.spark,
+        lambda: materialise(_totals(corpus, counts)),
+        lambda: workspace.save("bigram_chart", bigram_chart(corpus)),
+        *[partial(_write_chart, counts, kind, workspace) for kind in CHARTED_KINDS],
     )
-    totals = materialise(sums.select("*", *distinct))
-
     expected = totals.first()
     for kind in CHARTED_KINDS:
-        uris = counts.where(F.col("kind") == kind).select(
-            F.col("term").alias(f"{kind}_uri"), F.col("tf").alias("n_entries"), F.col("df").alias("n_playlists")
-        )
-        chart = workspace.save(f"{kind}_chart", rank_rows(uris, [F.desc("n_entries"), f"{kind}_uri"], "pop_rank").rows)
-        found = tuple(chart.agg(F.count("*"), total("n_entries")).first())
-        if found != (expected[f"n_{kind}s"], expected[f"{kind}_entries"]):
-            raise ValueError(f"{kind}_chart has {found[0]} rows and {found[1]} entries, but the totals are {expected}")
-    workspace.save("bigram_chart", bigram_chart(corpus))
-    shown = ["n_playlists", "n_empty", "n_entries", "mean_length", "max_length", *DISTINCT_COUNTS]
-    return workspace.save("totals", totals.select(shown))
+        n_rows, n_entries = workspace.read(f"{kind}_chart").agg(F.count("*"), total("n_entries")).first()
+        if (n_rows, n_entries) != (expected[f"n_{kind}s"], expected[f"{kind}_entries"]):
+            raise ValueError(f"{kind}_chart has {n_rows} rows and {n_entries} entries, but the totals are {expected}")
+    return workspace.save("totals", totals.drop(*[f"{kind}_entries" for kind in CHARTED_KINDS]))
 
 
 def check_corpus(corpus: DataFrame, workspace: Workspace) -> DataFrame:
@@ -60,3 +44,29 @@ def check_corpus(corpus: DataFrame, workspace: Workspace) -> DataFrame:
     problems = workspace.save("problems", playlist_problems(corpus))
     workspace.report("playlists_per_problem", dict(sorted(problems.groupBy("problem").count().collect())))
     return problems
+
+
+def _totals(corpus: DataFrame, counts: DataFrame) -> DataFrame:
+    """The totals of the corpus and, for each charted kind, the number of entries that have its URI."""
+    by_name = corpus.groupBy("name").agg(
+        F.count("*").alias("n_playlists"),
+        F.count_if(entry_count() == 0).alias("n_empty"),
+        F.sum(entry_count()).alias("n_entries"),
+        F.max(entry_count()).alias("max_length"),
+        *[F.sum(F.size(F.array_compact(URI_KINDS[kind]()))).alias(kind) for kind in CHARTED_KINDS],
+    )
+    return by_name.agg(
+        *[total(name).alias(name) for name in ("n_playlists", "n_empty", "n_entries")],
+        F.try_divide(F.sum("n_entries"), F.sum("n_playlists")).alias("mean_length"),
+        F.max("max_length").alias("max_length"),
+        *[counts.agg(F.count_if(F.col("kind") == kind)).scalar().alias(f"n_{kind}s") for kind in URI_KINDS],
+        F.count("name").alias("n_names"),
+        *[total(kind).alias(f"{kind}_entries") for kind in CHARTED_KINDS],
+    )
+
+
+def _write_chart(counts: DataFrame, kind: str, workspace: Workspace) -> None:
+    uris = counts.where(F.col("kind") == kind).select(
+        F.col("term").alias(f"{kind}_uri"), F.col("tf").alias("n_entries"), F.col("df").alias("n_playlists")
+    )
+    workspace.save(f"{kind}_chart", rank_rows(uris, [F.desc("n_entries"), f"{kind}_uri"], "pop_rank").rows)

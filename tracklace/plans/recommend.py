@@ -1,10 +1,12 @@
 """The second batch job: turn saved neighbour lists into ranked tracks, and into a submission."""
 
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklace.concurrency import side_by_side
 from tracklace.functions.lists import string_array
 from tracklace.functions.tracks import track_uris
 from tracklace.operators.audit import list_faults
@@ -24,6 +26,23 @@ class InvalidRecommendations(ValueError):
     """Finished lists broke a rule of the submission, so nothing was written."""
 
 
+class TrackChoice(NamedTuple):
+    """The tracks that may be recommended, and the URIs of the filler among them by id, in order."""
+
+    vocabulary: Vocabulary
+    filler: dict[int, str]
+
+
+def choose_tracks(
+    corpus: DataFrame, challenge: DataFrame, workspace: Workspace, settings: Settings = DEFAULTS
+) -> TrackChoice:
+    """Write ``track_vocabulary``, unless it is finished, and pick the filler from it."""
+    table = workspace.stage("track_vocabulary", lambda: recommendable_tracks(corpus, settings).table)
+    vocabulary = Vocabulary.from_table(table)
+    filler = sorted(filler_tracks(vocabulary, settings.filler_length, excluded=challenge).collect())
+    return TrackChoice(vocabulary, {track.tid: track.track_uri for track in filler})
+
+
 def list_hot_tracks(
     corpus: DataFrame, lists: DataFrame, workspace: Workspace, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -47,23 +66,22 @@ def write_continuations(
     corpus: DataFrame,
     challenge: DataFrame,
     lists: DataFrame,
+    tracks: TrackChoice,
     workspace: Workspace,
     team_info: str,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The full form: give every challenge playlist its tracks, check the lists, and write the ``submission``.
 
-    Writes ``track_vocabulary``, and writes and returns ``recommendations``, with the parallel lists ``tracks`` and
-    ``votes`` for every pid. Filler tracks have 0 votes. Finished stages are not run again.
+    Writes and returns ``recommendations``, with the parallel lists ``tracks`` and ``votes`` for every pid. Filler
+    tracks have 0 votes. If that table is finished, only the submission is written again.
     """
 
     def build() -> DataFrame:
-        vocabulary = _track_vocabulary(corpus, workspace, settings)
-        filler = sorted(filler_tracks(vocabulary, settings.filler_length, excluded=challenge).collect())
-        voted = rank_tracks(listed_neighbours(lists), corpus, vocabulary)
-        rows = recommend(challenge, voted, [track.tid for track in filler], settings.list_length)
+        voted = rank_tracks(listed_neighbours(lists), corpus, tracks.vocabulary)
+        rows = recommend(challenge, voted, list(tracks.filler), settings.list_length)
         finished = materialise(gather_lists(challenge, rows, "rec_rank", tracks="track_uri", votes="votes"))
-        validate_lists(finished, challenge, [track.track_uri for track in filler], settings.list_length)
+        validate_lists(finished, challenge, list(tracks.filler.values()), settings.list_length)
         return finished
 
     recommendations = workspace.stage("recommendations", build)
@@ -71,12 +89,24 @@ def write_continuations(
     return recommendations
 
 
-def report_funnel(corpus: DataFrame, challenge: DataFrame, lists: DataFrame, workspace: Workspace) -> None:
-    """After ``write_continuations``, report how many challenge playlists remained after each stage."""
-    vocabulary = Vocabulary.from_table(workspace.read("track_vocabulary"))
-    stages = sorted(funnel(dropout_reasons(challenge, lists, corpus, vocabulary)).collect())
-    n_served = workspace.read("recommendations").where(F.size("votes") > 0).count()
+def continue_saved_lists(
+    corpus: DataFrame,
+    challenge: DataFrame,
+    lists: DataFrame,
+    workspace: Workspace,
+    team_info: str,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """``write_continuations``, with the report ``funnel``: how many challenge playlists remain after each stage."""
+    tracks = choose_tracks(corpus, challenge, workspace, settings)
+    recommendations, stages = side_by_side(
+        workspace.spark,
+        lambda: write_continuations(corpus, challenge, lists, tracks, workspace, team_info, settings),
+        lambda: sorted(funnel(dropout_reasons(challenge, lists, corpus, tracks.vocabulary)).collect()),
+    )
+    n_served = recommendations.where(F.size("votes") > 0).count()
     workspace.report("funnel", {**{row.stage: row.n_playlists for row in stages}, "served": n_served})
+    return recommendations
 
 
 def run_recommender(
@@ -90,8 +120,13 @@ def run_recommender(
     exact: bool,
 ) -> DataFrame:
     """Run both batch jobs in a row; the second reads the ``neighbour_lists`` that the first one saved."""
-    search_neighbours(corpus, challenge, stop_words, workspace, settings, exact=exact)
-    return write_continuations(corpus, challenge, workspace.read("neighbour_lists"), workspace, team_info, settings)
+    _, tracks = side_by_side(
+        workspace.spark,
+        lambda: search_neighbours(corpus, challenge, stop_words, workspace, settings, exact=exact),
+        lambda: choose_tracks(corpus, challenge, workspace, settings),
+    )
+    lists = workspace.read("neighbour_lists")
+    return write_continuations(corpus, challenge, lists, tracks, workspace, team_info, settings)
 
 
 def validate_lists(lists: DataFrame, challenge: DataFrame, filler: Sequence[str], length: int) -> None:
@@ -117,8 +152,3 @@ def validate_lists(lists: DataFrame, challenge: DataFrame, filler: Sequence[str]
     broken = [f"{count} playlists {rule}" for rule, count in zip(rules, counts) if count]
     if broken:
         raise InvalidRecommendations("; ".join(broken))
-
-
-def _track_vocabulary(corpus: DataFrame, workspace: Workspace, settings: Settings) -> Vocabulary:
-    table = workspace.stage("track_vocabulary", lambda: recommendable_tracks(corpus, settings).table)
-    return Vocabulary.from_table(table)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tracklace.concurrency import map_side_by_side
 from tracklace.operators.ranking import top_per_group
 from tracklace.scratch import new_folder
 from tracklace.sources import files
@@ -146,6 +147,10 @@ class Workspace:
         self.table(name).replace(rows, self.fingerprint)
         return self.read(name)
 
+    def save_all(self, **tables: DataFrame) -> None:
+        """``save`` several independent tables at the same time."""
+        map_side_by_side(self.spark, lambda name: self.save(name, tables[name]), tables)
+
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """``save`` what ``build`` returns, unless the table is already there for the same fingerprint."""
         if self.fingerprint and self.table(name).tag == self.fingerprint:

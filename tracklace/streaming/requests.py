@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tracklace.concurrency import side_by_side
 from tracklace.functions.tracks import track_uris
 from tracklace.operators.continuation import filler_tracks, recommend
 from tracklace.operators.features import FeatureSpace
@@ -20,12 +21,10 @@ class Recommender:
     """The corpus side of the recommender, prepared once: vocabularies, search index, track lists and filler."""
 
     def __init__(self, corpus: DataFrame, stop_words: Collection[str], settings: Settings = DEFAULTS):
-        self._length = settings.list_length
-        self._space = FeatureSpace.fit(corpus, stop_words, settings)
-        self._index = NeighbourIndex(self._space.sets(corpus), settings.neighbours)
-        self._tracks = recommendable_tracks(corpus, settings)
-        self._track_lists = materialise(self._tracks.id_lists(corpus, track_uris()))
-        self._filler = sorted(track.tid for track in filler_tracks(self._tracks, settings.filler_length).collect())
+        self._settings = settings
+        side_by_side(
+            corpus.sparkSession, lambda: self._index_corpus(corpus, stop_words), lambda: self._list_tracks(corpus)
+        )
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """``pid``, ``rec_rank``, ``track_uri`` and ``votes`` for playlists with distinct pids.
@@ -34,7 +33,16 @@ class Recommender:
         """
         neighbours = materialise(self._index.search(self._space.sets(requests)))
         voted = count_votes(neighbours, self._track_lists, self._tracks)
-        return recommend(requests, voted, self._filler, self._length)
+        return recommend(requests, voted, self._filler, self._settings.list_length)
+
+    def _index_corpus(self, corpus: DataFrame, stop_words: Collection[str]) -> None:
+        self._space = FeatureSpace.fit(corpus, stop_words, self._settings)
+        self._index = NeighbourIndex(self._space.sets(corpus), self._settings.neighbours)
+
+    def _list_tracks(self, corpus: DataFrame) -> None:
+        self._tracks = recommendable_tracks(corpus, self._settings)
+        self._track_lists = materialise(self._tracks.id_lists(corpus, track_uris()))
+        self._filler = sorted(row.tid for row in filler_tracks(self._tracks, self._settings.filler_length).collect())
 
 
 def answer_requests(requests: DataFrame, recommender: Recommender, workspace: Workspace) -> DataStreamWriter:
