@@ -8,6 +8,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+# The names that Spark's readers pass over in silence, as a glob pattern and as a regular expression.
+HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
+HIDDEN_NAME = r"^[_.]|\._COPYING_$"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -20,11 +24,46 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
-def first_matches(spark: SparkSession, pattern: str, limit: int) -> list[str]:
-    """The first ``limit`` paths in name order that match a glob pattern, escaped so that a reader takes them as is."""
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The full path of each file that matches a glob pattern, with its size in bytes."""
     file_system, location = _locate(spark, pattern)
-    paths = sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
-    return [re.sub(r"([*?{}\[\]\\])", r"\\\1", path) for path in paths[:limit]]
+    matches = [status for status in file_system.globStatus(location) or () if status.isFile()]
+    return {status.getPath().toString(): status.getLen() for status in matches}
+
+
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches just ``path``."""
+    return re.sub(r"([*?{}\[\]\\])", r"\\\1", path)
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full, percent-escaped URI of ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -67,4 +106,5 @@ def fingerprint(spark: SparkSession, paths: list[str], *parameters: object) -> s
     """A digest that changes with ``parameters`` and with the name, size or age of any file under ``paths``."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     state = listing.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
-    return hashlib.sha256(repr((paths, state, parameters)).encode()).hexdigest()
+    hidden = [sorted(file_sizes(spark, f"{path}/{HIDDEN_NAMES}").items()) for path in paths]
+    return hashlib.sha256(repr((paths, state, hidden, parameters)).encode()).hexdigest()

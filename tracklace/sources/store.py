@@ -8,38 +8,52 @@ read. Nothing is overwritten or deleted. A table has one writer at a time.
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from itertools import count
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracklace.concurrency import map_side_by_side
+from tracklace.operators.joins import lookup_side
 from tracklace.operators.ranking import top_per_group
-from tracklace.scratch import new_folder
+from tracklace.operators.reshaping import tagged_union
+from tracklace.scratch import materialise_and_count, new_folder
 from tracklace.sources import files
 
 log = logging.getLogger(__name__)
 
-# After this many upserts a keyed table is written out whole again, which bounds the work of reading it.
-MAX_UPSERT_PARTS = 8
+# A table with more parts merges its newest ones, which bounds the work of reading it.
+MAX_PARTS = 8
+
+# Each part of a keyed table is split by a hash of the key into folders of about this many rows.
+BUCKET_ROWS = 50_000
+MAX_BUCKETS = 4_096
 
 
 class Table:
-    """A stored table. With a ``key``, a row in a later part replaces the row with the same key in an earlier one.
+    """A stored table. With a ``key``, the rows of some keys can be read without the others.
 
-    Each commit may carry a ``tag`` that says what it reflects, such as a stream's batch number.
+    If the key is ``unique``, a row in a later part replaces the row with the same key in an earlier one. Each commit
+    may carry a ``tag`` that says what it reflects, such as a stream's batch number.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str | None = None):
-        self.spark, self.path, self.key = spark, path.rstrip("/"), key
+    def __init__(self, spark: SparkSession, path: str, key: str | None = None, unique: bool = True):
+        self.spark, self.path, self.key, self.unique = spark, path.rstrip("/"), key, bool(key) and unique
 
     @property
     def version(self) -> int:
-        """The number of commits so far; 0 for a table that does not exist yet."""
-        return files.count_matches(self.spark, f"{self.path}/_commits/*.json")
+        """The number of commits so far; 0 for a table that does not exist yet. It is found without listing them."""
+
+        def is_unused(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(version))
+
+        beyond = next(2**power for power in count() if is_unused(2**power))
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused) - 1
 
     @property
     def tag(self) -> str | int | None:
@@ -53,71 +67,112 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a commit, by default the newest. Later commits do not affect the returned DataFrame."""
-        commit = self._commit_at(version)
-        if not commit:
-            raise FileNotFoundError(f"{self.path} holds no finished table")
-        base, *later = commit["parts"]
-        key = commit["key"]
-        if not (key and later):
-            return self._read_parts(commit, commit["parts"])
-        numbered = [self._read_parts(commit, [part]).withColumn("_part", F.lit(n)) for n, part in enumerate(later)]
-        newest = top_per_group(reduce(DataFrame.union, numbered), [key], [F.desc("_part")], 1, "_age")
-        untouched = self._read_parts(commit, [base]).join(self._read_parts(commit, later), key, "left_anti")
-        return newest.drop("_part", "_age").unionByName(untouched)
+        commit = self._finished_commit(version)
+        return self._combine(commit, [self._read_part(commit, part) for part in commit["parts"]])
+
+    def look_up(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of ``read`` whose key occurs in the like-named column of ``wanted``. Only their buckets are read."""
+        commit = self._finished_commit(version)
+        key = StructType.fromJson(commit["schema"])[commit["key"]]
+        keys, n_keys = materialise_and_count(wanted.select(F.col(key.name).cast(key.dataType)).distinct())
+        buckets = None
+        if commit["buckets"]:
+            buckets = [bucket for (bucket,) in keys.select(_bucket(key.name, MAX_BUCKETS)).distinct().collect()]
+        parts = [self._read_part(commit, part, buckets) for part in commit["parts"]]
+        return self._combine(commit, [part.join(lookup_side(keys, n_keys), key.name, "left_semi") for part in parts])
 
     def changes(self, old_version: int, new_version: int) -> tuple[DataFrame, DataFrame]:
         """The rows to take out of a keyed table, and those to put in, to get from one version to a later one."""
-        old, new = self._commit_at(old_version), self._commit_at(new_version)
-        before, after = self.read(old_version), self.read(new_version)
-        if new["parts"][: len(old["parts"])] != old["parts"]:
-            return before, after
-        touched = self._read_parts(new, new["parts"][len(old["parts"]) :])
-        return before.join(touched, new["key"], "left_semi"), after.join(touched, new["key"], "left_semi")
+        commits = [self._commit_at(version) for version in range(old_version + 1, new_version + 1)]
+        if any(commit["action"] == "replace" for commit in commits):
+            return self.read(old_version), self.read(new_version)
+        added = [self._read_part(commit, commit["parts"][-1]) for commit in commits if commit["action"] == "append"]
+        touched = reduce(DataFrame.unionByName, added, self.read(new_version).limit(0))
+        return self.look_up(touched, old_version), self.look_up(touched, new_version)
 
     def replace(self, rows: DataFrame, tag: str | int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows.write.parquet, [], rows.schema, tag)
+        self._write("replace", rows, [], tag)
 
     def append(self, rows: DataFrame, tag: str | int | None = None) -> None:
         """Add ``rows`` to the table."""
         last = self._commit_at()
-        if last and last["key"] != self.key:
-            raise ValueError(f"{self.path} has the key {last['key']}, but was opened with {self.key}")
-        self._commit(rows.write.parquet, last.get("parts", []), rows.schema, tag)
+        if last and (last["key"], last["unique"]) != (self.key, self.unique):
+            raise ValueError(f"{self.path} was written with key={last['key']} and unique={last['unique']}")
+        self._write("append", rows, last.get("parts", []), tag)
+        if len(last.get("parts", [])) >= MAX_PARTS:
+            self._compact(tag)
 
     def upsert(self, rows: DataFrame, tag: str | int | None = None) -> None:
         """Insert or replace ``rows``, which have distinct keys. Only they are written, not the whole table."""
-        if not self.key:
-            raise ValueError(f"{self.path} was opened without a key")
+        if not self.unique:
+            raise ValueError(f"{self.path} was opened without a unique key")
         self.append(rows, tag)
-        if len(self.folders) > MAX_UPSERT_PARTS:
-            self.replace(self.read(), tag)
 
     def export(self, write: Callable[[str], None]) -> str:
         """Let ``write`` fill a new folder in a format of its own, commit that folder and return it."""
-        self._commit(write, [], None, None)
+        self._commit(write, [], action="replace", schema=None, tag=None)
         return self.folders[0]
 
-    def _commit(
-        self, write: Callable[[str], None], kept: Sequence[str], schema: StructType | None, tag: str | int | None
-    ) -> None:
+    def _compact(self, tag: str | int | None) -> None:
+        """Merge the newest parts. An older part is left alone until those after it have grown to its size."""
+        commit, sizes = self._commit_at(), [files.total_bytes(self.spark, folder) for folder in self.folders]
+        first = next((n for n, size in enumerate(sizes[:-2]) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+        merged = self._combine(commit, [self._read_part(commit, part) for part in commit["parts"][first:]])
+        self._write("compact", merged if self.key else merged.hint("rebalance"), commit["parts"][:first], tag)
+
+    def _write(self, action: str, rows: DataFrame, kept: Sequence[str], tag: str | int | None) -> None:
+        writer, n_buckets = rows.write, 1
+        if self.key:
+            n_buckets = min(2 ** (rows.count() // BUCKET_ROWS).bit_length(), MAX_BUCKETS)
+        if n_buckets > 1:
+            bucketed = rows.withColumn("_bucket", _bucket(self.key, n_buckets))
+            writer = bucketed.hint("rebalance", "_bucket").write.partitionBy("_bucket")
+        self._commit(writer.parquet, kept, n_buckets, action=action, schema=rows.schema.jsonValue(), tag=tag)
+
+    def _commit(self, write: Callable[[str], None], kept: Sequence[str], n_buckets: int = 1, **details: object) -> None:
         version = self.version + 1
         part = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
         write(f"{self.path}/{part}")
-        commit = {"parts": [*kept, part], "key": self.key, "tag": tag, "schema": schema and schema.jsonValue()}
+        parts, counts = [*kept, part], {**(self._commit_at()["buckets"] if kept else {}), part: n_buckets}
+        buckets = {name: counts[name] for name in parts if counts.get(name, 1) > 1}
+        commit = {"parts": parts, "buckets": buckets, "key": self.key, "unique": self.unique, **details}
         files.create_text(self.spark, self._commit_path(version), json.dumps(commit))
 
     def _commit_at(self, version: int | None = None) -> dict:
         version = version or self.version
         return json.loads(files.read_text(self.spark, self._commit_path(version))) if version else {}
 
-    def _read_parts(self, commit: dict, parts: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
-        return reader.parquet(*[f"{self.path}/{part}" for part in parts])
+    def _finished_commit(self, version: int | None) -> dict:
+        commit = self._commit_at(version)
+        if not commit:
+            raise FileNotFoundError(f"{self.path} holds no finished table")
+        return commit
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:06d}.json"
 
+    def _read_part(self, commit: dict, part: str, buckets: Sequence[int] | None = None) -> DataFrame:
+        """One part, or what it holds of the given ``buckets`` out of ``MAX_BUCKETS``."""
+        rows = self.spark.read.schema(StructType.fromJson(commit["schema"])).parquet(f"{self.path}/{part}")
+        if buckets is not None and part in commit["buckets"]:
+            rows = rows.where(F.col("_bucket").isin({bucket % commit["buckets"][part] for bucket in buckets}))
+        return rows.drop("_bucket")
+
+    @staticmethod
+    def _combine(commit: dict, parts: Sequence[DataFrame]) -> DataFrame:
+        """The rows of ``parts``, oldest first, without those that a later part replaces."""
+        base, *later = parts
+        if commit["unique"] and later:
+            changed = tagged_union("_part", dict(enumerate(later)))
+            newest = top_per_group(changed, [commit["key"]], [F.desc("_part")], 1, "_age").drop("_part", "_age")
+            parts = [newest, base.join(changed, commit["key"], "left_anti")]
+        return reduce(DataFrame.unionByName, parts).select(StructType.fromJson(commit["schema"]).names)
+
+
+def _bucket(key: str, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_buckets))
+
 
 class Workspace:
     """The output folder of a job: named tables, exported files and reports.
@@ -134,9 +189,9 @@ class Workspace:
         """A new workspace in the session's shared folder."""
         return cls(spark, new_folder(spark, label))
 
-    def table(self, name: str, key: str | None = None) -> Table:
+    def table(self, name: str, key: str | None = None, unique: bool = True) -> Table:
         """The table of that name, whether or not it exists yet."""
-        return Table(self.spark, f"{self.root}/{name}", key)
+        return Table(self.spark, f"{self.root}/{name}", key, unique)
 
     def read(self, name: str) -> DataFrame:
         """Read a table of this workspace."""
