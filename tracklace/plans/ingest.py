@@ -1,9 +1,19 @@
 """Load delivered JSON files into typed tables, and set aside what cannot be read."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tracklace.concurrency import side_by_side
+from tracklace.operators.joins import lookup_side
+from tracklace.operators.ranking import top_per_group
+from tracklace.plans.profiling import check_corpus, corpus_totals
 from tracklace.scratch import cached
-from tracklace.sources import json_files
+from tracklace.sources import checksums, json_files
+from tracklace.sources.schemas import PLAYLIST
 from tracklace.sources.store import Workspace
 
+VERDICT_OK, VERDICT_FAILED = "OK", "FAILED"
+
 
 def load_corpus(folder: str, workspace: Workspace, max_files: int | None = None) -> None:
     """Load JSON-lines slices into the tables ``playlists`` and ``rejected_lines``. A rerun leaves the same tables."""
@@ -17,3 +27,53 @@ def load_challenge(folder: str, workspace: Workspace) -> None:
     with cached(json_files.read_challenge_documents(workspace.spark, folder)) as documents:
         workspace.save("challenge_playlists", json_files.unpack_challenge(documents))
         workspace.save("unreadable_files", documents.where("document IS NULL").select("file_name"))
+
+
+def verify_delivery(folder: str, manifest: DataFrame, workspace: Workspace) -> DataFrame:
+    """Check every file of a folder against a manifest; write and return ``file_checks``.
+
+    All files that are not ``ok`` also go to ``damaged_files``. The report ``verification`` counts them and the ignored
+    manifest rows. Its verdict is ``FAILED`` if any file is missing or altered.
+    """
+    checks = workspace.save("file_checks", checksums.check_files(workspace.spark, folder, manifest))
+    workspace.save("damaged_files", checks.where(F.col("status") != checksums.OK))
+    counts = dict(sorted(checks.groupBy("status").count().collect()))
+    verdict = VERDICT_FAILED if counts.keys() & {checksums.MISSING, checksums.ALTERED} else VERDICT_OK
+    n_ignored = manifest.where(~checksums.has_checksum()).count()
+    workspace.report("verification", {"verdict": verdict, "files": counts, "ignored_manifest_rows": n_ignored})
+    return checks
+
+
+def take_in_delivery(folder: str, manifest: DataFrame, workspace: Workspace) -> DataFrame:
+    """Go from a folder of slices and its manifest to a checked ``corpus``, and return that table.
+
+    Only ``.json`` files with the right checksum are read; all others, and missing ones, go to ``rejected_files`` with
+    a ``reason``. Bad lines go to ``rejected_lines``. Of the versions of a pid the newest wins, then that in the last
+    file, then the last line; ``origins`` has its ``file_name`` and ``n_versions``. ``problems`` and ``totals``
+    describe the corpus. A rerun leaves the same tables.
+    """
+    checks = verify_delivery(folder, manifest, workspace)
+    is_damaged, is_other = F.col("status") != checksums.OK, ~F.col("file_name").endswith(".json")
+    judged = checks.select("file_name", F.when(is_damaged, F.col("status")).when(is_other, "not_json").alias("reason"))
+    workspace.save("rejected_files", judged.dropna())
+
+    # Ids rise within a split, so together with its start they give the order of the lines in a file.
+    place = F.struct("split_start", F.monotonically_increasing_id()).alias("place")
+    lines = json_files.read_slice_lines(workspace.spark, folder).select("file_name", "line", place)
+    accepted = lines.join(lookup_side(judged.dropna(), judged.count()), "file_name", "left_anti")
+    with cached(json_files.parse_slice_lines(accepted, "place")) as parsed:
+        workspace.save("rejected_lines", json_files.rejected_lines(parsed.drop("place")))
+        versions = parsed.where(F.col("status") == json_files.LOADED).select("file_name", "place", "playlist.*")
+        order = [F.desc_nulls_last(name) for name in ("modified_at", "file_name", "place")]
+        winners = top_per_group(versions, ["pid"], order, 1, "age")
+        counts = versions.groupBy("pid").agg(F.count("*").alias("n_versions"))
+        origins = winners.select("pid", "file_name").join(counts, "pid")
+        workspace.save_all(corpus=winners.select(PLAYLIST.names), origins=origins)
+
+    corpus = workspace.read("corpus")
+    side_by_side(
+        workspace.spark,
+        lambda: check_corpus(corpus, workspace),
+        lambda: workspace.save("totals", corpus_totals(corpus)),
+    )
+    return corpus

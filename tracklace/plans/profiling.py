@@ -16,6 +16,7 @@ from tracklace.scratch import materialise
 from tracklace.sources.store import Workspace
 
 CHARTED_KINDS = ("track", "artist")
+CONTROL_SUMS = [f"{kind}_entries" for kind in CHARTED_KINDS]
 
 
 def profile_corpus(corpus: DataFrame, workspace: Workspace) -> DataFrame:
@@ -36,7 +37,12 @@ def profile_corpus(corpus: DataFrame, workspace: Workspace) -> DataFrame:
         n_rows, n_entries = workspace.read(f"{kind}_chart").agg(F.count("*"), total("n_entries")).first()
         if (n_rows, n_entries) != (expected[f"n_{kind}s"], expected[f"{kind}_entries"]):
             raise ValueError(f"{kind}_chart has {n_rows} rows and {n_entries} entries, but the totals are {expected}")
-    return workspace.save("totals", totals.drop(*[f"{kind}_entries" for kind in CHARTED_KINDS]))
+    return workspace.save("totals", totals.drop(*CONTROL_SUMS))
+
+
+def corpus_totals(corpus: DataFrame) -> DataFrame:
+    """The totals of ``profile_corpus`` without its charts."""
+    return _totals(corpus, materialise(counts_by_kind(corpus))).drop(*CONTROL_SUMS)
 
 
 def check_corpus(corpus: DataFrame, workspace: Workspace) -> DataFrame:

@@ -1,27 +1,43 @@
 """Check a delivery of files against the checksums that came with it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklace.sources.files import source_file_name
-from tracklace.sources.json_files import JSON_FILES
+from tracklace.sources.deliveries import read_whole_files
+
+OK, MISSING, UNLISTED, ALTERED = "ok", "missing", "unlisted", "altered"
 
 # A line as the ``md5sum`` tool writes it: the digest, a space, a mode mark, and a path that ends in the file's name.
-MANIFEST_LINE = r"^(\p{XDigit}{32}) [ *](?:.*/)?(.+\.json)$"
+MANIFEST_LINE = r"^(\S+) [ *](?:.*/)?(.+)$"
+
+
+def read_md5sums(spark: SparkSession, path: str) -> DataFrame:
+    """A file that ``md5sum`` wrote as a manifest: one row of ``file_name`` and ``md5`` for each non-blank line."""
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    md5, file_name = (F.regexp_extract("value", MANIFEST_LINE, group) for group in (1, 2))
+    return lines.select(file_name.alias("file_name"), md5.alias("md5"))
+
+
+def has_checksum() -> Column:
+    """Whether the ``md5`` of a manifest row is 32 hexadecimal digits. Other rows are ignored."""
+    return F.coalesce(F.col("md5").rlike(r"\A\p{XDigit}{32}\z"), F.lit(False))
+
 
+def check_files(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
+    """The ``status`` of each ``file_name`` in the folder or the manifest, with its size and both checksums.
 
-def damaged_files(spark: SparkSession, folder: str, manifest: str) -> DataFrame:
-    """The ``file_name`` of each ``.json`` file with a ``problem``: ``missing``, ``unlisted`` or ``altered``."""
-    line = F.col("value")
-    listed = spark.read.text(manifest).where(line.rlike(MANIFEST_LINE)).select(
-        F.regexp_extract(line, MANIFEST_LINE, 2).alias("file_name"),
-        F.lower(F.regexp_extract(line, MANIFEST_LINE, 1)).alias("expected"),
+    A file that is listed with several checksums is ``altered`` if any of them differs from its own.
+    """
+    checksums = F.array_join(F.sort_array(F.collect_set(F.lower("md5"))), ",")
+    listed = manifest.where(has_checksum()).groupBy("file_name").agg(checksums.alias("expected_md5"))
+    found = read_whole_files(spark, folder).select(
+        "file_name", F.length("content").cast("long").alias("n_bytes"), F.md5("content").alias("actual_md5")
     )
-    contents = spark.read.format("binaryFile").option("pathGlobFilter", JSON_FILES).load(folder)
-    found = contents.select(source_file_name().alias("file_name"), F.md5("content").alias("actual"))
-    problem = (
-        F.when(F.col("actual").isNull(), "missing")
-        .when(F.col("expected").isNull(), "unlisted")
-        .when(F.col("actual") != F.col("expected"), "altered")
+    status = (
+        F.when(F.col("actual_md5").isNull(), MISSING)
+        .when(F.col("expected_md5").isNull(), UNLISTED)
+        .when(F.col("actual_md5") != F.col("expected_md5"), ALTERED)
+        .otherwise(OK)
     )
-    return listed.join(found, "file_name", "full").select("file_name", problem.alias("problem")).dropna()
+    compared = listed.join(found, "file_name", "full")
+    return compared.select("file_name", status.alias("status"), "n_bytes", "expected_md5", "actual_md5")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tracklace.operators.ranking import top_per_group
 from tracklace.sources import files, json_files, schemas
+from tracklace.sources.checksums import read_md5sums
 from tracklace.sources.store import Table, Workspace
 
 
@@ -20,6 +21,12 @@ def open_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return table.read() if table.version else spark.read.schema(schema).parquet(path)
 
 
+def open_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """The checksums of a delivery, from a ``.parquet`` table or from a text file as ``md5sum`` writes it."""
+    is_table = path.rstrip("/").endswith(".parquet")
+    return open_table(spark, path, schemas.MANIFEST_ROW) if is_table else read_md5sums(spark, path)
+
+
 def open_corpus(path: str, workspace: Workspace, stage: str = "input_corpus") -> DataFrame:
     """Playlists from a table or from JSON-lines slices. Of delivered playlists with one pid, the newest counts."""
     if _is_json(workspace.spark, path):

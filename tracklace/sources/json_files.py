@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from tracklace.sources import files, schemas
+from tracklace.sources import deliveries, files, schemas
 
 JSON_FILES = "*.json"
 LOADED, NO_PID, MALFORMED = "loaded", "no_pid", "malformed"
@@ -15,25 +15,34 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 def parse_json(texts: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
     """Add the struct column ``name``: null unless ``text`` is exactly one JSON object that fits ``schema``.
 
-    Spark's parser stops after the first value and keeps what it can of a damaged one. Inside an envelope, trailing
-    text becomes an error too, and any error is flagged.
+    Spark's parser stops after the first value and keeps what it can of a damaged one. So the text is parsed as the
+    middle of an array, between two seals that hold its hash. Nothing but a single complete value leaves both in place,
+    and no text can supply a seal of its own.
     """
-    envelope = StructType().add("values", ArrayType(schema)).add("closed", BooleanType()).add("error", StringType())
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    sealed = StructType([*schema.fields, StructField("_seal", StringType())])
+    envelope = StructType().add("values", ArrayType(sealed)).add("error", StringType())
+    seal = F.xxhash64(text).cast("string")
+    mark = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"values":['), F.concat_ws(",", mark, text, mark), F.lit("]}"))
     # A generator keeps later filters from being pushed below it, where they would parse the text again.
     parsed = texts.select("*", F.explode(F.array(F.from_json(wrapped, envelope, STRICT_JSON))).alias(name))
-    result = F.col(name)
-    is_sound = result["error"].isNull() & result["closed"] & (F.size(result["values"]) == 1)
-    return parsed.withColumn(name, F.when(is_sound, F.get(result["values"], 0)))
+    values = F.col(name)["values"]
+    is_sealed = (F.size(values) == 3) & (F.get(values, 0)["_seal"] == seal) & (F.get(values, 2)["_seal"] == seal)
+    is_sound = F.col(name)["error"].isNull() & is_sealed
+    return parsed.withColumn(name, F.when(is_sound, F.get(values, 1).dropFields("_seal")))
 
 
-def parse_slice_lines(lines: DataFrame) -> DataFrame:
-    """Give each non-blank ``line`` a ``status`` and, if that is ``loaded``, its typed ``playlist``."""
+def parse_slice_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """Give each non-blank ``line`` a ``status`` and, if that is ``loaded``, its typed ``playlist``.
+
+    ``file_name`` and the ``keep`` columns are passed on.
+    """
     parsed = parse_json(lines.where(F.col("line").rlike(r"\S")), "line", schemas.PLAYLIST, "playlist")
     has_pid = F.col("playlist.pid").isNotNull()
     status = F.when(has_pid, LOADED).when(F.col("playlist").isNull(), MALFORMED).otherwise(NO_PID)
     return parsed.select(
         "file_name",
+        *keep,
         status.alias("status"),
         F.when(has_pid, F.col("playlist")).alias("playlist"),
         F.when(~has_pid, F.col("line")).alias("bad_line"),
@@ -52,18 +61,32 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def read_slices(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """``parse_slice_lines`` of the ``.json`` files at ``path``, or of the first ``max_files`` in name order."""
-    return parse_slice_lines(_with_file_name(_read_text(spark, path, max_files, whole=False), "line"))
+    if not files.count_matches(spark, path if path.endswith(".json") else f"{path}/{JSON_FILES}"):
+        raise FileNotFoundError(f"{path} holds no .json file")
+    if max_files is not None and max_files < 1:
+        raise ValueError(f"max_files must be at least 1, not {max_files}")
+    return parse_slice_lines(read_slice_lines(spark, path, max_files))
+
+
+def read_slice_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The ``file_name`` and each ``line`` of the ``.json`` files at ``path``, if there are any."""
+    lines = deliveries.read_delivery(spark, path, JSON_FILES, spark.read.text, max_files)
+    return lines.withColumnRenamed("value", "line")
+
 
+def stream_slices(spark: SparkSession, folder: str, copies: str, files_per_batch: int) -> DataFrame:
+    """``parse_slice_lines`` of the ``.json`` files that land in ``folder``, as a stream.
 
-def stream_slices(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """``parse_slice_lines`` of the ``.json`` files that land in ``folder``, as a stream."""
-    reader = files.stream_reader(spark, files_per_batch).option("pathGlobFilter", JSON_FILES)
-    return parse_slice_lines(_with_file_name(reader.text(folder), "line"))
+    Those with hidden names join it once ``deliveries.copy_visibly`` has brought them to the folder ``copies``.
+    """
+    originals = files.stream_reader(spark, files_per_batch).option("pathGlobFilter", JSON_FILES).text(folder)
+    lines = deliveries.with_file_names(originals, files.stream_reader(spark, files_per_batch).text(copies))
+    return parse_slice_lines(lines.withColumnRenamed("value", "line"))
 
 
 def read_challenge_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and typed ``document`` of each ``.json`` file at ``path``; null for an unreadable file."""
-    bodies = _with_file_name(_read_text(spark, path, None, whole=True), "body")
+    """The ``file_name`` and typed ``document`` of each file at ``path``, whatever its name; null if unreadable."""
+    bodies = deliveries.read_whole_files(spark, path).select("file_name", F.col("content").cast("string").alias("body"))
     return parse_json(bodies, "body", schemas.CHALLENGE_DOCUMENT, "document").drop("body")
 
 
@@ -71,17 +94,3 @@ def unpack_challenge(documents: DataFrame) -> DataFrame:
     """One row for each playlist of ``read_challenge_documents``: ``file_name``, ``item_no`` from 0, and its fields."""
     items = documents.select("file_name", F.posexplode("document.playlists").alias("item_no", "playlist"))
     return items.select("file_name", F.col("item_no").cast("long"), "playlist.*")
-
-
-def _read_text(spark: SparkSession, path: str, max_files: int | None, whole: bool) -> DataFrame:
-    pattern = path if path.endswith(".json") else f"{path.rstrip('/')}/{JSON_FILES}"
-    if not files.count_matches(spark, pattern):
-        raise FileNotFoundError(f"{path} holds no .json file")
-    if max_files is not None and max_files < 1:
-        raise ValueError(f"max_files must be at least 1, not {max_files}")
-    paths = [path] if max_files is None else files.first_matches(spark, pattern, max_files)
-    return spark.read.text(paths, wholetext=whole, pathGlobFilter=JSON_FILES)
-
-
-def _with_file_name(texts: DataFrame, name: str) -> DataFrame:
-    return texts.select(files.source_file_name().alias("file_name"), F.col("value").alias(name))

@@ -32,8 +32,14 @@ PLAYLIST_UPDATE = StructType(_struct(update_id=INTEGER, arrived_at=TimestampNTZT
 
 NEIGHBOUR_LIST = _struct(pid=INTEGER, recpl=ArrayType(INTEGER))
 
+FINISHED_LIST = _struct(pid=INTEGER, tracks=ArrayType(TEXT), votes=ArrayType(INTEGER))
+
+WITHHELD_TRACK = _struct(pid=INTEGER, track_uri=TEXT)
+
 FILE_LINE = _struct(file_name=TEXT, line_no=INTEGER, line=TEXT)
 
 FILE_BODY = _struct(file_name=TEXT, body=TEXT)
 
+MANIFEST_ROW = _struct(file_name=TEXT, md5=TEXT)
+
 STOP_WORD = _struct(word=TEXT)

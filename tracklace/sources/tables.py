@@ -14,6 +14,7 @@ TABLE_SCHEMAS = {
     "playlist_updates": schemas.PLAYLIST_UPDATE,
     "neighbour_lists": schemas.NEIGHBOUR_LIST,
     "slice_lines": schemas.FILE_LINE,
+    "slice_manifest": schemas.MANIFEST_ROW,
     "challenge_files": schemas.FILE_BODY,
     "draft_lines": schemas.FILE_LINE,
     "stop_words": schemas.STOP_WORD,

@@ -5,27 +5,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tracklace.functions.lists import list_length
-from tracklace.sources import json_files
+from tracklace.sources import deliveries, json_files
+from tracklace.sources.schemas import FILE_LINE
 from tracklace.sources.store import Workspace
 from tracklace.streaming.batches import for_each_batch, lacks
 
 
 def ingest_slices(folder: str, workspace: Workspace, files_per_batch: int) -> DataStreamWriter:
-    """Append each file's good lines to ``playlists``, the rest to ``rejected_lines``, and a row to ``load_report``."""
+    """Append each file's good lines to ``playlists``, the rest to ``rejected_lines``, and a row to ``load_report``.
+
+    The tables exist from the start. Files with hidden names are looked for at the start and after every batch.
+    """
+    spark, copies = workspace.spark, f"{workspace.root}/hidden_slices"
     outputs = {
-        "playlists": json_files.loaded_playlists,
-        "rejected_lines": json_files.rejected_lines,
-        "load_report": load_report,
+        workspace.table("playlists"): json_files.loaded_playlists,
+        workspace.table("rejected_lines"): json_files.rejected_lines,
+        workspace.table("load_report"): load_report,
     }
 
+    def fetch_hidden_files() -> None:
+        deliveries.copy_visibly(spark, deliveries.hidden_files(spark, folder, json_files.JSON_FILES), copies)
+
     def handle(parsed: DataFrame, batch_no: int) -> None:
-        for name, rows_of in outputs.items():
-            table = workspace.table(name)
+        for table, rows_of in outputs.items():
             if lacks(table, batch_no):
                 table.append(rows_of(parsed), batch_no)
+        fetch_hidden_files()
 
-    stream = json_files.stream_slices(workspace.spark, folder, files_per_batch)
-    return for_each_batch(stream, workspace, "slices", handle)
+    for table, rows_of in outputs.items():
+        if not table.version:
+            table.replace(rows_of(json_files.parse_slice_lines(spark.createDataFrame([], FILE_LINE).limit(0))))
+    fetch_hidden_files()
+    return for_each_batch(json_files.stream_slices(spark, folder, copies, files_per_batch), workspace, "slices", handle)
 
 
 def load_report(parsed: DataFrame) -> DataFrame:
