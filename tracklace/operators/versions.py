@@ -27,24 +27,26 @@ def winning_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
     return newest_versions(updates).join(current, "pid", "left").where(is_newer).drop("stored_version")
 
 
+def with_outcomes(merged: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to the versions after a merge their ``outcome``: ``kept``, ``updated``, or ``inserted`` into ``stored``."""
+    outcome = F.when(F.col("update_id").isNull(), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
+    compared = merged.join(stored.select("pid", F.lit(True).alias("was_stored")), "pid", "left")
+    return compared.select(*merged.columns, outcome.alias("outcome"))
+
+
 def only_tracks(versions: DataFrame) -> DataFrame:
     """Playlists or updates with nothing but what it takes to choose a version and to count its tracks."""
     entries = F.arrays_zip(F.col("tracks.track_uri").alias("track_uri")).alias("tracks")
     return versions.select("pid", *[name for name in VERSION if name in versions.columns], entries)
 
 
-def adjusted_track_counts(counts: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
-    """New ``tf`` and ``df`` for just those tracks whose counts change when playlists are ``removed`` and ``added``.
-
-    A track that is no longer in any playlist is returned with counts of 0.
-    """
+def track_count_changes(removed: DataFrame, added: DataFrame) -> DataFrame:
+    """By how much ``tf`` and ``df`` change, for each ``term`` where they do, when playlists are exchanged."""
     uris = track_uris().alias("uris")
     signed = tagged_union("sign", {-1: removed.select(uris), 1: added.select(uris)})
-    changes = (
+    return (
         term_counts(signed, F.col("uris"), "sign")
         .groupBy("term")
-        .agg(*[F.sum(F.col("sign") * F.col(name)).alias(f"{name}_change") for name in ("tf", "df")])
-        .where((F.col("tf_change") != 0) | (F.col("df_change") != 0))
+        .agg(*[F.sum(F.col("sign") * F.col(name)).alias(name) for name in ("tf", "df")])
+        .where((F.col("tf") != 0) | (F.col("df") != 0))
     )
-    adjusted = [(F.coalesce(name, F.lit(0)) + F.col(f"{name}_change")).alias(name) for name in ("tf", "df")]
-    return changes.join(counts, "term", "left").select("term", *adjusted)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tracklace.functions.tracks import track_uris
 from tracklace.operators.entries import term_counts
-from tracklace.operators.versions import adjusted_track_counts, winning_updates
+from tracklace.operators.versions import track_count_changes, winning_updates
 from tracklace.operators.vocabulary import Vocabulary
 from tracklace.plans.encoding import save_vocabulary
 from tracklace.scratch import materialise
 from tracklace.settings import DEFAULTS, Settings
-from tracklace.sources.store import Workspace
+from tracklace.sources.store import Table, Workspace
 
 
 def store_corpus(playlists: DataFrame, workspace: Workspace) -> None:
@@ -25,7 +25,7 @@ def merge_updates(updates: DataFrame, workspace: Workspace) -> DataFrame:
     Only the winning rows are written, in a single commit. Updates that were merged before change nothing.
     """
     corpus = workspace.table("corpus", key="pid")
-    stored = corpus.read()
+    stored = corpus.look_up(updates)
     winners = materialise(winning_updates(updates, stored).select(stored.columns))
     if not winners.isEmpty():
         corpus.upsert(winners)
@@ -43,7 +43,18 @@ def refresh_vocabulary(workspace: Workspace, settings: Settings = DEFAULTS) -> V
     if counted_version is None:
         counts.replace(term_counts(corpus.read(version), track_uris()), tag=version)
     elif counted_version != version:
-        removed, added = corpus.changes(counted_version, version)
-        counts.upsert(adjusted_track_counts(counts.read(), removed, added), tag=version)
+        adjust_track_counts(counts, *corpus.changes(counted_version, version), tag=version)
     vocabulary = Vocabulary.from_counts(counts.read(), min_df=settings.min_df, max_size=settings.vocabulary_size)
     return save_vocabulary(vocabulary, workspace, "track_vocabulary")
+
+
+def adjust_track_counts(counts: Table, removed: DataFrame, added: DataFrame, tag: int) -> None:
+    """Take the ``removed`` playlists out of a table of track counts and put the ``added`` ones in.
+
+    Only the counts that change are read and written. A track that is no longer in any playlist keeps counts of 0.
+    """
+    changes = materialise(track_count_changes(removed, added))
+    if counts.version:
+        both = changes.unionByName(counts.look_up(changes))
+        changes = materialise(both.groupBy("term").agg(F.sum("tf").alias("tf"), F.sum("df").alias("df")))
+    counts.upsert(changes, tag)

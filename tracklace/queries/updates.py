@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklace.functions.tracks import joined_track_uris
-from tracklace.operators.versions import only_tracks
+from tracklace.operators.versions import only_tracks, with_outcomes
 from tracklace.operators.vocabulary import vocabulary_changes
 from tracklace.plans.maintenance import merge_updates, refresh_vocabulary, store_corpus
 from tracklace.sources.store import Workspace
@@ -15,11 +15,9 @@ def corpus_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every playlist after the merge, and whether it was inserted, updated or kept."""
     tables, workspace = Tables(spark, data_dir), Workspace.temporary(spark, "corpus")
     store_corpus(tables.corpus, workspace)
-    merged = merge_updates(tables.updates, workspace)
-    outcome = F.when(F.col("update_id").isNull(), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
-    return merged.join(tables.corpus.select("pid", F.lit(True).alias("was_stored")), "pid", "left").select(
+    return with_outcomes(merge_updates(tables.updates, workspace), tables.corpus).select(
         "pid",
-        outcome.alias("outcome"),
+        "outcome",
         "update_id",
         "name",
         "modified_at",

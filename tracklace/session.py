@@ -10,8 +10,12 @@ LOCAL_JAVA_OPTIONS = (
 
 
 def create_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Whatever is not given here is left to ``spark-submit`` and the cluster's defaults."""
-    builder = SparkSession.builder.appName("tracklace").config(map=dict(options or {}))
+    """Start or join a session. Whatever is not given here is left to ``spark-submit`` and the cluster's defaults.
+
+    Checkpoints are cleaned up once nothing refers to them; otherwise a stream would leave some for every batch.
+    """
+    defaults = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    builder = SparkSession.builder.appName("tracklace").config(map={**defaults, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -25,7 +29,6 @@ def local_session(cores: int, memory: str = "6g", options: Mapping[str, str] | N
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

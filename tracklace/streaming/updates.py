@@ -1,4 +1,8 @@
-"""Follow a feed of playlist updates that may come late, out of order, and more than once."""
+"""Follow a feed of playlist updates that may come late, out of order, and more than once.
+
+What a job has to remember is kept in keyed tables, not in the stream's state, and a batch reads only the buckets of
+its own keys. No update is ever dropped for coming late.
+"""
 
 from datetime import timedelta
 
@@ -7,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tracklace.functions.lists import distinct_values
-from tracklace.functions.tracks import artist_uris, track_uris
-from tracklace.operators.entries import term_counts
+from tracklace.functions.tracks import artist_uris
 from tracklace.operators.ranking import top_per_group
 from tracklace.operators.reshaping import unnest
-from tracklace.operators.versions import adjusted_track_counts, newest_versions, only_tracks, winning_updates
+from tracklace.operators.versions import newest_versions, only_tracks, winning_updates
+from tracklace.plans.maintenance import adjust_track_counts
 from tracklace.scratch import materialise
-from tracklace.sources.store import Workspace
+from tracklace.sources.store import Table, Workspace
 from tracklace.streaming.batches import for_each_batch, lacks
 
 SECONDS_PER_DAY = 86_400
@@ -23,28 +27,22 @@ EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 def keep_current_versions(updates: DataFrame, workspace: Workspace) -> DataStreamWriter:
     """Keep ``current_playlists``: the newest update of each pid, with ``n_versions``, its number of distinct updates.
 
-    No update is ever too late, so every ``update_id`` has to be remembered. The ids are kept in the table
-    ``seen_updates``, not in the stream's state, and a batch reads only those in the range of its own. They are
-    committed last, so that a batch which is handed over again still finds its ids new.
+    The ids in ``seen_updates`` are committed last, so that a batch which is handed over again still finds its ids new.
     """
-    current, seen = workspace.table("current_playlists", key="pid"), workspace.table("seen_updates")
+    current, seen = workspace.table("current_playlists", key="pid"), workspace.table("seen_updates", key="update_id")
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         if not lacks(seen, batch_no):
             return
-        fresh = batch.select("update_id", "pid").distinct()
-        if seen.version:
-            nearby = F.col("update_id").between(*batch.agg(F.min("update_id"), F.max("update_id")).first())
-            fresh = fresh.join(seen.read().where(nearby), "update_id", "left_anti")
-        fresh = materialise(fresh)
+        fresh = _unseen(batch, seen)
         if lacks(current, batch_no):
-            versions, counted = batch, fresh.select("pid", F.lit(1).alias("n_versions"))
+            versions, counted = fresh, fresh.select("pid", F.lit(1).alias("n_versions"))
             if current.version:
-                stored = current.read().join(batch.select("pid").distinct(), "pid", "left_semi")
+                stored = current.look_up(fresh)
                 versions = versions.unionByName(stored.drop("n_versions"))
                 counted = counted.union(stored.select("pid", "n_versions"))
             counts = counted.groupBy("pid").agg(F.sum("n_versions").alias("n_versions"))
-            current.upsert(newest_versions(versions).join(counts, "pid"), batch_no)
+            current.upsert(materialise(newest_versions(versions).join(counts, "pid")), batch_no)
         seen.append(fresh.select("update_id"), batch_no)
 
     return for_each_batch(updates, workspace, "current_versions", handle)
@@ -62,11 +60,10 @@ def keep_track_counts(updates: DataFrame, workspace: Workspace) -> DataStreamWri
     def handle(batch: DataFrame, batch_no: int) -> None:
         if not lacks(playlists, batch_no):
             return
-        stored = playlists.read() if playlists.version else batch.limit(0)
+        stored = materialise(playlists.look_up(batch)) if playlists.version else batch.limit(0)
         winners = materialise(winning_updates(batch, stored))
         if lacks(counts, batch_no):
-            so_far = counts.read() if counts.version else term_counts(stored, track_uris())
-            counts.upsert(adjusted_track_counts(so_far, stored.join(winners, "pid", "left_semi"), winners), batch_no)
+            adjust_track_counts(counts, stored.join(winners, "pid", "left_semi"), winners, batch_no)
         playlists.upsert(winners, batch_no)
 
     return for_each_batch(only_tracks(updates), workspace, "track_counts", handle)
@@ -79,40 +76,34 @@ def live_track_counts(workspace: Workspace) -> DataFrame:
 
 
 def count_daily_artists(
-    updates: DataFrame,
-    workspace: Workspace,
-    max_delay: timedelta = timedelta(hours=48),
-    redelivery_window: timedelta | None = None,
+    updates: DataFrame, workspace: Workspace, max_delay: timedelta = timedelta(hours=48)
 ) -> DataStreamWriter:
     """Count the updates of each day that hold each artist; read the result with ``daily_artist_chart``.
 
     Each batch appends its own counts to ``daily_artist_counts``. Updates without ``modified_at``, or that arrive more
     than ``max_delay`` after it, go to ``set_aside_updates``. That test uses the row alone, never a watermark, so
-    batch boundaries do not matter.
-
-    Give a ``redelivery_window`` if the feed never hands over a row that much after a later arrival. Update ids are
-    then forgotten after that time, which bounds the state; without it, all are remembered.
+    every distinct update is counted or set aside in whatever order the files land. The ids in ``charted_updates``
+    are committed last.
     """
     seconds = (F.col("arrived_at") - F.expr(EPOCH)).cast("decimal(20,6)")
-    if redelivery_window is None:
-        distinct = updates.dropDuplicates(["update_id"])
-    else:
-        timed = updates.withColumn("arrival", F.timestamp_seconds(seconds))
-        timed = timed.withWatermark("arrival", f"{int(redelivery_window.total_seconds())} seconds")
-        distinct = timed.dropDuplicates(["update_id", "arrival"]).drop("arrival")
     is_late = seconds - int(max_delay.total_seconds()) > F.col("modified_at")
     reason = F.when(F.col("modified_at").isNull(), "undated").when(is_late, "late")
     day = F.date_from_unix_date(F.floor(F.col("modified_at") / SECONDS_PER_DAY).cast("int")).alias("edit_date")
     counts, set_aside = workspace.table("daily_artist_counts"), workspace.table("set_aside_updates")
+    seen = workspace.table("charted_updates", key="update_id")
 
     def handle(batch: DataFrame, batch_no: int) -> None:
+        if not lacks(seen, batch_no):
+            return
+        fresh = _unseen(batch, seen).withColumn("reason", reason)
         if lacks(counts, batch_no):
-            artists = unnest(batch.where("reason IS NULL"), distinct_values(artist_uris()), "artist_uri", day)
+            artists = unnest(fresh.where("reason IS NULL"), distinct_values(artist_uris()), "artist_uri", day)
             counts.append(artists.groupBy("edit_date", "artist_uri").agg(F.count("*").alias("n_updates")), batch_no)
         if lacks(set_aside, batch_no):
-            set_aside.append(batch.where("reason IS NOT NULL"), batch_no)
+            set_aside.append(fresh.where("reason IS NOT NULL"), batch_no)
+        seen.append(fresh.select("update_id"), batch_no)
 
-    return for_each_batch(distinct.withColumn("reason", reason), workspace, "daily_artists", handle)
+    return for_each_batch(updates, workspace, "daily_artists", handle)
 
 
 def daily_artist_chart(workspace: Workspace, length: int) -> DataFrame:
@@ -121,3 +112,9 @@ def daily_artist_chart(workspace: Workspace, length: int) -> DataFrame:
     counts = by_batch.groupBy("edit_date", "artist_uri").agg(F.sum("n_updates").alias("n_updates"))
     chart = top_per_group(counts, ["edit_date"], [F.desc("n_updates"), "artist_uri"], length, "artist_rank")
     return chart.select("edit_date", "artist_rank", "artist_uri", "n_updates")
+
+
+def _unseen(batch: DataFrame, seen: Table) -> DataFrame:
+    """One row for each update of a batch whose id is not in ``seen``."""
+    fresh = batch.dropDuplicates(["update_id"])
+    return materialise(fresh.join(seen.look_up(batch), "update_id", "left_anti") if seen.version else fresh)
