@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame, playlist
 from tracklace.functions import hashing, names, tallies, tracks
 from tracklace.functions.lists import comma_joined, distinct_values, list_length
-from tracklace.functions.vectors import sparse_vector
+from tracklace.functions.vectors import as_ml_vector, sparse_vector
 from tracklace.sources.tables import read_stop_words
 
 CLEAN_NAMES = {
@@ -115,4 +115,4 @@ def test_band_keys_agree_with_the_power_of_the_similarity(spark):
 
 def test_sparse_vectors_are_real_ml_vectors(spark):
     vector = sparse_vector(9, F.lit([0, 7]), F.lit([2, 1]))
-    assert spark.range(1).select(vector).first()[0] == SparseVector(9, {0: 2, 7: 1})
+    assert spark.range(1).select(as_ml_vector(vector)).first()[0] == SparseVector(9, {0: 2, 7: 1})

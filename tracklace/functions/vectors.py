@@ -1,4 +1,4 @@
-"""Build Spark ML vectors without leaving the JVM."""
+"""Sparse vectors: plain structs for tables and SQL, and Spark ML vectors for estimators."""
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
@@ -9,12 +9,14 @@ SPARSE = 0
 
 
 def sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An ML ``SparseVector`` from ascending indices and their values.
+    """A struct of ``size``, ascending ``indices`` and their ``values``."""
+    return F.struct(F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+
+
+def as_ml_vector(vector: Column) -> Column:
+    """A ``sparse_vector`` as an ML ``SparseVector``, for where an estimator needs one.
 
     Spark has no cast from a struct to a vector, but its JSON reader knows the type, which spares a Python UDF.
     """
-    fields = F.struct(
-        F.lit(SPARSE).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
-    )
     holder = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), holder)["vector"]
+    return F.from_json(F.to_json(F.struct(vector.withField("type", F.lit(SPARSE)).alias("vector"))), holder)["vector"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tracklace.functions.lists import distinct_values
 from tracklace.functions.names import name_key
 from tracklace.functions.tracks import artist_uris
-from tracklace.functions.vectors import sparse_vector
+from tracklace.functions.vectors import as_ml_vector, sparse_vector
 from tracklace.operators.entries import flatten
 from tracklace.operators.popularity import usual_values
 from tracklace.operators.ranking import top_per_group
@@ -17,15 +17,19 @@ from tracklace.scratch import materialise
 
 NO_THEME = 0
 
-# The centres are dense vectors over the artists, so this bounds the size of the model.
-MAX_ARTISTS = 65_536
+# The centres are dense vectors, so artists are folded into this many dimensions however many there are.
+DIMENSIONS = 65_536
 
 
 def artist_vectors(playlists: DataFrame, artists: Vocabulary) -> DataFrame:
-    """``pid`` and ``features``, with a 1 for each known artist, of the playlists that have one."""
-    indices = F.transform("terms", lambda tid: tid - 1)
-    features = sparse_vector(artists.size, indices, F.array_repeat(F.lit(1), F.col("size")))
-    return artists.term_sets(playlists, artist_uris()).select("pid", features.alias("features"))
+    """``pid`` and ``features``, with a 1 for each known artist, of the playlists that have one.
+
+    Every artist counts. Ids run by popularity and wrap around, so no two popular artists share a dimension.
+    """
+    places = F.array_distinct(F.transform("terms", lambda tid: (tid - 1) % DIMENSIONS))
+    folded = artists.term_sets(playlists, artist_uris()).withColumn("indices", F.sort_array(places))
+    vector = sparse_vector(min(artists.size, DIMENSIONS), F.col("indices"), F.array_repeat(F.lit(1), F.size("indices")))
+    return folded.select("pid", as_ml_vector(vector).alias("features"))
 
 
 def fit_themes(vectors: DataFrame, n_themes: int, n_iterations: int = 15, seed: int = 1) -> KMeansModel:

@@ -66,7 +66,7 @@ def comparable_sets(queries: DataFrame, corpus: DataFrame, terms: Column) -> tup
 
 
 def count_vectors(playlists: DataFrame, terms: Column, vocabulary: Vocabulary, min_terms: int = 0) -> DataFrame:
-    """``pid`` and ``features``, a sparse ML vector that holds the count of each known term at index ``tid - 1``.
+    """``pid`` and ``features``, a ``sparse_vector`` that holds the count of each known term at index ``tid - 1``.
 
     Playlists with fewer than ``min_terms`` distinct known terms drop out.
     """
@@ -82,7 +82,7 @@ def count_vectors(playlists: DataFrame, terms: Column, vocabulary: Vocabulary, m
 
 def vector_cells(vectors: DataFrame) -> DataFrame:
     """One row for each cell of ``count_vectors``: ``pid``, ``tid``, the count ``tf``, and the vector's ``n_terms``."""
-    fields = vectors.select("pid", F.unwrap_udt("features").alias("vector")).select("pid", "vector.*")
+    fields = vectors.select("pid", "features.*")
     return unnest(fields, "indices", "index", "pid", "values").select(
         "pid",
         (F.col("index").cast("long") + 1).alias("tid"),
@@ -93,7 +93,7 @@ def vector_cells(vectors: DataFrame) -> DataFrame:
 
 def vector_text(vectors: DataFrame) -> DataFrame:
     """``count_vectors`` for people: ``vector_size``, ``n_nonzero`` and ``cells`` such as ``0:1,17:2``."""
-    fields = vectors.select("pid", F.unwrap_udt("features").alias("vector")).select("pid", "vector.*")
+    fields = vectors.select("pid", "features.*")
     cells = F.zip_with("indices", "values", lambda index, value: F.concat_ws(":", index, value.cast("long")))
     return fields.select(
         "pid",

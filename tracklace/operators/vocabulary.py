@@ -5,13 +5,13 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tracklace.functions.lists import distinct_values
 from tracklace.operators import joins
 from tracklace.operators.entries import term_counts, term_lists
 from tracklace.operators.ranking import rank_rows
 from tracklace.operators.reshaping import unnest
-from tracklace.scratch import materialise
 
 
 @dataclass(frozen=True)
@@ -44,13 +44,13 @@ class Vocabulary:
         """Take up a vocabulary table that was saved earlier."""
         return cls(table, table.count())
 
-    def encode(self, rows: DataFrame, column: str = "term") -> DataFrame:
-        """Add the ``tid`` of the term in ``column``. Rows with an unknown term drop out."""
-        return self._join(rows if joins.fits_broadcast(self.size) else materialise(rows), column, on=column)
+    def encode(self, rows: DataFrame, column: str = "term", keep_unknown: bool = False) -> DataFrame:
+        """Add the ``tid`` of the term in ``column``. Rows with an unknown term drop out, or are kept with null."""
+        return self._join(rows, column, on=column, how="left" if keep_unknown else "inner")
 
     def decode(self, rows: DataFrame, column: str = "term") -> DataFrame:
         """Add, as ``column``, the term that each row's ``tid`` stands for."""
-        return self._join(rows if joins.fits_broadcast(self.size) else materialise(rows), column, on="tid")
+        return self._join(rows, column, on="tid")
 
     def occurrences(self, playlists: DataFrame, terms: Column, *keep: Column) -> DataFrame:
         """``pid``, ``keep``, ``pos``, ``term`` and ``tid`` of each known element of the list ``terms``."""
@@ -78,17 +78,22 @@ class Vocabulary:
             .select("pid", "terms", (F.col("n_terms") if count_unknown else F.size("terms")).alias("size"))
         )
 
-    def _join(self, rows: DataFrame, column: str, on: str) -> DataFrame:
+    def _join(self, rows: DataFrame, column: str, on: str, how: str = "inner") -> DataFrame:
         """Broadcast the popular head, which has a fixed size and holds every hot key, and shuffle only the tail.
 
-        If there is a tail, ``rows`` is read twice.
+        ``rows`` is read once. Those that the head has resolved pass the second join under a scattered key.
         """
         pairs = self.table.select(F.col("term").alias(column), "tid")
         if joins.fits_broadcast(self.size):
-            return rows.join(F.broadcast(pairs), on)
-        is_head = F.col("tid") <= joins.BROADCAST_ROWS // 2
-        head, tail = F.broadcast(pairs.where(is_head)), pairs.where(~is_head).hint("merge")
-        return rows.join(head, on).unionByName(rows.join(head, on, "left_anti").join(tail, on))
+            return rows.join(F.broadcast(pairs), on, how)
+        added, is_head = "tid" if on == column else column, F.col("tid") <= joins.BROADCAST_ROWS // 2
+        tail = pairs.where(~is_head).select(F.col(on).alias("_key"), F.col(added).alias("_found"))
+        plain_columns = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        scattered = F.xxhash64(*plain_columns).cast(pairs.schema[on].dataType)
+        key = F.when(F.col(added).isNull() & F.col(on).isNotNull(), F.col(on)).otherwise(scattered)
+        found = rows.join(F.broadcast(pairs.where(is_head)), on, "left").withColumn("_key", key)
+        found = found.join(tail.hint("merge"), "_key", "left").withColumn(added, F.coalesce(added, "_found"))
+        return (found if how == "left" else found.dropna(subset=added)).drop("_key", "_found")
 
 
 def vocabulary_changes(old: Vocabulary, new: Vocabulary) -> DataFrame:

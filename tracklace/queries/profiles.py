@@ -8,7 +8,7 @@ from tracklace.operators.audit import challenge_breakdown
 from tracklace.operators.distributions import approximate_quantiles, histograms, summarise
 from tracklace.operators.entries import uri_counts
 from tracklace.operators.popularity import estimate_distinct_items
-from tracklace.operators.reshaping import stack
+from tracklace.operators.reshaping import stack, with_all_labels
 from tracklace.operators.sampling import sample_playlists
 from tracklace.operators.vocabulary import Vocabulary
 from tracklace.plans.profiling import profile_corpus
@@ -57,7 +57,8 @@ def vector_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = corpus.select("pid", entry_count().alias("entries"))
     lengths = entries.join(vocabulary.term_sets(corpus, track_uris()), "pid", "left").fillna(0)
     measures = {"entries": F.col("entries"), "nonzeros": F.col("size").cast("long")}
-    return summarise(stack(lengths, "measure", measures), "measure")
+    summary = summarise(stack(lengths, "measure", measures), "measure")
+    return with_all_labels(summary, "measure", list(measures), ["n_playlists", "n_zero"])
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

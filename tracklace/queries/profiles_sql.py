@@ -32,7 +32,7 @@ kept AS (SELECT pid, track_uri FROM entries JOIN track_counts USING (track_uri)
 lengths AS (
     SELECT 'entries' AS measure, coalesce(len(tracks), 0) AS n FROM playlists
     UNION ALL SELECT 'nonzeros', count(DISTINCT track_uri) FROM playlists LEFT JOIN kept USING (pid) GROUP BY pid)
-SELECT measure, count(*) AS n_playlists, count(*) FILTER (n = 0) AS n_zero, avg(n) AS mean_value,
+SELECT measure, count(n) AS n_playlists, count(*) FILTER (n = 0) AS n_zero, avg(n) AS mean_value,
        stddev_samp(n) AS stddev_value, min(n) AS min_value, quantile_cont(n, 0.25) AS q1, quantile_cont(n, 0.5) AS q2,
        quantile_cont(n, 0.75) AS q3, max(n) AS max_value
-FROM lengths GROUP BY measure"""
+FROM (SELECT unnest(['entries', 'nonzeros']) AS measure) LEFT JOIN lengths USING (measure) GROUP BY measure"""
