@@ -11,6 +11,7 @@ from tracklace.functions.lists import distinct_values
 from tracklace.functions.names import name_key
 from tracklace.functions.ratios import total
 from tracklace.functions.tracks import artist_uris, has_track, track_uris
+from tracklace.operators.joins import lookup_join
 from tracklace.operators.popularity import name_counts
 from tracklace.operators.ranking import top_per_group
 from tracklace.operators.reshaping import unnest
@@ -73,8 +74,7 @@ class NameClassifier:
         asked = playlists.where(has_track())
         sums = F.array(*[F.sum(F.col("weights")[n]) for n in range(len(self.labels))]).cast("array<double>")
         evidence = (
-            unnest(asked, _terms(), "term", "pid")
-            .join(self.weights, "term")
+            lookup_join(unnest(asked, _terms(), "term", "pid"), self.weights, "term", spread_by="pid")
             .groupBy("pid")
             .agg(sums.alias("sums"), F.count("*").alias("n_terms"))
         )

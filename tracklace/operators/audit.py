@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tracklace.functions.lists import distinct_values, list_length, or_empty
 from tracklace.functions.tracks import entry_count, track_uris
 from tracklace.operators.entries import flatten
+from tracklace.operators.joins import lookup_join
 from tracklace.operators.popularity import usual_values
 from tracklace.operators.reshaping import tagged_union, unnest
 from tracklace.sources.schemas import ENTRY
@@ -83,7 +84,10 @@ def list_faults(items: str, seeds: str) -> dict[str, Column]:
 
 def audit_lines(lines: DataFrame, challenge: DataFrame, length: int) -> DataFrame:
     """Count the faults of each line of ``sources.submission.parse_lines``, and tell whether it ``passed``."""
-    seeded = lines.join(challenge.select("pid", track_uris().alias("seeds")).hint("merge"), "pid", "left")
+    # Inside a struct, a null pid is a key like any other, and is split if many lines have it.
+    key = F.struct("pid").alias("key")
+    seeds = challenge.dropna(subset="pid").select(key, track_uris().alias("seeds")).hint("merge")
+    seeded = lookup_join(lines.select("*", key), seeds, "key", spread_by="line_no", how="left")
     seeded = seeded.withColumn("items", line_items())
     faults = list_faults("items", "seeds")
     n_malformed = list_length(F.filter("items", lambda item: ~F.length(item).isin(0, URI_LENGTH)))

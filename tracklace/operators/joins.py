@@ -48,12 +48,14 @@ class SaltedRows:
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle. It therefore misses the
     common case of a join to an aggregate on the same key.
+
+    ``rows`` is read once more to find the hot keys, unless it seems, or ``most_rows`` shows it, to be too small for one.
     """
 
-    def __init__(self, rows: DataFrame, key: str, spread_by: str):
+    def __init__(self, rows: DataFrame, key: str, spread_by: str, most_rows: int | None = None):
         self._rows, self._key, self._join_keys = rows, key, [key]
         self._hot_keys = None
-        if estimated_bytes(rows) < HOT_KEY_ROWS * LEAST_ROW_BYTES:
+        if (estimated_bytes(rows) // LEAST_ROW_BYTES if most_rows is None else most_rows) <= HOT_KEY_ROWS:
             return
         shares = rows.groupBy(key).agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias("_shares"))
         hot_keys, n_hot = materialise_and_count(shares.where(F.col("_shares") > 1))

@@ -12,7 +12,7 @@ from tracklace.functions.ratios import total
 from tracklace.operators.joins import fits_broadcast, lookup_join
 from tracklace.operators.partitioning import is_small
 from tracklace.operators.reshaping import gather_lists, tagged_union, unnest
-from tracklace.scratch import materialise_and_count
+from tracklace.scratch import materialise, materialise_and_count
 
 
 def one_list_each(lists: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def as_lists(playlists: DataFrame, neighbours: DataFrame) -> DataFrame:
 def list_lengths(lists: DataFrame, corpus: DataFrame) -> DataFrame:
     """For each ``list_length``: ``n_lists``, and ``n_unresolved``, their elements that name no corpus playlist."""
     measured = one_list_each(lists).withColumn("list_length", list_length("recpl"))
-    resolved = unnest(measured, "recpl", "pid", "list_length").join(corpus.select("pid"), "pid", "left_semi")
+    resolved = with_contents(unnest(measured, "recpl", "recpid", "pid", "list_length"), corpus.select("pid"))
     rows = tagged_union("is_list", {True: measured, False: resolved})
     n_lists = F.count_if("is_list")
     return rows.groupBy("list_length").agg(
@@ -61,20 +61,20 @@ def describe_neighbours(lists: DataFrame, corpus: DataFrame) -> DataFrame:
     """The name and counters of the corpus playlist in each ``slot``, from 1, of each list."""
     slots = unnest(one_list_each(lists), "recpl", "recpid", "pid")
     details = ["name", "modified_at", "num_edits", "num_followers", "num_tracks"]
-    return slots.join(corpus.select(F.col("pid").alias("recpid"), *details), "recpid").select(
+    return with_contents(slots, corpus.select("pid", *details)).select(
         "pid", (F.col("pos") + 1).cast("long").alias("slot"), "recpid", *details
     )
 
 
 def with_names(neighbours: DataFrame, playlists: DataFrame, corpus: DataFrame) -> DataFrame:
     """Add the ``name`` of each searching playlist and the ``neighbour_name`` of what it found."""
-    found = corpus.select(F.col("pid").alias("recpid"), F.col("name").alias("neighbour_name"))
-    return neighbours.join(playlists.select("pid", "name"), "pid").join(found, "recpid")
+    found = with_contents(materialise(neighbours), corpus.select("pid", F.col("name").alias("neighbour_name")))
+    return found.join(playlists.select("pid", "name"), "pid")
 
 
 def themes(playlists: DataFrame, lists: DataFrame, corpus: DataFrame) -> DataFrame:
     """For each playlist, the name key that most of its neighbours have, and how many have its own."""
-    keyed = listed_neighbours(lists).join(corpus.select(F.col("pid").alias("recpid"), _key().alias("key")), "recpid")
+    keyed = with_contents(listed_neighbours(lists), corpus.select("pid", _key().alias("key")))
     counts = keyed.groupBy("pid", "key").agg(F.count("*").alias("n"))
     commonest = F.min(F.when(F.col("key").isNotNull(), F.struct((-F.col("n")).alias("minus_n"), "key")))
     return (

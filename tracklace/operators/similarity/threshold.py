@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tracklace.concurrency import map_side_by_side
 from tracklace.functions.hashing import band_keys
 from tracklace.functions.ratios import jaccard_distance
-from tracklace.operators.joins import tiled_join
+from tracklace.operators.joins import SaltedRows, tiled_join
 from tracklace.operators.reshaping import unnest
-from tracklace.scratch import materialise
+from tracklace.scratch import materialise, materialise_and_count
 
 SKETCH_WORDS = 4
 MEASURES = ("n_shared", "n_united", "distance")
@@ -78,16 +78,18 @@ class ThresholdJoin:
 
     def group_copies(self, sets: DataFrame) -> Copies:
         """Group equal sets, so that each is compared only once however many copies it has."""
-        sets = materialise(sets.withColumn("digest", F.xxhash64("terms")))
+        sets, n_sets = materialise_and_count(sets.withColumn("digest", F.xxhash64("terms")))
         identity = ["digest", "terms", "size"]
         distinct = sets.groupBy(*identity).agg(F.min("pid").alias("pid"), F.count("*").alias("n_copies"))
         if self._bands:
             distinct = distinct.withColumn("bands", band_keys("terms", self._bands.count, self._bands.width))
         originals = materialise(distinct.withColumn("sketch", F.array(*map(_sketch_word, range(SKETCH_WORDS)))))
 
-        repeated = originals.where(F.col("n_copies") > 1).select(*identity, F.col("pid").alias("original"))
+        content = F.struct(*identity).alias("content")
+        repeated = originals.where(F.col("n_copies") > 1).select(content, F.col("pid").alias("original"))
+        copies = SaltedRows(sets.select("pid", content), "content", "pid", n_sets).join(repeated)
         alone = originals.where(F.col("n_copies") == 1).select("pid", F.col("pid").alias("original"))
-        return Copies(originals, materialise(sets.join(repeated, identity).select("pid", "original").union(alone)))
+        return Copies(originals, materialise(copies.select("pid", "original").union(alone)))
 
     def keyed(self, originals: DataFrame) -> DataFrame:
         """One row for each ``key`` of each set, with ``reach``: the most it can share with a set first met there."""
@@ -109,9 +111,10 @@ class ThresholdJoin:
 
     def measure(self, candidates: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
         """Those rows of ``pid_a`` and ``pid_b`` whose sets are close, with ``n_shared`` and ``n_united``."""
-        for sets, side in ((left, "a"), (right, "b")):
-            columns = [F.col(name).alias(f"{name}_{side}") for name in ("pid", "terms", "size")]
-            candidates = candidates.join(sets.select(*columns).hint("merge"), f"pid_{side}")
+        candidates, n_pairs = materialise_and_count(candidates)
+        for sets, side, other in ((left, "a", "b"), (right, "b", "a")):
+            table = sets.select(*[F.col(name).alias(f"{name}_{side}") for name in ("pid", "terms", "size")])
+            candidates = SaltedRows(candidates, f"pid_{side}", f"pid_{other}", n_pairs).join(table.hint("merge"))
         # Passing the overlap through a generator stops Spark from computing it again for each use in the filter.
         shared = F.explode(F.array(F.size(F.array_intersect("terms_a", "terms_b")).cast("long"))).alias("n_shared")
         united = (F.col("size_a") + F.col("size_b") - F.col("n_shared")).alias("n_united")
@@ -135,7 +138,8 @@ class ThresholdJoin:
 
 def _multiply_out(links: DataFrame, left: Copies, right: Copies) -> DataFrame:
     """Turn each link between two originals into one row for each copy ``a.pid`` of one and ``b.pid`` of the other."""
-    halves = materialise(links.join(left.members.withColumnRenamed("original", "pid_a"), "pid_a"))
+    copies = left.members.withColumnRenamed("original", "pid_a")
+    halves = materialise(tiled_join(materialise(links), copies, "pid_a", left_id="pid_b").drop("tile"))
     pairs = tiled_join(halves, right.members.withColumnRenamed("original", "pid_b"), "pid_b")
     return pairs.withColumn("distance", jaccard_distance())
 
