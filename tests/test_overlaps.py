@@ -1,11 +1,18 @@
 """The counting inside one task, on generated inputs with many ties."""
 
+from unittest.mock import patch
+
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.comparisons import all_overlaps, nearest_by_brute_force
-from tracklace.operators.similarity.overlaps import nearest_members
+from tracklace.operators.features import FeatureSpace
+from tracklace.operators.similarity import overlaps
+from tracklace.operators.similarity.overlaps import Postings, nearest_members
+from tracklace.sources.tables import Tables
 
 # Terms 0 and 1 are in about half of all sets, and the others are rare.
 term_sets = st.builds(set.union, st.sets(st.integers(0, 1)), st.sets(st.integers(2, 150), max_size=4)).filter(bool)
@@ -21,17 +28,21 @@ def search(queries: dict[int, set], members: dict[int, set], k: int, bar: float
     return [(row["pid"], row["recpid"], row["n_shared"], row["both_sizes"] - row["n_shared"]) for row in found]
 
 
-@settings(deadline=None, database=None, derandomize=True)
+@settings(deadline=None, database=None, derandomize=True, max_examples=400)
 @given(
     queries=st.lists(term_sets, min_size=1, max_size=8),
     members=st.lists(term_sets, min_size=30, max_size=60),
     k=st.integers(1, 5),
     bar=st.sampled_from([0.5, 0.75, 1.0]),
+    n_common=st.sampled_from([0, 2, 20, overlaps.N_COMMON]),
+    at_once=st.sampled_from([1, 30, 10**6]),
 )
-def test_a_tile_finds_what_brute_force_finds(queries, members, k, bar):
+def test_a_tile_finds_what_brute_force_finds(queries, members, k, bar, n_common, at_once):
     queries, members = dict(enumerate(queries)), {-place: terms for place, terms in enumerate(members)}
     nearest = sorted(nearest_by_brute_force(all_overlaps(queries, members), k), key=lambda pair: (pair[0], pair[2]))
-    assert search(queries, members, k, bar) == [
+    with patch.multiple(overlaps, N_COMMON=n_common, PAIRS_AT_ONCE=at_once):
+        found = search(queries, members, k, bar)
+    assert found == [
         (pid, recpid, shared, united) for pid, recpid, _, shared, united in nearest if 1 - shared / united <= bar
     ]
 
@@ -43,3 +54,17 @@ def test_overlaps_beyond_one_byte_are_counted_in_full():
 
 def test_a_tile_may_lack_either_side():
     assert search({1: {1}}, {}, 3) == search({}, {1: {1}}, 3) == []
+
+
+def test_few_pairs_of_the_sample_corpus_are_examined(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+    space = FeatureSpace.fit(tables.corpus, tables.stop_words)
+    queries = space.sets(tables.challenge).withColumn("bar", F.lit(1.0)).toArrow()
+    corpus = space.sets(tables.corpus).toArrow()
+
+    def share_examined(k):
+        postings = Postings(corpus)
+        postings.nearest(queries, k)
+        return postings.n_examined / (len(queries) * len(corpus))
+
+    assert share_examined(10) < min(0.2, share_examined(len(corpus)) / 2)

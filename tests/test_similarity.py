@@ -14,10 +14,10 @@ from tracklace.functions.tracks import track_uris
 from tracklace.operators import joins
 from tracklace.operators.clusters import cluster_playlists, connected_components, spanning_links
 from tracklace.operators.itemsets import frequent_itemsets
-from tracklace.operators.similarity import exact, minhash, shards
-from tracklace.operators.similarity.related import most_similar_tracks
+from tracklace.operators.similarity import exact, minhash, related, shards
 from tracklace.operators.similarity.spelling import words_one_edit_apart
 from tracklace.operators.similarity.threshold import Bands, ThresholdJoin
+from tracklace.operators.vocabulary import Vocabulary
 
 FOUND = ("pid", "recpid", "neighbour_rank", "n_shared", "n_united")
 CLOSE = Fraction(3, 5)
@@ -31,6 +31,13 @@ def close_pairs(queries, corpus, max_distance):
     return [pair for pair in all_overlaps(queries, corpus) if Fraction(pair[2], pair[3]) > 1 - max_distance]
 
 
+def colliding_overlaps(spark, queries, corpus, *bands):
+    own, other = (
+        dict(rows(minhash.with_buckets(set_frame(spark, sets), *bands), "pid", "buckets")) for sets in (queries, corpus)
+    )
+    return [pair for pair in all_overlaps(queries, corpus) if set(own[pair[0]]) & set(other[pair[1]])]
+
+
 def as_playlists(spark, sets):
     return frame(spark, [playlist(pid, " ".join(f"t{term}" for term in terms)) for pid, terms in sets.items()])
 
@@ -46,7 +53,7 @@ def groups_by_brute_force(nodes, edges):
 
 @pytest.mark.parametrize(("k", "shard_terms"), [(10, 10**6), (10, 1200), (1, 100), (25, 100)])
 def test_exact_search_equals_brute_force(spark, k, shard_terms):
-    index = exact.NeighbourIndex(set_frame(spark, CORPUS), k, shard_terms)
+    index = exact.NeighbourIndex.build(set_frame(spark, CORPUS), k, shard_terms)
     found = index.search(set_frame(spark, QUERIES))
     assert rows(found, *FOUND) == nearest_by_brute_force(all_overlaps(QUERIES, CORPUS), k)
 
@@ -75,7 +82,7 @@ def test_a_term_that_everyone_holds_does_not_send_queries_everywhere(spark, monk
         return shards.search_shards(queries, members, keys, k, n_shards, n_visits)
 
     monkeypatch.setattr(exact, "search_shards", counting)
-    index = exact.NeighbourIndex(set_frame(spark, corpus), 2, shard_terms=90)
+    index = exact.NeighbourIndex.build(set_frame(spark, corpus), 2, shard_terms=90)
     found = index.search(set_frame(spark, queries))
     assert rows(found, *FOUND) == nearest_by_brute_force(all_overlaps(queries, corpus), 2)
     assert sum(visits) < len(queries) * index.n_shards / 4
@@ -85,7 +92,7 @@ def test_min_hash_search_finds_what_theory_promises(spark):
     queries, corpus = random_sets(3, 150, n_terms=400), random_sets(4, 1500, n_terms=400)
     overlaps = all_overlaps(queries, corpus)
     sides = set_frame(spark, queries), set_frame(spark, corpus)
-    result = minhash.approximate_neighbours(*sides, k=10, n_bands=5, shard_terms=1500)
+    result = minhash.approximate_neighbours(*sides, k=10, n_bands=5)
     found = rows(result, *FOUND)
 
     pairs = [(pid, recpid, shared, united) for pid, recpid, _, shared, united in found]
@@ -96,8 +103,20 @@ def test_min_hash_search_finds_what_theory_promises(spark):
     assert 0.9 * expected <= len(true_pairs.intersection(pairs)) < len(true_pairs)
 
 
+@pytest.mark.parametrize(("tile_rows", "broadcast_rows"), [(10**6, 10**6), (15, 10)])
+def test_min_hash_search_compares_just_the_pairs_that_share_a_bucket(spark, monkeypatch, tile_rows, broadcast_rows):
+    monkeypatch.setattr(joins, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    expected = nearest_by_brute_force(colliding_overlaps(spark, QUERIES, CORPUS, 3, 2), 10)
+    assert expected != nearest_by_brute_force(all_overlaps(QUERIES, CORPUS), 10)
+    unrelated = {pid: {pid, pid + 1} for pid in range(10**5, 10**5 + 3000)}
+    for corpus in (CORPUS, CORPUS | unrelated):
+        found = minhash.approximate_neighbours(set_frame(spark, QUERIES), set_frame(spark, corpus), 10, 3, 2)
+        assert rows(found, *FOUND) == expected
+
+
 def test_the_graph_gives_copies_each_other_but_never_themselves(spark):
-    others = [pair for pair in all_overlaps(CORPUS, CORPUS) if pair[0] != pair[1]]
+    others = [pair for pair in colliding_overlaps(spark, CORPUS, CORPUS, 5, 1) if pair[0] != pair[1]]
     assert rows(minhash.neighbour_graph(set_frame(spark, CORPUS), 3, 5), *FOUND) == nearest_by_brute_force(others, 3)
 
 
@@ -155,18 +174,25 @@ def test_a_family_of_edited_copies_is_clustered_without_all_its_pairs(spark):
     assert links.count() < len(true_pairs) / 8
 
 
-@pytest.mark.parametrize("task_memberships", [10**6, 150])
-def test_related_tracks_equal_brute_force(spark, task_memberships):
+@pytest.mark.parametrize("task_elements", [10**6, 1500])
+def test_related_tracks_equal_brute_force(spark, task_elements):
     baskets = CORPUS | {5000: set(range(1, 151))}
     holders = {f"t{term}": {pid for pid, terms in baskets.items() if term in terms} for term in range(1, 151)}
     holders = {uri: pids for uri, pids in holders.items() if len(pids) >= 2}
     nearest = nearest_by_brute_force([pair for pair in all_overlaps(holders, holders) if pair[0] != pair[1]], 4)
-    related = most_similar_tracks(as_playlists(spark, baskets), 4, task_memberships=task_memberships)
-    assert rows(related, "track_uri", "related_uri", "related_rank", "n_shared", "similarity") == [
+    found = related.most_similar_tracks(as_playlists(spark, baskets), 4, task_elements=task_elements)
+    assert rows(found, "track_uri", "related_uri", "related_rank", "n_shared", "similarity") == [
         (*pair, shared, shared / united) for *pair, shared, united in nearest
     ]
 
 
+def test_tasks_for_related_tracks_are_bounded_and_get_equal_playlists_once(spark):
+    playlists = as_playlists(spark, CORPUS)
+    baskets, _ = related._baskets_by_stretch(playlists, Vocabulary.fit(playlists, track_uris()), task_elements=1000)
+    assert max(rows(baskets.groupBy("stretch").agg(F.sum(F.size("items")).alias("n")), "n")) < (2000,)
+    assert baskets.where("n_copies >= 200").count() in range(1, 5)
+
+
 def test_itemsets_equal_brute_force(spark):
     baskets = random_sets(8, 200, n_terms=25, longest=15)
     counts = Counter(

@@ -1,7 +1,9 @@
 """Exact nearest neighbours by Jaccard distance."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,38 +19,49 @@ SHARD_TERMS = 2_000_000
 FIRST_SHARDS = 4
 NO_BAR = 1.0
 
+# Takes rows with some keys, and returns at least the rows that a table has for those.
+Lookup = Callable[[DataFrame], DataFrame]
 
+
+@dataclass(frozen=True)
 class NeighbourIndex:
     """A corpus of term sets, prepared once for any number of searches for the ``k`` nearest.
 
-    The corpus is sorted by set size and cut into shards of about ``shard_terms`` terms. A term that a third of all
-    playlists hold is thereby spread over all shards, and no task sees more than its own.
+    The corpus is sorted by set size and cut into shards. A term that a third of all playlists hold is thereby spread
+    over all shards, and no task sees more than its own.
 
     A search joins the terms of the queries to a directory of the shards that hold them. How many of a query's terms
     a shard holds, and how large its sets are, bound how near any of them can be. The most promising shards are
     searched first, and their ``k``-th best match becomes a bar; of the other shards, only those whose bound reaches
-    the bar are searched. Sharing a few hits is rarely enough for that, and yet nothing is missed.
+    the bar are searched. Within a shard, the bar cuts the lists of common terms short; see ``overlaps.Postings``.
+    Nothing is missed.
 
     A corpus of at most ``FIRST_SHARDS`` shards needs neither order nor directory, as the first pass covers it.
+
+    Attributes:
+        members: Gives the sets of some ``shard`` values.
+        directory: Gives the shards of some ``term`` values.
+        size_ranges: The ``first`` set and the ``largest`` size of each shard.
     """
 
-    def __init__(self, corpus: DataFrame, k: int, shard_terms: int = SHARD_TERMS):
-        sets, n_terms = materialise_and_count(without_surplus_copies(corpus, k), F.size("terms"))
-        self.k, self.n_shards = k, max(1, math.ceil(n_terms / shard_terms))
-        if self.n_shards <= FIRST_SHARDS:
-            self._members = sets.withColumn("shard", F.pmod(F.xxhash64("pid"), F.lit(self.n_shards)))
-            return
-
-        weighed = sets.withColumn("n_terms", F.size("terms"))
-        in_order = rank_rows(weighed, ["size", "pid"], "place", weight="n_terms").rows
-        shard = quotient(F.col("running_weight") - 1, shard_terms).alias("shard")
-        self._members = materialise(in_order.select(shard, "pid", "terms", "size"))
-        self._directory = materialise(unnest(self._members, "terms", "term", "shard").drop("pos").distinct())
-        self._size_ranges = materialise(
-            self._members.groupBy("shard").agg(
-                F.min(F.struct("size", "pid")).alias("first"), F.max("size").alias("largest")
-            )
-        )
+    k: int
+    n_shards: int
+    members: Lookup
+    directory: Lookup | None = None
+    size_ranges: DataFrame | None = None
+
+    @classmethod
+    def build(cls, corpus: DataFrame, k: int, shard_terms: int = SHARD_TERMS) -> Self:
+        """An index that lasts as long as the session."""
+        n_shards, members, *routing = cut_into_shards(corpus, k, shard_terms)
+        if not routing:
+            return cls(k, n_shards, lambda _: members)
+        directory, size_ranges = routing
+
+        def members_of(visits: DataFrame) -> DataFrame:
+            return members.join(lookup_side(visits.select("shard").distinct(), n_shards), "shard", "left_semi")
+
+        return cls(k, n_shards, members_of, lambda _: directory, size_ranges)
 
     def search(self, queries: DataFrame, keys: Sequence[str] = ("pid",)) -> DataFrame:
         """The ``k`` nearest corpus sets of each query set that share a term with it; ties go to the lower pid.
@@ -75,7 +88,7 @@ class NeighbourIndex:
     def _routes(self, queries: DataFrame, keys: list[str]) -> DataFrame:
         """Each query, with its ``size``, and each ``shard`` that holds some of its terms: ``n_held`` of them."""
         terms = unnest(queries, "terms", "term", *keys, "size").drop("pos")
-        held = tiled_join(terms, self._directory, "term", right_id="shard")
+        held = tiled_join(terms, self.directory(terms), "term", right_id="shard")
         return held.groupBy(*keys, "size", "shard").agg(F.count("*").alias("n_held"))
 
     def _within_reach(self, routes: DataFrame, nearest: DataFrame, keys: list[str]) -> DataFrame:
@@ -86,7 +99,7 @@ class NeighbourIndex:
         # Where only the shard's smallest sets could tie with the bar, none of them has a lower pid than its first.
         may_win_a_tie = (most_shared > smallest) | (F.col("first.pid") < F.col("recpid"))
         return (
-            routes.join(lookup_side(self._size_ranges, self.n_shards), "shard")
+            routes.join(lookup_side(self.size_ranges, self.n_shards), "shard")
             .join(last, keys, "left")
             .fillna(NO_BAR, subset=["bar"])
             .where((least_distance < F.col("bar")) | ((least_distance == F.col("bar")) & may_win_a_tie))
@@ -94,9 +107,25 @@ class NeighbourIndex:
         )
 
     def _visit(self, visits: DataFrame, keys: list[str], n_visits: int) -> DataFrame:
-        return keep_nearest(search_shards(visits, self._members, keys, self.k, self.n_shards, n_visits), keys, self.k)
+        found = search_shards(visits, self.members(visits), keys, self.k, self.n_shards, n_visits)
+        return keep_nearest(found, keys, self.k)
+
+
+def cut_into_shards(corpus: DataFrame, k: int, shard_terms: int) -> tuple:
+    """The number of shards of about ``shard_terms`` terms, and those tables that a ``NeighbourIndex`` of them needs."""
+    sets, n_terms = materialise_and_count(without_surplus_copies(corpus, k), F.size("terms"))
+    n_shards = max(1, math.ceil(n_terms / shard_terms))
+    if n_shards <= FIRST_SHARDS:
+        return n_shards, sets.withColumn("shard", F.pmod(F.xxhash64("pid"), F.lit(n_shards)))
+
+    in_order = rank_rows(sets.withColumn("n_terms", F.size("terms")), ["size", "pid"], "place", weight="n_terms").rows
+    shard = quotient(F.col("running_weight") - 1, shard_terms).alias("shard")
+    members = materialise(in_order.select(shard, "pid", "terms", "size"))
+    directory = unnest(members, "terms", "term", "shard").drop("pos").distinct()
+    extremes = [F.min(F.struct("size", "pid")).alias("first"), F.max("size").alias("largest")]
+    return n_shards, members, materialise(directory), materialise(members.groupBy("shard").agg(*extremes))
 
 
-def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
+def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int, keys: Sequence[str] = ("pid",)) -> DataFrame:
     """Index ``corpus`` and search it once; see ``NeighbourIndex.search``."""
-    return NeighbourIndex(corpus, k).search(queries)
+    return NeighbourIndex.build(corpus, k).search(queries, keys)

@@ -1,126 +1,200 @@
 """Overlap counting inside one task.
 
-Spark decides which lists meet in a task. Counting their overlaps in arrays means that only the best few pairs
-ever become rows, which is what keeps the shuffle after it small.
+Spark decides which lists meet in a task. Counting their overlaps in arrays, for a block of queries at a time, means
+that only the best few pairs ever become rows, which is what keeps the shuffle after it small.
 """
 
 import sys
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from tracklace.arrays import places_within, run_lengths, slices_up_to
+
 # The code travels with the task, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A term is common if more than this share of a task's sets hold it.
-COMMON_SHARE = 1 / 16
-NO_PLACES = np.empty(0, np.int32)
+# So many of a task's terms count as common: as many as fit the bits of these words.
+MASK_WORDS = 8
+N_COMMON = 64 * MASK_WORDS
 
+PAIRS_AT_ONCE = 2**17
+HALF_WORD = 32
+LOW_HALF = 2**HALF_WORD - 1
 
-def nearest_members(tile: pa.Table, keys: list[str], k: int) -> pa.Table:
-    """For each query row of a tile, the ``k`` nearest member rows that are no farther than its ``bar``."""
-    queries, members = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
-    terms, holders = _holders_by_term(members["terms"])
-    sets = _Sets(members["pid"].to_numpy(), members["size"].to_numpy(), holders, k)
-    wanted = _by_row(queries["terms"], pc.index_in(pc.list_flatten(queries["terms"]), terms).fill_null(-1).to_numpy())
 
-    found = [
-        sets.nearest([term for term in places.tolist() if term >= 0], size, bar)
-        for places, size, bar in zip(wanted, queries["size"].to_pylist(), queries["bar"].to_pylist())
-    ]
-    return _as_table(queries.select(keys), found, ["recpid", "n_shared", "both_sizes"])
+class Pairs(NamedTuple):
+    """Pairs of an ``asker`` and an ``other`` set, by their numbers, with what they share and their summed sizes."""
 
+    asker: np.ndarray
+    other: np.ndarray
+    n_shared: np.ndarray
+    both_sizes: np.ndarray
 
-def closest_partners(baskets: pa.Table, k: int) -> pa.Table:
-    """Count the baskets that each ``owned`` item shares with every item, itself included.
+    @classmethod
+    def joined(cls, parts: list[Self]) -> Self:
+        """All pairs of ``parts``, of which there may be none."""
+        return cls(*[np.concatenate([np.empty(0, np.int64), *[part[n] for part in parts]]) for n in range(4)])
 
-    An item whose baskets are all here keeps only its ``k`` most similar partners. For any other item, all
-    counts are returned, to be added to those of the other tasks.
-    """
-    coded = pc.list_flatten(baskets["items"]).combine_chunks().dictionary_encode()
-    places, sizes = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
-    sizes[places] = pc.list_flatten(baskets["sizes"]).to_numpy()
-    sets = _Sets(coded.dictionary.to_numpy(), sizes, _by_row(baskets["items"], places), k)
-    owned, holders = _holders_by_term(baskets["owned"])
+    def take(self, places: np.ndarray) -> Self:
+        """Some of the pairs."""
+        return Pairs(*[column[places] for column in self])
+
+    def distances(self) -> np.ndarray:
+        """The Jaccard distance of each pair."""
+        return 1 - self.n_shared / (self.both_sizes - self.n_shared)
 
-    found = [
-        sets.nearest(rows.tolist(), size) if len(rows) == size else sets.overlapping(rows.tolist(), size)
-        for rows, size in zip(holders, sizes[pc.index_in(owned, coded.dictionary).to_numpy()].tolist())
-    ]
-    return _as_table(pa.table({"item": owned}), found, ["partner", "n_shared", "both_sizes"])
+    def shortlist(self, k: int) -> Self:
+        """Of pairs in order of asker, the ``k`` nearest of each and those about as near. One fast sort finds them."""
+        coarse = self.asker << HALF_WORD | (self.distances() * LOW_HALF).astype(np.int64)
+        n_pairs = run_lengths(self.asker)
+        cuts = np.sort(coarse)[np.cumsum(n_pairs) - n_pairs + np.minimum(n_pairs, k) - 1]
+        return self.take(np.flatnonzero(coarse <= np.repeat(cuts, n_pairs)))
 
+    def ranked(self, ids: np.ndarray) -> tuple[Self, np.ndarray]:
+        """The pairs by asker, distance and the other's id, and the place of each among its asker's, from 0."""
+        ordered = self.take(np.lexsort((ids[self.other], self.distances(), self.asker)))
+        return ordered, places_within(run_lengths(ordered.asker))
 
-class _Sets:
-    """Sets with ``ids`` and ``sizes``, given by the places of each term's ``holders`` among them.
 
-    Both lookups take the terms and the size of another set. They return the ids of sets that share a term with it,
-    the number shared with each, and the sum of the two sizes.
+class Postings:
+    """The sets of one task by term. Each term's holders are listed from the smallest set to the largest.
 
-    Of a common term's holders only the ``k`` smallest are listed, and the rest are marked in a mask. A set that shares
-    nothing but this term can only be among the ``k`` nearest if it is one of those listed, so a lookup with just one
-    common term never goes through the others.
+    The holders of a rare term are all examined. Those of a common term mostly are not: each set carries its common
+    terms as a bit mask, so any pair that is met can be measured in full. A search first meets the holders of its rare
+    terms and the ``k`` smallest holders of each common one, and the ``k``-th nearest of these is its bar. A set whose
+    rarest shared term is the query's ``r``-th commonest shares ``r`` terms at most, so it can reach the bar only up
+    to a certain size. Only that prefix of each common term's holders is read, and nothing is missed.
+
+    Attributes:
+        n_examined: How many pairs the searches so far have measured.
     """
 
-    def __init__(self, ids: np.ndarray, sizes: np.ndarray, holders: list[np.ndarray], k: int):
-        self.ids, self.sizes, self.k = ids, sizes, k
-        self.listed, self.masks = list(holders), {}
-        rank_by_size = np.argsort(np.lexsort((ids, sizes)))
-        for term, places in enumerate(holders):
-            if len(places) > max(k, COMMON_SHARE * len(ids)):
-                places = places[np.argpartition(rank_by_size[places], k)]
-                self.listed[term], self.masks[term] = places[:k], np.zeros(len(ids), np.uint8)
-                self.masks[term][places[k:]] = 1
-
-    def overlapping(self, terms: list[int], size: int) -> tuple[np.ndarray, ...]:
-        met, shared = self._count(terms, complete=True)
-        return self.ids[met], shared, self.sizes[met] + size
-
-    def nearest(self, terms: list[int], size: int, bar: float = 1.0) -> tuple[np.ndarray, ...]:
-        met, shared = self._count(terms, complete=False)
-        both_sizes = self.sizes[met] + size
-        distances = 1 - shared / (both_sizes - shared)
-        if len(met) > self.k:
-            bar = min(bar, np.partition(distances, self.k - 1)[self.k - 1])
-        close = np.flatnonzero(distances <= bar)
-        best = close[np.lexsort((self.ids[met[close]], distances[close]))[: self.k]]
-        return self.ids[met[best]], shared[best], both_sizes[best]
-
-    def _count(self, terms: list[int], complete: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The places of sets that hold any of the terms, and how many: by sorting if they are few, else in a table."""
-        masks = [self.masks[term] for term in terms if term in self.masks]
-        places = np.concatenate([NO_PLACES, *[self.listed[term] for term in terms]])
-        if not complete and len(masks) <= 1 and 4 * len(places) < len(self.ids):
-            met, shared = np.unique(places, return_counts=True)
-            return met, shared + masks[0][met] if masks else shared
-        counts = np.bincount(places, minlength=len(self.ids)).astype(np.min_scalar_type(len(terms)))
-        for mask in masks:
-            counts += mask
-        met = np.flatnonzero(counts > 0)
-        return met, counts[met]
-
-
-def _holders_by_term(lists: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
-    """The distinct elements of a list column and, for each, the numbers of the rows that hold it."""
-    coded = pc.list_flatten(lists).combine_chunks().dictionary_encode()
-    places = coded.indices.to_numpy()
-    rows = np.repeat(np.arange(len(lists), dtype=np.int32), pc.list_value_length(lists).to_numpy())
-    return coded.dictionary, _cut(rows[np.argsort(places)], np.bincount(places))
-
-
-def _by_row(lists: pa.ChunkedArray, values: np.ndarray) -> list[np.ndarray]:
-    return _cut(values, pc.list_value_length(lists).to_numpy())
-
-
-def _cut(values: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-    ends = np.cumsum(lengths).tolist()
-    return [values[start:end] for start, end in zip([0, *ends], ends)]
-
-
-def _as_table(askers: pa.Table, found: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.Table:
-    """Repeat each row of ``askers`` beside all that was found for it."""
-    table = askers.take(np.repeat(np.arange(len(found)), [len(ids) for ids, *_ in found]))
-    for place, name in enumerate(names):
-        table = table.append_column(name, [np.concatenate([np.empty(0, np.int64), *[part[place] for part in found]])])
-    return table
+    def __init__(self, members: pa.Table):
+        members = members.sort_by([("size", "ascending"), ("pid", "ascending")])
+        self.ids, self._sizes = members["pid"].to_numpy(), members["size"].to_numpy().astype(np.int64)
+        coded = pc.list_flatten(members["terms"]).combine_chunks().dictionary_encode()
+        n_holders = np.bincount(coded.indices.to_numpy())
+        commonest_first = np.argsort(-n_holders)
+        self._terms, self._n_holders = coded.dictionary.take(commonest_first), n_holders[commonest_first]
+        self._starts = np.cumsum(self._n_holders) - self._n_holders
+
+        terms, holders = np.argsort(commonest_first)[coded.indices.to_numpy()], _row_numbers(members["terms"])
+        self._postings = np.sort(terms << HALF_WORD | holders)
+        self._masks = _common_masks(terms, holders, len(members))
+        self.n_examined = 0
+
+    def nearest(self, queries: pa.Table, k: int) -> Pairs:
+        """For each row of ``terms``, ``size`` and ``bar``, the ``k`` nearest sets that are no farther than its bar."""
+        terms = pc.index_in(pc.list_flatten(queries["terms"]), self._terms).fill_null(-1).to_numpy()
+        wanted = np.sort((_row_numbers(queries["terms"]) << HALF_WORD | terms)[terms >= 0])
+        askers, terms = wanted >> HALF_WORD, wanted & LOW_HALF
+        sizes, bars = queries["size"].to_numpy().astype(np.int64), queries["bar"].to_numpy()
+        found = []
+        for block in slices_up_to(np.bincount(askers, self._first_reads(terms, k), len(queries)), PAIRS_AT_ONCE):
+            own = slice(*np.searchsorted(askers, [block.start, block.stop]))
+            for pairs in self._search_block(askers[own] - block.start, terms[own], sizes[block], bars[block], k):
+                found.append(pairs._replace(asker=pairs.asker + block.start))
+        ordered, places = Pairs.joined(found).ranked(self.ids)
+        return ordered.take(places < k)
+
+    def _first_reads(self, terms: np.ndarray, k: int) -> np.ndarray:
+        return np.where(terms < N_COMMON, np.minimum(self._n_holders[terms], k), self._n_holders[terms])
+
+    def _search_block(
+        self, askers: np.ndarray, terms: np.ndarray, sizes: np.ndarray, bars: np.ndarray, k: int
+    ) -> list[Pairs]:
+        """Distinct pairs that include the ``k`` nearest of each asker. ``terms`` run from its commonest to its rarest."""
+        masks, is_common = _common_masks(terms, askers, len(sizes)), terms < N_COMMON
+
+        def meet(entries: slice, first: np.ndarray, n: np.ndarray) -> np.ndarray:
+            places = np.repeat(self._starts[terms[entries]] + first, n) + places_within(n)
+            return np.repeat(askers[entries] << HALF_WORD, n) | self._postings[places] & LOW_HALF
+
+        def measure(met: np.ndarray, n_rare: np.ndarray) -> Pairs:
+            self.n_examined += len(met)
+            asker, other = met >> HALF_WORD, met & LOW_HALF
+            n_shared = sum((np.bitwise_count(a[asker] & b[other]) for a, b in zip(masks, self._masks)), n_rare)
+            pairs = Pairs(asker, other, n_shared, sizes[asker] + self._sizes[other])
+            return pairs.take(np.flatnonzero(pairs.distances() <= bars[asker])).shortlist(k)
+
+        n_read = self._first_reads(terms, k)
+        meetings = np.sort(meet(slice(None), 0, n_read) << 1 | np.repeat(~is_common, n_read))
+        ends = np.cumsum(run_lengths(meetings >> 1)) - 1
+        met = meetings[ends] >> 1
+        found = [measure(met, np.diff(np.cumsum(meetings & 1)[ends], prepend=0))]
+
+        farthest = np.zeros(len(sizes))
+        np.maximum.at(farthest, found[0].asker, found[0].distances())
+        bars = np.where(np.bincount(found[0].asker, minlength=len(sizes)) >= k, farthest, bars)
+        reach = places_within(run_lengths(askers)) + 1
+        largest = reach / np.maximum(1 - bars[askers] - 1e-12, 1e-18) + reach - sizes[askers]
+        stops = np.searchsorted(self._postings, terms << HALF_WORD | np.searchsorted(self._sizes, largest, "right"))
+        # Of the sets that share just one term, none can beat its ``k`` smallest holders.
+        n_further = np.maximum(stops - self._starts[terms] - n_read, 0) * (reach > 1)
+        for block in slices_up_to(np.bincount(askers, n_further), PAIRS_AT_ONCE):
+            own = slice(*np.searchsorted(askers, [block.start, block.stop]))
+            further = np.sort(meet(own, n_read[own], n_further[own]))
+            further = further[np.cumsum(run_lengths(further)) - 1]
+            further = further[met.take(np.searchsorted(met, further), mode="clip") != further]
+            found.append(measure(further, np.zeros(len(further), np.int64)))
+        return found
+
+
+def nearest_members(tile: pa.Table, keys: list[str], k: int) -> pa.Table:
+    """For each query row of a tile, the ``k`` nearest member rows that are no farther than its ``bar``."""
+    queries, postings = tile.filter(tile["is_query"]), Postings(tile.filter(pc.invert(tile["is_query"])))
+    pairs = postings.nearest(queries, k)
+    found = [*queries.select(keys).take(pairs.asker).columns, postings.ids[pairs.other], *pairs[2:]]
+    return pa.table(found, [*keys, "recpid", "n_shared", "both_sizes"])
+
+
+def closest_partners(baskets: pa.Table, first_items: np.ndarray, sizes: np.ndarray, k: int) -> pa.Table:
+    """Count the baskets that each ``owned`` item shares with every item, itself included.
+
+    A basket counts ``n_copies`` times. The items from each of ``first_items`` on are in as many baskets as ``sizes``
+    says. An item whose baskets are all here keeps only the partners that may be among its ``k`` most similar, where
+    ties between items of one size go to the lower. For any other item, all counts are returned, to be added to those
+    of the other tasks.
+    """
+    coded = pc.list_flatten(baskets["items"]).combine_chunks().dictionary_encode()
+    items, contents = coded.dictionary.to_numpy().astype(np.int64), coded.indices.to_numpy()
+    sizes, weights = sizes[np.searchsorted(first_items, items, "right") - 1], baskets["n_copies"].to_numpy()
+    lengths = pc.list_value_length(baskets["items"]).to_numpy().astype(np.int64)
+    starts = np.cumsum(lengths) - lengths
+
+    owned = pc.index_in(pc.list_flatten(baskets["owned"]), coded.dictionary).to_numpy().astype(np.int64)
+    memberships = np.sort(owned << HALF_WORD | _row_numbers(baskets["owned"]))
+    owners, rows = memberships >> HALF_WORD, memberships & LOW_HALF
+    is_complete = np.bincount(owners, weights[rows], len(items)) == sizes
+
+    found = []
+    for block in slices_up_to(np.bincount(owners, lengths[rows]), PAIRS_AT_ONCE):
+        own = slice(*np.searchsorted(owners, [block.start, block.stop]))
+        n = lengths[rows[own]]
+        met = np.repeat(owners[own] << HALF_WORD, n) | contents[np.repeat(starts[rows[own]], n) + places_within(n)]
+        met, places = np.unique(met, return_inverse=True)
+        item, partner = met >> HALF_WORD, met & LOW_HALF
+        n_shared = np.bincount(places, np.repeat(weights[rows[own]], n)).astype(np.int64)
+        pairs = Pairs(item, partner, n_shared, sizes[item] + sizes[partner])
+        best, _ = pairs.take(is_complete[item]).shortlist(k).ranked(items)
+        among_equals = places_within(run_lengths(best.asker, best.n_shared, best.both_sizes))
+        found += [best.take(among_equals < k), pairs.take(~is_complete[item])]
+    pairs = Pairs.joined(found)
+    return pa.table([items[pairs.asker], items[pairs.other], *pairs[2:]], ["item", "partner", "n_shared", "both_sizes"])
+
+
+def _row_numbers(lists: pa.ChunkedArray) -> np.ndarray:
+    """The row of each element of a list column."""
+    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+
+
+def _common_masks(terms: np.ndarray, holders: np.ndarray, n_sets: int) -> np.ndarray:
+    """One bit for each common term of each set, in one line for each word of bits."""
+    terms, holders = terms[terms < N_COMMON], holders[terms < N_COMMON]
+    masks = np.zeros(MASK_WORDS * n_sets, np.uint64)
+    np.add.at(masks, terms // 64 * n_sets + holders, np.uint64(1) << (terms % 64).astype(np.uint64))
+    return masks.reshape(MASK_WORDS, n_sets)

@@ -1,7 +1,4 @@
-"""Search shards of a corpus in parallel and merge what they find.
-
-Exact and approximate search differ only in how they deal playlists to shards.
-"""
+"""Search shards of a corpus in parallel and merge what they find."""
 
 import math
 from collections.abc import Sequence

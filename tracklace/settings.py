@@ -25,7 +25,7 @@ class Settings:
     vector_size: int = 262_144
     min_terms: int = 2
     neighbours: int = 100
-    min_hashes: int = 5
+    min_hashes: int = 10
     band_width: int = 1
     list_length: int = 500
     filler_length: int = 600
