@@ -41,6 +41,11 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, without adaptive execution's second copy of it."""
+    return result._jdf.queryExecution().sparkPlan().toString()
+
+
 def all_overlaps(queries: dict[int, set], corpus: dict[int, set]) -> list[tuple[int, int, int, int]]:
     """Each pid and recpid that share a term, with the sizes of their intersection and union."""
     return sorted(

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.builders import odd_tables, write_tables
 from tracklace.session import local_session
@@ -20,6 +21,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables with 1,000 corpus playlists."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -32,3 +35,13 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))
+
+
+@pytest.fixture
+def stages(spark, monkeypatch) -> list[DataFrame]:
+    """Collects every DataFrame that is checkpointed or written while the test runs."""
+    seen, frame_class = [], type(spark.range(0))
+    checkpoint, write = frame_class.checkpoint, frame_class.write.fget
+    monkeypatch.setattr(frame_class, "checkpoint", lambda frame: seen.append(frame) or checkpoint(frame))
+    monkeypatch.setattr(frame_class, "write", property(lambda frame: seen.append(frame) or write(frame)))
+    return seen

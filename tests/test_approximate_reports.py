@@ -7,7 +7,7 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparisons import rows, sql_rows
+from tests.comparisons import assert_same_table, rows, run_sql, sql_rows
 from tracklace.functions.tracks import track_uris
 from tracklace.operators.holdout import known_items, split_seeds
 from tracklace.operators.sampling import sample_playlists
@@ -20,8 +20,9 @@ from tracklace.queries import (
     neighbours,
     profiles,
 )
-from tracklace.queries.evaluations_sql import SPLIT
+from tracklace.queries.evaluations_sql import SCORES, SEARCH_BY_SEEDS, SEED_SIMILARITIES, SPLIT
 from tracklace.queries.shared_sql import BIGRAMS, ENTRIES, EXACT_NEIGHBOURS, TRACK_OVERLAPS
+from tracklace.sources.store import Workspace
 from tracklace.sources.tables import Tables
 
 ARTIST_DISTANCES = f"""WITH {ENTRIES},
@@ -147,6 +148,47 @@ def test_samples_are_repeatable_and_nested(spark, data_dir):
     assert rows(sample_playlists(corpus, 1 / 3, seed=2), "pid") != third
 
 
+def test_the_sample_has_its_size_and_is_stored_whole(spark, sample_dir, workspace, monkeypatch):
+    monkeypatch.setattr(Workspace, "temporary", lambda *_: workspace)
+    pids = [pid for (pid,) in rows(profiles.playlist_sample(spark, sample_dir), "pid")]
+    assert 3 <= len(pids) <= 20
+    assert rows(workspace.read("playlists")) == rows(Tables(spark, sample_dir).corpus.where(F.col("pid").isin(pids)))
+
+
+def test_random_seeds_are_scored_like_any_others(spark, data_dir):
+    drawn = rows(evaluations.random_seed_split(spark, data_dir).where("is_seed"), "pid", "track_uri")
+    sql = f"""WITH {SPLIT},
+    trials AS (
+        SELECT *, 100 AS k FROM split
+        UNION ALL SELECT *, 'random', (pid, track_uri) IN {tuple(drawn)}, 100 FROM trial_tracks),
+    {SEED_SIMILARITIES}, {SCORES}
+    SELECT pid, (SELECT string_agg(track_uri, ',' ORDER BY track_uri) FROM trials t
+                 WHERE t.pid = s.pid AND strategy = 'random' AND is_seed) AS seed_uris,
+           n_neighbours, n_held_out, n_top500, recall,
+           (SELECT recall FROM scores o WHERE o.pid = s.pid AND strategy = 'first') AS first_recall,
+           (SELECT recall FROM scores o WHERE o.pid = s.pid AND strategy = 'popular') AS popular_recall
+    FROM scores s WHERE strategy = 'random'"""
+    assert_same_table(evaluations.random_seed_comparison(spark, data_dir).toArrow(), run_sql(sql, data_dir))
+
+
+def test_approximate_neighbours_are_scored_like_exact_ones(spark, data_dir):
+    result = evaluations.holdout_evaluation_approx(spark, data_dir).toArrow()
+    found = {(row["pid"], int(recpid)) for row in result.to_pylist() for recpid in row["recpids"].split(",") if recpid}
+    sql = f"""WITH {SPLIT}, trials AS (SELECT *, 100 AS k FROM split WHERE strategy = 'first'),
+    {SEED_SIMILARITIES.replace("similarities AS", "possible AS")},
+    found(pid, recpid) AS (VALUES {str(found)[1:-1]}), similarities AS (FROM possible JOIN found USING (pid, recpid)),
+    {SCORES}
+    SELECT pid, (SELECT coalesce(string_agg(recpid, ',' ORDER BY similarity DESC, recpid), '') FROM similarities n
+                 WHERE n.pid = s.pid) AS recpids, * EXCLUDE (strategy, pid)
+    FROM scores s"""
+    assert_same_table(result, run_sql(sql, data_dir))
+
+    exact = f"""WITH {SEARCH_BY_SEEDS}, {SCORES}
+    SELECT pid, recpid, 1 - similarity FROM neighbours NATURAL JOIN similarities WHERE strategy = 'first'"""
+    true_pairs = {(pid, recpid): distance for pid, recpid, distance in sql_rows(exact, data_dir)}
+    assert len(found & true_pairs.keys()) >= 0.9 * sum(1 - distance**5 for distance in true_pairs.values())
+
+
 def test_random_seeds_are_five_uniform_draws(spark, sample_dir):
     found = rows(evaluations.random_seed_split(spark, sample_dir))
     numbered = f"""WITH {SPLIT}

@@ -35,6 +35,7 @@ def test_settings_reach_the_job(spark, odd_dir, workspace):
         ("vectorise", ["challenge"], "challenge_vectors"),
         ("complete", ["challenge", "neighbours"], "completed_lists"),
         ("train names", ["trials"], "name_suggestions"),
+        ("evaluate --search approximate", ["trials"], "scores"),
         ("themes", [], "playlist_themes"),
     ],
 )
@@ -59,3 +60,12 @@ def test_streamed_slices_can_be_merged_with_updates(tmp_path, workspace):
     main(["stream", "slices", "--input", str(tmp_path / "slices"), "--output", workspace.root])
     main(["merge", "--corpus", workspace.table("playlists").path, "--updates", feed, "--output", workspace.root])
     assert rows(workspace.read("track_vocabulary")) == [("b", 2, 2, 1)]
+
+
+def test_any_finished_lists_can_be_scored(tmp_path, workspace):
+    lists = [{"pid": 1, "tracks": ["a", "b"], "votes": [3, 0]}]
+    withheld = [{"pid": 1, "track_uri": "a"}, {"pid": 2, "track_uri": "a"}]
+    lists = write_parquet(tmp_path / "lists.parquet", lists, schemas.FINISHED_LIST)
+    withheld = write_parquet(tmp_path / "withheld.parquet", withheld, schemas.WITHHELD_TRACK)
+    main(["score", "--lists", lists, "--withheld", withheld, "--output", workspace.root])
+    assert rows(workspace.read("scores")) == [(1, 1, 2, 1, 1, 1, 1, 0), (2, 1, 0, 0, 0, 0, 0, 51)]

@@ -1,6 +1,7 @@
 """The batch jobs from end to end, on a corpus small enough to work out by hand."""
 
 import json
+import math
 from dataclasses import replace
 from pathlib import Path
 
@@ -8,7 +9,9 @@ import pytest
 
 from tests.builders import frame, playlist, write_parquet
 from tests.comparisons import rows
+from tracklace.operators.voting import rank_all_tracks
 from tracklace.plans import jobs, recommend, search
+from tracklace.plans.rehearsal import rehearse
 from tracklace.settings import Settings
 from tracklace.sources import schemas
 from tracklace.sources.submission import read_lists_csv
@@ -134,3 +137,29 @@ def test_a_resumed_search_keeps_saved_lists_and_runs_only_once(spark, workspace,
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="neighbours"):
         Settings(neighbours=0)
+
+
+def test_rare_tracks_follow_the_others_among_equal_votes(spark):
+    neighbours = spark.createDataFrame([(11, 1), (11, 4), (13, 7)], "pid long, recpid long")
+    ranked = rank_all_tracks(neighbours, frame(spark, CORPUS), SETTINGS)
+    assert rows(ranked, "pid", "track_rank", "track_uri", "votes", "tid") == [
+        (11, 1, "a", 2, 1),
+        (11, 2, "c", 2, 3),
+        (11, 3, "b", 1, 2),
+        (11, 4, "e", 1, 5),
+        (11, 5, "once", 1, None),
+        (13, 1, "single", 1, None),
+    ]
+
+
+def test_a_rehearsal_worked_out_by_hand(spark, workspace):
+    trials = frame(spark, [playlist(11, "d b unheard d"), playlist(12, None)])
+    scores = rehearse(frame(spark, CORPUS), trials, set(), workspace, SETTINGS, seed_counts=[0, 1, 3])
+    assert rows(workspace.read("shown_playlists"), "n_seeds", "tracks.track_uri") == [(0, []), (1, ["d"])]
+    assert rows(workspace.read("finished_lists")) == [(0, 11, list("abc"), [0, 0, 0]), (1, 11, list("abc"), [2, 2, 1])]
+    second = 1 / math.log2(3)
+    assert rows(scores) == [
+        pytest.approx((0, 11, 3, 3, 3, 1, 1 / 3, second / (1.5 + second), 0)),
+        pytest.approx((1, 11, 2, 3, 0, 1, 1 / 2, second / (1 + second), 0)),
+    ]
+    assert rows(workspace.read("mean_scores"), "n_seeds", "mean_r_precision") == [(0, 1 / 3), (1, 1 / 2)]

@@ -5,7 +5,8 @@ import importlib.util
 
 import pytest
 
-from tests.comparisons import assert_same_table, run_sql
+from tests.builders import write_tables
+from tests.comparisons import assert_same_table, plan_of, run_sql
 from tracklace.operators import joins, partitioning
 from tracklace.queries.catalogue import REPORTS
 
@@ -18,11 +19,16 @@ SIZE_DEPENDENT = (
     "entry_id_triples",
     "frequent_artist_sets",
     "holdout_track_ranks",
+    "hot_tracks_with_rare",
     "missing_playlists",
     "name_top_tracks",
+    "neighbour_details",
+    "neighbour_list_lengths",
     "next_track_accuracy",
     "playlist_clusters",
     "related_tracks",
+    "similar_pairs_exact",
+    "submission_audit",
     "track_flow_rank",
 )
 
@@ -34,12 +40,12 @@ def statement(name: str) -> str | None:
 
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 @pytest.mark.parametrize("name", [name for name in REPORTS if statement(name)])
-def test_report_equals_its_sql(spark, request, name, tables):
+def test_report_equals_its_sql(spark, request, stages, name, tables):
     data_dir = request.getfixturevalue(tables)
     result = REPORTS[name](spark, data_dir)
     assert_same_table(result.toArrow(), run_sql(statement(name), data_dir))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+    plans = "".join(map(plan_of, [*stages, result]))
+    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plans]
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
@@ -56,3 +62,10 @@ def test_report_is_the_same_when_only_the_neighbours_are_encoded(spark, odd_dir,
     result = REPORTS[name](spark, odd_dir)
     assert_same_table(result.toArrow(), run_sql(statement(name), odd_dir))
     assert "track_name" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_empty_corpus_still_has_a_row_for_each_measure(spark, tmp_path):
+    data_dir, name = write_tables(tmp_path), "vector_length_summary"
+    summary = REPORTS[name](spark, data_dir).toArrow()
+    assert summary["n_playlists"].to_pylist() == [0, 0]
+    assert_same_table(summary, run_sql(statement(name), data_dir))

@@ -2,21 +2,24 @@
 
 import hashlib
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import playlist
+from tests.builders import frame, playlist
 from tests.comparisons import rows
-from tracklace.plans.ingest import load_challenge, load_corpus
+from tracklace.cli import main
+from tracklace.plans.ingest import load_challenge, load_corpus, take_in_delivery
 from tracklace.scratch import shared_folder
-from tracklace.sources.checksums import damaged_files
+from tracklace.sources import store
 from tracklace.sources.files import fingerprint
 from tracklace.sources.inputs import open_corpus
 from tracklace.sources.json_files import read_slices
-from tracklace.sources.store import MAX_UPSERT_PARTS
+from tracklace.sources.schemas import MANIFEST_ROW
 from tracklace.sources.submission import header_line
 from tracklace.sources.tables import Tables
 
@@ -30,6 +33,9 @@ STATUS_OF_LINE = {
     '{"pid": 2}{"pid": 3}': "malformed",
     '{"pid": 2},{"pid": 3}': "malformed",
     '{"pid": 2}]}': "malformed",
+    '{"pid":2}],"x":[1': "malformed",
+    '{"pid":3}],"closed":true} junk': "malformed",
+    '{"pid":2}],"values":[{},{"pid":3}': "malformed",
     '[{"pid": 2}]': "malformed",
     "{'pid': 2}": "malformed",
     "null": "malformed",
@@ -71,9 +77,30 @@ def test_each_line_is_loaded_or_set_aside(tmp_path, workspace):
 
 
 def test_exactly_the_first_files_are_read(spark, tmp_path):
-    for pid, name in enumerate(["c.json", "a[0].json", "b.json", "a.txt"]):
+    for pid, name in enumerate(["c.json", "a[0].json", "b.json", "a.txt", "_z.json"]):
         (tmp_path / name).write_text(json.dumps({"pid": pid}))
-    assert rows(read_slices(spark, str(tmp_path), max_files=2), "file_name") == [("a[0].json",), ("b.json",)]
+    in_order = [("_z.json",), ("a[0].json",), ("b.json",)]
+    for n_files in (1, 3):
+        assert rows(read_slices(spark, str(tmp_path), max_files=n_files), "file_name") == in_order[:n_files]
+
+
+def test_no_name_hides_a_file(tmp_path, workspace):
+    folder = deliver(tmp_path / "delivery")
+    slices, others = [".c.json", "_b 1%.json", "_k=v.json", "a.json"], ["_d", "b.JSON", "c.txt", "e.gz", "f._COPYING_"]
+    for name in slices + others:
+        (folder / name).write_text('{"pid": 1, "playlists": [{}]}')
+    (folder / "empty.json").touch()
+
+    load_corpus(str(folder), workspace)
+    load_challenge(str(folder), workspace)
+    assert rows(workspace.read("playlists"), "file_name") == [(name,) for name in slices]
+    assert rows(workspace.read("challenge_playlists"), "file_name") == [(name,) for name in sorted(slices + others)]
+    assert rows(workspace.read("unreadable_files")) == [("empty.json",)]
+
+
+def test_an_empty_folder_holds_no_challenge_playlists(tmp_path, workspace):
+    load_challenge(str(deliver(tmp_path / "documents")), workspace)
+    assert workspace.read("challenge_playlists").isEmpty()
 
 
 def test_a_folder_without_slices_is_an_error(spark, tmp_path):
@@ -112,16 +139,46 @@ def test_jobs_get_one_playlist_for_each_pid_of_the_slices(tmp_path, workspace):
     assert rows(open_corpus(workspace.table("playlists").path, workspace), "pid", "name") == [(1, "new")]
 
 
-def test_checksums_reveal_damaged_files(spark, tmp_path):
+def test_checksums_reveal_all_damaged_files(spark, tmp_path, workspace):
+    folder, gone = deliver(tmp_path / "delivery"), [f"gone{n:02}" for n in range(30)]
     for name in ("sound", "changed", "extra"):
-        (tmp_path / f"{name}.json").write_text(name)
-    digest = hashlib.md5(b"sound").hexdigest()
-    (tmp_path / "sums").write_text("".join(f"{digest}  data/{name}.json\n" for name in ("sound", "changed", "gone")))
-    assert rows(damaged_files(spark, str(tmp_path), str(tmp_path / "sums"))) == [
+        (folder / f"{name}.json").write_text(name)
+    digest = hashlib.md5(b"sound").hexdigest().upper()
+    sums = "".join(f"{digest}  data/{name}.json\n" for name in ("sound", "changed", *gone))
+    (tmp_path / "sums").write_text(f"{sums}\n{digest[1:]}  extra.json\n")
+
+    with pytest.raises(SystemExit, match="damaged_files"):
+        main(["verify", "--input", str(folder), "--manifest", str(tmp_path / "sums"), "--output", workspace.root])
+    assert rows(workspace.read("damaged_files"), "file_name", "status") == [
         ("changed.json", "altered"),
         ("extra.json", "unlisted"),
-        ("gone.json", "missing"),
+        *[(f"{name}.json", "missing") for name in gone],
     ]
+    counts = {"altered": 1, "missing": 30, "ok": 1, "unlisted": 1}
+    assert workspace.read_report("verification") == {"verdict": "FAILED", "files": counts, "ignored_manifest_rows": 1}
+
+
+def test_a_delivery_becomes_a_checked_corpus(spark, tmp_path, workspace):
+    folder = deliver(tmp_path / "delivery")
+    delivered = {
+        "_a.json": [playlist(1, "a", "newest", modified_at=2), playlist(2, "a", "earlier file"), {"name": "no pid"}],
+        "b.json": [playlist(1, "a", "undated"), playlist(2, "z", "earlier line"), playlist(2, "b b", "last line")],
+        "c.json": [playlist(3, "a", "altered file")],
+        "d.txt": [playlist(4, "a", "other ending")],
+    }
+    manifest = [{"file_name": "e.json", "md5": "0" * 32}, {"file_name": "c.json", "md5": "0" * 32}]
+    for name, lines in delivered.items():
+        (folder / name).write_text("\n".join(map(json.dumps, lines)))
+        manifest.append({"file_name": name, "md5": hashlib.md5((folder / name).read_bytes()).hexdigest()})
+
+    for _ in range(2):
+        take_in_delivery(str(folder), frame(spark, manifest, MANIFEST_ROW), workspace)
+        corpus = open_corpus(workspace.table("corpus").path, workspace)
+        assert rows(corpus, "pid", "name", "tracks.track_uri") == [(1, "newest", ["a"]), (2, "last line", ["b", "b"])]
+    assert rows(workspace.read("origins")) == [(1, "_a.json", 2), (2, "b.json", 3)]
+    assert rows(workspace.read("rejected_files")) == [("c.json", "altered"), ("d.txt", "not_json"), ("e.json", "missing")]
+    assert rows(workspace.read("rejected_lines")) == [("_a.json", "no_pid", '{"name": "no pid"}')]
+    assert rows(workspace.read("totals"), "n_playlists", "n_entries", "n_tracks") == [(2, 3, 2)]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, workspace):
@@ -135,7 +192,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, workspace):
 
 def test_upserts_replace_by_key_and_are_compacted(spark, workspace):
     table, expected = workspace.table("keyed", key="id"), {}
-    for step in range(MAX_UPSERT_PARTS + 2):
+    for step in range(store.MAX_PARTS + 2):
         table.upsert(spark.range(step, step + 3).withColumn("step", F.lit(step)), tag=step)
         expected |= dict.fromkeys(range(step, step + 3), step)
     assert rows(workspace.read("keyed")) == sorted(expected.items())
@@ -144,7 +201,32 @@ def test_upserts_replace_by_key_and_are_compacted(spark, workspace):
     removed, added = table.changes(1, 3)
     assert (rows(removed), rows(added)) == ([(1, 0), (2, 0)], [(1, 1), (2, 2), (3, 2), (4, 2)])
     removed, added = table.changes(1, table.version)
-    assert (rows(removed), rows(added)) == (rows(table.read(1)), rows(table.read()))
+    assert (rows(removed), rows(added)) == (rows(table.read(1))[1:], rows(table.read())[1:])
+
+
+@pytest.mark.parametrize("key", ["id", None])
+def test_small_additions_never_rewrite_a_large_table(spark, workspace, key):
+    table = workspace.table("numbers", key)
+    table.replace(spark.range(30_000))
+    base = table.folders[0]
+    for step in range(1, store.MAX_PARTS + 2):
+        table.append(spark.range(-step, 1 - step))
+    assert (table.folders[0], len(table.folders), table.read().count()) == (base, 3, 30_000 + step)
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, workspace, monkeypatch):
+    monkeypatch.setattr(store, "BUCKET_ROWS", 100)
+    table = workspace.table("keyed", key="id")
+    table.replace(spark.range(1000).withColumn("step", F.lit(0)))
+    table.upsert(spark.range(300).withColumn("step", F.lit(1)))
+    assert table.read().columns == ["id", "step"]
+
+    stored = Path(table.path).rglob("*.parquet")
+    others = [file for file in stored if not {7, 700} & set(pq.read_table(file)["id"].to_pylist())]
+    assert len(others) >= 16
+    for file in others:
+        file.write_text("damaged on purpose")
+    assert rows(table.look_up(spark.createDataFrame([(7,), (7,), (700,)], "id int"))) == [(7, 1), (700, 0)]
 
 
 def test_fingerprints_follow_files_and_parameters(spark, tmp_path):

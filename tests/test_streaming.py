@@ -2,7 +2,7 @@
 
 import json
 import os
-from datetime import date, timedelta
+from datetime import date
 from itertools import count
 
 import pytest
@@ -64,7 +64,7 @@ def test_slices_are_loaded_exactly_once(tmp_path, workspace, run_with_a_stop):
     land(1)
     land(2)
     (folder / "1.json.bak").write_text('{"pid": 1}')
-    run_with_a_stop(lambda: ingest_slices(str(folder), workspace, 1), after_commit=4)
+    run_with_a_stop(lambda: ingest_slices(str(folder), workspace, 1), after_commit=7)
     land(3)
     catch_up(ingest_slices(str(folder), workspace, 1))
 
@@ -73,6 +73,16 @@ def test_slices_are_loaded_exactly_once(tmp_path, workspace, run_with_a_stop):
     assert rows(workspace.read("load_report")) == [(f"{pid}.json", 1, 1, 1, 2, pid, pid) for pid in (1, 2, 3)]
 
 
+def test_a_stream_may_start_empty_and_takes_hidden_names(tmp_path, workspace):
+    folder = tmp_path / "slices"
+    folder.mkdir()
+    for names in ([], ["_b.json"], [".c.json", "_b.json", "a.json"]):
+        for name in names:
+            (folder / name).write_text('{"pid": 1}')
+        catch_up(ingest_slices(str(folder), workspace, 5))
+        assert rows(workspace.read("load_report"), "file_name", "n_loaded") == [(name, 1) for name in names]
+
+
 def test_a_slice_with_an_old_date_is_still_loaded(tmp_path, workspace):
     folder = tmp_path / "slices"
     folder.mkdir()
@@ -105,11 +115,9 @@ def distant_time_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", usual)
 
 
-@pytest.mark.parametrize("window", [None, timedelta(days=3)])
-def test_daily_artists_go_by_utc(update_feed, workspace, run_with_a_stop, distant_time_zone, window):
-    run_with_a_stop(
-        lambda: updates.count_daily_artists(update_feed, workspace, redelivery_window=window), after_commit=3
-    )
+@pytest.mark.parametrize("after_commit", [4, 5, 6])
+def test_daily_artists_go_by_utc(update_feed, workspace, run_with_a_stop, distant_time_zone, after_commit):
+    run_with_a_stop(lambda: updates.count_daily_artists(update_feed, workspace), after_commit)
     first, second = date(2024, 1, 1), date(2024, 1, 2)
     assert rows(updates.daily_artist_chart(workspace, 2)) == [
         (first, 1, "by-b", 3),
@@ -120,9 +128,17 @@ def test_daily_artists_go_by_utc(update_feed, workspace, run_with_a_stop, distan
     assert rows(workspace.read("set_aside_updates"), "update_id", "reason") == [(4, "undated"), (5, "late")]
 
 
+def test_an_update_counts_however_late_its_file_lands(spark, tmp_path, workspace):
+    recent, old, late = update(9, 1, "a", hour=9000), update(1, 2, "b", hour=1), update(2, 3, "c", hour=1, delay=99)
+    batches = [[recent], [recent], [old, late], [late, old]]
+    catch_up(updates.count_daily_artists(feed(spark, tmp_path / "feed", batches, schemas.PLAYLIST_UPDATE), workspace))
+    assert rows(updates.daily_artist_chart(workspace, 5), "artist_uri", "n_updates") == [("by-a", 1), ("by-b", 1)]
+    assert rows(workspace.read("set_aside_updates"), "update_id") == [(2,)]
+
+
 def test_each_request_is_answered_once_and_on_its_own(spark, tmp_path, workspace, run_with_a_stop):
     corpus = frame(spark, [playlist(1, "a b"), playlist(2, "a b"), playlist(3, "a y z"), playlist(4, "y z")])
-    recommender = Recommender(corpus, set(), Settings(neighbours=1, list_length=2))
+    recommender = Recommender.prepare(corpus, set(), workspace, Settings(neighbours=1, list_length=2))
     batches = [[playlist(7, "a"), playlist(8, None)], [playlist(9, "y")]]
     requests = feed(spark, tmp_path / "feed", batches, schemas.CHALLENGE_PLAYLIST)
     run_with_a_stop(lambda: answer_requests(requests, recommender, workspace), after_commit=1)

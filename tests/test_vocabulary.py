@@ -5,12 +5,19 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.linalg import SparseVector
 
 from tests.builders import frame, playlist
-from tests.comparisons import rows
+from tests.comparisons import plan_of, rows
 from tracklace.functions.tracks import track_uris
+from tracklace.functions.vectors import as_ml_vector
 from tracklace.operators import joins
 from tracklace.operators.features import count_vectors
 from tracklace.operators.vocabulary import Vocabulary
 from tracklace.plans import encoding
+from tracklace.queries import encodings
+from tracklace.sources.store import Workspace
+
+
+def ml_vectors(vectors):
+    return dict(vectors.select("pid", as_ml_vector(vectors.features)).collect())
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +42,7 @@ def test_vectors_agree_with_spark_ml(spark):
     listed = playlists.withColumn("uris", track_uris())
     model = CountVectorizer(inputCol="uris", outputCol="features", minDF=2).fit(listed)
     ours = count_vectors(playlists, track_uris(), Vocabulary.fit(playlists, track_uris(), min_df=2))
-    assert dict(ours.collect()) == dict(model.transform(listed).select("pid", "features").collect())
+    assert ml_vectors(ours) == dict(model.transform(listed).select("pid", "features").collect())
 
 
 @pytest.mark.parametrize("broadcast_rows", [2, 100])
@@ -61,7 +68,7 @@ def test_the_challenge_is_encoded_with_the_saved_vocabulary(spark, corpus, works
 
     challenge = frame(spark, [playlist(1, "c c new"), playlist(2, "new", name="a"), playlist(3, None)])
     vectors = encoding.vectorise_challenge(challenge, set(), workspace)
-    assert dict(vectors.collect()) == {1: SparseVector(6, {4: 2, 5: 2})}
+    assert ml_vectors(vectors) == {1: SparseVector(6, {4: 2, 5: 2})}
     assert rows(workspace.read("dropped_playlists"), "pid") == [(2,), (3,)]
     assert workspace.table("feature_vocabulary").version == 1
 
@@ -81,3 +88,21 @@ def test_new_playlists_are_signed_like_the_index(spark, corpus, workspace):
     assert list(index) == [0, 1, 2]
     assert rows(signed) == [(9, 3, index[1])]
     assert len(index[1]) == 7
+
+
+def test_large_dictionaries_encode_the_entries_in_one_pass(spark, odd_dir, monkeypatch, stages):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 8)
+    assert plan_of(encodings.entry_id_triples(spark, odd_dir)).count("FileScan") == 1
+    assert not [stage for stage in stages if "pid" in stage.columns]
+
+
+def test_vectors_are_stored_without_being_parsed(spark, odd_dir, stages):
+    encodings.corpus_feature_vectors(spark, odd_dir)
+    assert "features" in stages[-1].columns and "json" not in plan_of(stages[-1]).lower()
+
+
+def test_bigram_vectors_save_their_vocabulary(spark, odd_dir, workspace, monkeypatch):
+    monkeypatch.setattr(Workspace, "temporary", lambda *_: workspace)
+    encodings.bigram_vectors(spark, odd_dir)
+    saved = rows(workspace.read("bigram_vocabulary").selectExpr("tid - 1", "term", "tf", "df"))
+    assert saved and saved == rows(encodings.bigram_vocabulary(spark, odd_dir))

@@ -8,14 +8,15 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
-from tracklace.plans import encoding, evaluation, ingest, jobs, maintenance, profiling, training
+from tracklace.plans import encoding, evaluation, ingest, jobs, maintenance, profiling, rehearsal, training
+from tracklace.plans.indexes import BucketIndex
 from tracklace.plans.search import resume_search
 from tracklace.queries.catalogue import REPORTS
 from tracklace.session import create_session, local_session
 from tracklace.settings import Settings
 from tracklace.sources import schemas
-from tracklace.sources.checksums import damaged_files
-from tracklace.sources.inputs import open_challenge, open_corpus, open_table
+from tracklace.sources.files import fingerprint
+from tracklace.sources.inputs import open_challenge, open_corpus, open_manifest, open_table
 from tracklace.sources.store import Workspace
 from tracklace.sources.tables import read_stop_words
 from tracklace.streaming import updates
@@ -43,7 +44,10 @@ ARGUMENTS = {
     "--trials": {"required": True, "help": "whole playlists that are not in the corpus"},
     "--neighbours": {"required": True, "help": "a table of saved neighbour lists"},
     "--updates": {"required": True, "help": "a table of new and edited playlists"},
-    "--manifest": {"required": True, "help": "a file of checksums as md5sum writes them"},
+    "--manifest": {"required": True, "help": "checksums as md5sum writes them, or a .parquet table of them"},
+    "--index": {"required": True, "help": "the workspace of a saved search index"},
+    "--lists": {"required": True, "help": "a table of finished lists, such as recommendations"},
+    "--withheld": {"required": True, "help": "a table of pid and track_uri"},
     "--team-info": {"required": True, "help": "the header of the submission, such as 'main,team name,contact'"},
     "--stop-words": {"help": "a Parquet table of stop words; by default, Spark's English ones"},
     "--search": {"choices": ["exact", "approximate"], "default": "exact"},
@@ -65,10 +69,16 @@ def report(spark: SparkSession, options: Namespace) -> None:
 
 
 def verify(spark: SparkSession, options: Namespace) -> None:
-    """Check delivered files against their checksums."""
-    damaged = damaged_files(spark, options.input, options.manifest).orderBy("file_name").take(20)
-    if damaged:
-        raise SystemExit("Damaged files include: " + ", ".join(f"{name} ({problem})" for name, problem in damaged))
+    """Check delivered files against their checksums, and list all that are missing, unlisted or altered."""
+    workspace = Workspace(spark, options.output)
+    ingest.verify_delivery(options.input, open_manifest(spark, options.manifest), workspace)
+    if workspace.read_report("verification")["verdict"] == ingest.VERDICT_FAILED:
+        raise SystemExit(f"Some files are missing or altered; see {workspace.table('damaged_files').path}")
+
+
+def intake(spark: SparkSession, options: Namespace) -> None:
+    """Verify a delivery, load its sound slices as a corpus with one version of each playlist, and check that."""
+    ingest.take_in_delivery(options.input, open_manifest(spark, options.manifest), Workspace(spark, options.output))
 
 
 def load_corpus(spark: SparkSession, options: Namespace) -> None:
@@ -102,6 +112,23 @@ def search(spark: SparkSession, options: Namespace) -> None:
     jobs.search_job(spark, options.corpus, options.challenge, options.output, **_search_options(options))
 
 
+def index(spark: SparkSession, options: Namespace) -> None:
+    """Build and save a min-hash index of the corpus."""
+    workspace, stop_words = Workspace(spark, options.index), read_stop_words(spark, options.stop_words)
+    BucketIndex.build(open_corpus(options.corpus, workspace), stop_words, workspace, _settings(options))
+
+
+def refresh_index(spark: SparkSession, options: Namespace) -> None:
+    """Take new and edited playlists into a saved index."""
+    BucketIndex.load(Workspace(spark, options.index)).merge(open_table(spark, options.updates, schemas.PLAYLIST_UPDATE))
+
+
+def search_index(spark: SparkSession, options: Namespace) -> None:
+    """Find and save the neighbours of the challenge playlists in a saved index."""
+    output = Workspace(spark, options.output)
+    BucketIndex.load(Workspace(spark, options.index)).search(open_challenge(options.challenge, output), output)
+
+
 def complete(spark: SparkSession, options: Namespace) -> None:
     """Keep saved neighbour lists, and search only for the challenge playlists that lack one."""
     workspace, stop_words = Workspace(spark, options.output), read_stop_words(spark, options.stop_words)
@@ -131,10 +158,27 @@ def evaluate(spark: SparkSession, options: Namespace) -> None:
     """Score the recommender on tracks that are withheld from trial playlists."""
     workspace = Workspace(spark, options.output)
     corpus, trials = open_corpus(options.corpus, workspace), open_corpus(options.trials, workspace, "input_trials")
-    scores = evaluation.evaluate(corpus, trials, workspace, _settings(options), options.seed_choice)
+    exact = options.search == "exact"
+    scores = evaluation.evaluate(corpus, trials, workspace, _settings(options), options.seed_choice, exact)
     scores.describe("n_neighbours", "n_held_out", "recall").show()
 
 
+def rehearse(spark: SparkSession, options: Namespace) -> None:
+    """Run the whole challenge on trial playlists, and score the finished lists for each number of seeds."""
+    workspace, stop_words = Workspace(spark, options.output), read_stop_words(spark, options.stop_words)
+    corpus, trials = open_corpus(options.corpus, workspace), open_corpus(options.trials, workspace, "input_trials")
+    rehearsal.rehearse(corpus, trials, stop_words, workspace, _settings(options))
+    workspace.read("mean_scores").orderBy("n_seeds").show()
+
+
+def score(spark: SparkSession, options: Namespace) -> None:
+    """Score any finished lists against a table of withheld tracks."""
+    lists = open_table(spark, options.lists, schemas.FINISHED_LIST)
+    withheld = open_table(spark, options.withheld, schemas.WITHHELD_TRACK)
+    scores = rehearsal.score_lists(lists, withheld, _settings(options).list_length)
+    Workspace(spark, options.output).save("scores", scores).describe("r_precision", "ndcg", "clicks").show()
+
+
 def train(spark: SparkSession, options: Namespace) -> None:
     """Train and save a model, predict for the trial playlists, and report how it does against a baseline."""
     workspace = Workspace(spark, options.output)
@@ -167,8 +211,9 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         feed = stream_parquet(spark, options.input, schemas.PLAYLIST_UPDATE, batch_size)
         writer = UPDATE_STREAMS[options.job](feed, workspace)
     elif options.against:
-        stop_words = read_stop_words(spark, options.stop_words)
-        recommender = Recommender(open_corpus(options.against, workspace), stop_words, _settings(options))
+        stop_words, settings = read_stop_words(spark, options.stop_words), _settings(options)
+        prepared = Workspace(spark, options.output, fingerprint(spark, [options.against], sorted(stop_words), settings))
+        recommender = Recommender.prepare(open_corpus(options.against, prepared), stop_words, prepared, settings)
         feed = stream_parquet(spark, options.input, schemas.CHALLENGE_PLAYLIST, batch_size)
         writer = answer_requests(feed, recommender, workspace)
     else:
@@ -182,23 +227,29 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     report: ["name", "--data", "--save"],
-    verify: ["--input", "--manifest"],
+    verify: ["--input", "--manifest", "--output"],
+    intake: ["--input", "--manifest", "--output"],
     load_corpus: ["--input", "--output", "--max-files"],
     load_challenge: ["--input", "--output"],
     profile: ["--corpus", "--output"],
     vectorise: ["--corpus", "--challenge", "--output", "--stop-words"],
     search: ["--corpus", "--challenge", "--output", "--search", "--stop-words"],
+    index: ["--corpus", "--index", "--stop-words"],
+    refresh_index: ["--index", "--updates"],
+    search_index: ["--index", "--challenge", "--output"],
     complete: ["--corpus", "--challenge", "--neighbours", "--output", "--stop-words"],
     hot_tracks: ["--corpus", "--neighbours", "--output"],
     submit: ["--corpus", "--challenge", "--neighbours", "--output", "--team-info"],
     recommend: ["--corpus", "--challenge", "--output", "--team-info", "--search", "--stop-words"],
-    evaluate: ["--corpus", "--trials", "--output", "--seed-choice"],
+    evaluate: ["--corpus", "--trials", "--output", "--seed-choice", "--search"],
+    rehearse: ["--corpus", "--trials", "--output", "--stop-words"],
+    score: ["--lists", "--withheld", "--output"],
     train: ["model", "--corpus", "--trials", "--output"],
     themes: ["--corpus", "--output"],
     merge: ["--corpus", "--updates", "--output"],
     stream: ["job", "--input", "--output", "--against", "--stop-words", "--files-per-batch", "--follow"],
 }
-TUNABLE = (vectorise, search, complete, hot_tracks, submit, recommend, evaluate, merge, stream)
+TUNABLE = (vectorise, search, index, complete, hot_tracks, submit, recommend, evaluate, rehearse, score, merge, stream)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from tracklace.functions.tallies import run_ends, run_lengths, tallies, tally_count, tally_id
 from tracklace.functions.tracks import artist_uris, track_uris
+from tracklace.operators.entries import term_counts
 from tracklace.operators.neighbourhoods import narrowed_to, with_contents
+from tracklace.operators.ranking import rank_rows
 from tracklace.operators.reshaping import unnest
 from tracklace.operators.vocabulary import Vocabulary
+from tracklace.scratch import materialise
 from tracklace.settings import Settings
 
 
@@ -90,6 +93,19 @@ def rank_tracks(neighbours: DataFrame, corpus: DataFrame, vocabulary: Vocabulary
     return count_votes(neighbours, vocabulary.id_lists(narrowed_to(corpus, neighbours), track_uris()), vocabulary)
 
 
+def rank_all_tracks(neighbours: DataFrame, corpus: DataFrame, settings: Settings) -> DataFrame:
+    """The ``named_rows`` of ``rank_tracks``, but with the voted tracks that are outside the vocabulary as well.
+
+    Those have a null ``tid``, and among equal votes they follow the others by URI.
+    """
+    counts = materialise(term_counts(corpus, track_uris()))
+    known = Vocabulary.from_counts(counts, min_df=settings.min_df, max_size=settings.vocabulary_size)
+    in_order = rank_rows(known.encode(counts, keep_unknown=True), [F.asc_nulls_last("tid"), "term"], "place")
+    extended = Vocabulary(in_order.rows.withColumn("tid", F.col("place")), in_order.size)
+    ranked = rank_tracks(neighbours, corpus, extended).named_rows()
+    return ranked.withColumn("tid", F.when(F.col("tid") <= known.size, F.col("tid")))
+
+
 def rank_artists(neighbours: DataFrame, corpus: DataFrame) -> DataFrame:
     """Rank the artists of each playlist's neighbours by ``votes``, then by their entries in the whole corpus."""
     artists = Vocabulary.fit(corpus, artist_uris())

@@ -9,7 +9,9 @@ from tracklace.concurrency import side_by_side
 from tracklace.functions.tracks import artist_uris, feature_terms, track_uris
 from tracklace.operators.distributions import histogram
 from tracklace.operators.features import FeatureSpace
-from tracklace.operators.holdout import Experiment, compare_strategies, score_trials, with_neighbour_counts
+from tracklace.operators.holdout import TRIAL, Experiment, compare_strategies, score_trials, with_neighbour_counts
+from tracklace.operators.neighbourhoods import as_lists
+from tracklace.plans.search import search_method
 from tracklace.scratch import materialise
 from tracklace.settings import DEFAULTS, Settings
 from tracklace.sources.store import Workspace
@@ -23,18 +25,41 @@ def evaluate(
     workspace: Workspace,
     settings: Settings = DEFAULTS,
     seed_choice: str = "first",
+    exact: bool = True,
 ) -> DataFrame:
-    """Write and return the ``scores`` of each trial playlist, and write the ``rank_histogram`` of held-out tracks."""
+    """Write and return the ``scores`` of each trial playlist, with exact neighbours or those of the min-hash search.
+
+    Also writes the ``neighbour_lists`` of the trials and the ``rank_histogram`` of held-out tracks.
+    """
     experiment = Experiment(corpus, trials, settings.seeds, {seed_choice: seed_choice})
-    neighbours = experiment.neighbours_of_seeds(settings.neighbours)
+    neighbours = experiment.neighbours_of_seeds(settings.neighbours, search=search_method(exact, settings))
     ranks = materialise(experiment.ranks(neighbours))
     workspace.save_all(
         scores=with_neighbour_counts(score_trials(ranks, settings.list_length), neighbours),
+        neighbour_lists=as_lists(trials, neighbours),
         rank_histogram=histogram(ranks, F.col("rec_rank"), RANK_BINS),
     )
     return workspace.read("scores")
 
 
+def score_seed_choices(
+    corpus: DataFrame, trials: DataFrame, strategies: Sequence[str], workspace: Workspace, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write and return the ``scores`` of every trial under each way of choosing seeds, with its ``seed_uris``.
+
+    The report ``seed_choices`` sets the strategies' mean neighbourhood sizes and mean recalls side by side.
+    """
+    experiment = Experiment(corpus, trials, settings.seeds, {choice: choice for choice in strategies})
+    neighbours = experiment.neighbours_of_seeds(settings.neighbours)
+    scores = with_neighbour_counts(score_trials(experiment.ranks(neighbours), settings.list_length), neighbours)
+    uris = F.sort_array(F.collect_list("term")).alias("seed_uris")
+    scores = workspace.save("scores", scores.join(experiment.split.where("is_seed").groupBy(*TRIAL).agg(uris), TRIAL))
+    means = compare_strategies(scores, strategies, settings.neighbours)
+    figures = means.select("strategy", F.struct("mean_neighbours", "mean_recall")).collect()
+    workspace.report("seed_choices", {strategy: row.asDict() for strategy, row in sorted(figures)})
+    return scores
+
+
 def compare_seed_choices(
     corpus: DataFrame, trials: DataFrame, strategies: Sequence[str], settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklace.concurrency import side_by_side
-from tracklace.functions.lists import string_array
+from tracklace.functions.lists import long_array, string_array
 from tracklace.functions.tracks import track_uris
 from tracklace.operators.audit import list_faults
 from tracklace.operators.continuation import dropout_reasons, filler_tracks, funnel, recommend
@@ -79,7 +79,7 @@ def write_continuations(
 
     def build() -> DataFrame:
         voted = rank_tracks(listed_neighbours(lists), corpus, tracks.vocabulary)
-        rows = recommend(challenge, voted, list(tracks.filler), settings.list_length)
+        rows = recommend(challenge, voted, long_array(tracks.filler), settings.list_length)
         finished = materialise(gather_lists(challenge, rows, "rec_rank", tracks="track_uri", votes="votes"))
         validate_lists(finished, challenge, list(tracks.filler.values()), settings.list_length)
         return finished

@@ -1,6 +1,7 @@
 """The first batch job: find the nearest corpus playlists of every challenge playlist, and save the lists."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,13 @@ from tracklace.sources.store import Workspace
 from tracklace.sources.submission import write_lists_csv
 
 
+def search_method(exact: bool, settings: Settings) -> Callable[..., DataFrame]:
+    """The exact or the min-hash search, as a function of queries, corpus, ``k`` and optionally ``keys``."""
+    if exact:
+        return nearest_neighbours
+    return partial(approximate_neighbours, n_bands=settings.min_hashes, band_width=settings.band_width)
+
+
 def search_neighbours(
     corpus: DataFrame,
     challenge: DataFrame,
@@ -34,10 +42,7 @@ def search_neighbours(
 
     def search() -> DataFrame:
         space = fit_features(corpus, stop_words, workspace, settings)
-        queries, sets = space.sets(challenge), space.sets(corpus)
-        if exact:
-            return nearest_neighbours(queries, sets, settings.neighbours)
-        return approximate_neighbours(queries, sets, settings.neighbours, settings.min_hashes, settings.band_width)
+        return search_method(exact, settings)(space.sets(challenge), space.sets(corpus), settings.neighbours)
 
     neighbours = workspace.stage("neighbours", search)
     workspace.stage("neighbour_lists", lambda: as_lists(challenge, neighbours))

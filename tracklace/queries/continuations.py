@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tracklace.functions.lists import list_length
 from tracklace.operators.continuation import filler_tracks, shuffle_filler
+from tracklace.operators.neighbourhoods import listed_neighbours
 from tracklace.operators.reshaping import unnest
-from tracklace.operators.voting import recommendable_tracks
+from tracklace.operators.voting import rank_all_tracks, recommendable_tracks
 from tracklace.plans.jobs import hot_tracks_job, recommender_job, submission_job
 from tracklace.scratch import new_folder
 from tracklace.settings import DEFAULTS
@@ -30,6 +31,13 @@ def hot_track_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hot_tracks_with_rare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All voted tracks of each saved neighbourhood, also those too rare for the vocabulary."""
+    tables = Tables(spark, data_dir)
+    ranked = rank_all_tracks(listed_neighbours(tables.neighbour_lists), tables.corpus, DEFAULTS)
+    return ranked.select("pid", "track_uri", "votes", "tid", "track_rank")
+
+
 def continuation_submission(spark: SparkSession, data_dir: str, team_info: str = DEFAULT_TEAM) -> DataFrame:
     """The submission line of every challenge playlist, made from the saved neighbour lists."""
     inputs = map(Tables(spark, data_dir).path, ("playlists", "challenge_playlists", "neighbour_lists"))

@@ -19,6 +19,11 @@ recommendations AS (
 
 HOT_TRACK_LISTS_SQL = f"WITH {SAVED_NEIGHBOURS}, {VOTES} SELECT * FROM hot_tracks"
 
+HOT_TRACKS_WITH_RARE_SQL = f"""WITH {SAVED_NEIGHBOURS}, {VOTES}
+SELECT pid, track_uri, votes, tid,
+       row_number() OVER (PARTITION BY pid ORDER BY votes DESC, tid NULLS LAST, track_uri) AS track_rank
+FROM all_votes LEFT JOIN track_vocabulary USING (track_uri)"""
+
 CONTINUATION_SUBMISSION_SQL = f"""WITH {SAVED_NEIGHBOURS}, {VOTES}, {FILLER}, {RECOMMENDATIONS}
 SELECT pid, count(track_uri) AS n_tracks, concat_ws(', ', pid, string_agg(track_uri, ', ' ORDER BY rec_rank)) AS line
 FROM challenge_playlists LEFT JOIN recommendations USING (pid) GROUP BY pid"""

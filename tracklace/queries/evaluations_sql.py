@@ -83,6 +83,42 @@ SELECT pid, n_held_out, count(*) FILTER (rec_rank <= n_held_out) / n_held_out AS
        coalesce(min((rec_rank - 1) // 10) FILTER (rec_rank <= 500), 51) AS clicks
 FROM held_out JOIN scores USING (strategy, pid) WHERE strategy = 'first' GROUP BY pid, n_held_out"""
 
+CHALLENGE_REHEARSAL_SQL = f"""WITH {FEATURES},
+seed_counts AS (SELECT unnest([0, 1, 5, 10, 25, 100])::BIGINT AS n_seeds),
+withheld AS (
+    SELECT n_seeds, pid, track_uri, count(*) OVER (PARTITION BY n_seeds, pid) AS n_held_out
+    FROM all_entries, seed_counts WHERE source = 'trial' AND track_uri IS NOT NULL
+    GROUP BY n_seeds, pid, track_uri HAVING min(pos) >= n_seeds),
+cases AS (SELECT DISTINCT n_seeds, pid FROM withheld),
+shown AS (SELECT * FROM cases JOIN all_terms USING (pid) WHERE source = 'trial' AND coalesce(pos < n_seeds, true)),
+shown_tracks AS (SELECT n_seeds, pid, term AS track_uri FROM shown WHERE kind = 'track'),
+queries AS (
+    SELECT n_seeds, pid, tid, count(*) OVER (PARTITION BY n_seeds, pid) AS size
+    FROM shown JOIN feature_vocabulary USING (term) GROUP BY n_seeds, pid, tid QUALIFY size >= 2),
+neighbours AS (
+    SELECT n_seeds, q.pid, c.pid AS recpid, count(*) / (size + n_terms - count(*)) AS similarity
+    FROM queries q JOIN features c USING (tid) WHERE source = 'corpus' GROUP BY n_seeds, q.pid, c.pid, size, n_terms
+    QUALIFY row_number() OVER (PARTITION BY n_seeds, q.pid ORDER BY similarity DESC, c.pid) <= 100),
+filler AS (
+    SELECT n_seeds, track_uri FROM (FROM track_vocabulary, seed_counts) ANTI JOIN shown_tracks USING (n_seeds, track_uri)
+    QUALIFY row_number() OVER (PARTITION BY n_seeds ORDER BY tid) <= 600),
+offers AS (
+    SELECT n_seeds, n.pid, track_uri, 1 AS vote FROM neighbours n JOIN entries e ON e.pid = recpid
+    UNION ALL SELECT n_seeds, pid, track_uri, 0 FROM cases JOIN filler USING (n_seeds)),
+lists AS (
+    SELECT n_seeds, pid, track_uri, sum(vote) AS votes,
+           row_number() OVER (PARTITION BY n_seeds, pid ORDER BY sum(vote) DESC, tid) AS rec_rank
+    FROM offers JOIN track_vocabulary USING (track_uri) ANTI JOIN shown_tracks USING (n_seeds, pid, track_uri)
+    GROUP BY n_seeds, pid, track_uri, tid QUALIFY rec_rank <= 500),
+sizes AS (SELECT n_seeds, pid, count(*) AS n, count(*) FILTER (votes = 0) AS n_filled FROM lists GROUP BY ALL)
+SELECT n_seeds, pid, n_held_out, coalesce(n, 0) AS n_listed, coalesce(n_filled, 0) AS n_backfill,
+       count(rec_rank) AS n_hits, count(*) FILTER (rec_rank <= n_held_out) / n_held_out AS r_precision,
+       coalesce(sum(1 / log2(rec_rank + 1)), 0)
+           / list_sum(list_transform(range(least(n_held_out, 500)), lambda i: 1 / log2(i + 2))) AS ndcg,
+       coalesce(min((rec_rank - 1) // 10), 51) AS clicks
+FROM withheld LEFT JOIN lists USING (n_seeds, pid, track_uri) LEFT JOIN sizes USING (n_seeds, pid)
+GROUP BY n_seeds, pid, n_held_out, n, n_filled"""
+
 SEED_CHOICE_COMPARISON_SQL = f"""WITH {SEARCH_BY_SEEDS}, {SCORES}
 SELECT strategy, count(pid) AS n_trials, count(*) FILTER (n_neighbours = 100) AS n_full,
        avg(n_neighbours) AS mean_neighbours, coalesce(sum(n_held_out), 0)::BIGINT AS n_held_out,

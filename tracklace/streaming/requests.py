@@ -1,16 +1,21 @@
 """Continue playlists as they are asked for."""
 
 from collections.abc import Collection
+from dataclasses import asdict
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tracklace.concurrency import side_by_side
+from tracklace.functions.lists import long_array
 from tracklace.functions.tracks import track_uris
 from tracklace.operators.continuation import filler_tracks, recommend
 from tracklace.operators.features import FeatureSpace
-from tracklace.operators.similarity.exact import NeighbourIndex
+from tracklace.operators.similarity.exact import SHARD_TERMS
 from tracklace.operators.voting import count_votes, recommendable_tracks
+from tracklace.plans.encoding import fit_features, load_vocabulary, save_vocabulary
+from tracklace.plans.indexes import load_exact_index, save_exact_index
 from tracklace.scratch import materialise
 from tracklace.settings import DEFAULTS, Settings
 from tracklace.sources.store import Workspace
@@ -18,13 +23,45 @@ from tracklace.streaming.batches import for_each_batch, lacks
 
 
 class Recommender:
-    """The corpus side of the recommender, prepared once: vocabularies, search index, track lists and filler."""
+    """The corpus side of the recommender, as a workspace holds it: vocabularies, search index, track lists, filler.
 
-    def __init__(self, corpus: DataFrame, stop_words: Collection[str], settings: Settings = DEFAULTS):
-        self._settings = settings
-        side_by_side(
-            corpus.sparkSession, lambda: self._index_corpus(corpus, stop_words), lambda: self._list_tracks(corpus)
-        )
+    A request reads only the shards that it visits and the track lists of its neighbours, never the corpus.
+    """
+
+    def __init__(self, workspace: Workspace):
+        saved = workspace.read_report("recommender")
+        self._settings, self._filler = Settings(**saved["settings"]), saved["filler"]
+        features = load_vocabulary(workspace, "feature_vocabulary")
+        self._space = FeatureSpace(features, frozenset(saved["stop_words"]), self._settings.min_terms)
+        self._index, self._tracks = load_exact_index(workspace), load_vocabulary(workspace, "track_vocabulary")
+        self._track_lists = workspace.table("track_lists", key="pid")
+
+    @classmethod
+    def prepare(
+        cls,
+        corpus: DataFrame,
+        stop_words: Collection[str],
+        workspace: Workspace,
+        settings: Settings = DEFAULTS,
+        shard_terms: int = SHARD_TERMS,
+    ) -> Self:
+        """Save the corpus side and open it. If it is finished for the workspace's fingerprint, it is only opened."""
+
+        def index_corpus() -> None:
+            sets = fit_features(corpus, stop_words, workspace, settings).sets(corpus)
+            save_exact_index(sets, settings.neighbours, workspace, shard_terms)
+
+        def list_tracks() -> list[int]:
+            tracks = save_vocabulary(recommendable_tracks(corpus, settings), workspace, "track_vocabulary")
+            workspace.table("track_lists", key="pid").replace(materialise(tracks.id_lists(corpus, track_uris())))
+            return sorted(row.tid for row in filler_tracks(tracks, settings.filler_length).collect())
+
+        is_saved = workspace.fingerprint and workspace.table("recommender").version
+        if not is_saved or workspace.read_report("recommender")["fingerprint"] != workspace.fingerprint:
+            _, filler = side_by_side(workspace.spark, index_corpus, list_tracks)
+            inputs = {"settings": asdict(settings), "stop_words": sorted(stop_words)}
+            workspace.report("recommender", {"fingerprint": workspace.fingerprint, **inputs, "filler": filler})
+        return cls(workspace)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """``pid``, ``rec_rank``, ``track_uri`` and ``votes`` for playlists with distinct pids.
@@ -32,17 +69,8 @@ class Recommender:
         Unlike the batch job, this keeps other requests' tracks in the filler, so no answer depends on another.
         """
         neighbours = materialise(self._index.search(self._space.sets(requests)))
-        voted = count_votes(neighbours, self._track_lists, self._tracks)
-        return recommend(requests, voted, self._filler, self._settings.list_length)
-
-    def _index_corpus(self, corpus: DataFrame, stop_words: Collection[str]) -> None:
-        self._space = FeatureSpace.fit(corpus, stop_words, self._settings)
-        self._index = NeighbourIndex(self._space.sets(corpus), self._settings.neighbours)
-
-    def _list_tracks(self, corpus: DataFrame) -> None:
-        self._tracks = recommendable_tracks(corpus, self._settings)
-        self._track_lists = materialise(self._tracks.id_lists(corpus, track_uris()))
-        self._filler = sorted(row.tid for row in filler_tracks(self._tracks, self._settings.filler_length).collect())
+        voted = count_votes(neighbours, self._track_lists.look_up(neighbours.selectExpr("recpid AS pid")), self._tracks)
+        return recommend(requests, voted, long_array(self._filler), self._settings.list_length)
 
 
 def answer_requests(requests: DataFrame, recommender: Recommender, workspace: Workspace) -> DataStreamWriter:
