@@ -1,6 +1,7 @@
 """Score documents with an n-gram model of a whole corpus, by stupid backoff (Brants and others, 2007).
 
-The model is never held in one place. It is a count table that is partitioned by hash and joined to the n-grams:
+The model is never held in one place. It is one count table for each length of n-gram, which is partitioned by hash and
+joined to the n-grams of the documents:
 
 1. Documents are stored as *blocks* of word hashes, of bounded size.
 2. Each block is exploded into its distinct n-grams with their counts, and these are shuffled by hash. However
@@ -10,9 +11,11 @@ The model is never held in one place. It is a count table that is partitioned by
 
 There are several n-grams for every word, and a Spark row for each would be many times the size of the corpus. So the
 n-grams that share a block, a length and a partition travel as one row of compressed columns. Nothing is pruned.
+Steps 2 and 3 take one length after the other, so the disks hold only one of the large shuffles at a time.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tracklace.llm.arrays import places_within, run_lengths, scramble
+from tracklace.arrays import places_within, run_lengths
+from tracklace.llm.arrays import scramble
 from tracklace.llm.texts import portions, split_words, task_text
 from tracklace.operators.partitioning import shuffle_partitions
-from tracklace.scratch import materialise_and_count
+from tracklace.scratch import materialise, materialise_and_count
 
 BLOCK_BYTES = 8 * 2**20
 NGRAMS_PER_PARTITION = 2_000_000
@@ -61,13 +65,14 @@ def score_documents(
     leave_out = corpus is None
     blocks = _blocks(docs, block_bytes).withColumns({"counted": F.lit(leave_out), "scored": F.lit(True)})
     if not leave_out:
-        others = _blocks(corpus.select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "text"), block_bytes)
+        no_id = F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id")
+        others = _blocks(corpus.select(no_id, "text"), block_bytes)
         blocks = blocks.union(others.withColumns({"counted": F.lit(True), "scored": F.lit(False)}))
     blocks, n_words = materialise_and_count(blocks.withColumn("block", F.monotonically_increasing_id()), F.col("size"))
     n_counted = n_words if leave_out else blocks.where("counted").agg(F.sum("size")).first()[0] or 0
 
-    n_partitions = max(shuffle_partitions(docs), order * n_words // NGRAMS_PER_PARTITION)
-    joined = _join_counts(_explode(blocks, order, n_partitions))
+    n_partitions = max(shuffle_partitions(docs), n_words // NGRAMS_PER_PARTITION)
+    joined = reduce(DataFrame.union, [_join_counts(_explode(blocks, n, n_partitions)) for n in range(1, order + 1)])
     scores = _sum_scores(blocks.where("scored"), joined, order, discount, n_counted, leave_out)
     perplexity = F.pow(F.lit(10.0), F.try_divide(-F.col("log10_score"), "n_words")).alias("perplexity")
     return scores.select("doc_id", "n_words", "log10_score", perplexity, "n_backoffs", "n_unseen")
@@ -96,36 +101,35 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     return docs.select("doc_id", task_text()).mapInArrow(encode, columns)
 
 
-def _explode(blocks: DataFrame, order: int, n_partitions: int) -> DataFrame:
-    """For each ``block``, length ``n`` and ``partition``: the ``gaps`` between the sorted hashes, and ``counts``."""
+def _explode(blocks: DataFrame, n: int, n_partitions: int) -> DataFrame:
+    """For each ``block`` and ``partition``: the ``gaps`` between the sorted hashes of its n-grams, and ``counts``."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for row in _rows(batch)):
-            for n, (_, hashes) in enumerate(_ngrams(block, order), 1):
-                distinct, counts = np.unique(hashes, return_counts=True)
-                if not len(distinct):
-                    break
-                partitions = (distinct >> np.uint64(32)) * np.uint64(n_partitions) >> np.uint64(32)
-                partitions, starts = np.unique(partitions, return_index=True)
-                gaps = np.diff(distinct, prepend=np.uint64(0))
-                gaps[starts] = distinct[starts]
-                yield pa.record_batch(
-                    {
-                        "block": np.full(len(starts), block["block"]),
-                        "scored": np.full(len(starts), block["scored"]),
-                        "n": np.full(len(starts), n),
-                        "partition": partitions.astype(np.int64),
-                        "gaps": [_compress(part) for part in np.split(gaps, starts[1:])],
-                        "counts": [_compress(part) for part in np.split(counts * block["counted"], starts[1:])],
-                    }
-                )
+            distinct, counts = np.unique(_ngrams(block, n)[1], return_counts=True)
+            if not len(distinct):
+                continue
+            partitions = (distinct >> np.uint64(32)) * np.uint64(n_partitions) >> np.uint64(32)
+            partitions, starts = np.unique(partitions, return_index=True)
+            gaps = np.diff(distinct, prepend=np.uint64(0))
+            gaps[starts] = distinct[starts]
+            yield pa.record_batch(
+                {
+                    "block": np.full(len(starts), block["block"]),
+                    "scored": np.full(len(starts), block["scored"]),
+                    "n": np.full(len(starts), n),
+                    "partition": partitions.astype(np.int64),
+                    "gaps": [_compress(part) for part in np.split(gaps, starts[1:])],
+                    "counts": [_compress(part) for part in np.split(counts * block["counted"], starts[1:])],
+                }
+            )
 
     columns = "block long, scored boolean, n long, partition long, gaps binary, counts binary"
     return blocks.drop("doc_ids").mapInArrow(explode, columns)
 
 
 def _join_counts(ngrams: DataFrame) -> DataFrame:
-    """Replace the ``counts`` in the rows of scored blocks by those of the whole corpus."""
+    """Replace the ``counts`` in the rows of scored blocks by those of the whole corpus, and free the shuffle."""
 
     def join(rows: pa.Table) -> pa.Table:
         hashes = [np.cumsum(_expand(gaps.as_py()).view(np.uint64)) for gaps in rows["gaps"]]
@@ -135,7 +139,10 @@ def _join_counts(ngrams: DataFrame) -> DataFrame:
         joined = rows.select(["block", "n", "partition"]).append_column("counts", pa.array(map(_compress, found)))
         return joined.filter(rows["scored"])
 
-    return ngrams.groupBy("partition").applyInArrow(join, "block long, n long, partition long, counts binary")
+    joined = ngrams.groupBy("partition").applyInArrow(join, "block long, n long, partition long, counts binary")
+    stored = materialise(joined)
+    joined.rdd.cleanShuffleDependencies(blocking=True)
+    return stored
 
 
 def _sum_scores(
@@ -149,7 +156,8 @@ def _sum_scores(
         owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         contexts = (n_counted - leave_out * lengths)[owners]
         frequencies, matched = 1 / (contexts + 1), np.zeros(len(owners), dtype=np.int8)
-        for n, (ends, hashes) in enumerate(_ngrams(block, order), 1):
+        for n in range(1, order + 1):
+            ends, hashes = _ngrams(block, n)
             if not len(hashes):
                 break
             parts = answers.filter(pc.equal(answers["n"], n)).sort_by("partition")["counts"]
@@ -161,11 +169,12 @@ def _sum_scores(
             contexts = np.roll(counts, 1)
 
         n_backoffs = np.bincount(owners, np.minimum(places_within(lengths) + 1, order) - matched, len(lengths))
+        log10_frequencies = np.bincount(owners, np.log10(frequencies), len(lengths))
         return pa.table(
             {
                 "doc_id": block_row["doc_ids"][0].values,
                 "n_words": lengths,
-                "log10_score": np.bincount(owners, np.log10(frequencies), len(lengths)) + n_backoffs * np.log10(discount),
+                "log10_score": log10_frequencies + n_backoffs * np.log10(discount),
                 "n_backoffs": n_backoffs.astype(np.int64),
                 "n_unseen": np.bincount(owners[matched == 0], minlength=len(lengths)),
             }
@@ -176,14 +185,14 @@ def _sum_scores(
     return blocks.groupBy("block").cogroup(joined.groupBy("block")).applyInArrow(score, columns)
 
 
-def _ngrams(block: dict, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 1 to ``order``: which words of a block end such an n-gram, and the hashes of those."""
+def _ngrams(block: dict, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which words of a block end an n-gram, and the hashes of those n-grams."""
     words = _expand(block["hashes"]).view(np.uint64)[_expand(block["words"])]
-    places = np.minimum(places_within(_expand(block["lengths"])), order).astype(np.int8)
-    hashes = np.zeros_like(words)
-    for n_before in range(order):
-        hashes = scramble(np.roll(hashes, 1) + words)
-        yield places >= n_before, hashes[places >= n_before]
+    hashes = words
+    for _ in range(n - 1):
+        hashes = scramble(np.roll(hashes, 1)) + words
+    ends = places_within(_expand(block["lengths"])) >= n - 1
+    return ends, hashes[ends]
 
 
 def _counts_by_word(hashes: np.ndarray, totals: np.ndarray, owners: np.ndarray | None) -> np.ndarray:
