@@ -5,21 +5,26 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tracklace.llm.arrays import places_within, raw_bytes
+from tracklace.arrays import places_within
+from tracklace.llm.arrays import raw_bytes
 from tracklace.llm.texts import BLANKS, portions, split_words, task_text
 
 TOKEN_TYPE = np.dtype("<u4")
 
 PORTION_BYTES = 4 * 2**20
-REMEMBERED_WORDS = 400_000
-LONGEST_REMEMBERED_WORD = 64
+REMEMBERED_BYTES = 48 * 2**20
+WORDS_AT_ONCE = 500
 
 # A text with every kind of blank between several kinds of words, to find out whether blanks matter to a tokenizer.
 PROBE = "".join(f"{blank}It's{blank}12{blank * 2}é.{blank}(a)" for blank in BLANKS)
 
+# A word that texts hardly ever hold. It marks the end of each word where many are encoded in one call.
+DIVIDER = "\x01"
+
 
 class Encoder:
     """Encodes texts to token ids, without special tokens.
@@ -32,23 +37,48 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
-        self._word_by_word = self._encode(PROBE) == b"".join(map(self._encode, PROBE.split()))
+        self._word_by_word = np.array_equal(self._ids(PROBE), np.concatenate([*map(self._ids, PROBE.split())]))
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and how many each text has."""
-        units, n_units = split_words(texts) if self._word_by_word else (texts, np.ones(len(texts), dtype=int))
-        coded = units.dictionary_encode()
-        recall = self._remembered.get
-        distinct = [recall(unit) or self._encode(unit) for unit in coded.dictionary.to_numpy(zero_copy_only=False)]
-        ids, offsets = raw_bytes(pa.array(distinct, pa.large_binary()).take(coded.indices))
-        return ids.view(TOKEN_TYPE), np.diff(offsets[np.cumsum(n_units)], prepend=0) // TOKEN_TYPE.itemsize
-
-    def _encode(self, unit: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(unit, add_special_tokens=False).ids, TOKEN_TYPE).tobytes()
-        if len(unit) <= LONGEST_REMEMBERED_WORD and len(self._remembered) < REMEMBERED_WORDS:
-            self._remembered[unit] = ids
-        return ids
+        if self._word_by_word:
+            words, n_words = split_words(texts)
+            coded = words.dictionary_encode()
+            ids, offsets = raw_bytes(self._recall(coded.dictionary.cast(pa.large_string())).take(coded.indices))
+            offsets = offsets[np.cumsum([0, *n_words])]
+        else:
+            ids, offsets = raw_bytes(self._encode_singly(texts.to_pylist()))
+        return ids.view(TOKEN_TYPE), np.diff(offsets) // TOKEN_TYPE.itemsize
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words. New ones are encoded, and remembered while there is room."""
+        wanted_at = pc.index_in(self._known_words, words)
+        known = wanted_at.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        new_words = words.take(new)
+        groups = np.array_split(new_words.to_numpy(zero_copy_only=False), len(new) // WORDS_AT_ONCE + 1)
+        new_ids = pa.concat_arrays([self._encode_together(group.tolist()) for group in groups])
+        ids = pa.concat_arrays([self._known_ids.filter(wanted_at.is_valid()), new_ids])
+        if sum(array.nbytes for array in (self._known_words, self._known_ids, new_words, new_ids)) <= REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _encode_together(self, words: list[str]) -> pa.Array:
+        ids, divider = self._ids(f" {DIVIDER} ".join([*words, ""])), self._ids(DIVIDER)
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(ends) != len(words):
+            return self._encode_singly(words)
+        offsets = np.append(0, ends - np.arange(len(ends))) * TOKEN_TYPE.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, ends))]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+
+    def _encode_singly(self, texts: list[str]) -> pa.Array:
+        return pa.array([self._ids(text).tobytes() for text in texts], pa.large_binary())
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_TYPE)
 
 
 def tokenise(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:
@@ -65,13 +95,14 @@ def tokenise(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int)
         For each piece: ``doc_id``, its number ``piece`` from 0, the ``start`` and ``length`` of its tokens in the
         document, and their ``ids`` as little-endian unsigned 32-bit numbers.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # A Python worker keeps its copy of a broadcast between tasks, and with it the words that the encoder knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
         for portion in portions(batches, PORTION_BYTES):
-            encoder = encoder or Encoder(definition.value)
-            ids, n_ids = encoder.encode(portion["text"])
+            ids, n_ids = shared.value["encoder"].encode(portion["text"])
             ids, n_ids = np.insert(ids, np.cumsum(n_ids), end_id), n_ids + 1
             n_pieces = -(-n_ids // max_length)
             rows, pieces = np.repeat(np.arange(len(portion)), n_pieces), places_within(n_pieces)
