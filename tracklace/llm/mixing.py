@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklace.arrays import places_within
 from tracklace.functions.hashing import random_key
-from tracklace.llm.arrays import places_within, scramble
+from tracklace.llm.arrays import scramble
 from tracklace.llm.selection import row_key
 from tracklace.llm.texts import BLANK, WORD, text_or_empty
 from tracklace.operators.joins import BROADCAST_ROWS
@@ -119,7 +120,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mixture:
     placed = materialise(lined_up.join(plan, F.col("source").eqNullSafe(F.col("source_name"))))
 
     slots = _draw_slots(spark, sources["source_size"].to_numpy(), sources["target"].to_numpy(), recipe)
-    filled = slots.join(_cut_into_blocks(placed, recipe.block_words), ["source_no", "block"])
+    # Spark would take the slots to be as small as the range that they are drawn from, and broadcast them.
+    filled = slots.hint("merge").join(_cut_into_blocks(placed, recipe.block_words), ["source_no", "block"])
     length = F.least("length", F.col("room") - F.col("offset")).alias("length")
     identity = ["doc_no", "doc_id", "row_key", "source", "size"]
     spans = filled.select("shard", "slot", "offset", "epoch", *identity, "start", length).where(F.col("length") > 0)
