@@ -115,7 +115,8 @@ class LanguageIdentifier:
                 "bits_per_byte": pa.array(fewest / np.maximum(pc.binary_length(texts).to_numpy(), 1), mask=~is_decided),
             }
 
-        return map_texts(docs, ["doc_id"], compute, "lang_pred string, score double, bits_per_byte double")
+        columns = "lang_pred string, score double, bits_per_byte double"
+        return map_texts(docs, ["doc_id"], compute, columns, COUNTING_PORTION_BYTES)
 
 
 def text_code_lengths(texts: pa.Array, trees: list[ContextTree]) -> np.ndarray:
@@ -123,9 +124,11 @@ def text_code_lengths(texts: pa.Array, trees: list[ContextTree]) -> np.ndarray:
     bits = np.zeros((len(trees), len(texts)))
     for windows, owners in _windows(texts, trees[0].order):
         coded = pa.array(windows).dictionary_encode()
+        # Windows in ascending order are found in the trees several times faster.
+        distinct, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+        places = places.take(coded.indices.to_numpy())
         for line, tree in zip(bits, trees):
-            lengths = tree.code_lengths(coded.dictionary.to_numpy())
-            line += np.bincount(owners, lengths.take(coded.indices.to_numpy()), len(texts))
+            line += np.bincount(owners, tree.code_lengths(distinct).take(places), len(texts))
     return bits
 
 
@@ -142,7 +145,7 @@ def _count_grams(examples: DataFrame, order: int) -> DataFrame:
     labelled = examples.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), task_text())
     partial = labelled.mapInArrow(count_portions, "lang string, window long, n long")
     longest = partial.groupBy("lang", "window").agg(F.sum("n").alias("n"))
-    suffixes = F.array(*[_last_bytes(F.col("window"), n_bytes) for n_bytes in range(1, order + 2)])
+    suffixes = F.array(*[F.col("window") % N_SYMBOLS**n + N_SYMBOLS**n for n in range(1, order + 2)])
     return longest.withColumn("gram", F.explode(suffixes)).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
@@ -159,9 +162,8 @@ def _windows(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarr
         yield windows, np.repeat(np.arange(len(texts)), n_bytes)
 
 
-def _last_bytes(strings, n_bytes):
-    """The last ``n_bytes`` of each string, for arrays and columns alike."""
-    return strings % N_SYMBOLS**n_bytes + N_SYMBOLS**n_bytes
+def _last_bytes(strings: np.ndarray, n_bytes: np.ndarray | int) -> np.ndarray:
+    return strings & (N_SYMBOLS**n_bytes - 1) | N_SYMBOLS**n_bytes
 
 
 def _find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

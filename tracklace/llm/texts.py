@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tracklace.llm.arrays import slices_up_to
+from tracklace.arrays import slices_up_to
 from tracklace.scratch import materialise_and_count
 
 # Words are separated by ASCII white space alone.
@@ -52,7 +52,11 @@ def portions(batches: Iterable[pa.RecordBatch], max_bytes: int = PORTION_BYTES)
 
 
 def map_texts(
-    docs: DataFrame, carried: list[Column | str], compute: Callable[[pa.Array], Mapping[str, object]], columns: str
+    docs: DataFrame,
+    carried: list[Column | str],
+    compute: Callable[[pa.Array], Mapping[str, object]],
+    columns: str,
+    portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """For each row, the ``carried`` columns and the ``columns`` that ``compute`` derives from a portion of texts."""
     inputs = docs.select(*carried, task_text())
@@ -60,7 +64,7 @@ def map_texts(
     arrow_schema = to_arrow_schema(schema)
 
     def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches):
+        for portion in portions(batches, portion_bytes):
             values = dict(zip(portion.column_names, portion.columns))
             yield pa.RecordBatch.from_pydict({**values, **compute(values["text"])}, schema=arrow_schema)
 
