@@ -1,6 +1,4 @@
-"""Array helpers for the code that runs inside tasks."""
-
-from collections.abc import Iterator
+"""Hashes and raw bytes as arrays, for the code that runs inside tasks."""
 
 import numpy as np
 import pyarrow as pa
@@ -16,30 +14,6 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def slices_up_to(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut a sequence into slices whose ``sizes`` add up to ``limit`` at most. A larger item gets a slice of its own."""
-    ends = np.cumsum(sizes, dtype=np.int64)
-    start = 0
-    while start < len(ends):
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] - sizes[start] + limit, "right")))
-        yield slice(start, stop)
-        start = stop
-
-
-def places_within(sizes: np.ndarray) -> np.ndarray:
-    """Number the members of consecutive groups from 0: sizes 2 and 3 give 0, 1, 0, 1, 2."""
-    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-
-
-def run_lengths(*columns: np.ndarray) -> np.ndarray:
-    """The lengths of the runs in which all ``columns`` keep their value."""
-    starts_run = np.zeros(len(columns[0]) + 1, dtype=bool)
-    starts_run[[0, -1]] = True
-    for column in columns:
-        starts_run[1:-1] |= column[1:] != column[:-1]
-    return np.diff(np.flatnonzero(starts_run))
-
-
 def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ``strings`` in a row, and the offsets at which each starts and the last ends."""
     strings = strings.cast(pa.large_binary())

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tracklace.llm.arrays import places_within, raw_bytes, scramble
+from tracklace.arrays import places_within
+from tracklace.llm.arrays import raw_bytes, scramble
 from tracklace.llm.texts import split_words
 
 # Kinds of bytes whose shares of a text are features.
