@@ -23,7 +23,6 @@ class Boosting:
         n_cycles: How many trees each single feature gets.
         n_pairs: How many pairs of features get a table: those that best explain what the single features leave.
         n_pair_cycles: How many trees each pair gets.
-        depth: The depth of a tree.
         learning_rate: The share of each tree that is added to its table.
         damping: Added to the curvature of a leaf, which keeps leaves of few rows near zero.
     """
@@ -31,7 +30,6 @@ class Boosting:
     n_cycles: int = 60
     n_pairs: int = 8
     n_pair_cycles: int = 20
-    depth: int = 2
     learning_rate: float = 0.03
     damping: float = 3.0
 
@@ -54,17 +52,19 @@ class Term(NamedTuple):
 
 @dataclass
 class AdditiveModel:
-    """The bin ``edges`` of each feature, and the ``terms`` that are added to the ``intercept``."""
+    """The bin ``edges`` of each feature, and the ``terms`` that add up to the log-odds."""
 
     edges: list[np.ndarray]
-    intercept: float
     terms: list[Term]
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()) -> Self:
-        """Learn 0/1 ``labels`` from ``features``, which have one line each. Without rows, every probability is 0.5."""
-        intercept = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-        model = cls([_bin_edges(values) for values in features], intercept, [])
+        """Learn 0/1 ``labels`` from ``features``, which have one line each.
+
+        Both labels weigh the same however rare one is, so a threshold means the same for any labelled sample. Without
+        rows, every probability is 0.5.
+        """
+        model = cls([_bin_edges(values) for values in features], [])
         if not len(labels):
             return model
         bins, numbers = model._bins(features), range(len(features))
@@ -86,7 +86,7 @@ class AdditiveModel:
         return np.array([place * N_BINS // n_used for place, n_used in places])
 
     def _log_odds(self, bins: np.ndarray) -> np.ndarray:
-        return sum((term.table.take(term.cells(bins)) for term in self.terms), np.full(bins.shape[1], self.intercept))
+        return sum((term.table.take(term.cells(bins)) for term in self.terms), np.zeros(bins.shape[1]))
 
     def _boost(self, terms: Sequence[Term], bins: np.ndarray, labels: np.ndarray, n_cycles: int, boosting: Boosting):
         log_odds, all_cells = self._log_odds(bins), [term.cells(bins) for term in terms]
@@ -111,28 +111,20 @@ def _bin_edges(values: np.ndarray) -> np.ndarray:
 def _fit_tree(
     term: Term, cells: np.ndarray, log_odds: np.ndarray, labels: np.ndarray, boosting: Boosting
 ) -> tuple[np.ndarray, float]:
-    """One Newton step of the logistic loss by a tree on the features of ``term``, as a table, and what it gains."""
-    expected = _logistic(log_odds)
-    by_row = (labels - expected, expected * (1 - expected))
-    sums = np.array([np.bincount(cells, values, term.table.size).reshape(term.table.shape) for values in by_row])
-    table = _grow(sums, boosting.depth, boosting.damping)
-    return table, (table * sums[0]).sum()
-
-
-def _grow(sums: np.ndarray, depth: int, damping: float) -> np.ndarray:
-    """Split a box of cells greedily, given the gradient and curvature summed in each, and fill it with leaf values."""
-    total = sums.reshape(2, -1).sum(axis=1, keepdims=True)
-
-    def merit(side: np.ndarray) -> np.ndarray:
-        return side[0] ** 2 / (side[1] + damping)
-
-    best_merit, best_split = merit(total)[0] + 1e-9, None
-    for axis in range(1, sums.ndim) if depth else ():
-        before = np.moveaxis(sums, axis, 1).reshape(2, sums.shape[axis], -1).sum(axis=2).cumsum(axis=1)
-        merits = merit(before) + merit(total - before)
-        if merits.max() > best_merit:
-            best_merit, best_split = merits.max(), (axis, merits.argmax() + 1)
-    if best_split is None:
-        return np.full(sums.shape[1:], total[0, 0] / (total[1, 0] + damping))
-    axis, cut = best_split
-    return np.concatenate([_grow(half, depth - 1, damping) for half in np.split(sums, [cut], axis)], axis - 1)
+    """One Newton step of the logistic loss, as a table, and what it gains.
+
+    The tree cuts each feature of ``term`` once. All combinations of cuts are tried at once by running sums, so a pair
+    finds an interaction even where neither cut gains anything alone.
+    """
+    expected, shape = _logistic(log_odds), term.table.shape
+    weights = (len(labels) + 2) / 2 / (1 + np.where(labels, labels.sum(), len(labels) - labels.sum()))
+    gradients, curvatures = weights * (labels - expected), weights * expected * (1 - expected)
+    leaves = np.array([[np.bincount(cells, sums, term.table.size).reshape(shape) for sums in (gradients, curvatures)]])
+    for axis in range(2, leaves.ndim):
+        before = leaves.cumsum(axis)
+        leaves = np.concatenate([before, before.take([-1], axis) - before])
+    values = leaves[:, 0] / (leaves[:, 1] + boosting.damping)
+    gains = (values * leaves[:, 0]).sum(axis=0)
+    cuts = np.unravel_index(gains.argmax(), shape)
+    leaf_nos = sum((places > cut) << axis for axis, (places, cut) in enumerate(zip(np.indices(shape), cuts)))
+    return values[:, *cuts][leaf_nos], gains[cuts]

@@ -51,7 +51,7 @@ class QualityClassifier:
         return cls(AdditiveModel.fit(features, rows["label"].to_numpy().astype(float), boosting))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """The ``doc_id`` of each row with its ``score``: the probability that its ``text`` is labelled 1.
+        """The ``doc_id`` of each row with its ``score``: from 0 to 1, how much its ``text`` speaks for the label 1.
 
         A null text scores like an empty one. Null and repeated ids are passed on. An empty table gives no rows.
         """
