@@ -31,8 +31,8 @@ from tracklace.llm.texts import portions, split_words, task_text
 from tracklace.operators.partitioning import shuffle_partitions
 from tracklace.scratch import materialise, materialise_and_count
 
-BLOCK_BYTES = 8 * 2**20
-NGRAMS_PER_PARTITION = 2_000_000
+BLOCK_BYTES = 4 * 2**20
+NGRAMS_PER_PARTITION = 1_000_000
 
 
 def score_documents(
