@@ -19,7 +19,9 @@ from tracklace.scratch import materialise, materialise_and_count
 
 SYMBOL = r"[#*$%&|<>]"
 CAPITAL = r"\p{Lu}"
-NON_LETTER = r"[^a-z\x20\x09-\x0D\p{L}\p{M}]"
+DIGIT = r"\p{N}"
+PUNCTUATION = r"[\p{P}\p{S}]"
+PLAIN_RUN = r"[a-z\x20]+"
 
 # The base rules, which hold in every stratum.
 MIN_WORDS = 10
@@ -47,7 +49,9 @@ SIGNALS = (
     Signal("symbols_per_word", "n_symbols", "n_words", 0.06),
     Signal("duplicate_line_share", "n_dup_lines", "n_lines", 0.15),
     Signal("capital_share", "n_capitals", "word_chars", 0.1),
-    Signal("non_letter_share", "n_non_letters", "word_chars", 0.1),
+    Signal("digit_share", "n_digits", "word_chars", 0.2),
+    Signal("punctuation_share", "n_punctuation", "word_chars", 0.1),
+    Signal("echoed_word_share", "n_echoed_words", "n_words", 0.12),
     Signal("mean_word_length", "word_chars", "n_words", 1.0, two_sided=True),
 )
 
@@ -91,22 +95,26 @@ def measure(docs: DataFrame) -> DataFrame:
     """The counts of each text and whether it has ``base_failed``. All is computed within the row, without a shuffle.
 
     Only lines that hold a word count. ``n_dup_lines`` equal an earlier line, and ``n_repeat_words`` lie in a window
-    of ``REPEAT_WINDOW`` words that the text holds more than once.
+    of ``REPEAT_WINDOW`` words that the text holds more than once. ``n_echoed_words`` equal the word before.
     """
     text = text_or_empty()
+    # Most characters are of no counted kind, so they are taken out once and the counts scan only the rest.
+    marks = F.regexp_replace(text, PLAIN_RUN, "")
     lines = F.filter(F.split(text, r"\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+        "n_symbols": F.regexp_count("marks", F.lit(SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
         "n_lines": F.size("lines"),
-        "n_capitals": F.regexp_count(text, F.lit(CAPITAL)),
-        "n_non_letters": F.regexp_count(text, F.lit(NON_LETTER)),
+        "n_capitals": F.regexp_count("marks", F.lit(CAPITAL)),
+        "n_digits": F.regexp_count("marks", F.lit(DIGIT)),
+        "n_punctuation": F.regexp_count("marks", F.lit(PUNCTUATION)),
+        "n_echoed_words": F.size(F.filter("words", lambda word, place: word == F.get("words", place - 1))),
     }
     labels = ["doc_id", "lang", "source"]
-    parts = docs.select(*labels, row_key(), "text", words_of(text).alias("words"), lines.alias("lines"))
+    parts = docs.select(*labels, row_key(), marks.alias("marks"), words_of(text).alias("words"), lines.alias("lines"))
     counted = parts.select(*labels, "row_key", *[count.cast("long").alias(name) for name, count in counts.items()])
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)
