@@ -19,7 +19,7 @@ EXAMPLES += [document(15, "unlabelled", None), document(16, None, "cc")]
 
 
 def contexts_and_bytes(text: str, order: int):
-    data = b"\n" * order + text.encode()
+    data = b"\n" * order + text.lower().encode().translate(None, b"0123456789")
     return [([data[end - n : end] for n in range(order, -1, -1)], data[end]) for end in range(order, len(data))]
 
 
@@ -46,7 +46,7 @@ def code_length(text: str, examples: list[str], order: int) -> float:
 def test_code_lengths_equal_those_of_a_plain_coder(spark, monkeypatch, order):
     trees = LanguageIdentifier.fit(documents(spark, EXAMPLES), order).trees
     monkeypatch.setattr(language_id, "WINDOWS_AT_ONCE", 50)
-    texts = [prose(99, 60), "", "zürich? Ka\0lo \U0001f3a7", "x"]
+    texts = [prose(99, 60), "", "ZÜrich 12? Ka\0lo \U0001f3a7", "x"]
     assert list(trees) == ["aa", "bb"]
     for language, found in zip(trees, text_code_lengths(pa.array(texts), list(trees.values()))):
         examples = [row["text"] for row in EXAMPLES if row["lang"] == language]

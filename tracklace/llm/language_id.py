@@ -1,6 +1,7 @@
 """Language identification by prediction by partial matching (Cleary and Witten, 1984; Moffat, 1990).
 
 Each language has a tree of byte contexts. A text is in the language whose tree would compress it to the fewest bits.
+Texts are read in lower case and without digits, since neither shouting nor numbers say anything about a language.
 
 A string of bytes is written as one number: a leading 1, then its bytes, the last one lowest. A *gram* is a context
 followed by one byte, so ``gram >> 8`` is its context.
@@ -151,7 +152,8 @@ def _count_grams(examples: DataFrame, order: int) -> DataFrame:
 
 def _windows(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every byte of ``texts`` with the ``order`` bytes before it, and the number of its text, a stretch at a time."""
-    data, offsets = raw_bytes(pc.binary_join_element_wise(LEAD_IN, texts.cast(pa.binary()), b""))
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), "[0-9]+", "").cast(pa.binary())
+    data, offsets = raw_bytes(pc.binary_join_element_wise(LEAD_IN, plain, b""))
     is_text = np.ones(len(data), dtype=bool)
     is_text[offsets[:-1, None] + np.arange(len(LEAD_IN))] = False
     for start in range(len(LEAD_IN), len(data), WINDOWS_AT_ONCE):
