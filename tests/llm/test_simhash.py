@@ -85,3 +85,13 @@ def test_one_document_of_each_group_stays(spark):
     texts = [(5, text), (2, text.upper() + " more"), (2, text.upper() + " more"), (None, text), (None, prose(2, 50))]
     kept = simhash.drop_near_copies(documents(spark, [document(*row) for row in texts]))
     assert rows(kept, "doc_id", "text") == [texts[4], texts[1]]
+
+
+def test_links_are_few_and_do_not_depend_on_the_order_of_rows(spark):
+    values = np.array(families(7, 100, 4), np.uint64).view(np.int64).tolist()
+
+    def links(ordered):
+        entries = [{"fingerprint": value, "bucket": 0, "tile": 0, "asks": True} for value in ordered]
+        return rows(simhash._spanning_links(spark.createDataFrame(entries), 4))
+
+    assert links(values) == links(values[::-1]) and len(links(values)) < len(values)

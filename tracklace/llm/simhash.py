@@ -166,7 +166,8 @@ def _spanning_links(entries: DataFrame, radius: int) -> DataFrame:
 
     asking, waiting = (F.collect_list(F.when(F.col("asks") == asks, F.col("fingerprint"))) for asks in (True, False))
     dealt = entries.repartition(shuffle_partitions(entries), "bucket", "tile")
+    # Sorting makes a retried task return the very same links. Parts of two spanning forests need not span anything.
     tiles = dealt.groupBy("bucket", "tile").agg(
-        F.concat(asking, waiting).alias("members"), F.count_if("asks").alias("n_asking")
+        F.concat(F.sort_array(asking), F.sort_array(waiting)).alias("members"), F.count_if("asks").alias("n_asking")
     )
     return tiles.where(F.size("members") > 1).select("members", "n_asking").mapInArrow(link_tiles, "a long, b long")
