@@ -44,7 +44,8 @@ def documents(spark: SparkSession, rows: list[dict] | dict[int, str | None]) ->
 def odd_documents() -> list[dict]:
     """Documents with distinct ids, and with nulls, blanks, odd characters, ties and a very long text."""
     texts = [None, "", " \t\n\v\f\r", "x", "12 34", "a b", "ab", "a\tb", "a\u00a0b", "a\0", "ÄB \U0001f3a7 K\u212a İ"]
-    texts += ["one\r\none\r\n\n\none\n \n ", "go " * 12, "1 2 3 4 5 6 0 1 2 3 4 5 6", "<|endoftext|> #$% e\u0301 \u0301"]
+    texts += ["one\r\none\r\n\n\none\n \n ", "go " * 12, "1 2 3 4 5 6 0 1 2 3 4 5 6"]
+    texts += ["<|endoftext|> #$% é ́"]
     texts += [prose(1, 40), prose(1, 40).replace(" ", "  "), prose(2, 300), prose(2, 300) + " end", "z" * 70_000]
     texts += [prose(3, 200_000), *[prose(seed, 10 * seed) for seed in range(4, 30)]]
     languages, sources = ["en", "de", None], ["web", "Web", "books", None, "\U0001f3a7", "\uff5e"]

@@ -12,9 +12,11 @@ from tests.llm.corpora import document, documents, words
 from tracklace.llm import queries
 from tracklace.llm.mixing import Recipe, mix_sources, permute, share_out
 
+SOURCES = ["a", "a", "b", None, "c"]
+
 # Every word names its document and its place there.
 CORPUS = [
-    document(n, "\n" + " ".join(f"{n}:{place}" for place in range(n % 23 * 3)), source=["a", "a", "b", None, "c"][n % 5])
+    document(n, "\n" + " ".join(f"{n}:{place}" for place in range(n % 23 * 3)), source=SOURCES[n % 5])
     for n in range(150)
 ]
 RECIPE = Recipe({"a": 1, "b": 5, None: 1}, volume=1.0, block_words=7, shard_blocks=4)
@@ -28,8 +30,9 @@ def test_report_meets_the_target_of_every_source(spark, corpus_dir):
     weights = {name: [3, 1, 2][n % 3] for n, name in enumerate(sorted(totals, key=lambda name: (name is None, name)))}
     low, high = 0, 2 * totals.total()
     for _ in range(80):
-        targets = {name: min((low + high) / 2 * weights[name], 2 * totals[name]) for name in totals}
-        low, high = ((low + high) / 2, high) if sum(targets.values()) < 1.5 * totals.total() else (low, (low + high) / 2)
+        level = (low + high) / 2
+        targets = {name: min(level * weights[name], 2 * totals[name]) for name in totals}
+        low, high = (level, high) if sum(targets.values()) < 1.5 * totals.total() else (low, level)
 
     found = queries.source_mix(spark, corpus_dir).collect()
     assert sorted((row.doc_id, row["size"]) for row in found) == sorted(sizes.items())
@@ -47,7 +50,8 @@ def test_excess_is_shared_again_until_none_is_left():
 
 @pytest.mark.parametrize("size", [0, 1, 2, 5, 64, 65, 1000])
 def test_each_key_gives_a_permutation(size):
-    one, other = (permute(np.arange(size + 1), np.full(size + 1, size), np.full(size + 1, key, np.uint64)) for key in (0, 1))
+    indices, sizes = np.arange(size + 1), np.full(size + 1, size)
+    one, other = (permute(indices, sizes, np.full(size + 1, key, np.uint64)) for key in (0, 1))
     assert sorted(one) == sorted(other) == list(range(size + 1)) and one[-1] == size
     assert size < 64 or np.mean(one == other) < 0.15
 

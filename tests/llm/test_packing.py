@@ -92,9 +92,11 @@ def test_breeding_beats_best_fit_decreasing():
 
 def test_later_epochs_improve_on_the_first_and_reruns_agree(spark):
     lengths = list(enumerate([*triplets(90).tolist(), 1000]))
-    pieces = spark.createDataFrame(lengths, "doc_id long, length long").withColumns({"piece": F.lit(0), "offset": F.lit("")})
+    pieces = spark.createDataFrame(lengths, "doc_id long, length long")
+    pieces = pieces.withColumns({"piece": F.lit(0), "offset": F.lit("clashing")})
     short, long = (Evolution(shard_size=100, n_epochs=n_epochs, n_children=15) for n_epochs in (1, 5))
-    assert count_gapless_sequences(pack(pieces, 1000, long), 1000) < count_gapless_sequences(pack(pieces, 1000, short), 1000)
+    n_before, n_after = (count_gapless_sequences(pack(pieces, 1000, effort), 1000) for effort in (short, long))
+    assert n_after < n_before
     assert rows(pack(pieces.repartition(5), 1000, long)) == rows(pack(pieces, 1000, long))
 
 

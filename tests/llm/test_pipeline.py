@@ -11,7 +11,8 @@ from tracklace.llm.queries import read_table
 
 CLEAN = [document(n, prose(n, 40 + 9 * n), source=["a", "b", None][n % 3]) for n in range(30)]
 CLEAN += [document(30, prose(30, 30_000), None), document(None, prose(31, 50))]
-JUNK = [document(100, None), document(101, ""), document(102, "buy now " * 40), document(103, " | ".join(words(prose(9, 60))))]
+JUNK = [document(100, None), document(101, ""), document(102, "buy now " * 40)]
+JUNK += [document(103, " | ".join(words(prose(9, 60))))]
 EXACT_COPIES = [CLEAN[1], document(200, CLEAN[2]["text"].replace(" ", "\t"))]
 NEAR_COPIES = [document(300, CLEAN[30]["text"] + " one more")]
 

@@ -4,7 +4,6 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import write_parquet
@@ -24,7 +23,8 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
     labels, found = column_by_id(sample_dir, "quality", "labels"), queries.quality_scores(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in found)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in found if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        hits = [row.predicted == label for row in found if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean(hits) > 0.9
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparisons import assert_same_table, rows
 from tests.llm.answers import column_by_id, run_sql
@@ -46,8 +45,9 @@ def test_repeated_rows_and_null_ids_are_filtered_by_their_own_text(spark):
 
 def test_merged_sketches_are_as_good_as_one_of_all_values(spark):
     values = np.append(np.random.default_rng(1).lognormal(0, 3, 5000), np.zeros(500))
-    table = spark.createDataFrame([(n % 7, value) for n, value in enumerate([*values.tolist(), None])], "part int, x double")
-    merged = sketches.merge_sketches(sketches.build_sketches(table.withColumn("all", F.lit(1)), ["all", "part"], "x"), ["all"])
+    parts = [(0, n % 7, value) for n, value in enumerate([*values.tolist(), None])]
+    table = spark.createDataFrame(parts, "all int, part int, x double")
+    merged = sketches.merge_sketches(sketches.build_sketches(table, ["all", "part"], "x"), ["all"])
     shares = {"low": 0.05, "middle": 0.5, "high": 0.99}
     found = sketches.read_quantiles(merged, ["all"], shares).first()
     assert found.n_values == len(values)

@@ -82,7 +82,9 @@ def test_each_pattern_is_recognised(value, kinds):
     assert GuessCost().cheapest(value)[1] == kinds
 
 
-@pytest.mark.parametrize("value", ["passwordpassword2001", "19991999qwer-test", "aaaa1qaz2wsxnotnone", "mykeyisnotset01011970"])
+@pytest.mark.parametrize(
+    "value", ["passwordpassword2001", "19991999qwer-test", "aaaa1qaz2wsxnotnone", "mykeyisnotset01011970"]
+)
 def test_no_segmentation_is_cheaper(value):
     guesses = GuessCost()
     plain = value.translate(guess_cost.PLAIN_SPELLING)
@@ -93,7 +95,7 @@ def test_no_segmentation_is_cheaper(value):
     def all_costs(start: int) -> set[float]:
         if start == len(value):
             return {0}
-        steps = [(segment.end, segment.cost + guess_cost.PATTERN_COST) for segment in segments if segment.start == start]
+        steps = [(end, cost + guess_cost.PATTERN_COST) for first, end, _, cost in segments if first == start]
         steps.append((start + 1, guess_cost.SEPARATOR_COST if value[start] == "-" else guess_cost.CHARACTER_COST))
         return {round(cost + rest, 9) for end, cost in steps for rest in all_costs(end)}
 

@@ -50,7 +50,8 @@ def test_words_that_go_with_the_seeds_are_learned(spark, monkeypatch, broadcast_
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10 * broadcast_rows)
     unwanted = [f"http://{name}.net/spins" for name in ("luckycasino", "luckypokerspins", "royalslots")]
     wanted = [f"http://{a}{b}.net/recipes" for a, b in product(["garden", "river", "royal"], ["tools", "town"])]
-    urls = ["http://luckyspins.net/", "http://essexgarden.net/", *unwanted, *wanted, *["http://gardentools.net/lucky"] * 300]
+    urls = ["http://luckyspins.net/", "http://essexgarden.net/", *unwanted, *wanted]
+    urls += ["http://gardentools.net/lucky"] * 300
     found = rows(judge_urls(pages(spark, urls), {}, WORD_COUNTS), "page_id", "verdict", "host_words")
     assert found[:2] == [(0, "block", ["lucky", "spins", "net"]), (1, "allow", ["essex", "garden", "net"])]
     assert [verdict for _, verdict, _ in found[2:]] == ["block"] * 3 + ["allow"] * 306

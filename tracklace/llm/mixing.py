@@ -63,7 +63,7 @@ class Mixture:
         documents: For each input row: a unique ``doc_no``, ``doc_id``, ``row_key``, ``source``, its ``size`` in
             words, ``source_size`` and the source's ``target``.
         spans: For each run of a document's words in a slot: ``shard``, ``slot``, the ``offset`` in it, ``epoch``, the
-            document's ``doc_no``, ``doc_id``, ``row_key`` and ``source``, and the ``start`` and ``length`` in words.
+            document's columns from ``doc_no`` to ``size``, and the ``start`` and ``length`` of the run in words.
     """
 
     documents: DataFrame

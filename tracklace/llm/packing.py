@@ -7,7 +7,6 @@ Between epochs a shuffle carries each island's best packing to the next island.
 
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -38,7 +38,9 @@ BASE_PATTERNS = (
 HARD_TO_GUESS = "hard_to_guess"
 
 # Where credentials stand: in assignments and prose, as options, in authorisation headers, and in URLs.
-KEYWORD = r"(?i:pass(?:word|wd|phrase|code|wort)|\bpass|pwd|secret|token|credentials?|(?:api|access|private|secret)[_ -]?key)"
+KEYWORD = (
+    r"(?i:pass(?:word|wd|phrase|code|wort)|\bpass|pwd|secret|token|credentials?|(?:api|access|private|secret)[_ -]?key)"
+)
 VALUE = r"""["']?(?P<value>[^\s"']*[^\s"'.,;:)])"""
 CREDENTIAL_CONTEXTS = (
     rf"""{KEYWORD}["']?(?:[ \t]*(?:=>|:=|[:=])[ \t]*| (?:is|was):? ){VALUE}""",

@@ -85,14 +85,16 @@ def judge_urls(
     names, n_names = materialise_and_count(_segment(distinct_names, Segmenter({**word_counts, **listed})))
 
     weights, n_weights, prior = _fit(urls, names, n_names, seed_words)
-    weighted = lookup_join(names.withColumn("word", F.explode_outer("words")), weights, "word", "name", "left", n_weights)
+    words = names.withColumn("word", F.explode_outer("words"))
+    weighted = lookup_join(words, weights, "word", spread_by="name", how="left", n_rows=n_weights)
     evidence = materialise(names.join(weighted.groupBy("name").agg(F.sum("weight").alias("weight")), "name"))
     for part in ("host", "path"):
         table = evidence.toDF(f"{part}_name", f"{part}_words", f"{part}_weight")
         urls = lookup_join(urls, table, f"{part}_name", spread_by="page_id", n_rows=n_names)
 
     log_odds = prior + F.coalesce(F.col("host_weight") + F.col("path_weight"), "host_weight", "path_weight")
-    scored = urls.withColumns({"block_score": F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0)), "fit": _fit_rule(rules)})
+    block_score = F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))
+    scored = urls.withColumns({"block_score": block_score, "fit": _fit_rule(rules)})
     verdict = F.coalesce("fit.verdict", F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW))
     return scored.select("page_id", "host", "path", "fit.rule", verdict.alias("verdict"), "block_score", "host_words")
 
@@ -145,7 +147,7 @@ def _fit_rule(rules: Mapping[str, str]) -> Column:
     for rule in sorted(rules, key=lambda rule: (len(rule), rule.find("/")), reverse=True):
         parts = re.fullmatch(r"([^/A-Z]+)(/.*)", rule)
         if not parts or rules[rule] not in (ALLOW, BLOCK):
-            raise ValueError(f"a rule maps a lower-case host and a path to allow or block, unlike {rule}: {rules[rule]}")
+            raise ValueError(f"the rule {rule} must be a lower-case host and a path, and say allow or block")
         fits = F.concat(F.lit("."), "host").endswith(f".{parts[1]}") & F.col("path").startswith(parts[2])
         choices.append(F.when(fits, F.struct(F.lit(rule).alias("rule"), F.lit(rules[rule]).alias("verdict"))))
     return F.coalesce(*choices, F.lit(None).cast("struct<rule string, verdict string>"))
