@@ -4,6 +4,9 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return the columns that they were given, whatever further columns there are. An empty table stays empty.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklace.llm.exact_dedup import drop_copies
@@ -11,6 +14,7 @@ from tracklace.llm.mixing import mix_sources
 from tracklace.llm.quality_rules import drop_low_quality
 from tracklace.llm.queries import RECIPE, SHINGLE_WORDS, SIMHASH_RADIUS, packing_plan, read_table
 from tracklace.llm.simhash import drop_near_copies
+from tracklace.session import create_session, local_session
 from tracklace.sources.files import fingerprint
 from tracklace.sources.store import Workspace
 
@@ -61,5 +65,19 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         workspace = Workspace.temporary(spark, "corpus")
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = workspace.stage(name, lambda: stage(spark, docs, sf_dir))
+        docs = workspace.stage(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the workspace, which gets one table for each stage")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with that many cores")
+    options = parser.parse_args()
+    run(local_session(options.local) if options.local else create_session(), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()
