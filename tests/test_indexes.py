@@ -40,9 +40,11 @@ def test_a_refreshed_index_answers_like_a_search_of_the_merged_corpus(spark, odd
 
 
 def test_replaced_versions_are_not_found_and_the_corpus_is_not_needed(tmp_path, workspace):
-    corpus = [playlist(pid, "a b", modified_at=NEW_YEAR_SECONDS) for pid in range(4)] + [playlist(4, "c"), playlist(5, "c")]
-    edits = [update(1, 1, "c", hour=1), update(2, 2, None, hour=1), update(3, 3, "c", hour=-1), update(4, 9, "b a", hour=0)]
-    write_tables(tmp_path, playlists=corpus, playlist_updates=edits, challenge_playlists=[playlist(7, "a b"), playlist(8, "")])
+    corpus = [playlist(pid, "a b" if pid < 4 else "c", modified_at=NEW_YEAR_SECONDS) for pid in range(6)]
+    edits = [update(1, 1, "c", hour=1), update(2, 2, None, hour=1), update(3, 3, "c", hour=-1)]
+    edits += [update(4, 9, "b a", hour=0)]
+    challenge = [playlist(7, "a b"), playlist(8, "")]
+    write_tables(tmp_path, playlists=corpus, playlist_updates=edits, challenge_playlists=challenge)
     path, saved = Tables(workspace.spark, str(tmp_path)).path, tmp_path / "index"
 
     main(["index", "--corpus", path("playlists"), "--index", str(saved)])
@@ -51,7 +53,7 @@ def test_replaced_versions_are_not_found_and_the_corpus_is_not_needed(tmp_path,
     main(refresh)
     files = sorted(saved.rglob("*"))
     main(refresh)
-    main(["search-index", "--index", str(saved), "--challenge", path("challenge_playlists"), "--output", workspace.root])
+    main(["search-index", f"--index={saved}", "--challenge", path("challenge_playlists"), "--output", workspace.root])
     assert rows(workspace.read("neighbour_lists")) == [(7, [0, 3, 9]), (8, [])]
     assert sorted(saved.rglob("*")) == files
     with pytest.raises(FileExistsError):
@@ -68,6 +70,8 @@ def test_one_request_reads_only_its_shards_and_its_neighbours_lists(spark, tmp_p
     stages.clear()
     answer = Recommender.prepare(None, set(), saved, settings).answer(frame(spark, [playlist(1, "hit a77 b77")]))
     assert rows(answer) == [(1, 1, "c77", 2)]
-    scans = re.findall(r"FileScan parquet \[[^]]*\b(terms|tids)#.*PartitionFilters: \[([^]]*)", "".join(map(plan_of, [*stages, answer])))
+    plans = "".join(map(plan_of, [*stages, answer]))
+    scans = re.findall(r"FileScan parquet \[[^]]*\b(terms|tids)#.*PartitionFilters: \[([^]]*)", plans)
     assert {column for column, _ in scans} == {"terms", "tids"}
-    assert all("_bucket" in buckets and buckets.count(",") < {"terms": 5, "tids": 2}[column] for column, buckets in scans)
+    for column, buckets in scans:
+        assert "_bucket" in buckets and buckets.count(",") < {"terms": 5, "tids": 2}[column]

@@ -3,7 +3,6 @@
 from unittest.mock import patch
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

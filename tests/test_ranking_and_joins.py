@@ -6,8 +6,10 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import frame, playlist
 from tests.comparisons import rows
 from tracklace.operators import joins
+from tracklace.operators.neighbourhoods import describe_neighbours
 from tracklace.operators.ranking import rank_rows, top_per_group
 from tracklace.scratch import materialise_and_count
 
@@ -67,6 +69,14 @@ def test_a_hot_key_is_spread_even_in_a_join_to_an_aggregate(spark, monkeypatch,
     assert max(n for _, n in rows(joined.groupBy(F.spark_partition_id()).agg(F.count(joined.columns[-1])))) < 1500
 
 
+def test_a_playlist_in_every_list_is_spread_over_tasks(spark, monkeypatch, many_partitions):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
+    lists = spark.range(3000).select(F.col("id").alias("pid"), F.array(F.lit(7).cast("long")).alias("recpl"))
+    described = describe_neighbours(lists, frame(spark, [playlist(7, "a", "hit")]).hint("merge"))
+    sizes = [n for _, n in rows(described.groupBy(F.spark_partition_id()).agg(F.count("name")))]
+    assert sum(sizes) == 3000 and max(sizes) < 1500
+
+
 def test_only_small_tables_are_broadcast(spark):
     def plan(n_rows):
         return spark.range(9).join(joins.lookup_side(spark.range(9), n_rows), "id")._jdf.queryExecution().executedPlan()

@@ -176,7 +176,8 @@ def test_a_delivery_becomes_a_checked_corpus(spark, tmp_path, workspace):
         corpus = open_corpus(workspace.table("corpus").path, workspace)
         assert rows(corpus, "pid", "name", "tracks.track_uri") == [(1, "newest", ["a"]), (2, "last line", ["b", "b"])]
     assert rows(workspace.read("origins")) == [(1, "_a.json", 2), (2, "b.json", 3)]
-    assert rows(workspace.read("rejected_files")) == [("c.json", "altered"), ("d.txt", "not_json"), ("e.json", "missing")]
+    reasons = {"c.json": "altered", "d.txt": "not_json", "e.json": "missing"}
+    assert rows(workspace.read("rejected_files")) == list(reasons.items())
     assert rows(workspace.read("rejected_lines")) == [("_a.json", "no_pid", '{"name": "no pid"}')]
     assert rows(workspace.read("totals"), "n_playlists", "n_entries", "n_tracks") == [(2, 3, 2)]
 

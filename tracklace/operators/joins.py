@@ -49,7 +49,7 @@ class SaltedRows:
     Adaptive execution splits a hot key only if both sides come straight from a shuffle. It therefore misses the
     common case of a join to an aggregate on the same key.
 
-    ``rows`` is read once more to find the hot keys, unless it seems, or ``most_rows`` shows it, to be too small for one.
+    ``rows`` is read once more to find the hot keys, unless its estimated size or ``most_rows`` rules them out.
     """
 
     def __init__(self, rows: DataFrame, key: str, spread_by: str, most_rows: int | None = None):

@@ -107,7 +107,7 @@ class Postings:
     def _search_block(
         self, askers: np.ndarray, terms: np.ndarray, sizes: np.ndarray, bars: np.ndarray, k: int
     ) -> list[Pairs]:
-        """Distinct pairs that include the ``k`` nearest of each asker. ``terms`` run from its commonest to its rarest."""
+        """Distinct pairs that include the ``k`` nearest of each asker, whose ``terms`` come commonest first."""
         masks, is_common = _common_masks(terms, askers, len(sizes)), terms < N_COMMON
 
         def meet(entries: slice, first: np.ndarray, n: np.ndarray) -> np.ndarray:

@@ -41,7 +41,7 @@ def refresh_vocabulary(workspace: Workspace, settings: Settings = DEFAULTS) -> V
     corpus, counts = workspace.table("corpus", key="pid"), workspace.table("track_counts", key="term")
     version, counted_version = corpus.version, counts.tag
     if counted_version is None:
-        counts.replace(term_counts(corpus.read(version), track_uris()), tag=version)
+        counts.replace(materialise(term_counts(corpus.read(version), track_uris())), tag=version)
     elif counted_version != version:
         adjust_track_counts(counts, *corpus.changes(counted_version, version), tag=version)
     vocabulary = Vocabulary.from_counts(counts.read(), min_df=settings.min_df, max_size=settings.vocabulary_size)

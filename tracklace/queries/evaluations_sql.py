@@ -100,7 +100,8 @@ neighbours AS (
     FROM queries q JOIN features c USING (tid) WHERE source = 'corpus' GROUP BY n_seeds, q.pid, c.pid, size, n_terms
     QUALIFY row_number() OVER (PARTITION BY n_seeds, q.pid ORDER BY similarity DESC, c.pid) <= 100),
 filler AS (
-    SELECT n_seeds, track_uri FROM (FROM track_vocabulary, seed_counts) ANTI JOIN shown_tracks USING (n_seeds, track_uri)
+    SELECT n_seeds, track_uri
+    FROM (FROM track_vocabulary, seed_counts) ANTI JOIN shown_tracks USING (n_seeds, track_uri)
     QUALIFY row_number() OVER (PARTITION BY n_seeds ORDER BY tid) <= 600),
 offers AS (
     SELECT n_seeds, n.pid, track_uri, 1 AS vote FROM neighbours n JOIN entries e ON e.pid = recpid

@@ -1,7 +1,6 @@
 """What merging the feed of updates does to the corpus and to its vocabulary."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracklace.functions.tracks import joined_track_uris
 from tracklace.operators.versions import only_tracks, with_outcomes

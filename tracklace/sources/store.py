@@ -141,7 +141,11 @@ class Table:
 
     def _commit_at(self, version: int | None = None) -> dict:
         version = version or self.version
-        return json.loads(files.read_text(self.spark, self._commit_path(version))) if version else {}
+        if not version:
+            return {}
+        commit = json.loads(files.read_text(self.spark, self._commit_path(version)))
+        # Commits of release 0.1 lack these fields.
+        return {"unique": bool(commit["key"]), "buckets": {}, "action": "replace", **commit}
 
     def _finished_commit(self, version: int | None) -> dict:
         commit = self._commit_at(version)
