@@ -103,9 +103,12 @@ def test_min_hash_search_finds_what_theory_promises(spark):
     assert 0.9 * expected <= len(true_pairs.intersection(pairs)) < len(true_pairs)
 
 
-@pytest.mark.parametrize(("tile_rows", "broadcast_rows"), [(10**6, 10**6), (15, 10)])
-def test_min_hash_search_compares_just_the_pairs_that_share_a_bucket(spark, monkeypatch, tile_rows, broadcast_rows):
-    monkeypatch.setattr(joins, "TILE_ROWS", tile_rows)
+@pytest.mark.parametrize(("shard_terms", "task_terms", "broadcast_rows"), [(10**9, 10**9, 10**6), (600, 500, 10)])
+def test_min_hash_search_compares_just_the_pairs_that_share_a_bucket(
+    spark, monkeypatch, shard_terms, task_terms, broadcast_rows
+):
+    monkeypatch.setattr(minhash, "SHARD_TERMS", shard_terms)
+    monkeypatch.setattr(shards, "TASK_TERMS", task_terms)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     expected = nearest_by_brute_force(colliding_overlaps(spark, QUERIES, CORPUS, 3, 2), 10)
     assert expected != nearest_by_brute_force(all_overlaps(QUERIES, CORPUS), 10)

@@ -69,6 +69,8 @@ class Postings:
     rarest shared term is the query's ``r``-th commonest shares ``r`` terms at most, so it can reach the bar only up
     to a certain size. Only that prefix of each common term's holders is read, and nothing is missed.
 
+    If the rows have a ``bucket``, a random 64-bit key, then a query meets only the sets of its own bucket.
+
     Attributes:
         n_examined: How many pairs the searches so far have measured.
     """
@@ -76,7 +78,7 @@ class Postings:
     def __init__(self, members: pa.Table):
         members = members.sort_by([("size", "ascending"), ("pid", "ascending")])
         self.ids, self._sizes = members["pid"].to_numpy(), members["size"].to_numpy().astype(np.int64)
-        coded = pc.list_flatten(members["terms"]).combine_chunks().dictionary_encode()
+        coded = _scoped_terms(members).dictionary_encode()
         n_holders = np.bincount(coded.indices.to_numpy())
         commonest_first = np.argsort(-n_holders)
         self._terms, self._n_holders = coded.dictionary.take(commonest_first), n_holders[commonest_first]
@@ -89,7 +91,7 @@ class Postings:
 
     def nearest(self, queries: pa.Table, k: int) -> Pairs:
         """For each row of ``terms``, ``size`` and ``bar``, the ``k`` nearest sets that are no farther than its bar."""
-        terms = pc.index_in(pc.list_flatten(queries["terms"]), self._terms).fill_null(-1).to_numpy()
+        terms = pc.index_in(_scoped_terms(queries), self._terms).fill_null(-1).to_numpy()
         wanted = np.sort((_row_numbers(queries["terms"]) << HALF_WORD | terms)[terms >= 0])
         askers, terms = wanted >> HALF_WORD, wanted & LOW_HALF
         sizes, bars = queries["size"].to_numpy().astype(np.int64), queries["bar"].to_numpy()
@@ -187,6 +189,14 @@ def closest_partners(baskets: pa.Table, first_items: np.ndarray, sizes: np.ndarr
     return pa.table([items[pairs.asker], items[pairs.other], *pairs[2:]], ["item", "partner", "n_shared", "both_sizes"])
 
 
+def _scoped_terms(sets: pa.Table) -> pa.Array:
+    """The ``terms`` of all sets in a row, under other names in each ``bucket``."""
+    terms = pc.list_flatten(sets["terms"]).combine_chunks()
+    if "bucket" not in sets.column_names:
+        return terms
+    return pc.bit_wise_xor(terms, sets["bucket"].combine_chunks().take(_row_numbers(sets["terms"])))
+
+
 def _row_numbers(lists: pa.ChunkedArray) -> np.ndarray:
     """The row of each element of a list column."""
     return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())

@@ -1,4 +1,7 @@
-"""Search shards of a corpus in parallel and merge what they find."""
+"""Search shards of a corpus in parallel and merge what they find.
+
+Exact and approximate search differ only in how they deal playlists to shards.
+"""
 
 import math
 from collections.abc import Sequence
@@ -48,13 +51,14 @@ def search_shards(
 ) -> DataFrame:
     """Find, for each query row, the ``k`` nearest members of its ``shard`` that are no farther than its ``bar``.
 
-    Returns the ``keys`` of the query, ``recpid``, ``n_shared`` and ``n_united``.
+    Rows that have a ``bucket`` must agree in that too. Returns the ``keys`` of the query, ``recpid``, ``n_shared``
+    and ``n_united``.
     """
-    keys = list(keys)
+    keys, place = list(keys), [name for name in ("shard", "bucket") if name in queries.columns]
     measures = [StructField(name, LongType()) for name in ("recpid", "n_shared", "both_sizes")]
     tiles = visit_shards(
-        queries.select("shard", *keys, "terms", "size", "bar"),
-        members.select("shard", "pid", "terms", "size"),
+        queries.select(*place, *keys, "terms", "size", "bar"),
+        members.select(*place, "pid", "terms", "size"),
         F.size("terms") / TASK_TERMS,
         n_shards,
         n_visits,
