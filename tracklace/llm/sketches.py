@@ -7,7 +7,7 @@ however the rows were split or ordered, and a huge group reaches its task as one
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.01
@@ -31,8 +31,15 @@ def merge_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def read_quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """One row for each sketch: its ``keys``, ``n_values``, and the quantile at each of the named ``shares``."""
-    sketch = Window.partitionBy(*keys)
-    share_so_far = F.sum("n").over(sketch.orderBy("bin")) / F.sum("n").over(sketch)
-    middle = F.pow(F.lit(BIN_GROWTH), "bin") * (1 - RELATIVE_ERROR)
-    quantiles = [F.min(F.when(F.col("reached") >= share, middle)).alias(name) for name, share in shares.items()]
-    return sketches.withColumn("reached", share_so_far).groupBy(*keys).agg(F.sum("n").alias("n_values"), *quantiles)
+
+    def quantile(share: float) -> Column:
+        def advance(reached: Column, entry: Column) -> Column:
+            further = entry.withField("n", reached["n"] + entry["n"])
+            return F.when(reached["n"] < share * F.col("n_values"), further).otherwise(reached)
+
+        bin_no = F.aggregate("bins", F.col("bins")[0].withField("n", F.lit(0).cast("long")), advance)["bin"]
+        return F.pow(F.lit(BIN_GROWTH), bin_no) * (1 - RELATIVE_ERROR)
+
+    bins = F.sort_array(F.collect_list(F.struct("bin", "n")))
+    whole = sketches.groupBy(*keys).agg(F.sum("n").alias("n_values"), bins.alias("bins"))
+    return whole.select(*keys, "n_values", *[quantile(share).alias(name) for name, share in shares.items()])
