@@ -10,6 +10,8 @@ from itertools import chain, groupby
 from math import inf, log10
 from typing import NamedTuple
 
+from tracklace.llm.texts import LONGEST_WORD
+
 # Well-known weak passwords, then words that stand in for a credential in examples and prose; about by frequency.
 COMMON_WORDS = """
     password admin welcome letmein login master secret dragon monkey iloveyou sunshine princess football baseball
@@ -41,7 +43,7 @@ DATE_FORMS = {
     f"(?:{DAY}[-./]?{MONTH}|{MONTH}[-./]?{DAY})[-./]?(?:{YEAR}|[0-9]{{2}})": 2 * 366 * N_YEARS,
 }
 
-SHORTEST_WORD, LONGEST_WORD = 2, 24
+SHORTEST_WORD = 2
 SHORTEST_WALK = 4
 LONGEST_REPEATED_UNIT = 12
 

@@ -21,7 +21,7 @@ from tracklace.functions.hashing import random_key
 from tracklace.llm.arrays import scramble
 from tracklace.llm.selection import row_key
 from tracklace.llm.texts import BLANK, WORD, text_or_empty
-from tracklace.operators.joins import BROADCAST_ROWS
+from tracklace.operators.joins import BROADCAST_ROWS, lookup_join
 from tracklace.operators.partitioning import MAX_TASKS
 from tracklace.operators.ranking import rank_rows
 from tracklace.scratch import materialise
@@ -85,7 +85,8 @@ class Mixture:
             F.when(F.sum("length") < F.max("size"), F.sort_array(F.collect_list(span))).alias("parts")
         )
         origin = F.struct(row_key(), F.col("source").cast("string").alias("source")).alias("origin")
-        taken = docs.select(origin, F.struct("*").alias("document")).dropDuplicates(["origin"]).join(takes, "origin")
+        originals = docs.select(origin, F.struct("*").alias("document")).dropDuplicates(["origin"]).hint("merge")
+        taken = lookup_join(materialise(takes), originals, "origin", spread_by="doc_no")
 
         is_cut = F.col("parts").isNotNull()
         words = F.when(is_cut, F.regexp_extract_all("document.text", F.lit(f"{WORD}{BLANK}*"), 0))

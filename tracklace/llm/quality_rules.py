@@ -75,8 +75,8 @@ def judge_quality(
         The columns of ``measure``, the names of the signals that are ``out_of_range``, and ``kept``.
     """
     measured = materialise(measure(docs))
-    limits, n_strata = materialise_and_count(adaptive_limits(measured, signals, reach, min_stratum))
-    limited = lookup_join(measured.withColumn("stratum", _stratum()), limits, "stratum", "row_key", "left", n_strata)
+    limits, n_limits = materialise_and_count(adaptive_limits(measured, signals, reach, min_stratum), F.size("limits"))
+    limited = lookup_join(measured.withColumn("stratum", _stratum()), limits, "stratum", "row_key", "left", n_limits)
 
     def is_outside(name: Column, value: Column) -> Column:
         return ~value.between(F.col("limits")[name]["low"], F.col("limits")[name]["high"])

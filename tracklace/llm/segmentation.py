@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from math import inf, log
 
-LONGEST_WORD = 24
+from tracklace.llm.texts import LONGEST_WORD
 
 # An unknown word counts as seen once, and as ten times less likely for each of its letters.
 UNKNOWN_LETTER_COST = log(10)

@@ -20,6 +20,9 @@ BLANKS = " \t\n\v\f\r"
 BLANK = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Dictionaries hold no longer runs of letters than this.
+LONGEST_WORD = 24
+
 PORTION_BYTES = 2**20
 COUNTING_PORTION_BYTES = 8 * 2**20
 
@@ -83,15 +86,16 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def common_words(docs: DataFrame, one_in: int = 500_000) -> dict[str, int]:
     """Count the lower-cased words of letters in all texts, and return the common ones, the commonest first.
 
-    A word is common if it repeats and makes up at least one in ``one_in`` words. No more than ``one_in`` words can
-    do so, which bounds the result however large the corpus is.
+    A word has ``LONGEST_WORD`` letters at most. It is common if it repeats and makes up at least one in ``one_in``
+    words. No more than ``one_in`` words can do so, which bounds the result however large the corpus is.
     """
 
     def count_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, COUNTING_PORTION_BYTES):
             spellings, counts = split_words(portion["text"])[0].value_counts().flatten()
             words = pc.utf8_lower(pc.ascii_trim(spellings, string.punctuation))
-            tally = pa.table({"word": words, "n": counts}).filter(pc.utf8_is_alpha(words))
+            is_word = pc.and_(pc.utf8_is_alpha(words), pc.less_equal(pc.utf8_length(words), LONGEST_WORD))
+            tally = pa.table({"word": words, "n": counts}).filter(is_word)
             sums = tally.group_by("word", use_threads=False).aggregate([("n", "sum")])
             yield from sums.select(["word", "n_sum"]).to_batches()
 

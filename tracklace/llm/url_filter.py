@@ -48,6 +48,8 @@ LISTED_WORD_SHARE = 1e-4
 # The share of each class's word distribution that is taken from both classes together.
 SMOOTHING = 0.1
 
+NARROW_ROW_BYTES = 16
+
 
 def judge_urls(
     pages: DataFrame,
@@ -82,7 +84,8 @@ def judge_urls(
     least = max(1.0, LISTED_WORD_SHARE * sum(word_counts.values()))
     listed = {word: max(word_counts.get(word, 0), least) for word in (*seed_words, *SITE_WORDS)}
     distinct_names = urls.select(F.explode(F.array("host_name", "path_name")).alias("name")).distinct()
-    names, n_names = materialise_and_count(_segment(distinct_names, Segmenter({**word_counts, **listed})))
+    segmenter = Segmenter({**word_counts, **listed})
+    names, n_names = materialise_and_count(_segment(distinct_names, segmenter), _bulk("name"))
 
     weights, n_weights, prior = _fit(urls, names, n_names, seed_words)
     words = names.withColumn("word", F.explode_outer("words"))
@@ -99,6 +102,11 @@ def judge_urls(
     return scored.select("page_id", "host", "path", "fit.rule", verdict.alias("verdict"), "block_score", "host_words")
 
 
+def _bulk(column: str) -> Column:
+    """As how many narrow rows a row counts, so that a table of long texts is not broadcast for having few rows."""
+    return F.ceil((F.octet_length(column) + 1) / NARROW_ROW_BYTES)
+
+
 def _letters(column: str) -> Column:
     """The runs of letters in lower case, with a space between them."""
     return F.trim(F.regexp_replace(F.lower(column), r"\P{L}+", " "))
@@ -118,7 +126,7 @@ def _segment(names: DataFrame, segmenter: Segmenter) -> DataFrame:
 
 
 def _fit(urls: DataFrame, names: DataFrame, n_names: int, seed_words: Sequence[str]) -> tuple[DataFrame, int, float]:
-    """The log-odds ``weight`` that each ``word`` adds, the number of words, and the log-odds before any word."""
+    """The log-odds ``weight`` that each ``word`` adds, the bulk of those, and the log-odds before any word."""
     sections = urls.select("host", "host_name", "path_name").distinct()
     for part, other in (("host", "path_name"), ("path", "host")):
         table = names.toDF(f"{part}_name", f"{part}_words")
@@ -138,7 +146,7 @@ def _fit(urls: DataFrame, names: DataFrame, n_names: int, seed_words: Sequence[s
 
     weights = uses.groupBy("word").agg(F.log(likelihood(True) / likelihood(False)).alias("weight"))
     n_wanted = totals[False].n_hosts if False in totals else 0
-    return *materialise_and_count(weights), log((totals[True].n_hosts + 1) / (n_wanted + 1))
+    return *materialise_and_count(weights, _bulk("word")), log((totals[True].n_hosts + 1) / (n_wanted + 1))
 
 
 def _fit_rule(rules: Mapping[str, str]) -> Column:
