@@ -27,7 +27,7 @@ from xxhash import xxh64_intdigest
 
 from tracklace.arrays import places_within, run_lengths
 from tracklace.llm.arrays import scramble
-from tracklace.llm.texts import portions, split_words, task_text
+from tracklace.llm.texts import portions, split_words, task_input
 from tracklace.operators.partitioning import shuffle_partitions
 from tracklace.scratch import materialise, materialise_and_count
 
@@ -98,7 +98,7 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_ids array<{id_type}>, lengths binary, hashes binary, words binary, size long"
-    return docs.select("doc_id", task_text()).mapInArrow(encode, columns)
+    return task_input(docs, "doc_id").mapInArrow(encode, columns)
 
 
 def _explode(blocks: DataFrame, n: int, n_partitions: int) -> DataFrame:

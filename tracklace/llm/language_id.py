@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklace.llm.arrays import raw_bytes
-from tracklace.llm.texts import COUNTING_PORTION_BYTES, map_texts, portions, task_text
+from tracklace.llm.texts import COUNTING_PORTION_BYTES, map_texts, portions, task_input
 from tracklace.operators.joins import lookup_join
 from tracklace.scratch import materialise, materialise_and_count
 
@@ -143,7 +143,7 @@ def _count_grams(examples: DataFrame, order: int) -> DataFrame:
                     distinct, counts = np.unique(windows, return_counts=True)
                     yield pa.record_batch({"lang": pa.repeat(language, len(counts)), "window": distinct, "n": counts})
 
-    labelled = examples.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), task_text())
+    labelled = task_input(examples.where(F.col("lang").isNotNull()), F.col("lang").cast("string"))
     partial = labelled.mapInArrow(count_portions, "lang string, window long, n long")
     longest = partial.groupBy("lang", "window").agg(F.sum("n").alias("n"))
     suffixes = F.array(*[F.col("window") % N_SYMBOLS**n + N_SYMBOLS**n for n in range(1, order + 2)])

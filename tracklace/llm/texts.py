@@ -23,6 +23,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Dictionaries hold no longer runs of letters than this.
 LONGEST_WORD = 24
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 PORTION_BYTES = 2**20
 COUNTING_PORTION_BYTES = 8 * 2**20
 
@@ -42,9 +43,15 @@ def without_blanks(text: Column) -> Column:
     return reduce(lambda rest, blank: F.replace(rest, F.lit(blank)), BLANKS, text)
 
 
-def task_text() -> Column:
-    """The column ``text`` as Python tasks need it: never null, and with any broken UTF-8 replaced."""
-    return F.make_valid_utf8(text_or_empty()).alias("text")
+def task_input(docs: DataFrame, *carried: Column | str) -> DataFrame:
+    """The ``carried`` columns and ``text`` as Python tasks need it: never null, and with any broken UTF-8 replaced.
+
+    Unless the session sets its own limit on the bytes of an Arrow batch, this sets one. Spark's default batches of
+    long texts take hundreds of megabytes outside the heap, in the executor and again in each Python worker.
+    """
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return docs.select(*carried, F.make_valid_utf8(text_or_empty()).alias("text"))
 
 
 def portions(batches: Iterable[pa.RecordBatch], max_bytes: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
@@ -62,7 +69,7 @@ def map_texts(
     portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """For each row, the ``carried`` columns and the ``columns`` that ``compute`` derives from a portion of texts."""
-    inputs = docs.select(*carried, task_text())
+    inputs = task_input(docs, *carried)
     schema = StructType(inputs.drop("text").schema.fields + StructType.fromDDL(columns).fields)
     arrow_schema = to_arrow_schema(schema)
 
@@ -99,7 +106,7 @@ def common_words(docs: DataFrame, one_in: int = 500_000) -> dict[str, int]:
             sums = tally.group_by("word", use_threads=False).aggregate([("n", "sum")])
             yield from sums.select(["word", "n_sum"]).to_batches()
 
-    partial = docs.select(task_text()).mapInArrow(count_portions, "word string, n_sum long")
+    partial = task_input(docs).mapInArrow(count_portions, "word string, n_sum long")
     counts, total = materialise_and_count(partial.groupBy("word").agg(F.sum("n_sum").alias("n")), F.col("n"))
     common = counts.where(F.col("n") >= max(2, total / one_in)).toArrow()
     return dict(zip(*common.sort_by([("n", "descending"), ("word", "ascending")]).to_pydict().values()))

@@ -11,12 +11,12 @@ from tokenizers import Tokenizer
 
 from tracklace.arrays import places_within
 from tracklace.llm.arrays import raw_bytes
-from tracklace.llm.texts import BLANKS, portions, split_words, task_text
+from tracklace.llm.texts import BLANKS, portions, split_words, task_input
 
 TOKEN_TYPE = np.dtype("<u4")
 
-PORTION_BYTES = 4 * 2**20
-REMEMBERED_BYTES = 48 * 2**20
+PORTION_BYTES = 2 * 2**20
+REMEMBERED_BYTES = 24 * 2**20
 WORDS_AT_ONCE = 500
 
 # A text with every kind of blank between several kinds of words, to find out whether blanks matter to a tokenizer.
@@ -103,6 +103,7 @@ def tokenise(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int)
             shared.value["encoder"] = Encoder(shared.value["definition"])
         for portion in portions(batches, PORTION_BYTES):
             ids, n_ids = shared.value["encoder"].encode(portion["text"])
+            pa.default_memory_pool().release_unused()
             ids, n_ids = np.insert(ids, np.cumsum(n_ids), end_id), n_ids + 1
             n_pieces = -(-n_ids // max_length)
             rows, pieces = np.repeat(np.arange(len(portion)), n_pieces), places_within(n_pieces)
@@ -119,4 +120,4 @@ def tokenise(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {id_type}, piece int, start long, length long, ids binary"
-    return docs.select("doc_id", task_text()).mapInArrow(cut, columns)
+    return task_input(docs, "doc_id").mapInArrow(cut, columns)
