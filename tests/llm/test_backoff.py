@@ -3,12 +3,15 @@
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.comparisons import rows
 from tests.llm.answers import column_by_id
 from tests.llm.corpora import documents, prose, words
-from tracklace.llm import backoff, queries
+from tracklace.llm import backoff, queries, varints
 
 RESULT = ("doc_id", "n_words", "log10_score", "n_backoffs", "n_unseen")
 
@@ -62,3 +65,12 @@ def test_scores_do_not_depend_on_blocks_or_partitions(spark, monkeypatch, order,
     others = None if corpus is None else documents(spark, corpus)
     scores = backoff.score_documents(documents(spark, texts), others, order, block_bytes=400)
     assert rows(scores, *RESULT) == brute_force(texts, order, corpus)
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 2**63 - 1))))
+def test_packed_numbers_come_back_row_by_row(lists):
+    numbers = np.array(sum(lists, []), np.int64)
+    packed = varints.encode(numbers, np.cumsum([0, *map(len, lists)]))
+    assert [varints.decode(packed[row : row + 1]).tolist() for row in range(len(lists))] == lists
+    assert varints.decode(packed).tolist() == numbers.tolist()

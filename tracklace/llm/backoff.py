@@ -10,7 +10,7 @@ joined to the n-grams of the documents:
 4. The joined counts go back to their blocks, where each word backs off as far as it must and each document is summed.
 
 There are several n-grams for every word, and a Spark row for each would be many times the size of the corpus. So the
-n-grams that share a block, a length and a partition travel as one row of compressed columns. Nothing is pruned.
+n-grams that share a block, a length and a partition travel as one row of packed columns. Nothing is pruned.
 Steps 2 and 3 take one length after the other, so the disks hold only one of the large shuffles at a time.
 """
 
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tracklace.arrays import places_within, run_lengths
+from tracklace.llm import varints
 from tracklace.llm.arrays import scramble
 from tracklace.llm.texts import portions, split_words, task_input
 from tracklace.operators.partitioning import shuffle_partitions
@@ -33,6 +34,7 @@ from tracklace.scratch import materialise, materialise_and_count
 
 BLOCK_BYTES = 4 * 2**20
 NGRAMS_PER_PARTITION = 1_000_000
+HALF_HASH = 32
 
 
 def score_documents(
@@ -102,29 +104,32 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _explode(blocks: DataFrame, n: int, n_partitions: int) -> DataFrame:
-    """For each ``block`` and ``partition``: the ``gaps`` between the sorted hashes of its n-grams, and ``counts``."""
+    """For each ``block`` and ``partition``, its distinct n-grams in order of hash, with their ``counts``.
+
+    A hash travels as its lower half in ``lows``, and in ``steps`` as the rise of its upper half from the one before.
+    """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for row in _rows(batch)):
             distinct, counts = np.unique(_ngrams(block, n)[1], return_counts=True)
-            if not len(distinct):
-                continue
-            partitions = (distinct >> np.uint64(32)) * np.uint64(n_partitions) >> np.uint64(32)
-            partitions, starts = np.unique(partitions, return_index=True)
-            gaps = np.diff(distinct, prepend=np.uint64(0))
-            gaps[starts] = distinct[starts]
+            highs = (distinct >> np.uint64(HALF_HASH)).astype(np.int64)
+            partitions = highs * n_partitions >> HALF_HASH
+            offsets = np.append(0, np.cumsum(run_lengths(partitions)))
+            starts, steps = offsets[:-1], np.diff(highs, prepend=0)
+            steps[starts] = highs[starts]
             yield pa.record_batch(
                 {
                     "block": np.full(len(starts), block["block"]),
                     "scored": np.full(len(starts), block["scored"]),
                     "n": np.full(len(starts), n),
-                    "partition": partitions.astype(np.int64),
-                    "gaps": [_compress(part) for part in np.split(gaps, starts[1:])],
-                    "counts": [_compress(part) for part in np.split(counts * block["counted"], starts[1:])],
+                    "partition": partitions[starts],
+                    "lows": pa.ListArray.from_arrays(offsets, distinct.astype(np.int32)),
+                    "steps": varints.encode(steps, offsets),
+                    "counts": varints.encode(counts * block["counted"], offsets),
                 }
             )
 
-    columns = "block long, scored boolean, n long, partition long, gaps binary, counts binary"
+    columns = "block long, scored boolean, n long, partition long, lows array<int>, steps binary, counts binary"
     return blocks.drop("doc_ids").mapInArrow(explode, columns)
 
 
@@ -132,12 +137,14 @@ def _join_counts(ngrams: DataFrame) -> DataFrame:
     """Replace the ``counts`` in the rows of scored blocks by those of the whole corpus, and free the shuffle."""
 
     def join(rows: pa.Table) -> pa.Table:
-        hashes = [np.cumsum(_expand(gaps.as_py()).view(np.uint64)) for gaps in rows["gaps"]]
-        table_rows = pa.array(np.concatenate(hashes)).dictionary_encode().indices.to_numpy()
-        count_table = np.bincount(table_rows, np.concatenate([_expand(counts.as_py()) for counts in rows["counts"]]))
-        found = np.split(count_table[table_rows], np.cumsum([len(part) for part in hashes])[:-1])
-        joined = rows.select(["block", "n", "partition"]).append_column("counts", pa.array(map(_compress, found)))
-        return joined.filter(rows["scored"])
+        lows, steps, counts = (rows[name].combine_chunks() for name in ("lows", "steps", "counts"))
+        offsets, risen = lows.offsets.to_numpy(), np.append(0, np.cumsum(varints.decode(steps)))
+        highs = risen[1:] - np.repeat(risen[offsets[:-1]], np.diff(offsets))
+        hashes = pa.array(highs << HALF_HASH | lows.flatten().to_numpy().view(np.uint32))
+        table_rows = hashes.dictionary_encode().indices.to_numpy()
+        count_table = np.bincount(table_rows, varints.decode(counts)).astype(np.int64)
+        found = varints.encode(count_table[table_rows], offsets)
+        return rows.select(["block", "n", "partition"]).append_column("counts", found).filter(rows["scored"])
 
     joined = ngrams.groupBy("partition").applyInArrow(join, "block long, n long, partition long, counts binary")
     stored = materialise(joined)
@@ -161,7 +168,7 @@ def _sum_scores(
             if not len(hashes):
                 break
             parts = answers.filter(pc.equal(answers["n"], n)).sort_by("partition")["counts"]
-            totals = np.concatenate([_expand(part.as_py()) for part in parts])
+            totals = varints.decode(parts.combine_chunks())
             counts = np.zeros(len(owners), dtype=np.int64)
             counts[ends] = _counts_by_word(hashes, totals, owners[ends] if leave_out else None)
             seen = counts > 0
