@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.comparisons import rows
 from tests.llm.answers import column_by_id
 from tests.llm.corpora import documents, prose, words
-from tracklace.llm import backoff, queries, varints
+from tracklace.llm import backoff, count_tables, queries, varints
 
 RESULT = ("doc_id", "n_words", "log10_score", "n_backoffs", "n_unseen")
 
@@ -67,6 +67,23 @@ def test_scores_do_not_depend_on_blocks_or_partitions(spark, monkeypatch, order,
     assert rows(scores, *RESULT) == brute_force(texts, order, corpus)
 
 
+@pytest.mark.parametrize(("fan_out", "corpus"), [(3, None), (6, {n: prose(n, 90, "a b c") for n in range(25, 45)})])
+def test_scores_do_not_depend_on_the_number_of_tiers(spark, monkeypatch, fan_out, corpus):
+    monkeypatch.setattr(backoff, "NGRAMS_PER_PARTITION", 100)
+    monkeypatch.setattr(count_tables, "MAX_FAN_OUT", fan_out)
+    texts = {n: prose(n % 30, n % 30 * 3, "a b c") for n in range(3 if corpus else 40)}
+    scores = backoff.score_documents(documents(spark, texts), corpus and documents(spark, corpus), 2, block_bytes=400)
+    assert rows(scores, *RESULT) == brute_force(texts, 2, corpus)
+
+
+@pytest.mark.parametrize(("n_partitions", "n_tiers"), [(1, 1), (8_192, 1), (8_193, 2), (20_000_000, 2), (10**9, 3)])
+def test_no_sender_is_cut_into_more_parts_as_the_corpus_grows(n_partitions, n_tiers):
+    tiers = count_tables.plan_tiers(n_partitions)
+    assert len(tiers) == n_tiers and n_partitions <= tiers[-1] <= 1.05 * n_partitions
+    for coarse, fine in zip([1, *tiers], tiers):
+        assert fine % coarse == 0 and fine // coarse <= count_tables.MAX_FAN_OUT
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 2**63 - 1))))
 def test_packed_numbers_come_back_row_by_row(lists):

@@ -9,9 +9,8 @@ joined to the n-grams of the documents:
 3. Each partition sums its part of the count table and joins it to the n-grams of every block.
 4. The joined counts go back to their blocks, where each word backs off as far as it must and each document is summed.
 
-There are several n-grams for every word, and a Spark row for each would be many times the size of the corpus. So the
-n-grams that share a block, a length and a partition travel as one row of packed columns. Nothing is pruned.
-Steps 2 and 3 take one length after the other, so the disks hold only one of the large shuffles at a time.
+Nothing is pruned. Steps 2 and 3 are those of ``count_tables``, with the blocks as senders. They take one length after
+the other, so the executors' disks hold the large shuffles of only one at a time.
 """
 
 from collections.abc import Iterator
@@ -26,15 +25,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tracklace.arrays import places_within, run_lengths
-from tracklace.llm import varints
 from tracklace.llm.arrays import scramble
+from tracklace.llm.count_tables import PARTS, cut_into_parts, join_totals, plan_tiers, read_totals
 from tracklace.llm.texts import portions, split_words, task_input
 from tracklace.operators.partitioning import shuffle_partitions
-from tracklace.scratch import materialise, materialise_and_count
+from tracklace.scratch import materialise_and_count
 
 BLOCK_BYTES = 4 * 2**20
 NGRAMS_PER_PARTITION = 1_000_000
-HALF_HASH = 32
 
 
 def score_documents(
@@ -73,8 +71,8 @@ def score_documents(
     blocks, n_words = materialise_and_count(blocks.withColumn("block", F.monotonically_increasing_id()), F.col("size"))
     n_counted = n_words if leave_out else blocks.where("counted").agg(F.sum("size")).first()[0] or 0
 
-    n_partitions = max(shuffle_partitions(docs), n_words // NGRAMS_PER_PARTITION)
-    joined = reduce(DataFrame.union, [_join_counts(_explode(blocks, n, n_partitions)) for n in range(1, order + 1)])
+    tiers = plan_tiers(max(shuffle_partitions(docs), n_words // NGRAMS_PER_PARTITION))
+    joined = reduce(DataFrame.union, [_corpus_counts(blocks, n, tiers) for n in range(1, order + 1)])
     scores = _sum_scores(blocks.where("scored"), joined, order, discount, n_counted, leave_out)
     perplexity = F.pow(F.lit(10.0), F.try_divide(-F.col("log10_score"), "n_words")).alias("perplexity")
     return scores.select("doc_id", "n_words", "log10_score", perplexity, "n_backoffs", "n_unseen")
@@ -103,53 +101,16 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     return task_input(docs, "doc_id").mapInArrow(encode, columns)
 
 
-def _explode(blocks: DataFrame, n: int, n_partitions: int) -> DataFrame:
-    """For each ``block`` and ``partition``, its distinct n-grams in order of hash, with their ``counts``.
-
-    A hash travels as its lower half in ``lows``, and in ``steps`` as the rise of its upper half from the one before.
-    """
+def _corpus_counts(blocks: DataFrame, n: int, tiers: list[int]) -> DataFrame:
+    """Explode each block into its distinct n-grams, and join those of the scored ones to the corpus's counts."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for row in _rows(batch)):
             distinct, counts = np.unique(_ngrams(block, n)[1], return_counts=True)
-            highs = (distinct >> np.uint64(HALF_HASH)).astype(np.int64)
-            partitions = highs * n_partitions >> HALF_HASH
-            offsets = np.append(0, np.cumsum(run_lengths(partitions)))
-            starts, steps = offsets[:-1], np.diff(highs, prepend=0)
-            steps[starts] = highs[starts]
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(starts), block["block"]),
-                    "scored": np.full(len(starts), block["scored"]),
-                    "n": np.full(len(starts), n),
-                    "partition": partitions[starts],
-                    "lows": pa.ListArray.from_arrays(offsets, distinct.astype(np.int32)),
-                    "steps": varints.encode(steps, offsets),
-                    "counts": varints.encode(counts * block["counted"], offsets),
-                }
-            )
-
-    columns = "block long, scored boolean, n long, partition long, lows array<int>, steps binary, counts binary"
-    return blocks.drop("doc_ids").mapInArrow(explode, columns)
-
-
-def _join_counts(ngrams: DataFrame) -> DataFrame:
-    """Replace the ``counts`` in the rows of scored blocks by those of the whole corpus, and free the shuffle."""
-
-    def join(rows: pa.Table) -> pa.Table:
-        lows, steps, counts = (rows[name].combine_chunks() for name in ("lows", "steps", "counts"))
-        offsets, risen = lows.offsets.to_numpy(), np.append(0, np.cumsum(varints.decode(steps)))
-        highs = risen[1:] - np.repeat(risen[offsets[:-1]], np.diff(offsets))
-        hashes = pa.array(highs << HALF_HASH | lows.flatten().to_numpy().view(np.uint32))
-        table_rows = hashes.dictionary_encode().indices.to_numpy()
-        count_table = np.bincount(table_rows, varints.decode(counts)).astype(np.int64)
-        found = varints.encode(count_table[table_rows], offsets)
-        return rows.select(["block", "n", "partition"]).append_column("counts", found).filter(rows["scored"])
+            yield cut_into_parts(block["block"], block["scored"], distinct, counts * block["counted"], tiers[0])
 
-    joined = ngrams.groupBy("partition").applyInArrow(join, "block long, n long, partition long, counts binary")
-    stored = materialise(joined)
-    joined.rdd.cleanShuffleDependencies(blocking=True)
-    return stored
+    answers = join_totals(blocks.drop("doc_ids").mapInArrow(explode, PARTS), tiers)
+    return answers.withColumn("n", F.lit(n))
 
 
 def _sum_scores(
@@ -167,8 +128,7 @@ def _sum_scores(
             ends, hashes = _ngrams(block, n)
             if not len(hashes):
                 break
-            parts = answers.filter(pc.equal(answers["n"], n)).sort_by("partition")["counts"]
-            totals = varints.decode(parts.combine_chunks())
+            totals = read_totals(answers.filter(pc.equal(answers["n"], n)))
             counts = np.zeros(len(owners), dtype=np.int64)
             counts[ends] = _counts_by_word(hashes, totals, owners[ends] if leave_out else None)
             seen = counts > 0
@@ -189,7 +149,7 @@ def _sum_scores(
 
     id_type = blocks.schema["doc_ids"].dataType.elementType.simpleString()
     columns = f"doc_id {id_type}, n_words long, log10_score double, n_backoffs long, n_unseen long"
-    return blocks.groupBy("block").cogroup(joined.groupBy("block")).applyInArrow(score, columns)
+    return blocks.groupBy("block").cogroup(joined.groupBy("sender")).applyInArrow(score, columns)
 
 
 def _ngrams(block: dict, n: int) -> tuple[np.ndarray, np.ndarray]:
