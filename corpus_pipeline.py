@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklace.llm.exact_dedup import drop_copies
 from tracklace.llm.mixing import mix_sources
 from tracklace.llm.quality_rules import drop_low_quality
-from tracklace.llm.queries import RECIPE, SHINGLE_WORDS, SIMHASH_RADIUS, packing_plan, read_table
+from tracklace.llm.queries import RECIPE, SHINGLE_WORDS, SIMHASH_RADIUS, packing_plan, read_table, training_sequences
 from tracklace.llm.simhash import drop_near_copies
 from tracklace.session import create_session, local_session
 from tracklace.sources.files import fingerprint
@@ -59,24 +59,31 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     The tables go to the session's shared folder, or to ``output``. There, a later run on unchanged documents goes on
     after the last finished stage.
     """
-    if output:
-        workspace = Workspace(spark, output, fingerprint(spark, [f"{sf_dir}/documents.parquet"]))
-    else:
-        workspace = Workspace.temporary(spark, "corpus")
+    workspace = _resumable(spark, sf_dir, output) if output else Workspace.temporary(spark, "corpus")
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
         docs = workspace.stage(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """``run``, and then write and return the table that a trainer reads: the token ids of all ``sequences``."""
+    plan, workspace = run(spark, sf_dir, output), _resumable(spark, sf_dir, output)
+    return workspace.stage("sequences", lambda: training_sequences(workspace.read("source_mixing"), plan))
+
+
+def _resumable(spark: SparkSession, sf_dir: str, output: str) -> Workspace:
+    return Workspace(spark, output, fingerprint(spark, [f"{sf_dir}/documents.parquet"]))
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
-    parser.add_argument("--output", required=True, help="the workspace, which gets one table for each stage")
+    parser.add_argument("--output", required=True, help="the workspace for the tables of the stages and the sequences")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with that many cores")
     options = parser.parse_args()
-    run(local_session(options.local) if options.local else create_session(), options.data, options.output)
+    write_sequences(local_session(options.local) if options.local else create_session(), options.data, options.output)
 
 
 if __name__ == "__main__":

@@ -7,19 +7,6 @@ import pytest
 from tests.llm.corpora import document, prose, write_corpus
 from tracklace.llm import queries
 
-REPORTS = [
-    queries.quality_scores,
-    queries.exact_copies,
-    queries.secret_findings,
-    queries.url_verdicts,
-    queries.near_copies,
-    queries.packed_pieces,
-    queries.backoff_scores,
-    queries.quality_verdicts,
-    queries.source_mix,
-    queries.document_languages,
-]
-
 CORPORA = {
     "empty": [],
     "only_nulls": [{"doc_id": None}, {"doc_id": 1}],
@@ -28,7 +15,7 @@ CORPORA = {
 
 
 @pytest.mark.parametrize("corpus", CORPORA)
-@pytest.mark.parametrize("report", REPORTS)
+@pytest.mark.parametrize("report", queries.REPORTS.values())
 def test_each_row_gets_one_result(spark, tmp_path, report, corpus):
     found = report(spark, write_corpus(tmp_path, CORPORA[corpus], clashing=True)).collect()
     assert Counter(row[0] for row in found) == Counter(row["doc_id"] for row in CORPORA[corpus])

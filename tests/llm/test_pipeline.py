@@ -1,13 +1,15 @@
 """The pipeline from end to end, with planted cases for each stage."""
 
+import zlib
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from tests.comparisons import rows
-from tests.llm.corpora import document, prose, words, write_corpus
-from tracklace.llm.queries import read_table
+from tests.llm.corpora import document, documents, prose, words, write_corpus
+from tracklace.llm.queries import packing_plan, read_table, training_sequences
 
 CLEAN = [document(n, prose(n, 40 + 9 * n), source=["a", "b", None][n % 3]) for n in range(30)]
 CLEAN += [document(30, prose(30, 30_000), None), document(None, prose(31, 50))]
@@ -29,8 +31,18 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path, workspac
     assert n_mixed == pytest.approx(1.5 * n_clean, abs=2)
     assert rows(packed.where("piece = 0"), "doc_id") == rows(mixed, "doc_id")
 
-    corpus_pipeline.run(spark, data_dir, workspace.root)
+    sequences = dict(rows(corpus_pipeline.write_sequences(spark, data_dir, workspace.root), "sequence_id", "ids"))
     assert [workspace.table(name).version for name, _ in corpus_pipeline.STAGES] == [1] * 5
+    pieces = rows(packed, "sequence_id", "offset", "length", "ids_crc32")
+    assert sum(map(len, sequences.values())) == 4 * sum(length for _, _, length, _ in pieces)
+    for sequence_id, offset, length, checksum in pieces:
+        assert zlib.crc32(sequences[sequence_id][4 * offset : 4 * (offset + length)]) == checksum
+
+
+def test_a_plan_is_not_filled_from_other_texts(spark):
+    plan = packing_plan(documents(spark, {1: "the text that was planned"}))
+    with pytest.raises(SparkRuntimeException, match="other documents"):
+        training_sequences(documents(spark, {1: "the text that came later"}), plan).collect()
 
 
 def test_a_corpus_of_junk_leaves_nothing(spark, tmp_path):

@@ -21,6 +21,7 @@ from tracklace.llm.arrays import raw_bytes
 from tracklace.llm.texts import COUNTING_PORTION_BYTES, map_texts, portions, task_input
 from tracklace.operators.joins import lookup_join
 from tracklace.scratch import materialise, materialise_and_count
+from tracklace.sources.store import Workspace
 
 UNDETERMINED = "und"
 
@@ -30,6 +31,8 @@ MAX_ORDER = 6
 LEAD_IN = b"\n" * 7
 WINDOWS_AT_ONCE = 2**21
 
+SAVED_GRAMS = pa.schema({"lang": pa.string(), "order": pa.int64(), "gram": pa.int64(), "n": pa.int64()})
+
 
 class ContextTree:
     """The frozen statistics of one language, as sorted arrays.
@@ -87,13 +90,29 @@ class LanguageIdentifier:
         sizes, n_languages = materialise_and_count(single_bytes.groupBy("lang").agg(F.sum("n").alias("n_bytes")))
         share = max(max_grams / (max(n_languages, 1) * (order + 1)), N_SYMBOLS)
         sized = lookup_join(counts, sizes, "lang", spread_by="gram", n_rows=n_languages)
-        frequent = sized.where(F.col("n") >= F.col("n_bytes") / share).drop("n_bytes").toArrow().sort_by("gram")
-        trees = {}
-        for language in sorted(frequent["lang"].unique().to_pylist()):
-            own = frequent.filter(pc.equal(frequent["lang"], language))
-            trees[language] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order)
+        return cls._from_grams(sized.where(F.col("n") >= F.col("n_bytes") / share).withColumn("order", F.lit(order)))
+
+    @classmethod
+    def load(cls, workspace: Workspace) -> Self:
+        """Read the model that ``save`` stored."""
+        return cls._from_grams(workspace.read("language_grams"))
+
+    @classmethod
+    def _from_grams(cls, grams: DataFrame) -> Self:
+        table, trees = grams.select(SAVED_GRAMS.names).toArrow().sort_by("gram"), {}
+        for language in sorted(table["lang"].unique().to_pylist()):
+            own = table.filter(pc.equal(table["lang"], language))
+            trees[language] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), own["order"][0].as_py())
         return cls(trees)
 
+    def save(self, workspace: Workspace) -> None:
+        """Store the counts as the table ``language_grams``, so that later corpora are coded with the very same ones."""
+        parts = [SAVED_GRAMS.empty_table()]
+        for language, tree in self.trees.items():
+            constants = [pa.repeat(value, len(tree.grams)) for value in (language, tree.order)]
+            parts.append(pa.table([*constants, tree.grams, tree.counts], schema=SAVED_GRAMS))
+        workspace.save("language_grams", workspace.spark.createDataFrame(pa.concat_tables(parts).combine_chunks()))
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Name the language of the ``text`` of each row, whether its ``doc_id`` is null or repeated.
 

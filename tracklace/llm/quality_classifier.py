@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklace.functions.hashing import random_fraction
-from tracklace.llm.additive_model import AdditiveModel, Boosting
+from tracklace.llm.additive_model import AdditiveModel, Boosting, Term
 from tracklace.llm.text_features import text_features
 from tracklace.llm.texts import map_texts
 from tracklace.operators.joins import lookup_side
+from tracklace.sources.store import Workspace
 
 FEATURE_NAMES = tuple(text_features(pa.array([""])))
 
+SAVED_MODEL = "names array<string>, edges array<array<double>>, terms array<struct<of array<int>, cells array<double>>>"
+
 
 @dataclass(frozen=True)
 class QualityClassifier:
@@ -50,6 +53,23 @@ class QualityClassifier:
         features = pc.list_flatten(rows["features"]).to_numpy().reshape(-1, len(FEATURE_NAMES)).T
         return cls(AdditiveModel.fit(features, rows["label"].to_numpy().astype(float), boosting))
 
+    @classmethod
+    def load(cls, workspace: Workspace) -> Self:
+        """Read the model that ``save`` stored. One that was learned from other features is refused."""
+        saved = workspace.read("quality_model").first()
+        if tuple(saved.names) != FEATURE_NAMES:
+            raise ValueError(f"the model in {workspace.root} was learned from other features; fit it again")
+        terms = [Term.blank(tuple(term.of)) for term in saved.terms]
+        for term, stored in zip(terms, saved.terms):
+            term.table.flat = stored.cells
+        return cls(AdditiveModel([np.array(edges) for edges in saved.edges], terms))
+
+    def save(self, workspace: Workspace) -> None:
+        """Store the bins and lookup tables as ``quality_model``, to score later corpora without the labels."""
+        terms = [(list(term.features), term.table.ravel().tolist()) for term in self.model.terms]
+        row = (list(FEATURE_NAMES), [edges.tolist() for edges in self.model.edges], terms)
+        workspace.save("quality_model", workspace.spark.createDataFrame([row], SAVED_MODEL))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """The ``doc_id`` of each row with its ``score``: from 0 to 1, how much its ``text`` speaks for the label 1.
 

@@ -15,7 +15,7 @@ from tracklace.llm.backoff import score_documents
 from tracklace.llm.exact_dedup import find_copies
 from tracklace.llm.language_id import LanguageIdentifier
 from tracklace.llm.mixing import Recipe, Source, mix_sources
-from tracklace.llm.packing import pack
+from tracklace.llm.packing import assemble_sequences, pack
 from tracklace.llm.quality_classifier import QualityClassifier
 from tracklace.llm.quality_rules import judge_quality
 from tracklace.llm.secret_scan import BASE_PATTERNS, scan_secrets, span_list
@@ -23,6 +23,7 @@ from tracklace.llm.simhash import find_near_copies
 from tracklace.llm.texts import common_words
 from tracklace.llm.tokens import tokenise
 from tracklace.llm.url_filter import ALLOW, BLOCK, judge_urls
+from tracklace.operators.joins import lookup_join
 
 MIN_QUALITY_SCORE = 0.7
 
@@ -100,9 +101,19 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
     The tokenizer is read from ``tokenizer_dir``, or from the folder in the environment variable ``TOKENIZER_DIR``.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokenise(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack(_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame, plan: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Fill the sequences of a ``packing_plan`` with the tokens of its ``docs``; see ``packing.assemble_sequences``.
+
+    It is an error if the documents or the tokenizer no longer give a planned piece with its checksum.
+    """
+    key = F.struct("doc_id", "piece", "length", "ids_crc32").alias("piece_key")
+    tokens = _pieces(docs, tokenizer_dir).select(key, "ids").dropDuplicates(["piece_key"]).hint("merge")
+    filled = lookup_join(plan.select("*", key), tokens, "piece_key", spread_by="sequence_id", how="left")
+    ids = F.coalesce("ids", F.raise_error("the plan was made from other documents or with another tokenizer"))
+    return assemble_sequences(filled.withColumn("ids", ids))
 
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +149,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
+REPORTS = {
+    report.__name__: report
+    for report in (
+        quality_scores,
+        exact_copies,
+        secret_findings,
+        url_verdicts,
+        near_copies,
+        packed_pieces,
+        backoff_scores,
+        quality_verdicts,
+        source_mix,
+        document_languages,
+    )
+}
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return tokenise(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a row in that fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
