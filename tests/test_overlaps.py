@@ -15,6 +15,7 @@ from tracklace.sources.tables import Tables
 
 # Terms 0 and 1 are in about half of all sets, and the others are rare.
 term_sets = st.builds(set.union, st.sets(st.integers(0, 1)), st.sets(st.integers(2, 150), max_size=4)).filter(bool)
+dense_sets = st.sets(st.integers(0, 15), min_size=1)
 
 
 def search(queries: dict[int, set], members: dict[int, set], k: int, bar: float = 1.0) -> list[tuple]:
@@ -46,6 +47,30 @@ def test_a_tile_finds_what_brute_force_finds(queries, members, k, bar, n_common,
     ]
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(
+    query=dense_sets,
+    members=st.lists(dense_sets, min_size=5, max_size=25),
+    k=st.integers(1, 4),
+    n_common=st.sampled_from([0, 3, 8, overlaps.N_COMMON]),
+)
+def test_a_bar_from_another_task_loses_no_set_that_ties_with_it(query, members, k, n_common):
+    bar = 1 - len(query & members[0]) / len(query | members[0])
+    nearest = nearest_by_brute_force(all_overlaps({0: query}, dict(enumerate(members))), k)
+    with patch.object(overlaps, "N_COMMON", n_common):
+        found = search({0: query}, dict(enumerate(members)), k, bar)
+    assert sorted(found) == sorted(
+        (0, recpid, shared, united) for _, recpid, _, shared, united in nearest if 1 - shared / united <= bar
+    )
+
+
+def test_a_close_bar_spares_the_holders_of_the_commonest_terms():
+    sets = [{"pid": pid, "terms": [1, 2, 10 + pid, 500 + pid], "size": 4, "bar": 0.4} for pid in range(200)]
+    postings = Postings(pa.Table.from_pylist(sets))
+    assert postings.ids[postings.nearest(pa.Table.from_pylist(sets[-1:]), 100).other].tolist() == [199]
+    assert postings.n_examined == 1
+
+
 def test_overlaps_beyond_one_byte_are_counted_in_full():
     members = {pid: set(range(pid, 700)) for pid in range(4)}
     assert search({9: set(range(700))}, members, 2) == [(9, 0, 700, 700), (9, 1, 699, 700)]

@@ -31,7 +31,7 @@ class NeighbourIndex:
     over all shards, and no task sees more than its own.
 
     A search joins the terms of the queries to a directory of the shards that hold them. How many of a query's terms
-    a shard holds, and how large its sets are, bound how near any of them can be. The most promising shards are
+    a shard holds, and how large its sets are, bound how near any of them can be. The shards with the best bounds are
     searched first, and their ``k``-th best match becomes a bar; of the other shards, only those whose bound reaches
     the bar are searched. Within a shard, the bar cuts the lists of common terms short; see ``overlaps.Postings``.
     Nothing is missed.
@@ -77,7 +77,7 @@ class NeighbourIndex:
 
         routes = materialise(self._routes(queries, keys))
         width = max(FIRST_SHARDS, math.isqrt(self.n_shards))
-        promising = top_per_group(routes, keys, [F.desc("n_held"), "shard"], width, "promise").select(*keys, "shard")
+        promising = top_per_group(routes, keys, ["least_distance", "shard"], width, "promise").select(*keys, "shard")
         first, n_first = materialise_and_count(promising)
         nearest = materialise(self._visit(first.join(queries, keys).withColumn("bar", F.lit(NO_BAR)), keys, n_first))
 
@@ -86,21 +86,27 @@ class NeighbourIndex:
         return keep_nearest(nearest.unionByName(self._visit(second.join(queries, keys), keys, n_second)), keys, self.k)
 
     def _routes(self, queries: DataFrame, keys: list[str]) -> DataFrame:
-        """Each query, with its ``size``, and each ``shard`` that holds some of its terms: ``n_held`` of them."""
+        """Each query and each ``shard`` that holds some of its terms, with the ``least_distance`` of any set there.
+
+        Where only the shard's smallest sets could be that near, ``least_pid`` is the lowest pid among them.
+        """
         terms = unnest(queries, "terms", "term", *keys, "size").drop("pos")
         held = tiled_join(terms, self.directory(terms), "term", right_id="shard")
-        return held.groupBy(*keys, "size", "shard").agg(F.count("*").alias("n_held"))
+        routes = held.groupBy(*keys, "size", "shard").agg(F.count("*").alias("n_held"))
+        most_shared, smallest = F.least("n_held", "largest"), F.col("first.size")
+        least_distance = 1 - most_shared / (F.col("size") + F.greatest(smallest, most_shared) - most_shared)
+        least_pid = F.when(most_shared <= smallest, F.col("first.pid"))
+        return routes.join(lookup_side(self.size_ranges, self.n_shards), "shard").select(
+            *keys, "shard", least_distance.alias("least_distance"), least_pid.alias("least_pid")
+        )
 
     def _within_reach(self, routes: DataFrame, nearest: DataFrame, keys: list[str]) -> DataFrame:
         """The routes to shards that might hold a set which would displace the query's ``k``-th, with that ``bar``."""
         last = nearest.where(F.col("neighbour_rank") == self.k).select(*keys, "recpid", F.col("distance").alias("bar"))
-        most_shared, smallest = F.least("n_held", "largest"), F.col("first.size")
-        least_distance = 1 - most_shared / (F.col("size") + F.greatest(smallest, most_shared) - most_shared)
-        # Where only the shard's smallest sets could tie with the bar, none of them has a lower pid than its first.
-        may_win_a_tie = (most_shared > smallest) | (F.col("first.pid") < F.col("recpid"))
+        least_distance = F.col("least_distance")
+        may_win_a_tie = F.col("least_pid").isNull() | (F.col("least_pid") < F.col("recpid"))
         return (
-            routes.join(lookup_side(self.size_ranges, self.n_shards), "shard")
-            .join(last, keys, "left")
+            routes.join(last, keys, "left")
             .fillna(NO_BAR, subset=["bar"])
             .where((least_distance < F.col("bar")) | ((least_distance == F.col("bar")) & may_win_a_tie))
             .select(*keys, "shard", "bar")

@@ -67,7 +67,8 @@ class Postings:
     terms as a bit mask, so any pair that is met can be measured in full. A search first meets the holders of its rare
     terms and the ``k`` smallest holders of each common one, and the ``k``-th nearest of these is its bar. A set whose
     rarest shared term is the query's ``r``-th commonest shares ``r`` terms at most, so it can reach the bar only up
-    to a certain size. Only that prefix of each common term's holders is read, and nothing is missed.
+    to a certain size. Only that prefix of each common term's holders is read, and nothing is missed. A bar that a
+    query brings from other tasks cuts the first reads in the same way.
 
     If the rows have a ``bucket``, a random 64-bit key, then a query meets only the sets of its own bucket.
 
@@ -95,19 +96,32 @@ class Postings:
         wanted = np.sort((_row_numbers(queries["terms"]) << HALF_WORD | terms)[terms >= 0])
         askers, terms = wanted >> HALF_WORD, wanted & LOW_HALF
         sizes, bars = queries["size"].to_numpy().astype(np.int64), queries["bar"].to_numpy()
-        found = []
-        for block in slices_up_to(np.bincount(askers, self._first_reads(terms, k), len(queries)), PAIRS_AT_ONCE):
+        n_read, found = self._first_reads(askers, terms, sizes, bars, k), []
+        for block in slices_up_to(np.bincount(askers, n_read, len(queries)), PAIRS_AT_ONCE):
             own = slice(*np.searchsorted(askers, [block.start, block.stop]))
-            for pairs in self._search_block(askers[own] - block.start, terms[own], sizes[block], bars[block], k):
+            reads = askers[own] - block.start, terms[own], n_read[own]
+            for pairs in self._search_block(*reads, sizes[block], bars[block], k):
                 found.append(pairs._replace(asker=pairs.asker + block.start))
         ordered, places = Pairs.joined(found).ranked(self.ids)
         return ordered.take(places < k)
 
-    def _first_reads(self, terms: np.ndarray, k: int) -> np.ndarray:
-        return np.where(terms < N_COMMON, np.minimum(self._n_holders[terms], k), self._n_holders[terms])
+    def _first_reads(
+        self, askers: np.ndarray, terms: np.ndarray, sizes: np.ndarray, bars: np.ndarray, k: int
+    ) -> np.ndarray:
+        """How many holders of each term are met first. Rare terms are counted by meetings, so all stop at one size."""
+        n_held, is_common = run_lengths(askers), terms < N_COMMON
+        reach = np.where(is_common, places_within(n_held) + 1, np.repeat(n_held, n_held))
+        n_hopeful = self._hopeful_holders(terms, reach, sizes[askers], bars[askers])
+        return np.where(is_common, np.minimum(n_hopeful, k), n_hopeful)
+
+    def _hopeful_holders(self, terms: np.ndarray, reach: np.ndarray, sizes: np.ndarray, bars: np.ndarray) -> np.ndarray:
+        """How many of each term's first holders could make the bar by sharing ``reach`` terms with the query."""
+        largest = reach / np.maximum(1 - bars - 1e-12, 1e-18) + reach - sizes
+        n_small_enough = np.searchsorted(self._sizes, largest, "right") * (largest >= reach)
+        return np.searchsorted(self._postings, terms << HALF_WORD | n_small_enough) - self._starts[terms]
 
     def _search_block(
-        self, askers: np.ndarray, terms: np.ndarray, sizes: np.ndarray, bars: np.ndarray, k: int
+        self, askers: np.ndarray, terms: np.ndarray, n_read: np.ndarray, sizes: np.ndarray, bars: np.ndarray, k: int
     ) -> list[Pairs]:
         """Distinct pairs that include the ``k`` nearest of each asker, whose ``terms`` come commonest first."""
         masks, is_common = _common_masks(terms, askers, len(sizes)), terms < N_COMMON
@@ -123,7 +137,6 @@ class Postings:
             pairs = Pairs(asker, other, n_shared, sizes[asker] + self._sizes[other])
             return pairs.take(np.flatnonzero(pairs.distances() <= bars[asker])).shortlist(k)
 
-        n_read = self._first_reads(terms, k)
         meetings = np.sort(meet(slice(None), 0, n_read) << 1 | np.repeat(~is_common, n_read))
         ends = np.cumsum(run_lengths(meetings >> 1)) - 1
         met = meetings[ends] >> 1
@@ -133,10 +146,9 @@ class Postings:
         np.maximum.at(farthest, found[0].asker, found[0].distances())
         bars = np.where(np.bincount(found[0].asker, minlength=len(sizes)) >= k, farthest, bars)
         reach = places_within(run_lengths(askers)) + 1
-        largest = reach / np.maximum(1 - bars[askers] - 1e-12, 1e-18) + reach - sizes[askers]
-        stops = np.searchsorted(self._postings, terms << HALF_WORD | np.searchsorted(self._sizes, largest, "right"))
+        n_hopeful = self._hopeful_holders(terms, reach, sizes[askers], bars[askers])
         # Of the sets that share just one term, none can beat its ``k`` smallest holders.
-        n_further = np.maximum(stops - self._starts[terms] - n_read, 0) * (reach > 1)
+        n_further = np.maximum(n_hopeful - n_read, 0) * (reach > 1)
         for block in slices_up_to(np.bincount(askers, n_further), PAIRS_AT_ONCE):
             own = slice(*np.searchsorted(askers, [block.start, block.stop]))
             further = np.sort(meet(own, n_read[own], n_further[own]))
