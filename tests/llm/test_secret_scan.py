@@ -67,6 +67,21 @@ def test_hard_values_are_masked_and_placeholders_are_left(spark):
     assert rows(found, "doc_id", "masked_text") == list(enumerate(masked.values()))
 
 
+def test_quoted_values_are_masked_whole_and_markup_and_commands_are_read(spark):
+    masked = {
+        'passphrase = "Zk3$v9 it\'s Qw1x!" # "note"': 'passphrase = "<SECRET>" # "note"',
+        "secret: 'abcdef x7#Q p!z2' end": "<SECRET>' end",
+        "CREATE USER ann IDENTIFIED BY 'v9$Qw 1xZk3';": "CREATE USER ann IDENTIFIED BY '<SECRET>';",
+        "<dbPassword>j8&Hq2_Ppx0</dbPassword>": "<dbPassword><SECRET></dbPassword>",
+        "curl -u ann:x7#Qp!z2Lm host": "curl -u ann:<SECRET> host",
+        'pwd = "your password here" <password>changeme</password> run --user 1000:1000': None,
+        'pwd = "not\nx7#Qp!z2Lm"': None,
+        "pwd=x " + "token>" * 50_000: None,
+    }
+    found = scan_secrets(documents(spark, dict(enumerate(masked))))
+    assert rows(found, "doc_id", "masked_text") == list(enumerate(masked.values()))
+
+
 @pytest.mark.parametrize(
     ("value", "kinds"),
     [

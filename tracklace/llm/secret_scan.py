@@ -37,14 +37,20 @@ BASE_PATTERNS = (
 
 HARD_TO_GUESS = "hard_to_guess"
 
-# Where credentials stand: in assignments and prose, as options, in authorisation headers, and in URLs.
+# Where credentials stand: in assignments, SQL, prose and XML, as options, in authorisation headers, and in URLs.
+# Quoted values come first, so that one with spaces is judged and masked whole.
 KEYWORD = (
     r"(?i:pass(?:word|wd|phrase|code|wort)|\bpass|pwd|secret|token|credentials?|(?:api|access|private|secret)[_ -]?key)"
 )
 VALUE = r"""["']?(?P<value>[^\s"']*[^\s"'.,;:)])"""
+ASSIGNMENT = rf"""{KEYWORD}["']?(?:[ \t]*(?:=>|:=|[:=])[ \t]*| (?:is|was):? )"""
+BEFORE_QUOTE = rf"(?:{ASSIGNMENT}|--{KEYWORD} |PASSWORD |(?i:identified by) )"
 CREDENTIAL_CONTEXTS = (
-    rf"""{KEYWORD}["']?(?:[ \t]*(?:=>|:=|[:=])[ \t]*| (?:is|was):? ){VALUE}""",
+    *(rf"{BEFORE_QUOTE}{quote}(?P<value>[^{quote}\r\n]+){quote}" for quote in "\"'"),
+    rf"{ASSIGNMENT}{VALUE}",
+    rf"{KEYWORD}>(?P<value>[^\s<>]+)</",
     rf"--{KEYWORD} {VALUE}",
+    rf" (?:-u|--user) [^\s:/]+:{VALUE}",
     rf"(?:Bearer|Authorization: Basic) {VALUE}",
     r"://[^\s/:@]+:(?P<value>[^\s/@]+)@",
 )
