@@ -57,6 +57,26 @@ def test_words_that_go_with_the_seeds_are_learned(spark, monkeypatch, broadcast_
     assert [verdict for _, verdict, _ in found[2:]] == ["block"] * 3 + ["allow"] * 306
 
 
+def test_a_blocklist_carries_over_to_hosts_that_it_does_not_name(spark):
+    def hosts(words):
+        return [f"{a}{b}{c}.net" for a, b, c in product(words.split(), repeat=3)]
+
+    unwanted, wanted = hosts("lucky spins royal"), hosts("garden tools river town")
+    listed = [(host,) for n, host in enumerate(unwanted) if n % 4] * 2 + [(None,), ("absent.net",)]
+    urls, blocklist = [f"http://{host}/" for host in unwanted + wanted], spark.createDataFrame(listed, "host string")
+    found = judge_urls(pages(spark, urls), {}, WORD_COUNTS, unwanted_hosts=blocklist)
+    assert rows(found, "host", "verdict") == sorted([*product(unwanted, ["block"]), *product(wanted, ["allow"])])
+
+
+def test_percent_escapes_hide_no_word(spark):
+    urls = ["http://lucky%43asin%6f.net/%", "http://caf%C3%A9.net/100%zz%ff%", "http://garden.net/a+b%2"]
+    assert rows(judge_urls(pages(spark, urls), {}, WORD_COUNTS), "page_id", "path", "host_words", "verdict") == [
+        (0, "/%", ["lucky", "casino", "net"], "block"),
+        (1, "/100%zz%ff%", ["café", "net"], "allow"),
+        (2, "/a+b%2", ["garden", "net"], "allow"),
+    ]
+
+
 def test_a_malformed_rule_is_refused(spark):
     with pytest.raises(ValueError, match="example.org"):
         judge_urls(pages(spark, []), {"example.org": "block"}, {})

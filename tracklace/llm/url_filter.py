@@ -3,7 +3,7 @@
 Explicit rules come first. Other URLs are judged by multinomial naive Bayes over the words of host and path, after
 names such as ``bestonlinecasino`` have been split into words. No labelled pages are needed: hosts that hold a *seed
 word* are the examples of what to block and all others of what to allow, so words that keep company with the seeds
-come to count against a URL too.
+come to count against a URL too. A blocklist of any size can add to the examples.
 
 Splitting and scoring are done once for each distinct host and each distinct wording of a path, and a word counts
 once for each host. So a host with a third of all pages neither crowds a task nor sways the model.
@@ -57,6 +57,7 @@ def judge_urls(
     word_counts: Mapping[str, int],
     seed_words: Sequence[str] = SEED_WORDS,
     threshold: float = 0.5,
+    unwanted_hosts: DataFrame | None = None,
 ) -> DataFrame:
     """Give every page the verdict ``allow`` or ``block``.
 
@@ -71,6 +72,8 @@ def judge_urls(
             with its own. The longest rule wins, and of two equally long ones that with the longer host.
         word_counts: The unigram model for splitting names, such as ``texts.common_words`` of the pages' text.
         threshold: The ``block_score`` above which a page without a rule is blocked.
+        unwanted_hosts: Each lower-case ``host`` here is an example of what to block too, if some page has it. It
+            trains the model and is no rule. Null and repeated rows change nothing.
 
     Returns:
         ``page_id``, ``host``, ``path``, the ``rule`` that fits or null, ``verdict``, the model's probability
@@ -87,7 +90,7 @@ def judge_urls(
     segmenter = Segmenter({**word_counts, **listed})
     names, n_names = materialise_and_count(_segment(distinct_names, segmenter), _bulk("name"))
 
-    weights, n_weights, prior = _fit(urls, names, n_names, seed_words)
+    weights, n_weights, prior = _fit(_word_uses(urls, names, n_names, seed_words, unwanted_hosts))
     words = names.withColumn("word", F.explode_outer("words"))
     weighted = lookup_join(words, weights, "word", spread_by="name", how="left", n_rows=n_weights)
     evidence = materialise(names.join(weighted.groupBy("name").agg(F.sum("weight").alias("weight")), "name"))
@@ -108,8 +111,9 @@ def _bulk(column: str) -> Column:
 
 
 def _letters(column: str) -> Column:
-    """The runs of letters in lower case, with a space between them."""
-    return F.trim(F.regexp_replace(F.lower(column), r"\P{L}+", " "))
+    """The runs of letters in lower case, with a space between them. Percent escapes are read as what they stand for."""
+    decoded = F.url_decode(F.regexp_replace(column, r"%(?!\p{XDigit}{2})", " "))
+    return F.trim(F.regexp_replace(F.lower(decoded), r"\P{L}+", " "))
 
 
 def _segment(names: DataFrame, segmenter: Segmenter) -> DataFrame:
@@ -125,16 +129,25 @@ def _segment(names: DataFrame, segmenter: Segmenter) -> DataFrame:
     return names.mapInArrow(segment, "name string, words array<string>")
 
 
-def _fit(urls: DataFrame, names: DataFrame, n_names: int, seed_words: Sequence[str]) -> tuple[DataFrame, int, float]:
-    """The log-odds ``weight`` that each ``word`` adds, the bulk of those, and the log-odds before any word."""
+def _word_uses(
+    urls: DataFrame, names: DataFrame, n_names: int, seed_words: Sequence[str], unwanted_hosts: DataFrame | None
+) -> DataFrame:
+    """One row for each ``host`` and each ``word`` of its URLs, with whether the host ``is_unwanted``."""
     sections = urls.select("host", "host_name", "path_name").distinct()
     for part, other in (("host", "path_name"), ("path", "host")):
         table = names.toDF(f"{part}_name", f"{part}_words")
         sections = lookup_join(sections, table, f"{part}_name", spread_by=other, n_rows=n_names)
-    is_unwanted = F.exists("host_words", lambda word: word.isin(*seed_words)).alias("is_unwanted")
-    uses = sections.select("host", is_unwanted, F.explode(F.concat("host_words", "path_words")).alias("word"))
-    uses = materialise(uses.distinct())
+    is_unwanted = F.exists("host_words", lambda word: word.isin(*seed_words))
+    if unwanted_hosts is not None:
+        listed = unwanted_hosts.select("host", F.lit(True).alias("listed")).distinct()
+        sections = lookup_join(sections, listed, "host", spread_by="path_name", how="left")
+        is_unwanted |= F.col("listed").isNotNull()
+    word = F.explode(F.concat("host_words", "path_words")).alias("word")
+    return materialise(sections.select("host", is_unwanted.alias("is_unwanted"), word).distinct())
 
+
+def _fit(uses: DataFrame) -> tuple[DataFrame, int, float]:
+    """The log-odds ``weight`` that each ``word`` adds, the bulk of those, and the log-odds before any word."""
     classes = uses.groupBy("is_unwanted").agg(F.count("*").alias("n_uses"), F.count_distinct("host").alias("n_hosts"))
     totals = {row.is_unwanted: row for row in classes.collect()}
     if True not in totals:
