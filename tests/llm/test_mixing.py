@@ -83,6 +83,18 @@ def test_texts_hold_just_the_words_that_are_taken(spark):
     assert [row.text for row in found if row.doc_id == 7] == [CORPUS[7]["text"]] * 4
 
 
+def test_blocks_hold_the_words_of_their_spans_in_order(spark):
+    docs = documents(spark, [*CORPUS, CORPUS[7], document(None, None)]).withColumn("slot", F.lit("extra"))
+    mixture, expected = mix_sources(docs, RECIPE), {}
+    for *slot, _, doc_id, start, length in rows(mixture.spans, "shard", "slot", "offset", "doc_id", "start", "length"):
+        expected.setdefault(tuple(slot), []).append((doc_id, [f"{doc_id}:{start + n}" for n in range(length)]))
+    for block in mixture.blocks(docs).collect():
+        assert list(zip(block.doc_ids, map(words, block.texts))) == expected.pop((block.shard, block.slot))
+        assert block.n_words == len(words(" ".join(block.texts))) <= RECIPE.block_words
+        assert {SOURCES[doc_id % 5] for doc_id in block.doc_ids} == {block.source}
+    assert not expected
+
+
 def test_the_mix_depends_on_the_seed_but_not_on_partitions(spark):
     def drawn(docs, seed):
         recipe = Recipe(RECIPE.weights, block_words=7, shard_blocks=4, seed=seed)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklace.arrays import places_within
@@ -80,25 +80,37 @@ class Mixture:
         A document that is taken in part has only those words in ``text``, and ``n_chars``, if there is such a column,
         to match. All else stays as it is, so the ids of documents that are taken twice repeat.
         """
-        span = F.struct("start", "length")
-        takes = self.spans.groupBy("doc_no", "epoch", F.struct("row_key", "source").alias("origin")).agg(
-            F.when(F.sum("length") < F.max("size"), F.sort_array(F.collect_list(span))).alias("parts")
-        )
-        origin = F.struct(row_key(), F.col("source").cast("string").alias("source")).alias("origin")
-        originals = docs.select(origin, F.struct("*").alias("document")).dropDuplicates(["origin"]).hint("merge")
-        taken = lookup_join(materialise(takes), originals, "origin", spread_by="doc_no")
-
-        is_cut = F.col("parts").isNotNull()
-        words = F.when(is_cut, F.regexp_extract_all("document.text", F.lit(f"{WORD}{BLANK}*"), 0))
-        # The generator keeps the words from being inlined below, where they would be found again for every part.
-        split = taken.withColumn("words", F.explode(F.array(words)))
-        runs = F.transform("parts", lambda part: F.slice("words", part["start"] + 1, part["length"]))
+        parts = F.when(F.sum("length") < F.max("size"), F.sort_array(F.collect_list(F.struct("start", "length"))))
+        split, is_cut = self._with_words(docs, parts), F.col("parts").isNotNull()
         cut = F.col("document").withField("text", F.col("excerpt"))
         if "n_chars" in docs.columns:
             cut = cut.withField("n_chars", F.length("excerpt").cast(docs.schema["n_chars"].dataType))
-        excerpts = split.withColumn("excerpt", F.concat_ws("", F.flatten(runs)))
+        excerpts = split.withColumn("excerpt", F.concat_ws("", F.transform("parts", _run_text)))
         return excerpts.select(F.inline(F.array(F.when(is_cut, cut).otherwise(F.col("document")))))
 
+    def blocks(self, docs: DataFrame) -> DataFrame:
+        """The mix in the order drawn: for each ``shard`` and ``slot``, its ``source``, ``epoch`` and ``n_words``.
+
+        ``texts`` holds what each of the ``doc_ids`` gives to the block, in order and with the blanks after each word.
+        """
+        split = self._with_words(docs, F.collect_list(F.struct("shard", "slot", "offset", "start", "length")))
+        filled = F.transform("parts", lambda part: part.withField("text", _run_text(part)))
+        runs = split.select("origin.source", "epoch", "document.doc_id", F.inline(filled))
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text")))
+        return runs.groupBy("shard", "slot", "source", "epoch").agg(
+            F.sum("length").alias("n_words"), in_order["doc_id"].alias("doc_ids"), in_order["text"].alias("texts")
+        )
+
+    def _with_words(self, docs: DataFrame, parts: Column) -> DataFrame:
+        """For each ``document`` and ``epoch``: the aggregate ``parts`` of its spans and, if not null, ``words``."""
+        by_take = self.spans.groupBy("doc_no", "epoch", F.struct("row_key", "source").alias("origin"))
+        origin = F.struct(row_key(), F.col("source").cast("string").alias("source")).alias("origin")
+        originals = docs.select(origin, F.struct("*").alias("document")).dropDuplicates(["origin"]).hint("merge")
+        taken = lookup_join(materialise(by_take.agg(parts.alias("parts"))), originals, "origin", spread_by="doc_no")
+        words = F.when(F.col("parts").isNotNull(), F.regexp_extract_all("document.text", F.lit(f"{WORD}{BLANK}*"), 0))
+        # The generator keeps the words from being inlined later, where they would be found again for every part.
+        return taken.withColumn("words", F.explode(F.array(words)))
+
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> Mixture:
     """Draw a mix in which each source has its target of words, rounded to a whole word.
@@ -162,6 +174,10 @@ def permute(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
     return values.astype(np.int64)
 
 
+def _run_text(part: Column) -> Column:
+    return F.concat_ws("", F.slice("words", part["start"] + 1, part["length"]))
+
+
 def _plan_sources(sized: DataFrame, recipe: Recipe) -> pa.Table:
     """Each source's number, name, size and target, and where its words start when all sources are laid end to end."""
     totals = sized.groupBy("source").agg(F.sum("size").alias("size")).limit(BROADCAST_ROWS + 1).toArrow()
