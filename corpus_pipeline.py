@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklace.llm.exact_dedup import drop_copies
 from tracklace.llm.mixing import mix_sources
 from tracklace.llm.quality_rules import drop_low_quality
-from tracklace.llm.queries import RECIPE, SHINGLE_WORDS, SIMHASH_RADIUS, packing_plan, read_table, training_sequences
+from tracklace.llm.queries import (
+    RECIPE,
+    SHINGLE_WORDS,
+    SIMHASH_RADIUS,
+    packing_plan,
+    pipeline_settings,
+    read_table,
+    training_sequences,
+)
 from tracklace.llm.simhash import drop_near_copies
 from tracklace.session import create_session, local_session
 from tracklace.sources.files import fingerprint
@@ -56,8 +64,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir``, each written as Parquet and read again by the next.
 
-    The tables go to the session's shared folder, or to ``output``. There, a later run on unchanged documents goes on
-    after the last finished stage.
+    The tables go to the session's shared folder, or to ``output``. There, a later run goes on after the last finished
+    stage, unless the documents, the settings or the tokenizer have changed.
     """
     workspace = _resumable(spark, sf_dir, output) if output else Workspace.temporary(spark, "corpus")
     docs = read_table(spark, sf_dir)
@@ -73,7 +81,7 @@ def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
 
 
 def _resumable(spark: SparkSession, sf_dir: str, output: str) -> Workspace:
-    return Workspace(spark, output, fingerprint(spark, [f"{sf_dir}/documents.parquet"]))
+    return Workspace(spark, output, fingerprint(spark, [f"{sf_dir}/documents.parquet"], pipeline_settings()))
 
 
 def main() -> None:

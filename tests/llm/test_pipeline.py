@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 import corpus_pipeline
 from tests.comparisons import rows
 from tests.llm.corpora import document, documents, prose, words, write_corpus
+from tracklace.llm import queries
 from tracklace.llm.queries import packing_plan, read_table, training_sequences
 
 CLEAN = [document(n, prose(n, 40 + 9 * n), source=["a", "b", None][n % 3]) for n in range(30)]
@@ -39,6 +40,22 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path, workspac
         assert zlib.crc32(sequences[sequence_id][4 * offset : 4 * (offset + length)]) == checksum
 
 
+def test_a_stage_is_not_reused_after_a_setting_or_the_tokenizer_changes(spark, tmp_path, workspace, monkeypatch):
+    data_dir = write_corpus(tmp_path / "tables", CLEAN[:2])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs)])
+
+    def version_after_a_run():
+        corpus_pipeline.run(spark, data_dir, workspace.root)
+        return workspace.table("copy").version
+
+    assert [version_after_a_run(), version_after_a_run()] == [1, 1]
+    monkeypatch.setattr(queries, "SOURCE_WEIGHTS", (1, 1))
+    assert version_after_a_run() == 2
+    (tmp_path / queries.TOKENIZER_FILE).write_text("{}")
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    assert version_after_a_run() == 3
+
+
 def test_a_plan_is_not_filled_from_other_texts(spark):
     plan = packing_plan(documents(spark, {1: "the text that was planned"}))
     with pytest.raises(SparkRuntimeException, match="other documents"):

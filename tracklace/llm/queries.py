@@ -4,9 +4,12 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 (page_id, url, html), each as ``<name>.parquet``.
 """
 
+import hashlib
 import os
 from collections.abc import Sequence
+from dataclasses import asdict
 from itertools import cycle, islice
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from tracklace.llm.language_id import LanguageIdentifier
 from tracklace.llm.mixing import Recipe, Source, mix_sources
 from tracklace.llm.packing import assemble_sequences, pack
 from tracklace.llm.quality_classifier import QualityClassifier
-from tracklace.llm.quality_rules import judge_quality
+from tracklace.llm.quality_rules import SIGNALS, judge_quality
 from tracklace.llm.secret_scan import BASE_PATTERNS, scan_secrets, span_list
 from tracklace.llm.simhash import find_near_copies
 from tracklace.llm.texts import common_words
@@ -43,6 +46,13 @@ def _weights_in_turn(sources: Sequence[Source]) -> list[int]:
 RECIPE = Recipe(_weights_in_turn, volume=1.5, max_epochs=2)
 
 
+def pipeline_settings() -> tuple:
+    """The settings that decide which documents become which sequences, as values that read the same in every run."""
+    recipe = asdict(RECIPE) | {"weights": SOURCE_WEIGHTS}
+    tokenizer = hashlib.sha256(Path(_tokenizer_path()).read_bytes()).hexdigest()
+    return SIGNALS, SHINGLE_WORDS, SIMHASH_RADIUS, recipe, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One table of a folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -166,9 +176,13 @@ REPORTS = {
 }
 
 
+def _tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return tokenise(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = tokenise(docs, _tokenizer_path(tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:
