@@ -157,7 +157,11 @@ def _signal_values(signals: Sequence[Signal]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a repeated window. The windows are sorted, so a long text costs n log n, not n squared."""
+    """How many words lie in a repeated window.
+
+    In most texts, no two windows even share a hash. In the others, the windows are sorted and compared word by word,
+    so no hash decides equality, and a long text costs n log n.
+    """
 
     def repeated_starts(ordered: Column) -> Column:
         def has_equal_neighbour(entry: Column, place: Column) -> Column:
@@ -169,14 +173,18 @@ def _repeated_words(words: Column) -> Column:
         steps = F.transform(starts, lambda start, n: F.least(F.get(starts, n + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, _once(_once(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
+    def entry_at(start: Column) -> Column:
+        window = F.concat_ws(" ", *[words[start + n] for n in range(REPEAT_WINDOW)])
+        return F.struct(window.alias("window"), start.alias("start"))
+
+    def count(hashes: Column) -> Column:
+        entries = F.transform(F.sequence(F.lit(0), n_windows - 1), entry_at)
+        may_repeat = F.size(F.array_distinct(hashes)) < n_windows
+        return F.when(may_repeat, _once(_once(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
 
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", *[words[start + n] for n in range(REPEAT_WINDOW)]))
-    return F.when(F.size(words) > REPEAT_WINDOW, _once(windows, count)).otherwise(0)
+    n_windows = F.size(words) - REPEAT_WINDOW + 1
+    windows = F.arrays_zip(*[F.slice(words, n + 1, n_windows) for n in range(REPEAT_WINDOW)])
+    return F.when(n_windows > 1, _once(F.transform(windows, lambda window: F.xxhash64(window)), count)).otherwise(0)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

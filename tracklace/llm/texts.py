@@ -34,8 +34,9 @@ def text_or_empty(column: str = "text") -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text, in order."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The words of a text, in order. Splitting at a single character needs no regular expression."""
+    spaced = reduce(lambda rest, blank: F.replace(rest, F.lit(blank), F.lit(" ")), BLANKS.strip(" "), text)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def without_blanks(text: Column) -> Column:
