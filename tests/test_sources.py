@@ -15,7 +15,7 @@ from tests.comparisons import rows
 from tracklace.cli import main
 from tracklace.plans.ingest import load_challenge, load_corpus, take_in_delivery
 from tracklace.scratch import shared_folder
-from tracklace.sources import store
+from tracklace.sources import checksums, store
 from tracklace.sources.files import fingerprint
 from tracklace.sources.inputs import open_corpus
 from tracklace.sources.json_files import read_slices
@@ -158,6 +158,21 @@ def test_checksums_reveal_all_damaged_files(spark, tmp_path, workspace):
     assert workspace.read_report("verification") == {"verdict": "FAILED", "files": counts, "ignored_manifest_rows": 1}
 
 
+def test_files_too_large_for_a_row_get_the_checksum_of_their_raw_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(checksums, "WHOLE_FILE_BYTES", 100)
+    monkeypatch.setattr(checksums, "CHUNK_BYTES", 7)
+    sizes = {"empty": 0, "small.json": 100, "large 100%.json": 101, "_hidden.json": 250, "archive.gz": 200}
+    contents = {name: bytes(range(size)) for name, size in sizes.items()}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 100)
+    try:
+        found = rows(checksums.digest_files(spark, str(tmp_path)))
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert found == sorted((name, len(content), hashlib.md5(content).hexdigest()) for name, content in contents.items())
+
+
 def test_a_delivery_becomes_a_checked_corpus(spark, tmp_path, workspace):
     folder = deliver(tmp_path / "delivery")
     delivered = {

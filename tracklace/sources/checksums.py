@@ -1,15 +1,26 @@
 """Check a delivery of files against the checksums that came with it."""
 
+import hashlib
+from collections.abc import Iterator, Mapping
+from posixpath import basename
+
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklace.sources.deliveries import read_whole_files
+from tracklace.operators.partitioning import MAX_TASKS
+from tracklace.sources.deliveries import delivered_files, read_delivery
+from tracklace.sources.files import as_uri
 
 OK, MISSING, UNLISTED, ALTERED = "ok", "missing", "unlisted", "altered"
 
 # A line as the ``md5sum`` tool writes it: the digest, a space, a mode mark, and a path that ends in the file's name.
 MANIFEST_LINE = r"^(\S+) [ *](?:.*/)?(.+)$"
 
+# A file up to the first size is read as one value. A larger one is read in chunks of the second.
+WHOLE_FILE_BYTES, CHUNK_BYTES = 128 * 2**20, 8 * 2**20
+
 
 def read_md5sums(spark: SparkSession, path: str) -> DataFrame:
     """A file that ``md5sum`` wrote as a manifest: one row of ``file_name`` and ``md5`` for each non-blank line."""
@@ -30,14 +41,43 @@ def check_files(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFr
     """
     checksums = F.array_join(F.sort_array(F.collect_set(F.lower("md5"))), ",")
     listed = manifest.where(has_checksum()).groupBy("file_name").agg(checksums.alias("expected_md5"))
-    found = read_whole_files(spark, folder).select(
-        "file_name", F.length("content").cast("long").alias("n_bytes"), F.md5("content").alias("actual_md5")
-    )
     status = (
         F.when(F.col("actual_md5").isNull(), MISSING)
         .when(F.col("expected_md5").isNull(), UNLISTED)
         .when(F.col("actual_md5") != F.col("expected_md5"), ALTERED)
         .otherwise(OK)
     )
-    compared = listed.join(found, "file_name", "full")
+    compared = listed.join(digest_files(spark, folder), "file_name", "full")
     return compared.select("file_name", status.alias("status"), "n_bytes", "expected_md5", "actual_md5")
+
+
+def digest_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name``, ``n_bytes`` and ``actual_md5`` of every file, in bounded memory however large it is."""
+    # Spark applies a condition on ``length`` before it opens a file, and passes over empty ones.
+    contents = read_delivery(spark, folder, "*", spark.read.format("binaryFile").load)
+    digests = contents.where(F.col("length").between(1, WHOLE_FILE_BYTES)).select(
+        "file_name", F.col("length").alias("n_bytes"), F.md5("content").alias("actual_md5")
+    )
+    sizes = delivered_files(spark, folder, "*")
+    others = {path: size for path, size in sizes.items() if not 1 <= size <= WHOLE_FILE_BYTES}
+    return digests.union(_digest_in_chunks(spark, others)) if others else digests
+
+
+def _digest_in_chunks(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    def md5_of(uri: str, n_bytes: int) -> str:
+        md5 = hashlib.md5()
+        if n_bytes:
+            file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
+            with file_system.open_input_stream(path, compression=None) as stream:
+                while chunk := stream.read(CHUNK_BYTES):
+                    md5.update(chunk)
+        return md5.hexdigest()
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = map(md5_of, batch["uri"].to_pylist(), batch["n_bytes"].to_pylist())
+            yield batch.drop_columns("uri").append_column("actual_md5", pa.array(digests, pa.string()))
+
+    jobs = [{"file_name": basename(path), "n_bytes": size, "uri": as_uri(spark, path)} for path, size in sizes.items()]
+    dealt = spark.createDataFrame(pa.Table.from_pylist(jobs)).repartition(min(len(jobs), MAX_TASKS))
+    return dealt.mapInArrow(digest, "file_name string, n_bytes long, actual_md5 string")
