@@ -61,6 +61,25 @@ def test_a_pruned_model_is_bounded_and_still_a_distribution(spark):
         assert np.exp2(-pruned.code_lengths(windows)).sum() == pytest.approx(1)
 
 
+def test_rare_grams_stay_while_the_model_fits(spark):
+    examples = [document(1, "kalo " * 5000, "aa"), document(2, "quiz", "aa")]
+    tree = LanguageIdentifier.fit(documents(spark, examples), 4, 3000).trees["aa"]
+    expected = code_length("quiz", [row["text"] for row in examples], 4)
+    assert text_code_lengths(pa.array(["quiz"]), [tree]).item() == pytest.approx(expected)
+
+
+def test_pruned_grams_cost_no_more_when_their_language_is_repeated(spark, workspace):
+    def fit(n_copies: int) -> LanguageIdentifier:
+        return LanguageIdentifier.fit(documents(spark, EXAMPLES[:9] * n_copies + EXAMPLES[9:]), 4, 1000)
+
+    few, many = fit(10), fit(1000)
+    many.save(workspace)
+    trees = [model.trees["aa"] for model in (few, many, LanguageIdentifier.load(workspace))]
+    with_few, with_many, reloaded = text_code_lengths(pa.array([row["text"] for row in EXAMPLES[:9]]), trees)
+    assert with_many == pytest.approx(with_few, rel=0.02)
+    assert reloaded.tolist() == with_many.tolist() and len(trees[1].grams) <= 500
+
+
 def test_held_out_documents_get_their_language(spark, sample_dir):
     languages = column_by_id(sample_dir, "lang")
     held_out = rows(queries.document_languages(spark, sample_dir).where("held_out"), "doc_id", "lang_pred")

@@ -14,7 +14,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklace.llm.arrays import raw_bytes
@@ -31,7 +31,7 @@ MAX_ORDER = 6
 LEAD_IN = b"\n" * 7
 WINDOWS_AT_ONCE = 2**21
 
-SAVED_GRAMS = pa.schema({"lang": pa.string(), "order": pa.int64(), "gram": pa.int64(), "n": pa.int64()})
+SAVED_GRAMS = pa.schema({"lang": pa.string(), **dict.fromkeys(["order", "gram", "n", "pruned"], pa.int64())})
 
 
 class ContextTree:
@@ -39,13 +39,15 @@ class ContextTree:
 
     A context that has seen ``d`` different bytes escapes to the next shorter one with the weight ``d`` (method C).
     The bytes that it could have predicted are then excluded, so the probabilities of all bytes add up to one.
+    Pruned grams are reached by escaping, so their weight goes to the escape of their context.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
-        """``grams`` are ascending, and each comes with all its suffixes."""
-        self.order, self.grams, self.counts = order, grams, counts
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, pruned: np.ndarray, order: int):
+        """``grams`` are ascending. Each comes with all its suffixes, and the weight ``pruned`` from its context."""
+        self.order, self.grams, self.counts, self.pruned = order, grams, counts, pruned
         self.contexts, owners, self.n_symbols = np.unique(grams >> 8, return_inverse=True, return_counts=True)
         self.totals = np.bincount(owners, counts)
+        self.escapes = self.n_symbols + pruned[np.cumsum(self.n_symbols) - 1]
         n_context_bytes = np.searchsorted(N_SYMBOLS ** np.arange(2, MAX_ORDER + 2), grams, "right")
         shorter, has_shorter = _find(grams, _last_bytes(grams, n_context_bytes))
         self.excluded_below = np.bincount(owners, counts[shorter] * has_shorter)
@@ -60,10 +62,11 @@ class ContextTree:
             context, is_known = _find(self.contexts, grams >> 8)
             asking, context = asking[is_known], context[is_known]
             gram, is_predicted = _find(self.grams, grams[is_known])
-            escape = self.n_symbols[context]
+            escape = self.escapes[context]
             weight = np.where(is_predicted, self.counts[gram], escape)
             chances[asking] *= weight / (self.totals[context] - excluded[asking] + escape)
-            excluded[asking], n_excluded[asking], pending[asking] = self.excluded_below[context], escape, ~is_predicted
+            excluded[asking], n_excluded[asking] = self.excluded_below[context], self.n_symbols[context]
+            pending[asking] = ~is_predicted
         chances[pending] /= N_SYMBOLS - n_excluded[pending]
         return -np.log2(chances)
 
@@ -80,17 +83,14 @@ class LanguageIdentifier:
 
         Args:
             order: The longest context, in bytes.
-            max_grams: Bounds the size of the model. It is split evenly over languages and lengths, and a share of
-                ``k`` admits the grams that end at one in ``k`` bytes or more. Rarer ones are coded by escaping.
+            max_grams: Bounds the size of the model. If all grams fit, all are kept. Otherwise each language fills an
+                even share with its most frequent ones, and the counts of the others become escape weight.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"order must be from 0 to {MAX_ORDER}, not {order}")
-        counts = materialise(_count_grams(examples, order))
-        single_bytes = counts.where(F.col("gram") < 2 * N_SYMBOLS)
-        sizes, n_languages = materialise_and_count(single_bytes.groupBy("lang").agg(F.sum("n").alias("n_bytes")))
-        share = max(max_grams / (max(n_languages, 1) * (order + 1)), N_SYMBOLS)
-        sized = lookup_join(counts, sizes, "lang", spread_by="gram", n_rows=n_languages)
-        return cls._from_grams(sized.where(F.col("n") >= F.col("n_bytes") / share).withColumn("order", F.lit(order)))
+        counts, n_grams = materialise_and_count(_count_grams(examples, order))
+        grams = counts if n_grams <= max_grams else _prune(counts, max_grams)
+        return cls._from_grams(grams.withColumn("order", F.lit(order)))
 
     @classmethod
     def load(cls, workspace: Workspace) -> Self:
@@ -99,10 +99,13 @@ class LanguageIdentifier:
 
     @classmethod
     def _from_grams(cls, grams: DataFrame) -> Self:
+        if "pruned" not in grams.columns:
+            grams = grams.withColumn("pruned", F.lit(0).cast("long"))
         table, trees = grams.select(SAVED_GRAMS.names).toArrow().sort_by("gram"), {}
         for language in sorted(table["lang"].unique().to_pylist()):
             own = table.filter(pc.equal(table["lang"], language))
-            trees[language] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), own["order"][0].as_py())
+            columns = [own[name].to_numpy() for name in ("gram", "n", "pruned")]
+            trees[language] = ContextTree(*columns, own["order"][0].as_py())
         return cls(trees)
 
     def save(self, workspace: Workspace) -> None:
@@ -110,7 +113,7 @@ class LanguageIdentifier:
         parts = [SAVED_GRAMS.empty_table()]
         for language, tree in self.trees.items():
             constants = [pa.repeat(value, len(tree.grams)) for value in (language, tree.order)]
-            parts.append(pa.table([*constants, tree.grams, tree.counts], schema=SAVED_GRAMS))
+            parts.append(pa.table([*constants, tree.grams, tree.counts, tree.pruned], schema=SAVED_GRAMS))
         workspace.save("language_grams", workspace.spark.createDataFrame(pa.concat_tables(parts).combine_chunks()))
 
     def identify(self, docs: DataFrame) -> DataFrame:
@@ -169,6 +172,26 @@ def _count_grams(examples: DataFrame, order: int) -> DataFrame:
     return longest.withColumn("gram", F.explode(suffixes)).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
+def _prune(counts: DataFrame, max_grams: int) -> DataFrame:
+    """All single bytes and the most frequent longer grams of each language, with the weight ``pruned`` from a context.
+
+    That weight is what the lost grams added to their context: their counts, and one each to its escape. No suffix is
+    rarer than its gram, so a least count keeps the suffixes of all that it keeps.
+    """
+    is_single = F.col("gram") < 2 * N_SYMBOLS
+    spectrum = counts.groupBy("lang", "n").agg(F.count_if(is_single).alias("n_single"), F.count("*").alias("n_all"))
+    spectrum = materialise(spectrum)
+    n_languages, language = spectrum.select("lang").distinct().count(), Window.partitionBy("lang")
+    n_longer = F.sum(F.col("n_all") - F.col("n_single")).over(language.orderBy(F.desc("n")))
+    sized = spectrum.withColumn("fits", F.sum("n_single").over(language) + n_longer <= max_grams // n_languages)
+    least = sized.where("fits").groupBy("lang").agg(F.min("n").alias("least"))
+
+    marked = lookup_join(counts, least, "lang", spread_by="gram", how="left", n_rows=n_languages)
+    is_kept = is_single | (F.col("n") >= F.col("least"))
+    context = Window.partitionBy("lang", F.shiftright("gram", 8))
+    return marked.withColumn("pruned", F.sum(F.when(is_kept, 0).otherwise(F.col("n") + 1)).over(context)).where(is_kept)
+
+
 def _windows(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every byte of ``texts`` with the ``order`` bytes before it, and the number of its text, a stretch at a time."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), "[0-9]+", "").cast(pa.binary())
