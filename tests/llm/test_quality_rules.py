@@ -37,6 +37,28 @@ def test_limits_follow_the_stratum_and_small_strata_borrow_them(spark):
     assert rows(rejected, "doc_id", "out_of_range") == [(n, ["symbols_per_word"]) for n in (2000, 2001, 2003)]
 
 
+def test_equal_quartiles_take_their_spread_from_the_deciles(spark):
+    # These texts are made up for the test, and damaged on purpose.
+    def damaged(seed: int, n_digits: int = 0, n_copied_lines: int = 0, n_symbols: int = 0) -> str:
+        lines = [prose(10 * seed + n, 10).replace("\n", " ") for n in range(10 - n_copied_lines)]
+        lines[-1] += "#" * n_symbols + "".join(f" {10**6 + n}" for n in range(n_digits // 7))
+        return "\n".join(lines + lines[:n_copied_lines])
+
+    corpus = [document(n, damaged(n), source="prose") for n in range(100)]
+    corpus += [document(n, damaged(n) if n % 6 else damaged(n, 250, 2, 9), source="forms") for n in range(100, 200)]
+    corpus += [document(n, damaged(n) if n % 6 else with_symbols(n), source="spam") for n in range(200, 300)]
+    probes = [damaged(1, n_digits=600), damaged(2, n_copied_lines=4), damaged(3, n_symbols=12)]
+    for first, source in ((1000, "prose"), (2000, "forms")):
+        corpus += [document(first + n, text, source=source) for n, text in enumerate(probes)]
+    outside = judge_quality(documents(spark, corpus)).where("size(out_of_range) > 0")
+    assert rows(outside, "doc_id", "out_of_range") == [
+        *[(n, ["symbols_per_word"]) for n in range(204, 300, 6)],
+        (1000, ["digit_share"]),
+        (1001, ["duplicate_line_share"]),
+        (1002, ["symbols_per_word"]),
+    ]
+
+
 def test_repeated_rows_and_null_ids_are_filtered_by_their_own_text(spark):
     good = prose(1, 30)
     docs = documents(spark, [document(*row) for row in [(1, good), (1, good), (1, "no"), (None, good), (None, None)]])

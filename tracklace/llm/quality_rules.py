@@ -28,6 +28,8 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 
+QUANTILES = {"d1": 0.1, "q1": 0.25, "q3": 0.75, "d9": 0.9}
+
 
 class Signal(NamedTuple):
     """A ratio of two counts of ``measure`` that gets adaptive limits.
@@ -36,6 +38,8 @@ class Signal(NamedTuple):
         least_spread: Stands in for a smaller distance between the quartiles. Without it, a stratum in which most
             documents have no symbol would reject every document that has one.
         two_sided: Whether low values are rejected as well as high ones.
+        tail_spread: Up to this, the distance between the outer deciles stands in for a smaller one between the
+            quartiles, which miss what only some documents have. The bound keeps plentiful junk from excusing itself.
     """
 
     name: str
@@ -43,15 +47,16 @@ class Signal(NamedTuple):
     per: str
     least_spread: float
     two_sided: bool = False
+    tail_spread: float = 0.0
 
 
 SIGNALS = (
-    Signal("symbols_per_word", "n_symbols", "n_words", 0.06),
-    Signal("duplicate_line_share", "n_dup_lines", "n_lines", 0.15),
-    Signal("capital_share", "n_capitals", "word_chars", 0.1),
-    Signal("digit_share", "n_digits", "word_chars", 0.2),
-    Signal("punctuation_share", "n_punctuation", "word_chars", 0.1),
-    Signal("echoed_word_share", "n_echoed_words", "n_words", 0.12),
+    Signal("symbols_per_word", "n_symbols", "n_words", 0.03, tail_spread=0.06),
+    Signal("duplicate_line_share", "n_dup_lines", "n_lines", 0.12, tail_spread=0.15),
+    Signal("capital_share", "n_capitals", "word_chars", 0.05, tail_spread=0.1),
+    Signal("digit_share", "n_digits", "word_chars", 0.14, tail_spread=0.2),
+    Signal("punctuation_share", "n_punctuation", "word_chars", 0.05, tail_spread=0.1),
+    Signal("echoed_word_share", "n_echoed_words", "n_words", 0.06, tail_spread=0.12),
     Signal("mean_word_length", "word_chars", "n_words", 1.0, two_sided=True),
 )
 
@@ -68,7 +73,7 @@ def judge_quality(
     Args:
         docs: ``doc_id``, ``text``, ``lang`` and ``source``.
         signals: The ratios that get limits.
-        reach: How many times the distance between the quartiles a value may lie outside them.
+        reach: How many spreads a value may lie outside the quartiles. A spread is their distance; see ``Signal``.
         min_stratum: A stratum with fewer values takes the limits of its language, or else of the whole corpus.
 
     Returns:
@@ -126,8 +131,8 @@ def adaptive_limits(measured: DataFrame, signals: Sequence[Signal], reach: float
     sketches = materialise(build_sketches(values, ["lang", "source", "signal"], "value"))
 
     def quartiles(name: str, *keys: str) -> DataFrame:
-        found = read_quantiles(merge_sketches(sketches, keys), keys, {"q1": 0.25, "q3": 0.75})
-        return found.select(*keys, F.struct("n_values", "q1", "q3").alias(name))
+        found = read_quantiles(merge_sketches(sketches, keys), keys, QUANTILES)
+        return found.select(*keys, F.struct("n_values", *QUANTILES).alias(name))
 
     pool = F.struct("lang", "signal").alias("pool")
     own = quartiles("own", "lang", "source", "signal").select("*", pool)
@@ -137,7 +142,9 @@ def adaptive_limits(measured: DataFrame, signals: Sequence[Signal], reach: float
     large_enough = [F.when(F.col(name)["n_values"] >= min_stratum, F.col(name)) for name in ("own", "of_language")]
     chosen = F.coalesce(*large_enough, "of_corpus")
     least_spread = _by_signal(signals, lambda signal: F.lit(signal.least_spread))[F.col("signal")]
-    margin = reach * F.greatest(chosen["q3"] - chosen["q1"], least_spread)
+    tail_spread = _by_signal(signals, lambda signal: F.lit(signal.tail_spread))[F.col("signal")]
+    between_deciles = F.least(chosen["d9"] - chosen["d1"], tail_spread)
+    margin = reach * F.greatest(chosen["q3"] - chosen["q1"], between_deciles, least_spread)
     is_two_sided = F.col("signal").isin([signal.name for signal in signals if signal.two_sided])
     low, high = F.when(is_two_sided, chosen["q1"] - margin).otherwise(0.0), chosen["q3"] + margin
     entry = F.struct("signal", F.struct(low.alias("low"), high.alias("high")))
