@@ -12,6 +12,8 @@ from tests.llm.corpora import document, documents, odd_documents, write_corpus
 from tracklace.llm import guess_cost, queries
 from tracklace.llm.guess_cost import GuessCost
 from tracklace.llm.secret_scan import scan_secrets
+from tracklace.llm.texts import common_words, repeated_words
+from tracklace.operators import joins
 
 BASE = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -67,6 +69,24 @@ def test_hard_values_are_masked_and_placeholders_are_left(spark):
     assert rows(found, "doc_id", "masked_text") == list(enumerate(masked.values()))
 
 
+def test_a_rare_word_is_no_secret_in_a_large_corpus(spark, tmp_path):
+    # The credentials are made up for the test.
+    texts = ["the secret is kaleidoscopes", "kaleidoscopes", "pwd: x7#Qp!z2Lm", "so " * 1_100_000]
+    found = queries.secret_findings(spark, write_corpus(tmp_path, [document(*row) for row in enumerate(texts)]))
+    assert rows(found.where("spans != ''"), "doc_id", "spans") == [(2, "hard_to_guess:5:15")]
+
+
+def test_joined_words_cost_the_same_as_listed_ones(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    # The credentials are made up for the test.
+    texts = ["token=x9M4rmalade-zebrazebra", "pwd: 9#\U0001f3a7übermut%x8dragon", "f" * 100_000, None]
+    texts += ["so " * 50 + "marmalade übermut dragon zebra zebra " * 2]
+    docs = documents(spark, [document(n % 2 or None, text) for n, text in enumerate(texts)])
+    common, rare = repeated_words(docs, one_in=2)
+    joined, listed = scan_secrets(docs, common, rare_words=rare), scan_secrets(docs, common_words(docs))
+    assert list(common) == ["so"] and sorted(joined.collect(), key=str) == sorted(listed.collect(), key=str)
+
+
 def test_quoted_values_are_masked_whole_and_markup_and_commands_are_read(spark):
     masked = {
         'passphrase = "Zk3$v9 it\'s Qw1x!" # "note"': 'passphrase = "<SECRET>" # "note"',

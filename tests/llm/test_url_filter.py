@@ -5,7 +5,7 @@ from math import log
 
 import pytest
 
-from tests.builders import frame
+from tests.builders import frame, write_parquet
 from tests.comparisons import assert_same_table, rows
 from tests.llm.answers import run_sql
 from tests.llm.corpora import PAGE, documents
@@ -77,6 +77,12 @@ def test_percent_escapes_hide_no_word(spark):
     ]
 
 
+def test_rare_words_split_names_in_a_large_corpus(spark, tmp_path):
+    html = "so " * 1_100_000 + "marmalade zèbre casino " * 2
+    write_parquet(tmp_path / "pages.parquet", [{"page_id": 1, "url": "http://marmaladezèbre.net/", "html": html}], PAGE)
+    assert rows(queries.url_verdicts(spark, str(tmp_path)), "host_words") == [("marmalade zèbre net",)]
+
+
 def test_a_malformed_rule_is_refused(spark):
     with pytest.raises(ValueError, match="example.org"):
         judge_urls(pages(spark, []), {"example.org": "block"}, {})

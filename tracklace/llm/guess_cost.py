@@ -5,10 +5,11 @@ All costs are decimal logarithms of guesses, so the costs of segments add up. Th
 
 import re
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from copy import copy
 from itertools import chain, groupby
 from math import inf, log10
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from tracklace.llm.texts import LONGEST_WORD
 
@@ -68,6 +69,12 @@ class GuessCost:
     def __init__(self, words: Iterable[str] = ()):
         self._ranks = {word: rank for rank, word in enumerate(dict.fromkeys(chain(COMMON_WORDS, words)), 1)}
 
+    def followed_by(self, ranks: Mapping[str, int]) -> Self:
+        """A copy that also tries further words, whose ``ranks`` count from 1 after the last word of this one."""
+        longer = copy(self)
+        longer._ranks = {word: len(self._ranks) + rank for word, rank in ranks.items()} | self._ranks
+        return longer
+
     def cheapest(self, value: str) -> tuple[float, list[str]]:
         """The cost of the cheapest segmentation of ``value``, and the kinds of its segments in order."""
         starting_at: dict[int, list[Segment]] = {}

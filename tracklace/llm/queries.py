@@ -23,7 +23,7 @@ from tracklace.llm.quality_classifier import QualityClassifier
 from tracklace.llm.quality_rules import SIGNALS, judge_quality
 from tracklace.llm.secret_scan import BASE_PATTERNS, scan_secrets, span_list
 from tracklace.llm.simhash import find_near_copies
-from tracklace.llm.texts import common_words
+from tracklace.llm.texts import repeated_words
 from tracklace.llm.tokens import tokenise
 from tracklace.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tracklace.operators.joins import lookup_join
@@ -72,14 +72,15 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and list the secrets in every document. The corpus's own common words count as easy to guess."""
+    """Count and list the secrets in every document. The corpus's own repeated words count as easy to guess."""
     docs = read_table(spark, data_dir)
+    common, rare = repeated_words(docs)
     base_kinds = [pattern.kind for pattern in BASE_PATTERNS]
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
-    return scan_secrets(docs, common_words(docs)).select(
+    return scan_secrets(docs, common, rare_words=rare).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds],
         F.sha2(span_list(of_kinds(*base_kinds)), 256).alias("base_sha256"),
@@ -91,7 +92,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL. Names are split into the words that the pages themselves use."""
     pages = read_table(spark, data_dir, "pages")
     page_texts = pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text"))
-    verdicts = judge_urls(pages, URL_RULES, common_words(page_texts))
+    common, rare = repeated_words(page_texts)
+    verdicts = judge_urls(pages, URL_RULES, common, rare_words=rare)
     return verdicts.withColumn("host_words", F.array_join("host_words", " "))
 
 

@@ -12,9 +12,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tracklace.llm.guess_cost import GuessCost
-from tracklace.llm.texts import map_texts
+from tracklace.llm.guess_cost import COMMON_WORDS, PLAIN_SPELLING, GuessCost
+from tracklace.llm.texts import map_texts, portions, task_input, with_words_within, words_within
+from tracklace.operators.ranking import rank_rows
 
 
 class Pattern(NamedTuple):
@@ -55,10 +58,10 @@ CREDENTIAL_CONTEXTS = (
     r"://[^\s/:@]+:(?P<value>[^\s/@]+)@",
 )
 
+VALUE_REGEXES = (*(pattern.regex for pattern in BASE_PATTERNS), *CREDENTIAL_CONTEXTS)
+
 # A text that this does not match holds no secret. It is run on whole batches, so few texts reach the Python code.
-ANY_CANDIDATE = "|".join(
-    regex.replace("?P<value>", "?:") for regex in [*(pattern.regex for pattern in BASE_PATTERNS), *CREDENTIAL_CONTEXTS]
-)
+ANY_CANDIDATE = "|".join(regex.replace("?P<value>", "?:") for regex in VALUE_REGEXES)
 
 FINDINGS = "findings array<struct<kind string, start long, end long, log10_guesses double, segments array<string>>>"
 
@@ -74,9 +77,13 @@ class Finding(NamedTuple):
 
 
 def scan_secrets(
-    docs: DataFrame, words: Iterable[str] = (), min_log10_guesses: float = 8.0, mask: str = "<SECRET>"
+    docs: DataFrame,
+    words: Iterable[str] = (),
+    min_log10_guesses: float = 8.0,
+    mask: str = "<SECRET>",
+    rare_words: DataFrame | None = None,
 ) -> DataFrame:
-    """Find the secrets in every text, without a shuffle.
+    """Find the secrets in every text. Only ``rare_words`` need a shuffle, of the texts that may hold a secret.
 
     A base finding spans the whole match of its pattern, and may overlap those of other kinds. A ``hard_to_guess``
     finding spans a value that no other finding covers. Findings are ordered by start, then by kind as listed. Null
@@ -87,13 +94,15 @@ def scan_secrets(
         words: Lower-case words that an attacker would try, the likeliest first, such as ``texts.common_words``.
         min_log10_guesses: How hard to guess a value in a credential's place must be.
         mask: What stands for each stretch of secrets in ``masked_text``.
+        rare_words: Each further ``word`` and its count ``n``, as from ``texts.repeated_words``. They are tried after
+            ``words``, by falling count and then by spelling. The table may have any size.
 
     Returns:
         For each row: ``doc_id``, its ``findings``, and its ``masked_text``, which is null if there are none.
     """
-    guesses = GuessCost(words)
+    common, columns = GuessCost(words), f"{FINDINGS}, masked_text string"
 
-    def compute(texts: pa.Array) -> dict[str, list]:
+    def compute(texts: pa.Array, guesses: GuessCost = common) -> dict[str, list]:
         findings, masked = [[]] * len(texts), [None] * len(texts)
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, ANY_CANDIDATE)).to_pylist():
             text = texts[row].as_py()
@@ -101,7 +110,21 @@ def scan_secrets(
                 findings[row], masked[row] = found, mask.join(_between(text, found))
         return {"findings": findings, "masked_text": masked}
 
-    return map_texts(docs, ["doc_id"], compute, f"{FINDINGS}, masked_text string")
+    if rare_words is None or rare_words.isEmpty():
+        return map_texts(docs, ["doc_id"], compute, columns)
+
+    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(columns)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions(batches):
+            found = compute(portion["text"], common.followed_by(words_within(portion)))
+            yield pa.RecordBatch.from_pydict({"doc_id": portion["doc_id"], **found}, schema=arrow_schema)
+
+    ranked = rank_rows(rare_words.where(~F.col("word").isin(COMMON_WORDS)), [F.desc("n"), "word"], "rank")
+    candidates = map_texts(docs, ["doc_id"], _candidates, "text string, plain_values string")
+    looked_up = with_words_within(candidates, "plain_values", ranked.rows.select("word", "rank"), ranked.size)
+    return task_input(looked_up, "doc_id", "words_within").mapInArrow(compute_all, schema)
 
 
 def span_list(findings: Column) -> Column:
@@ -110,6 +133,16 @@ def span_list(findings: Column) -> Column:
     return F.array_join(spans, ",")
 
 
+def _candidates(texts: pa.Array) -> dict[str, object]:
+    """Each ``text`` that may hold a secret, with all values that ``_find`` may judge, spelled as words are."""
+    is_candidate, plain_values = pc.match_substring_regex(texts, ANY_CANDIDATE), [None] * len(texts)
+    for row in pc.indices_nonzero(is_candidate).to_pylist():
+        text = texts[row].as_py()
+        values = {match["value"] for regex in VALUE_REGEXES for match in re.finditer(regex, text, re.ASCII)}
+        plain_values[row] = " ".join(sorted(values)).translate(PLAIN_SPELLING)
+    return {"text": pc.if_else(is_candidate, texts, ""), "plain_values": plain_values}
+
+
 def _find(text: str, guesses: GuessCost, min_log10_guesses: float) -> list[Finding]:
     found, covered = [], bytearray(len(text))
 

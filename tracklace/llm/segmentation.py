@@ -1,7 +1,9 @@
 """Split names that are written without spaces into their likeliest words, by Viterbi search over a unigram model."""
 
 from collections.abc import Mapping
+from copy import copy
 from math import inf, log
+from typing import Self
 
 from tracklace.llm.texts import LONGEST_WORD
 
@@ -10,12 +12,18 @@ UNKNOWN_LETTER_COST = log(10)
 
 
 class Segmenter:
-    """A unigram model from the ``counts`` of lower-case words."""
+    """A unigram model from the ``counts`` of lower-case words, in a corpus with ``n_other`` uses of other words."""
 
-    def __init__(self, counts: Mapping[str, float]):
-        self._unknown_cost = log(sum(counts.values()) + 2)
+    def __init__(self, counts: Mapping[str, float], n_other: int = 0):
+        self._unknown_cost = log(sum(counts.values()) + n_other + 2)
         self._costs = {word: self._unknown_cost - log(count) for word, count in counts.items()}
 
+    def knowing(self, counts: Mapping[str, int]) -> Self:
+        """A copy that also has the ``counts`` of some of the other words."""
+        wider = copy(self)
+        wider._costs = {word: self._unknown_cost - log(count) for word, count in counts.items()} | self._costs
+        return wider
+
     def split(self, name: str) -> list[str]:
         """The likeliest words that spell ``name``. The time is linear in its length."""
         costs, starts = [0.0], [0]

@@ -13,7 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tracklace.arrays import slices_up_to
-from tracklace.scratch import materialise_and_count
+from tracklace.operators.joins import lookup_join
+from tracklace.scratch import materialise, materialise_and_count
 
 # Words are separated by ASCII white space alone.
 BLANKS = " \t\n\v\f\r"
@@ -22,6 +23,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Dictionaries hold no longer runs of letters than this.
 LONGEST_WORD = 24
+# At each place, the longest stretch that could be a lower-case word.
+WORD_AHEAD = rf"(?=([^\x00-\x60\x7B-\x7F]{{1,{LONGEST_WORD}}}))"
 
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 PORTION_BYTES = 2**20
@@ -92,10 +95,18 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def common_words(docs: DataFrame, one_in: int = 500_000) -> dict[str, int]:
-    """Count the lower-cased words of letters in all texts, and return the common ones, the commonest first.
+    """The common part of ``repeated_words`` alone."""
+    return repeated_words(docs, one_in)[0]
 
-    A word has ``LONGEST_WORD`` letters at most. It is common if it repeats and makes up at least one in ``one_in``
-    words. No more than ``one_in`` words can do so, which bounds the result however large the corpus is.
+
+def repeated_words(docs: DataFrame, one_in: int = 500_000) -> tuple[dict[str, int], DataFrame]:
+    """Count the lower-cased words of letters in all texts, and return all that repeat, in two parts.
+
+    A word has ``LONGEST_WORD`` letters at most. It is common if it makes up at least one in ``one_in`` words. No more
+    than ``one_in`` words can do so, so every task can hold them however large the corpus is.
+
+    Returns:
+        The counts of the common words, the commonest first, and a table of each rarer ``word`` with its count ``n``.
     """
 
     def count_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,5 +120,25 @@ def common_words(docs: DataFrame, one_in: int = 500_000) -> dict[str, int]:
 
     partial = task_input(docs).mapInArrow(count_portions, "word string, n_sum long")
     counts, total = materialise_and_count(partial.groupBy("word").agg(F.sum("n_sum").alias("n")), F.col("n"))
-    common = counts.where(F.col("n") >= max(2, total / one_in)).toArrow()
-    return dict(zip(*common.sort_by([("n", "descending"), ("word", "ascending")]).to_pydict().values()))
+    repeated, is_common = counts.where(F.col("n") >= 2), F.col("n") >= total / one_in
+    common = repeated.where(is_common).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    return dict(zip(*common.to_pydict().values())), repeated.where(~is_common)
+
+
+def with_words_within(rows: DataFrame, column: str, words: DataFrame, n_words: int) -> DataFrame:
+    """Add ``words_within``: a map of the entries of ``words`` that occur anywhere in the text of ``column``.
+
+    ``words`` has ``n_words`` rows of a distinct ``word`` and one value. It is joined to the substrings of the texts.
+    """
+    numbered = materialise(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    stretches = F.explode(F.array_distinct(F.regexp_extract_all(column, F.lit(WORD_AHEAD)))).alias("stretch")
+    prefixes = F.transform(F.sequence(F.lit(1), F.length("stretch")), lambda length: F.left("stretch", length))
+    substrings = numbered.select("row_no", stretches).select("row_no", F.explode(prefixes).alias("word"))
+    found = lookup_join(substrings, words, "word", spread_by="row_no", n_rows=n_words)
+    within = F.map_from_entries(F.collect_set(F.struct(*words.columns))).alias("words_within")
+    return numbered.join(found.groupBy("row_no").agg(within).hint("merge"), "row_no", "left").drop("row_no")
+
+
+def words_within(batch: pa.RecordBatch) -> dict[str, int]:
+    """The entries that ``with_words_within`` found for all rows of a batch."""
+    return {word: value for entries in batch["words_within"].drop_null().to_pylist() for word, value in entries}

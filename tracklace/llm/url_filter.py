@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklace.llm.segmentation import Segmenter
-from tracklace.llm.texts import text_or_empty
+from tracklace.llm.texts import text_or_empty, with_words_within, words_within
 from tracklace.operators.joins import lookup_join
 from tracklace.scratch import materialise, materialise_and_count
 
@@ -58,6 +58,7 @@ def judge_urls(
     seed_words: Sequence[str] = SEED_WORDS,
     threshold: float = 0.5,
     unwanted_hosts: DataFrame | None = None,
+    rare_words: DataFrame | None = None,
 ) -> DataFrame:
     """Give every page the verdict ``allow`` or ``block``.
 
@@ -74,6 +75,8 @@ def judge_urls(
         threshold: The ``block_score`` above which a page without a rule is blocked.
         unwanted_hosts: Each lower-case ``host`` here is an example of what to block too, if some page has it. It
             trains the model and is no rule. Null and repeated rows change nothing.
+        rare_words: Each further ``word`` of the unigram model and its count ``n``, as from ``texts.repeated_words``.
+            The table may have any size.
 
     Returns:
         ``page_id``, ``host``, ``path``, the ``rule`` that fits or null, ``verdict``, the model's probability
@@ -84,11 +87,9 @@ def judge_urls(
     urls = pages.select("page_id", lower_host.alias("host"), path.alias("path"))
     urls = materialise(urls.withColumns({"host_name": _letters("host"), "path_name": _letters("path")}))
 
-    least = max(1.0, LISTED_WORD_SHARE * sum(word_counts.values()))
-    listed = {word: max(word_counts.get(word, 0), least) for word in (*seed_words, *SITE_WORDS)}
     distinct_names = urls.select(F.explode(F.array("host_name", "path_name")).alias("name")).distinct()
-    segmenter = Segmenter({**word_counts, **listed})
-    names, n_names = materialise_and_count(_segment(distinct_names, segmenter), _bulk("name"))
+    segmented = _segment(distinct_names, word_counts, rare_words, [*seed_words, *SITE_WORDS])
+    names, n_names = materialise_and_count(segmented, _bulk("name"))
 
     weights, n_weights, prior = _fit(_word_uses(urls, names, n_names, seed_words, unwanted_hosts))
     words = names.withColumn("word", F.explode_outer("words"))
@@ -116,15 +117,25 @@ def _letters(column: str) -> Column:
     return F.trim(F.regexp_replace(F.lower(decoded), r"\P{L}+", " "))
 
 
-def _segment(names: DataFrame, segmenter: Segmenter) -> DataFrame:
-    """Add the ``words`` of each ``name``."""
+def _segment(names: DataFrame, counts: Mapping[str, int], rare_words: DataFrame | None, listed: list[str]) -> DataFrame:
+    """Add the ``words`` of each ``name``, by one model of the ``counts``, the rare words and the ``listed`` ones."""
+    n_rare = n_rare_uses = 0
+    if rare_words is not None:
+        is_listed, rare_words = F.col("word").isin(listed), rare_words.select("word", "n")
+        counts, rare_words = {**dict(rare_words.where(is_listed).collect()), **counts}, rare_words.where(~is_listed)
+        n_rare, n_rare_uses = rare_words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    if n_rare:
+        names = with_words_within(names, "name", rare_words, n_rare)
+    least = max(1.0, LISTED_WORD_SHARE * (sum(counts.values()) + n_rare_uses))
+    common = Segmenter({**counts, **{word: max(counts.get(word, 0), least) for word in listed}}, n_rare_uses)
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            segmenter = common.knowing(words_within(batch)) if n_rare else common
             runs = [name.split() for name in batch["name"].to_pylist()]
             known = {run: segmenter.split(run) for run in set().union(*runs)}
             words = [[word for run in name for word in known[run]] for name in runs]
-            yield batch.append_column("words", pa.array(words, pa.list_(pa.string())))
+            yield batch.select(["name"]).append_column("words", pa.array(words, pa.list_(pa.string())))
 
     return names.mapInArrow(segment, "name string, words array<string>")
 
