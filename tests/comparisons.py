@@ -1,5 +1,8 @@
 """Independent answers to compare results with: DuckDB, and brute force in plain Python."""
 
+import io
+import re
+from contextlib import redirect_stdout
 from fractions import Fraction
 
 import duckdb
@@ -46,6 +49,16 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().sparkPlan().toString()
 
 
+def shuffled_columns(*results: DataFrame) -> list[set[str]]:
+    """The names of the columns in each shuffle that a join, an aggregate or a sort of these results asks for."""
+    with redirect_stdout(io.StringIO()) as plans:
+        for result in results:
+            result.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: .*ENSURE_REQUIREMENTS", plans.getvalue())
+    assert inputs
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def all_overlaps(queries: dict[int, set], corpus: dict[int, set]) -> list[tuple[int, int, int, int]]:
     """Each pid and recpid that share a term, with the sizes of their intersection and union."""
     return sorted(
