@@ -1,6 +1,6 @@
 """Jobs that turn playlists into numbers, and save with them what is needed to encode further playlists alike."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from tracklace.operators.entries import flatten
 from tracklace.operators.features import FeatureSpace, count_vectors
 from tracklace.operators.popularity import counts_by_kind
 from tracklace.operators.similarity.minhash import hashed_sets, signatures
+from tracklace.operators.translation import translate_lists
 from tracklace.operators.vocabulary import Vocabulary
 from tracklace.scratch import materialise
 from tracklace.settings import DEFAULTS, Settings
@@ -79,10 +80,10 @@ def number_entries(corpus: DataFrame, workspace: Workspace) -> DataFrame:
         return dictionary
 
     uris = [f"{kind}_uri" for kind in ID_COLUMNS]
-    entries = flatten(corpus, *uris)
-    for kind, uri, dictionary in zip(ID_COLUMNS, uris, map_side_by_side(workspace.spark, build_dictionary, ID_COLUMNS)):
-        entries = dictionary.encode(entries, uri).withColumn(kind, F.col("tid") - 1).drop("tid")
-    return entries.select("pid", "pos", *uris, *[F.col(kind).alias(name) for kind, name in ID_COLUMNS.items()])
+    dictionaries = dict(zip(uris, map_side_by_side(workspace.spark, build_dictionary, ID_COLUMNS)))
+    terms = [F.col(f"{uri}.term").alias(uri) for uri in uris]
+    ids = [(F.col(f"{uri}.tid") - 1).alias(name) for uri, name in zip(uris, ID_COLUMNS.values())]
+    return _known_entries(corpus, dictionaries).select("pid", "pos", *terms, *ids)
 
 
 def build_signature_index(corpus: DataFrame, workspace: Workspace, n_hashes: int, seed: int = 0) -> DataFrame:
@@ -95,3 +96,17 @@ def sign_playlists(playlists: DataFrame, workspace: Workspace) -> DataFrame:
     """Signatures of any playlists that can be compared with those of the workspace's index."""
     recipe = workspace.read_report("signature_recipe")
     return signatures(hashed_sets(playlists, track_uris()), recipe["n_hashes"], recipe["seed"])
+
+
+def _known_entries(corpus: DataFrame, dictionaries: Mapping[str, Vocabulary]) -> DataFrame:
+    """The entries whose given fields are all in their dictionaries, each field as a struct of ``term`` and ``tid``."""
+    if all(dictionary.fits_broadcast for dictionary in dictionaries.values()):
+        entries = flatten(corpus, *dictionaries)
+        for field, dictionary in dictionaries.items():
+            known = F.struct(F.col(field).alias("term"), "tid")
+            entries = dictionary.encode(entries, field).withColumn(field, known).drop("tid")
+        return entries
+    lists = corpus.select("pid", *[F.col(f"tracks.{field}").alias(field) for field in dictionaries])
+    found = translate_lists(lists, {field: dictionary.entries_by("term") for field, dictionary in dictionaries.items()})
+    entries = flatten(found.select("pid", F.arrays_zip(*dictionaries).alias("tracks")), *dictionaries)
+    return entries.dropna(subset=list(dictionaries))
