@@ -1,5 +1,6 @@
 """What the order of tracks tells: runs, likely successors, and where listening flows."""
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,9 @@ from tracklace.operators.entries import bigram_counts, track_runs
 from tracklace.operators.joins import SaltedRows, lookup_join
 from tracklace.operators.ranking import rank_rows, top_per_group
 from tracklace.operators.reshaping import tagged_union
+from tracklace.operators.translation import translate_lists
 from tracklace.operators.vocabulary import Vocabulary
-from tracklace.scratch import materialise
+from tracklace.scratch import cached, materialise
 
 PAIR = ["first_uri", "second_uri"]
 STEPS_PER_CHECKPOINT = 4
@@ -83,8 +85,8 @@ def flow_rank(playlists: DataFrame, n_steps: int = 20, damping: float = 0.85) ->
 
     In each step, every track gets the same grant (the random jump, and what tracks without successors give back)
     and the damped inflow along its edges. The score is linear in the grants, so it is enough to follow one unit
-    from every track through the graph and to weigh the steps afterwards. No step has to wait for a global sum,
-    and several steps run as one job.
+    from every track through the graph and to weigh the steps afterwards. No step has to wait for a global sum.
+    Edges and flows stay partitioned by track, so a step shuffles nothing but its inflows.
     """
     tracks = Vocabulary.fit(playlists, track_uris())
     all_steps = _follow_unit_flow(playlists, tracks, n_steps, damping)
@@ -100,22 +102,28 @@ def flow_rank(playlists: DataFrame, n_steps: int = 20, damping: float = 0.85) ->
 
 def _follow_unit_flow(playlists: DataFrame, tracks: Vocabulary, n_steps: int, damping: float) -> DataFrame:
     """The damped ``flow`` that has reached each ``tid`` after each ``step``, starting from one unit at every track."""
-    edges = SaltedRows(materialise(_transition_shares(playlists, tracks)), "tid", spread_by="target")
+    shares = SaltedRows(materialise(_transition_shares(playlists, tracks)), "tid", spread_by="target")
     flow = tracks.table.select("tid", F.lit(1.0).alias("flow"))
     history, unsaved = [], {0: flow}
-    for step in range(1, n_steps + 1):
-        moved = edges.join(flow, n_rows=tracks.size).groupBy(F.col("target").alias("tid"))
-        flow = unsaved[step] = moved.agg(F.sum(F.col("flow") * F.col("share") * damping).alias("flow"))
-        if step % STEPS_PER_CHECKPOINT == 0 or step == n_steps:
-            history.append(materialise(tagged_union("step", unsaved)))
+    with shares.kept_in_place() as edges:
+        for first in range(1, n_steps + 1, STEPS_PER_CHECKPOINT):
+            with ExitStack() as caches:
+                for step in range(first, min(first + STEPS_PER_CHECKPOINT, n_steps + 1)):
+                    moved = edges.join(flow, n_rows=tracks.size).groupBy(F.col("target").alias("tid"))
+                    inflow = moved.agg(F.sum(F.col("flow") * F.col("share") * damping).alias("flow"))
+                    flow = unsaved[step] = caches.enter_context(cached(inflow))
+                    flow.count()
+                history.append(materialise(tagged_union("step", unsaved)))
             flow, unsaved = history[-1].where(F.col("step") == step).drop("step"), {}
     return reduce(DataFrame.union, history)
 
 
 def _transition_shares(playlists: DataFrame, tracks: Vocabulary) -> DataFrame:
     """Edges from ``tid`` to ``target`` with their ``share`` of the source's outgoing weight."""
-    targets = tracks.encode(bigram_counts(playlists), "second_uri").withColumnRenamed("tid", "target")
-    edges = materialise(tracks.encode(targets, "first_uri").select("tid", "target", "n_occurrences"))
+    uris = playlists.select("pid", track_uris().alias("track_uri"))
+    ids = translate_lists(uris, {"track_uri": tracks.table.select("term", "tid")})
+    counts = bigram_counts(ids.select("pid", F.arrays_zip("track_uri").alias("tracks")))
+    edges = materialise(counts.toDF("tid", "target", "n_occurrences"))
     outgoing = edges.groupBy("tid").agg(F.sum("n_occurrences").alias("n_outgoing"))
     weighed = lookup_join(edges, outgoing, "tid", spread_by="target", n_rows=tracks.size)
     return weighed.select("tid", "target", (F.col("n_occurrences") / F.col("n_outgoing")).alias("share"))
