@@ -22,6 +22,7 @@ MASK_WORDS = 8
 N_COMMON = 64 * MASK_WORDS
 
 PAIRS_AT_ONCE = 2**17
+TERMS_AT_ONCE = 2**18
 HALF_WORD = 32
 LOW_HALF = 2**HALF_WORD - 1
 
@@ -70,24 +71,38 @@ class Postings:
     to a certain size. Only that prefix of each common term's holders is read, and nothing is missed. A bar that a
     query brings from other tasks cuts the first reads in the same way.
 
-    If the rows have a ``bucket``, a random 64-bit key, then a query meets only the sets of its own bucket.
+    If the rows have a ``bucket``, a random 64-bit key, then a query meets only the sets of its own bucket. If the
+    ``queries`` to come are given, only their terms are listed. Sets are read a block at a time, so that building the
+    lists takes little more memory than they do.
 
     Attributes:
         n_examined: How many pairs the searches so far have measured.
     """
 
-    def __init__(self, members: pa.Table):
-        members = members.sort_by([("size", "ascending"), ("pid", "ascending")])
-        self.ids, self._sizes = members["pid"].to_numpy(), members["size"].to_numpy().astype(np.int64)
-        coded = _scoped_terms(members).dictionary_encode()
-        n_holders = np.bincount(coded.indices.to_numpy())
+    def __init__(self, members: pa.Table, queries: pa.Table | None = None):
+        ids, sizes = members["pid"].to_numpy(), members["size"].to_numpy().astype(np.int64)
+        smallest_first = np.lexsort((ids, sizes))
+        self.ids, self._sizes = ids[smallest_first], sizes[smallest_first]
+
+        wanted = _scoped_terms(members if queries is None else queries).unique()
+        blocks = list(slices_up_to(pc.list_value_length(members["terms"]).to_numpy(), TERMS_AT_ONCE))
+        codes = [pc.index_in(_scoped_terms(members[block]), wanted).fill_null(-1).to_numpy() for block in blocks]
+        n_holders = np.zeros(len(wanted), np.int64)
+        for coded in codes:
+            n_holders += np.bincount(coded[coded >= 0], minlength=len(wanted))
         commonest_first = np.argsort(-n_holders)
-        self._terms, self._n_holders = coded.dictionary.take(commonest_first), n_holders[commonest_first]
-        self._starts = np.cumsum(self._n_holders) - self._n_holders
-
-        terms, holders = np.argsort(commonest_first)[coded.indices.to_numpy()], _row_numbers(members["terms"])
-        self._postings = np.sort(terms << HALF_WORD | holders)
-        self._masks = _common_masks(terms, holders, len(members))
+        held = commonest_first[: np.count_nonzero(n_holders)]
+        self._terms, self._starts = wanted.take(held), np.cumsum(n_holders[held]) - n_holders[held]
+
+        term_numbers, set_numbers, end = np.argsort(commonest_first), np.argsort(smallest_first), 0
+        self._postings = np.empty(n_holders.sum(), np.int64)
+        self._masks = np.zeros((MASK_WORDS, len(members)), np.uint64)
+        for block, coded in zip(blocks, codes):
+            terms, rows = term_numbers[coded[coded >= 0]], _row_numbers(members["terms"][block])[coded >= 0]
+            holders, end = set_numbers[block], end + len(terms)
+            self._postings[end - len(terms) : end] = terms << HALF_WORD | holders[rows]
+            self._masks[:, holders] = _common_masks(terms, rows, len(holders))
+        self._postings.sort()
         self.n_examined = 0
 
     def nearest(self, queries: pa.Table, k: int) -> Pairs:
@@ -160,10 +175,16 @@ class Postings:
 
 def nearest_members(tile: pa.Table, keys: list[str], k: int) -> pa.Table:
     """For each query row of a tile, the ``k`` nearest member rows that are no farther than its ``bar``."""
-    queries, postings = tile.filter(tile["is_query"]), Postings(tile.filter(pc.invert(tile["is_query"])))
-    pairs = postings.nearest(queries, k)
-    found = [*queries.select(keys).take(pairs.asker).columns, postings.ids[pairs.other], *pairs[2:]]
-    return pa.table(found, [*keys, "recpid", "n_shared", "both_sizes"])
+    queries = tile.filter(tile["is_query"])
+    postings = Postings(tile.filter(pc.invert(tile["is_query"])), queries)
+
+    def answer(block: pa.Table) -> pa.Table:
+        pairs = postings.nearest(block, k)
+        found = [*block.select(keys).take(pairs.asker).columns, postings.ids[pairs.other], *pairs[2:]]
+        return pa.table(found, [*keys, "recpid", "n_shared", "both_sizes"])
+
+    blocks = slices_up_to(pc.list_value_length(queries["terms"]).to_numpy() + np.int64(k), TERMS_AT_ONCE)
+    return pa.concat_tables([answer(queries[block]) for block in blocks] or [answer(queries)])
 
 
 def closest_partners(baskets: pa.Table, first_items: np.ndarray, sizes: np.ndarray, k: int) -> pa.Table:
