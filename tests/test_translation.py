@@ -37,3 +37,7 @@ def test_lists_keep_their_order_repeats_and_nulls(spark, monkeypatch, block_elem
 
 def test_a_rehearsal_shuffles_no_uri_for_each_listed_track(shuffles_of):
     assert not [columns for columns in shuffles_of("challenge_rehearsal") if {"votes", "track_uri"} <= columns]
+
+
+def test_a_continuation_shuffles_no_uri_for_each_recommended_track(shuffles_of):
+    assert not [columns for columns in shuffles_of("continue_playlists") if {"votes", "track_uri"} <= columns]
