@@ -35,3 +35,10 @@ def test_a_full_tile_is_indexed_in_little_more_memory_than_its_terms_take():
     found, peak_mb = with_peak_mb(lambda: overlaps.nearest_members(tile, ["pid"], 1))
     assert found["recpid"].to_pylist() == list(range(0, 30_000, 100))
     assert peak_mb < 2.5 * members.nbytes / 1e6
+
+
+def test_tied_matches_do_not_pile_up_over_the_queries_of_a_tile():
+    tile = tile_of(np.tile(np.arange(40), (2_000, 1)), np.arange(1_000)[:, None] % 40)
+    found, peak_mb = with_peak_mb(lambda: overlaps.nearest_members(tile, ["pid"], 25))
+    assert found["recpid"].to_pylist() == list(range(25)) * 2_000
+    assert peak_mb < 40

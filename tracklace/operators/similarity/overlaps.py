@@ -115,10 +115,9 @@ class Postings:
         for block in slices_up_to(np.bincount(askers, n_read, len(queries)), PAIRS_AT_ONCE):
             own = slice(*np.searchsorted(askers, [block.start, block.stop]))
             reads = askers[own] - block.start, terms[own], n_read[own]
-            for pairs in self._search_block(*reads, sizes[block], bars[block], k):
-                found.append(pairs._replace(asker=pairs.asker + block.start))
-        ordered, places = Pairs.joined(found).ranked(self.ids)
-        return ordered.take(places < k)
+            ordered, places = Pairs.joined(self._search_block(*reads, sizes[block], bars[block], k)).ranked(self.ids)
+            found.append(ordered._replace(asker=ordered.asker + block.start).take(places < k))
+        return Pairs.joined(found)
 
     def _first_reads(
         self, askers: np.ndarray, terms: np.ndarray, sizes: np.ndarray, bars: np.ndarray, k: int
