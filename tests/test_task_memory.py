@@ -42,3 +42,12 @@ def test_tied_matches_do_not_pile_up_over_the_queries_of_a_tile():
     found, peak_mb = with_peak_mb(lambda: overlaps.nearest_members(tile, ["pid"], 25))
     assert found["recpid"].to_pylist() == list(range(25)) * 2_000
     assert peak_mb < 40
+
+
+def test_the_partners_of_a_hit_are_counted_a_part_at_a_time():
+    n_baskets = 40_000
+    items = np.tile(np.arange(1, 101, dtype=np.int32), (n_baskets, 1))
+    baskets = pa.table({"items": as_lists(items), "owned": as_lists(items[:, :1]), "n_copies": np.full(n_baskets, 2)})
+    found, peak_mb = with_peak_mb(lambda: overlaps.closest_partners(baskets, np.array([1]), np.array([80_000]), 3))
+    assert (found["partner"].to_pylist(), found["n_shared"].to_pylist()) == ([1, 2, 3], [80_000] * 3)
+    assert peak_mb < 40
