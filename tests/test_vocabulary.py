@@ -5,7 +5,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.linalg import SparseVector
 
 from tests.builders import frame, playlist
-from tests.comparisons import plan_of, rows
+from tests.comparisons import plan_of, rows, shuffled_columns
 from tracklace.functions.tracks import track_uris
 from tracklace.functions.vectors import as_ml_vector
 from tracklace.operators import joins
@@ -59,6 +59,14 @@ def test_lookups_are_the_same_when_only_the_head_is_broadcast(spark, corpus, mon
     assert rows(vocabulary.term_sets(others, track_uris(), min_terms=3)) == []
 
 
+def test_decoded_rows_get_their_terms_after_the_shuffle(spark, corpus, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
+    ids = spark.createDataFrame([(7, 1), (8, 4), (9, None), (10, 99)], "pid long, tid long")
+    decoded = Vocabulary.fit(corpus, track_uris()).decode(ids)
+    assert rows(decoded) == [(1, 7, "x"), (4, 8, "c")]
+    assert not [columns for columns in shuffled_columns(decoded) if {"pid", "term"} <= columns]
+
+
 def test_the_challenge_is_encoded_with_the_saved_vocabulary(spark, corpus, workspace):
     encoding.vectorise_corpus(corpus, set(), workspace)
     assert rows(encoding.load_vocabulary(workspace, "feature_vocabulary").table, "tid", "term") == list(
