@@ -67,6 +67,12 @@ def test_decoded_rows_get_their_terms_after_the_shuffle(spark, corpus, monkeypat
     assert not [columns for columns in shuffled_columns(decoded) if {"pid", "term"} <= columns]
 
 
+def test_sets_are_encoded_without_shuffling_each_term(spark, corpus, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
+    sets = Vocabulary.fit(corpus, track_uris()).term_sets(corpus, track_uris())
+    assert not [columns for columns in shuffled_columns(sets) if {"pid", "tid"} <= columns]
+
+
 def test_the_challenge_is_encoded_with_the_saved_vocabulary(spark, corpus, workspace):
     encoding.vectorise_corpus(corpus, set(), workspace)
     assert rows(encoding.load_vocabulary(workspace, "feature_vocabulary").table, "tid", "term") == list(
