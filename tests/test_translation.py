@@ -45,3 +45,7 @@ def test_a_continuation_shuffles_no_uri_for_each_recommended_track(shuffles_of):
 
 def test_hot_track_lists_shuffle_no_uri_for_each_voted_track(shuffles_of):
     assert not [columns for columns in shuffles_of("hot_track_lists") if {"votes", "track_uri"} <= columns]
+
+
+def test_a_submission_shuffles_no_uri_for_each_recommended_track(shuffles_of):
+    assert not [columns for columns in shuffles_of("continuation_submission") if {"votes", "track_uri"} <= columns]
