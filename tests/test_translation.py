@@ -49,3 +49,7 @@ def test_hot_track_lists_shuffle_no_uri_for_each_voted_track(shuffles_of):
 
 def test_a_submission_shuffles_no_uri_for_each_recommended_track(shuffles_of):
     assert not [columns for columns in shuffles_of("continuation_submission") if {"votes", "track_uri"} <= columns]
+
+
+def test_rare_tracks_are_ranked_without_shuffling_a_uri_for_each(shuffles_of):
+    assert not [columns for columns in shuffles_of("hot_tracks_with_rare") if {"votes", "track_uri"} <= columns]
