@@ -71,7 +71,7 @@ class Recommender:
         neighbours = materialise(self._index.search(self._space.sets(requests)))
         voted = count_votes(neighbours, self._track_lists.look_up(neighbours.selectExpr("recpid AS pid")), self._tracks)
         rows = recommend(requests, voted, long_array(self._filler), self._settings.list_length).named_rows()
-        return rows.select("pid", F.col("track_rank").alias("rec_rank"), "track_uri", "votes")
+        return rows.selectExpr("pid", "track_rank AS rec_rank", "track_uri", "votes")
 
 
 def answer_requests(requests: DataFrame, recommender: Recommender, workspace: Workspace) -> DataStreamWriter:
