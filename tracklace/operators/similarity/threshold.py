@@ -111,10 +111,9 @@ class ThresholdJoin:
 
     def measure(self, candidates: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
         """Those rows of ``pid_a`` and ``pid_b`` whose sets are close, with ``n_shared`` and ``n_united``."""
-        candidates, n_pairs = materialise_and_count(candidates)
-        for sets, side, other in ((left, "a", "b"), (right, "b", "a")):
-            table = sets.select(*[F.col(name).alias(f"{name}_{side}") for name in ("pid", "terms", "size")])
-            candidates = SaltedRows(candidates, f"pid_{side}", f"pid_{other}", n_pairs).join(table.hint("merge"))
+        if self._bands:
+            candidates = self._screened(candidates, left, right)
+        candidates = _with_sets(candidates, left, right)
         # Passing the overlap through a generator stops Spark from computing it again for each use in the filter.
         shared = F.explode(F.array(F.size(F.array_intersect("terms_a", "terms_b")).cast("long"))).alias("n_shared")
         united = (F.col("size_a") + F.col("size_b") - F.col("n_shared")).alias("n_united")
@@ -124,6 +123,17 @@ class ThresholdJoin:
             .where(_exceeds(F.col("n_shared"), self._similarity, F.col("n_united")))
         )
 
+    def _screened(self, candidates: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The candidates that may be close, going by two bytes of each term where a hashed term takes eight.
+
+        Each fingerprint that only one set has stands for a term that is not shared, so no close pair is lost.
+        """
+        fingerprints = F.transform("terms", lambda term: F.shiftright(F.hash(term), 16).cast("short"))
+        pairs = _with_sets(candidates, *[sets.withColumn("terms", fingerprints) for sets in (left, right)])
+        most_shared = F.size("terms_a") - F.size(F.array_except("terms_a", "terms_b"))
+        may_be_close = _exceeds(most_shared, self._overlap, F.col("size_a") + F.col("size_b"))
+        return pairs.where(may_be_close).select("pid_a", "pid_b")
+
     def _candidates(self, left_keys: DataFrame, right_keys: DataFrame, is_wanted: Column) -> DataFrame:
         both_sizes = F.col("a.size") + F.col("b.size")
         flipped = sum(F.bit_count(F.col("a.sketch")[n].bitwiseXOR(F.col("b.sketch")[n])) for n in range(SKETCH_WORDS))
@@ -136,6 +146,15 @@ class ThresholdJoin:
         )
 
 
+def _with_sets(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Add the ``terms`` and the ``size`` of both sets to rows of ``pid_a`` and ``pid_b``."""
+    pairs, n_pairs = materialise_and_count(pairs)
+    for sets, side, other in ((left, "a", "b"), (right, "b", "a")):
+        table = sets.select(*[F.col(name).alias(f"{name}_{side}") for name in ("pid", "terms", "size")])
+        pairs = SaltedRows(pairs, f"pid_{side}", f"pid_{other}", n_pairs).join(table.hint("merge"))
+    return pairs
+
+
 def _multiply_out(links: DataFrame, left: Copies, right: Copies) -> DataFrame:
     """Turn each link between two originals into one row for each copy ``a.pid`` of one and ``b.pid`` of the other."""
     copies = left.members.withColumnRenamed("original", "pid_a")
