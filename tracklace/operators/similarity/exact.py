@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklace.functions.ratios import quotient
-from tracklace.operators.joins import lookup_side, tiled_join
+from tracklace.operators.joins import lookup_join, lookup_side
+from tracklace.operators.partitioning import shuffle_partitions
 from tracklace.operators.ranking import rank_rows, top_per_group
 from tracklace.operators.reshaping import unnest
 from tracklace.operators.similarity.shards import keep_nearest, search_shards, without_surplus_copies
@@ -34,7 +35,7 @@ class NeighbourIndex:
     a shard holds, and how large its sets are, bound how near any of them can be. The shards with the best bounds are
     searched first, and their ``k``-th best match becomes a bar; of the other shards, only those whose bound reaches
     the bar are searched. Within a shard, the bar cuts the lists of common terms short; see ``overlaps.Postings``.
-    Nothing is missed.
+    A query takes to a shard only the terms held there. Nothing is missed.
 
     A corpus of at most ``FIRST_SHARDS`` shards needs neither order nor directory, as the first pass covers it.
 
@@ -75,29 +76,43 @@ class NeighbourIndex:
             visits = queries.withColumn("shard", F.explode(F.lit(list(range(self.n_shards)))))
             return self._visit(visits.withColumn("bar", F.lit(NO_BAR)), keys, n_queries * self.n_shards)
 
-        routes = materialise(self._routes(queries, keys))
+        held = materialise(self._held_terms(queries, keys))
         width = max(FIRST_SHARDS, math.isqrt(self.n_shards))
-        promising = top_per_group(routes, keys, ["least_distance", "shard"], width, "promise").select(*keys, "shard")
-        first, n_first = materialise_and_count(promising)
-        nearest = materialise(self._visit(first.join(queries, keys).withColumn("bar", F.lit(NO_BAR)), keys, n_first))
+        promising = top_per_group(self._routes(held, keys), keys, ["least_distance", "shard"], width, "promise")
+        first, n_first = materialise_and_count(promising.select(*keys, "shard", "terms", "size"))
+        nearest = materialise(self._visit(first.withColumn("bar", F.lit(NO_BAR)), keys, n_first))
 
-        untried = routes.join(first, [*keys, "shard"], "left_anti")
+        tried = first.groupBy(*keys).agg(F.collect_list("shard").alias("tried"))
+        routes = self._routes(held, keys).join(tried.hint("shuffle_hash"), keys)
+        untried = routes.where(~F.array_contains("tried", F.col("shard")))
         second, n_second = materialise_and_count(self._within_reach(untried, nearest, keys))
-        return keep_nearest(nearest.unionByName(self._visit(second.join(queries, keys), keys, n_second)), keys, self.k)
+        found = search_shards(second, self.members(second), keys, self.k, self.n_shards, n_second)
+        return keep_nearest(found.unionByName(nearest.select(found.columns)), keys, self.k)
 
-    def _routes(self, queries: DataFrame, keys: list[str]) -> DataFrame:
-        """Each query and each ``shard`` that holds some of its terms, with the ``least_distance`` of any set there.
+    def _held_terms(self, queries: DataFrame, keys: list[str]) -> DataFrame:
+        """One row for each ``term`` of each query that some shards hold, with the list of those ``shards``."""
+        terms = unnest(queries.dropna(subset=keys), "terms", "term", *keys, "size").drop("pos")
+        holders = self.directory(terms).groupBy("term").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+        return lookup_join(terms, holders.hint("merge"), "term", spread_by="pid")
 
-        Where only the shard's smallest sets could be that near, ``least_pid`` is the lowest pid among them.
+    def _routes(self, held: DataFrame, keys: list[str]) -> DataFrame:
+        """Each query and each ``shard``, with the ``terms`` held there and the ``least_distance`` of any set there.
+
+        Where only the shard's smallest sets could be that near, ``least_pid`` is the lowest pid among them. Routes
+        are formed in the task that has their query, so that they can be ranked and sifted without a shuffle.
         """
-        terms = unnest(queries, "terms", "term", *keys, "size").drop("pos")
-        held = tiled_join(terms, self.directory(terms), "term", right_id="shard")
-        routes = held.groupBy(*keys, "size", "shard").agg(F.count("*").alias("n_held"))
+        by_query = held.repartition(shuffle_partitions(held), *keys)
+        routes = (
+            unnest(by_query, "shards", "shard", *keys, "size", "term")
+            .groupBy(*keys, "size", "shard")
+            .agg(F.sort_array(F.collect_list("term")).alias("terms"))
+            .withColumn("n_held", F.size("terms").cast("long"))
+        )
         most_shared, smallest = F.least("n_held", "largest"), F.col("first.size")
         least_distance = 1 - most_shared / (F.col("size") + F.greatest(smallest, most_shared) - most_shared)
         least_pid = F.when(most_shared <= smallest, F.col("first.pid"))
         return routes.join(lookup_side(self.size_ranges, self.n_shards), "shard").select(
-            *keys, "shard", least_distance.alias("least_distance"), least_pid.alias("least_pid")
+            *keys, "shard", "terms", "size", least_distance.alias("least_distance"), least_pid.alias("least_pid")
         )
 
     def _within_reach(self, routes: DataFrame, nearest: DataFrame, keys: list[str]) -> DataFrame:
@@ -106,10 +121,10 @@ class NeighbourIndex:
         least_distance = F.col("least_distance")
         may_win_a_tie = F.col("least_pid").isNull() | (F.col("least_pid") < F.col("recpid"))
         return (
-            routes.join(last, keys, "left")
+            routes.join(last.hint("shuffle_hash"), keys, "left")
             .fillna(NO_BAR, subset=["bar"])
             .where((least_distance < F.col("bar")) | ((least_distance == F.col("bar")) & may_win_a_tie))
-            .select(*keys, "shard", "bar")
+            .select(*keys, "shard", "terms", "size", "bar")
         )
 
     def _visit(self, visits: DataFrame, keys: list[str], n_visits: int) -> DataFrame:
