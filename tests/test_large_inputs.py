@@ -1,11 +1,13 @@
 """The paths that large inputs take: they give the same results, and keep shuffles and tasks small."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from tests.builders import frame, playlist, set_frame
 from tests.comparisons import all_overlaps, nearest_by_brute_force, rows, shuffled_columns
-from tests.test_recommender import CORPUS
+from tests.test_recommender import CORPUS, SETTINGS
 from tests.test_similarity import CORPUS as SETS
 from tests.test_similarity import FOUND, QUERIES
 from tracklace.functions.tracks import track_uris
@@ -13,6 +15,8 @@ from tracklace.operators import joins
 from tracklace.operators.fingerprints import find_ids
 from tracklace.operators.similarity import exact
 from tracklace.operators.vocabulary import Vocabulary
+from tracklace.plans import recommend
+from tracklace.sources import schemas
 
 
 @pytest.fixture
@@ -40,3 +44,13 @@ def test_routes_to_shards_are_ranked_without_being_shuffled(spark, stages):
     found = exact.NeighbourIndex.build(set_frame(spark, SETS), 10, 300).search(set_frame(spark, QUERIES))
     assert not [columns for columns in shuffled_columns(*stages, found) if "least_distance" in columns]
     assert rows(found, *FOUND) == nearest_by_brute_force(all_overlaps(QUERIES, SETS), 10)
+
+
+def test_hot_tracks_are_named_after_the_last_shuffle_and_stored_compressed(spark, vocabulary, workspace, stages):
+    lists = frame(spark, [{"pid": 11, "recpl": [1, 4]}, {"pid": 12}], schemas.NEIGHBOUR_LIST)
+    hot = recommend.list_hot_tracks(frame(spark, CORPUS), lists, workspace, SETTINGS)
+    assert rows(hot) == [(11, list("acbe"), [2, 2, 1, 1], [1, 3, 2, 5]), (12, [], [], [])]
+    named = next(stage for stage in stages if "tids" in stage.columns)
+    assert not [columns for columns in shuffled_columns(named) if columns & {"term", "key", "value", "tracks"}]
+    for name, ending in {"hot_tracks": ".zstd.parquet", "hot_tracks_csv": ".csv.gz"}.items():
+        assert {part.name.endswith(ending) for part in Path(workspace.exported(name)).glob("part-*")} == {True}
