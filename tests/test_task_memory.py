@@ -51,3 +51,15 @@ def test_the_partners_of_a_hit_are_counted_a_part_at_a_time():
     found, peak_mb = with_peak_mb(lambda: overlaps.closest_partners(baskets, np.array([1]), np.array([80_000]), 3))
     assert (found["partner"].to_pylist(), found["n_shared"].to_pylist()) == ([1, 2, 3], [80_000] * 3)
     assert peak_mb < 40
+
+
+def test_the_queries_of_a_tile_are_answered_as_they_arrive():
+    members = np.arange(2_000)[:, None] + np.arange(20)
+    batches = tile_of(members, members).sort_by("is_query").to_batches(300)
+    waiting = iter(batches)
+    answers = overlaps.tile_search(["pid"], 1)(waiting)
+    assert next(answers)["recpid"].to_pylist() == list(range(100))
+    assert len(list(waiting)) == 7
+
+    found = pa.Table.from_batches(overlaps.tile_search(["pid"], 1)(iter(batches)))
+    assert found["pid"].to_pylist() == found["recpid"].to_pylist() == list(range(2_000))

@@ -5,7 +5,7 @@ that only the best few pairs ever become rows, which is what keeps the shuffle a
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -24,6 +24,8 @@ N_COMMON = 64 * MASK_WORDS
 
 PAIRS_AT_ONCE = 2**17
 TERMS_AT_ONCE = 2**18
+# The queries that a task holds at a time have about so many terms and answers together.
+TURN_ELEMENTS = 2**20
 HALF_WORD = 32
 LOW_HALF = 2**HALF_WORD - 1
 
@@ -173,10 +175,30 @@ class Postings:
         return found
 
 
+def tile_search(keys: list[str], k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``nearest_members`` for a tile that arrives in batches, members first. Its queries are answered in turns."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members, has_answered = [], False
+        for batch in batches:
+            own, queries = _sides(batch)
+            if len(own):
+                if has_answered:
+                    raise ValueError("the members of a tile must come before its queries")
+                members.append(own)
+            for turn in slices_up_to(pc.list_value_length(queries["terms"]).to_numpy() + np.int64(k), TURN_ELEMENTS):
+                has_answered = True
+                yield from nearest_members(pa.Table.from_batches([*members, queries[turn]]), keys, k).to_batches()
+                pa.default_memory_pool().release_unused()
+
+    return search
+
+
 def nearest_members(tile: pa.Table, keys: list[str], k: int) -> pa.Table:
     """For each query row of a tile, the ``k`` nearest member rows that are no farther than its ``bar``."""
-    queries = tile.filter(tile["is_query"])
-    postings = Postings(tile.filter(pc.invert(tile["is_query"])), queries)
+    sides = [_sides(batch) for batch in tile.to_batches()]
+    members, queries = (pa.Table.from_batches([pair[side] for pair in sides], tile.schema) for side in range(2))
+    postings = Postings(members, queries)
 
     def answer(block: pa.Table) -> pa.Table:
         pairs = postings.nearest(block, k)
@@ -240,6 +262,12 @@ def _summed(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     return keys, sums
 
 
+def _sides(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The members and the queries among some rows of a tile. Rows that are all of one side are not copied."""
+    masks = pc.invert(rows["is_query"]), rows["is_query"]
+    return tuple(rows.filter(mask) if mask.false_count else rows for mask in masks)
+
+
 def _scoped_terms(sets: pa.Table) -> pa.Array:
     """The ``terms`` of all sets in a row, under other names in each ``bucket``."""
     terms = pc.list_flatten(sets["terms"]).combine_chunks()

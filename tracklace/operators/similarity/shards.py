@@ -16,13 +16,16 @@ from tracklace.operators.joins import Side, split_into_tiles
 from tracklace.operators.partitioning import core_count, one_task_each
 from tracklace.operators.ranking import top_per_group
 from tracklace.operators.reshaping import tagged_union
-from tracklace.operators.similarity.overlaps import nearest_members
+from tracklace.operators.similarity.overlaps import tile_search
 
 # What one task holds in memory: the terms of its corpus playlists, and its queries.
 TASK_TERMS = 3_000_000
 TASK_QUERIES = 10_000
 MIN_TASK_QUERIES = 20
 
+# A search answers its queries in turns, so one copy of the members serves this many times ``TASK_QUERIES``.
+SEARCH_TURNS = 20
+
 
 def without_surplus_copies(corpus: DataFrame, k: int) -> DataFrame:
     """Keep the ``k`` lowest pids of each group of equal sets. Ties go to the lower pid, so no other can be listed."""
@@ -30,20 +33,23 @@ def without_surplus_copies(corpus: DataFrame, k: int) -> DataFrame:
 
 
 def visit_shards(
-    queries: DataFrame, members: DataFrame, member_load: Column, n_shards: int, n_visits: int
+    queries: DataFrame, members: DataFrame, member_load: Column, n_shards: int, n_visits: int, n_turns: int = 1
 ) -> GroupedData:
     """Bring query rows together with the members of their ``shard``, in groups that fit one task.
 
     A shard with too many members or queries is split into tiles. ``member_load`` is the share of a task that one
     member takes up, and ``n_visits`` about the number of query rows. In a group, ``is_query`` tells the sides apart.
+    The members come first, so a task may hold them and take its queries in ``n_turns``.
     """
-    task_queries = min(TASK_QUERIES, max(MIN_TASK_QUERIES, math.ceil(1.05 * n_visits / core_count(queries))))
+    even_share = math.ceil(1.05 * n_visits / core_count(queries))
+    task_queries = min(n_turns * TASK_QUERIES, max(MIN_TASK_QUERIES, even_share))
     sides = Side(queries, F.lit(1 / task_queries)), Side(members, member_load)
     queries, members, n_tiles = split_into_tiles(*sides, "shard")
     rows = tagged_union("is_query", {True: queries, False: members})
     # The tiles of one shard are ``n_shards`` apart, so a number of tasks without a common factor keeps them apart too.
     n_tasks = next(n for n in count(n_shards + n_tiles) if math.gcd(n, n_shards) == 1)
-    return one_task_each(rows, F.col("tile") * n_shards + F.col("shard"), n_tasks).groupBy("task", "shard", "tile")
+    dealt = one_task_each(rows, F.col("tile") * n_shards + F.col("shard"), n_tasks)
+    return dealt.sortWithinPartitions("task", "shard", "tile", "is_query").groupBy("task", "shard", "tile")
 
 
 def search_shards(
@@ -62,9 +68,10 @@ def search_shards(
         F.size("terms") / TASK_TERMS,
         n_shards,
         n_visits,
+        SEARCH_TURNS,
     )
     schema = StructType(queries.select(keys).schema.fields + measures)
-    found = tiles.applyInArrow(lambda tile: nearest_members(tile, keys, k), schema)
+    found = tiles.applyInArrow(tile_search(keys, k), schema)
     return found.withColumn("n_united", F.col("both_sizes") - F.col("n_shared")).drop("both_sizes")
 
 
