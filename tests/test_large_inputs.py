@@ -6,17 +6,20 @@ import numpy as np
 import pytest
 
 from tests.builders import frame, playlist, set_frame
-from tests.comparisons import all_overlaps, nearest_by_brute_force, rows, shuffled_columns
+from tests.comparisons import all_overlaps, assert_same_table, nearest_by_brute_force, plan_of, rows, shuffled_columns
 from tests.test_recommender import CORPUS, SETTINGS
 from tests.test_similarity import CORPUS as SETS
 from tests.test_similarity import FOUND, QUERIES
 from tracklace.functions.tracks import track_uris
 from tracklace.operators import joins
+from tracklace.operators.features import FeatureSpace
 from tracklace.operators.fingerprints import find_ids
 from tracklace.operators.similarity import exact
 from tracklace.operators.vocabulary import Vocabulary
 from tracklace.plans import recommend
+from tracklace.queries.catalogue import REPORTS
 from tracklace.sources import schemas
+from tracklace.sources.tables import Tables
 
 
 @pytest.fixture
@@ -26,6 +29,21 @@ def vocabulary(spark, monkeypatch) -> Vocabulary:
     return Vocabulary.fit(frame(spark, CORPUS), track_uris(), min_df=2)
 
 
+@pytest.fixture
+def plans_when_large(spark, odd_dir, monkeypatch, stages):
+    """Runs a report with too many features for a broadcast by term, checks its rows and returns all its plans."""
+
+    def run(name):
+        expected, tables = REPORTS[name](spark, odd_dir).toArrow(), Tables(spark, odd_dir)
+        n_features = FeatureSpace.fit(tables.corpus, tables.stop_words).vocabulary.size
+        monkeypatch.setattr(joins, "BROADCAST_ROWS", n_features - 1)
+        result = REPORTS[name](spark, odd_dir)
+        assert_same_table(result.toArrow(), expected)
+        return "".join(map(plan_of, [*stages, result]))
+
+    return run
+
+
 def test_terms_get_their_ids_without_being_shuffled(spark, vocabulary):
     with_gaps = {"pid": 4, "tracks": [None, {"track_uri": None}, {"track_uri": "e"}]}
     playlists = [playlist(1, "z A a unheard z"), playlist(2, None), playlist(3, "once"), with_gaps]
@@ -54,3 +72,7 @@ def test_hot_tracks_are_named_after_the_last_shuffle_and_stored_compressed(spark
     assert not [columns for columns in shuffled_columns(named) if columns & {"term", "key", "value", "tracks"}]
     for name, ending in {"hot_tracks": ".zstd.parquet", "hot_tracks_csv": ".csv.gz"}.items():
         assert {part.name.endswith(ending) for part in Path(workspace.exported(name)).glob("part-*")} == {True}
+
+
+def test_an_index_is_refreshed_without_holding_blocks_of_uris_in_python(plans_when_large):
+    assert "MapInArrow" not in plans_when_large("search_index_refresh")
