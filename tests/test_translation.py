@@ -1,5 +1,8 @@
 """Lists that are looked up in large tables: the results, and what stays out of the shuffles."""
 
+from types import SimpleNamespace
+
+import pyarrow as pa
 import pytest
 
 from tests.comparisons import assert_same_table, rows, run_sql, shuffled_columns
@@ -53,3 +56,12 @@ def test_a_submission_shuffles_no_uri_for_each_recommended_track(shuffles_of):
 
 def test_rare_tracks_are_ranked_without_shuffling_a_uri_for_each(shuffles_of):
     assert not [columns for columns in shuffles_of("hot_tracks_with_rare") if {"votes", "track_uri"} <= columns]
+
+
+def test_the_keys_of_a_block_leave_python_in_small_batches(monkeypatch):
+    monkeypatch.setattr(translation.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    keys = [str(number) for number in range(100_000)]
+    _, *batches = translation._split_blocks(iter([pa.record_batch({"terms": [keys]})]), ["terms"])
+    assert max(map(len, batches)) < 40_000
+    parts = pa.Table.from_batches(batches)
+    assert (parts["key"].to_pylist(), parts["code"].to_pylist()) == (keys, list(range(100_000)))
