@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import frame, playlist, set_frame
 from tests.comparisons import all_overlaps, assert_same_table, nearest_by_brute_force, plan_of, rows, shuffled_columns
-from tests.test_recommender import CORPUS, SETTINGS
+from tests.test_recommender import CORPUS, SETTINGS, text_of
 from tests.test_similarity import CORPUS as SETS
 from tests.test_similarity import FOUND, QUERIES
 from tracklace.functions.tracks import track_uris
@@ -76,3 +76,17 @@ def test_hot_tracks_are_named_after_the_last_shuffle_and_stored_compressed(spark
 
 def test_an_index_is_refreshed_without_holding_blocks_of_uris_in_python(plans_when_large):
     assert "MapInArrow" not in plans_when_large("search_index_refresh")
+
+
+def test_finished_lists_are_checked_and_submitted_in_order_without_a_shuffle(spark, workspace, stages):
+    workspace.fingerprint = "same inputs"
+    challenge = frame(spark, [playlist(pid * 37 % 101, "d") for pid in range(101)])
+    recommend.run_recommender(frame(spark, CORPUS), challenge, set(), workspace, "main,us", SETTINGS, exact=False)
+    lines = "".join(f"{pid}, a, b, c\n" for pid in range(101))
+    assert text_of(workspace, "submission") == f"team_info,main,us\n\n\n{lines}"
+    assert "Sort" not in plan_of(stages[-1])
+    assert not [columns for columns in shuffled_columns(*stages) if {"tracks", "votes"} <= columns]
+
+    recommend.run_recommender(frame(spark, CORPUS), challenge, set(), workspace, "main,we", SETTINGS, exact=False)
+    assert text_of(workspace, "submission") == f"team_info,main,we\n\n\n{lines}"
+    assert workspace.table("recommendations").version == 1
