@@ -9,12 +9,12 @@ from tests.builders import frame, playlist, set_frame
 from tests.comparisons import all_overlaps, assert_same_table, nearest_by_brute_force, plan_of, rows, shuffled_columns
 from tests.test_recommender import CORPUS, SETTINGS, text_of
 from tests.test_similarity import CORPUS as SETS
-from tests.test_similarity import FOUND, QUERIES
+from tests.test_similarity import FOUND, QUERIES, colliding_overlaps
 from tracklace.functions.tracks import track_uris
 from tracklace.operators import joins
 from tracklace.operators.features import FeatureSpace
 from tracklace.operators.fingerprints import find_ids
-from tracklace.operators.similarity import exact
+from tracklace.operators.similarity import exact, minhash, overlaps
 from tracklace.operators.vocabulary import Vocabulary
 from tracklace.plans import recommend
 from tracklace.queries.catalogue import REPORTS
@@ -90,3 +90,9 @@ def test_finished_lists_are_checked_and_submitted_in_order_without_a_shuffle(spa
     recommend.run_recommender(frame(spark, CORPUS), challenge, set(), workspace, "main,we", SETTINGS, exact=False)
     assert text_of(workspace, "submission") == f"team_info,main,we\n\n\n{lines}"
     assert workspace.table("recommendations").version == 1
+
+
+def test_the_graph_is_whole_when_crowded_buckets_are_answered_in_turns(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "TURN_ELEMENTS", 200)
+    others = [pair for pair in colliding_overlaps(spark, SETS, SETS, 5, 1) if pair[0] != pair[1]]
+    assert rows(minhash.neighbour_graph(set_frame(spark, SETS), 3, 5), *FOUND) == nearest_by_brute_force(others, 3)
