@@ -96,3 +96,12 @@ def test_the_graph_is_whole_when_crowded_buckets_are_answered_in_turns(spark, mo
     monkeypatch.setattr(overlaps, "TURN_ELEMENTS", 200)
     others = [pair for pair in colliding_overlaps(spark, SETS, SETS, 5, 1) if pair[0] != pair[1]]
     assert rows(minhash.neighbour_graph(set_frame(spark, SETS), 3, 5), *FOUND) == nearest_by_brute_force(others, 3)
+
+
+def test_shards_are_cut_in_order_of_size_without_sorting_the_sets_themselves(spark, stages):
+    _, members, directory, _ = exact.cut_into_shards(set_frame(spark, SETS), len(SETS), 300)
+    in_order = sorted(SETS, key=lambda pid: (len(SETS[pid]), pid))
+    shard_of = dict(zip(in_order, (np.cumsum([len(SETS[pid]) for pid in in_order]) - 1) // 300))
+    assert rows(members, "pid", "shard") == sorted(shard_of.items())
+    assert rows(directory, "shard", "term") == sorted({(shard_of[pid], term) for pid in SETS for term in SETS[pid]})
+    assert len([stage for stage in stages if "terms" in stage.columns]) == 1

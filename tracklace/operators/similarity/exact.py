@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tracklace.functions.ratios import quotient
 from tracklace.operators.joins import lookup_join, lookup_side
-from tracklace.operators.partitioning import shuffle_partitions
+from tracklace.operators.partitioning import one_task_each, shuffle_partitions
 from tracklace.operators.ranking import rank_rows, top_per_group
 from tracklace.operators.reshaping import unnest
 from tracklace.operators.similarity.shards import keep_nearest, search_shards, without_surplus_copies
@@ -139,11 +139,17 @@ def cut_into_shards(corpus: DataFrame, k: int, shard_terms: int) -> tuple:
     if n_shards <= FIRST_SHARDS:
         return n_shards, sets.withColumn("shard", F.pmod(F.xxhash64("pid"), F.lit(n_shards)))
 
-    in_order = rank_rows(sets.withColumn("n_terms", F.size("terms")), ["size", "pid"], "place", weight="n_terms").rows
-    shard = quotient(F.col("running_weight") - 1, shard_terms).alias("shard")
-    members = materialise(in_order.select(shard, "pid", "terms", "size"))
-    directory = unnest(members, "terms", "term", "shard").drop("pos").distinct()
-    extremes = [F.min(F.struct("size", "pid")).alias("first"), F.max("size").alias("largest")]
+    # Only the sizes are sorted. A set then finds its shard among the few that hold sets of its size.
+    sizes = sets.select("size", "pid", F.size("terms").alias("n_terms"))
+    in_order = rank_rows(sizes, ["size", "pid"], "place", weight="n_terms").rows
+    place, shard = F.struct("size", "pid"), quotient(F.col("running_weight") - 1, shard_terms).alias("shard")
+    starts = in_order.groupBy("size", shard).agg(F.min(place).alias("first"))
+    by_size = starts.groupBy("size").agg(F.collect_list(F.struct("shard", "first")).alias("starts"))
+    own_shard = F.array_max(F.filter("starts", lambda start: start["first"] <= place))["shard"].alias("shard")
+    members = sets.join(lookup_side(*materialise_and_count(by_size)), "size").select(own_shard, "pid", "terms", "size")
+    by_shard = one_task_each(members, F.col("shard"), n_shards)
+    directory = unnest(by_shard, "terms", "term", "task", "shard").drop("pos").distinct().drop("task")
+    extremes = [F.min(place).alias("first"), F.max("size").alias("largest")]
     return n_shards, members, materialise(directory), materialise(members.groupBy("shard").agg(*extremes))
 
 
