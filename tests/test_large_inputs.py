@@ -105,3 +105,18 @@ def test_shards_are_cut_in_order_of_size_without_sorting_the_sets_themselves(spa
     assert rows(members, "pid", "shard") == sorted(shard_of.items())
     assert rows(directory, "shard", "term") == sorted({(shard_of[pid], term) for pid in SETS for term in SETS[pid]})
     assert len([stage for stage in stages if "terms" in stage.columns]) == 1
+
+
+def test_the_funnel_looks_again_only_at_playlists_without_a_voted_track(spark, workspace, monkeypatch):
+    examined, dropout_reasons = [], recommend.dropout_reasons
+
+    def recording(playlists, lists, *others):
+        examined.extend(rows(lists, "pid"))
+        return dropout_reasons(playlists, lists, *others)
+
+    monkeypatch.setattr(recommend, "dropout_reasons", recording)
+    challenge = frame(spark, [playlist(11, "d"), playlist(12, "y z"), playlist(13, None)])
+    lists = frame(spark, [{"pid": 11, "recpl": [1]}, {"pid": 12, "recpl": [5]}], schemas.NEIGHBOUR_LIST)
+    recommend.continue_saved_lists(frame(spark, CORPUS), challenge, lists, workspace, "main,us", SETTINGS)
+    assert examined == [(12,)]
+    assert list(workspace.read_report("funnel").values()) == [3, 2, 2, 2, 1, 3]
