@@ -120,3 +120,7 @@ def test_the_funnel_looks_again_only_at_playlists_without_a_voted_track(spark, w
     recommend.continue_saved_lists(frame(spark, CORPUS), challenge, lists, workspace, "main,us", SETTINGS)
     assert examined == [(12,)]
     assert list(workspace.read_report("funnel").values()) == [3, 2, 2, 2, 1, 3]
+
+
+def test_signature_recall_is_measured_without_holding_blocks_of_uris_in_python(plans_when_large):
+    assert "MapInArrow" not in plans_when_large("signature_length_recall")
