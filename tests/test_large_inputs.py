@@ -1,5 +1,6 @@
 """The paths that large inputs take: they give the same results, and keep shuffles and tasks small."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +17,7 @@ from tracklace.operators.features import FeatureSpace
 from tracklace.operators.fingerprints import find_ids
 from tracklace.operators.similarity import exact, minhash, overlaps
 from tracklace.operators.vocabulary import Vocabulary
+from tracklace.operators.voting import rank_all_tracks
 from tracklace.plans import recommend
 from tracklace.queries.catalogue import REPORTS
 from tracklace.sources import schemas
@@ -124,3 +126,18 @@ def test_the_funnel_looks_again_only_at_playlists_without_a_voted_track(spark, w
 
 def test_signature_recall_is_measured_without_holding_blocks_of_uris_in_python(plans_when_large):
     assert "MapInArrow" not in plans_when_large("signature_length_recall")
+
+
+def test_tracks_beyond_a_full_vocabulary_rank_as_rare_and_are_shuffled_as_numbers(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
+    neighbours = spark.createDataFrame([(11, 4), (11, 5), (11, 7)], "pid long, recpid long")
+    ranked = rank_all_tracks(neighbours, frame(spark, CORPUS), replace(SETTINGS, vocabulary_size=6))
+    assert "MapInArrow" not in plan_of(ranked)
+    assert rows(ranked, "track_rank", "track_uri", "tid") == [
+        (1, "a", 1),
+        (2, "e", 5),
+        (3, "y", 6),
+        (4, "once", None),
+        (5, "single", None),
+        (6, "z", None),
+    ]
