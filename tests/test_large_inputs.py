@@ -141,3 +141,7 @@ def test_tracks_beyond_a_full_vocabulary_rank_as_rare_and_are_shuffled_as_number
         (5, "single", None),
         (6, "z", None),
     ]
+
+
+def test_a_search_is_resumed_without_holding_blocks_of_uris_in_python(plans_when_large):
+    assert "MapInArrow" not in plans_when_large("neighbour_search_resume")
