@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from tracklace.operators.fingerprints import find_ids
 from tracklace.operators.similarity import overlaps
 
 
@@ -63,3 +64,11 @@ def test_the_queries_of_a_tile_are_answered_as_they_arrive():
 
     found = pa.Table.from_batches(overlaps.tile_search(["pid"], 1)(iter(batches)))
     assert found["pid"].to_pylist() == found["recpid"].to_pylist() == list(range(2_000))
+
+
+def test_a_batch_of_long_lists_is_looked_up_in_little_more_memory_than_its_ids_take():
+    known, keys = np.arange(1, 1_000), np.arange(2_000_000) % 1_000
+    expected = pa.array(keys, mask=keys == 0)
+    found, peak_mb = with_peak_mb(lambda: find_ids(keys, keys, known, known, known))
+    assert found.equals(expected)
+    assert peak_mb < 2 * keys.nbytes / 1e6
