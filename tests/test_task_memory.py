@@ -8,6 +8,9 @@ import pyarrow as pa
 from tracklace.operators.fingerprints import find_ids
 from tracklace.operators.similarity import overlaps
 
+# Arrow's memory is hidden from tracemalloc. A pool must outlive all that was taken from it.
+COUNTING_POOL = pa.proxy_memory_pool(pa.default_memory_pool())
+
 
 def with_peak_mb(work):
     tracemalloc.start()
@@ -72,3 +75,17 @@ def test_a_batch_of_long_lists_is_looked_up_in_little_more_memory_than_its_ids_t
     found, peak_mb = with_peak_mb(lambda: find_ids(keys, keys, known, known, known))
     assert found.equals(expected)
     assert peak_mb < 2 * keys.nbytes / 1e6
+
+
+def test_a_bucket_of_mostly_distinct_terms_is_searched_without_tables_larger_than_itself():
+    members = np.arange(8_000 * 50).reshape(-1, 50)
+    tile = tile_of(members, members).append_column("bucket", pa.repeat(7, 2 * len(members)))
+    usual_pool = pa.default_memory_pool()
+    pa.set_memory_pool(COUNTING_POOL)
+    try:
+        found, peak_mb = with_peak_mb(lambda: overlaps.nearest_members(tile, ["pid"], 1))
+    finally:
+        pa.set_memory_pool(usual_pool)
+    assert found["recpid"].to_pylist() == list(range(8_000))
+    assert COUNTING_POOL.max_memory() < members.nbytes
+    assert peak_mb < 60
