@@ -89,3 +89,11 @@ def test_a_bucket_of_mostly_distinct_terms_is_searched_without_tables_larger_tha
     assert found["recpid"].to_pylist() == list(range(8_000))
     assert COUNTING_POOL.max_memory() < members.nbytes
     assert peak_mb < 60
+
+
+def test_sets_that_tie_on_several_common_terms_do_not_pile_up():
+    members = np.column_stack([np.tile([0, 1], (5_000, 1)), 2 + np.arange(5_000)])
+    tile = tile_of(members[-600:], members)
+    found, peak_mb = with_peak_mb(lambda: overlaps.nearest_members(tile, ["pid"], 100))
+    assert found["recpid"].to_pylist() == [pid for own in range(4_400, 5_000) for pid in (own, *range(99))]
+    assert peak_mb < 40

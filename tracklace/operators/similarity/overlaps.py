@@ -63,6 +63,11 @@ class Pairs(NamedTuple):
         ordered = self.take(np.lexsort((ids[self.other], self.distances(), self.asker)))
         return ordered, places_within(run_lengths(ordered.asker))
 
+    def nearest(self, ids: np.ndarray, k: int) -> Self:
+        """The first ``k`` pairs of each asker as ``ranked``, however many are equally near."""
+        ordered, places = self.ranked(ids)
+        return ordered.take(places < k)
+
 
 class Postings:
     """The sets of one task by term. Each term's holders are listed from the smallest set to the largest.
@@ -122,8 +127,8 @@ class Postings:
         for block in slices_up_to(np.bincount(askers, n_read, len(queries)), PAIRS_AT_ONCE):
             own = slice(*np.searchsorted(askers, [block.start, block.stop]))
             reads = askers[own] - block.start, terms[own], n_read[own]
-            ordered, places = Pairs.joined(self._search_block(*reads, sizes[block], bars[block], k)).ranked(self.ids)
-            found.append(ordered._replace(asker=ordered.asker + block.start).take(places < k))
+            best = Pairs.joined(self._search_block(*reads, sizes[block], bars[block], k)).nearest(self.ids, k)
+            found.append(best._replace(asker=best.asker + block.start))
         return Pairs.joined(found)
 
     def _first_reads(
@@ -175,7 +180,10 @@ class Postings:
             further = np.sort(meet(own, n_read[own], n_further[own]))
             further = further[np.cumsum(run_lengths(further)) - 1]
             further = further[met.take(np.searchsorted(met, further), mode="clip") != further]
-            found.append(measure(further, np.zeros(len(further), np.int64)))
+            near = measure(further, np.zeros(len(further), np.int64))
+            # Any number of sets may tie at an asker's bar. Only a few of those are worth keeping to save a sort.
+            is_crowded = len(near.asker) > 2 * k * (block.stop - block.start)
+            found.append(near.nearest(self.ids, k) if is_crowded else near)
         return found
 
 
