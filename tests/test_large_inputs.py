@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame, playlist, set_frame
 from tests.comparisons import all_overlaps, assert_same_table, nearest_by_brute_force, plan_of, rows, shuffled_columns
@@ -15,7 +16,7 @@ from tracklace.functions.tracks import track_uris
 from tracklace.operators import joins
 from tracklace.operators.features import FeatureSpace
 from tracklace.operators.fingerprints import find_ids
-from tracklace.operators.similarity import exact, minhash, overlaps
+from tracklace.operators.similarity import exact, minhash, overlaps, shards
 from tracklace.operators.vocabulary import Vocabulary
 from tracklace.operators.voting import rank_all_tracks
 from tracklace.plans import recommend
@@ -145,3 +146,20 @@ def test_tracks_beyond_a_full_vocabulary_rank_as_rare_and_are_shuffled_as_number
 
 def test_a_search_is_resumed_without_holding_blocks_of_uris_in_python(plans_when_large):
     assert "MapInArrow" not in plans_when_large("neighbour_search_resume")
+
+
+def test_a_shard_of_very_many_short_sets_is_split_over_tasks(spark, monkeypatch):
+    corpus, queries = {pid: {pid, pid + 1} for pid in range(1_500)}, {1: {7, 8, 900}, 2: {1_500}}
+    n_members, visit_shards = [], shards.visit_shards
+
+    def counting(*arguments):
+        tiles = visit_shards(*arguments)
+        n_members.extend(n for *_, n in rows(tiles.agg(F.count_if(~F.col("is_query")))))
+        return tiles
+
+    monkeypatch.setattr(shards, "TASK_TERMS", 4_000)
+    monkeypatch.setattr(shards, "visit_shards", counting)
+    found = exact.nearest_neighbours(set_frame(spark, queries), set_frame(spark, corpus), 4)
+    assert rows(found, *FOUND) == nearest_by_brute_force(all_overlaps(queries, corpus), 4)
+    assert sum(n_members) == len(corpus)
+    assert max(n_members) < 300

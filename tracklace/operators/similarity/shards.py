@@ -23,6 +23,9 @@ TASK_TERMS = 3_000_000
 TASK_QUERIES = 10_000
 MIN_TASK_QUERIES = 20
 
+# However short a set is, its row and its bit masks take up memory, so it counts as this many terms at least.
+LEAST_SET_TERMS = 16
+
 # A search answers its queries in turns, so one copy of the members serves this many times ``TASK_QUERIES``.
 SEARCH_TURNS = 20
 
@@ -65,7 +68,7 @@ def search_shards(
     tiles = visit_shards(
         queries.select(*place, *keys, "terms", "size", "bar"),
         members.select(*place, "pid", "terms", "size"),
-        F.size("terms") / TASK_TERMS,
+        F.greatest(F.size("terms"), F.lit(LEAST_SET_TERMS)) / TASK_TERMS,
         n_shards,
         n_visits,
         SEARCH_TURNS,
